@@ -7,6 +7,7 @@ from tillbook.functions.csv_cells import DIALECT
 from tillbook.functions.money import total_where
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import is_completed
+from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import materialize
 
 
@@ -31,6 +32,15 @@ def category_summary(lake: Lake) -> DataFrame:
     )
 
 
+def partition_sizes(lake: Lake) -> DataFrame:
+    """Every partition with its rows, files and bytes, from listings and file footers alone."""
+    layout = list(lake.partition_by)
+    rows = lake.read().groupBy(*layout).agg(F.count("*").alias("row_count"))
+    files = lake.files().groupBy(*layout)
+    sizes = files.agg(F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes"))
+    return join_groups(rows, sizes, layout).orderBy(*layout)
+
+
 def column_profile(lake: Lake) -> DataFrame:
     """Every column with its position, type, and exact counts of rows, nulls and distinct values.
 

@@ -8,6 +8,7 @@ from tillbook.lake.partitions import BY_DATE, BY_DATE_AND_CATEGORY, Partition, i
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import sales
 from tillbook.plans.scratch import empty_table, scratch_scope
+from tillbook.sources.storage import Folder
 
 
 def daily_category_kpis(orders: DataFrame) -> DataFrame:
@@ -36,6 +37,7 @@ class KpiTable:
         figures = daily_category_kpis(empty_table(spark, VERSIONED_ORDER)).schema
         self._orders = Lake(spark, f"{folder}/orders", BY_DATE, VERSIONED_ORDER)
         self._figures = Lake(spark, f"{folder}/kpis", BY_DATE, figures)
+        Folder(spark, self._figures.path).create()
 
     def read(self) -> DataFrame:
         """The stored figures."""

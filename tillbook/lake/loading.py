@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from tillbook.functions.text import blank_to
+from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts, clean_orders, is_valid
 from tillbook.schema import CLEAN_ORDER, fields
@@ -52,7 +53,9 @@ def export_orders(raw: DataFrame, lake: Lake) -> RowCounts:
 
 
 def restate_partitions(restated: DataFrame, lake: Lake) -> None:
-    """Replace every partition for which a corrected export has a valid row, and no other."""
+    """Replace every day and category for which a corrected export has a valid row, and no other."""
+    if lake.partition_by != BY_DATE_AND_CATEGORY:
+        raise ValueError(f"{lake.path} is not partitioned by date and category; migrate it first")
     lake.overwrite_partitions(lake_rows(restated))
 
 

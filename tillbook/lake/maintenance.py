@@ -8,7 +8,7 @@ from tillbook.lake.table import Lake, LakeCheckError
 from tillbook.operators.cleaning import recognised_revenue
 from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import materialize, scratch_scope
-from tillbook.schema import UNKNOWN_CITY, UNKNOWN_CUSTOMER
+from tillbook.schema import CLEAN_ORDER, UNKNOWN_CITY, UNKNOWN_CUSTOMER
 from tillbook.sources.storage import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -69,6 +69,7 @@ def repair_revenue(lake: Lake) -> DataFrame:
     Orders that are not completed lose their revenue, and all get `is_successful_sale`. Sound
     partitions are left alone. Returns the rows, corrections and revenue of each partition.
     """
+    lake = lake.widened(CLEAN_ORDER)
     lake.prepare()
     layout = list(lake.partition_by)
     stored = lake.read()

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from tillbook.lake.loading import lake_rows
-from tillbook.lake.partitions import Partition, in_partitions, partitions_of
+from tillbook.lake.partitions import Partition, in_partitions
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts
 from tillbook.plans.joins import join_groups
-from tillbook.plans.scratch import materialize, scratch_scope
+from tillbook.plans.scratch import materialize_measured, scratch_scope
 from tillbook.schema import CLEAN_ORDER, fields
 
 log = logging.getLogger(__name__)
@@ -24,11 +24,6 @@ VERSION = fields(updated_at=TimestampNTZType(), update_id=LongType(), arrival_id
 VERSIONED_ORDER = fields(CLEAN_ORDER, VERSION)
 
 
-def versioned(orders: DataFrame) -> DataFrame:
-    """Cleaned history, arrivals or updates under the one schema `VERSIONED_ORDER`."""
-    return orders.to(VERSIONED_ORDER)
-
-
 @dataclass(frozen=True)
 class Merge:
     """The changes that take effect, and the places that rows enter or leave through them."""
@@ -43,14 +38,14 @@ class Merge:
         Stale and repeated changes drop out here, which makes merges idempotent and lets them run
         in any order. Of the stored rows only ids, versions and the columns `place` are read.
         """
-        changes = versioned(changes)
+        changes = changes.to(VERSIONED_ORDER)
         version = F.struct(*VERSION.names)
         changed_ids = changes.select("order_id").distinct()
         old = join_groups(stored, changed_ids, ["order_id"], "left_semi").select(
             "order_id", version.alias("old_version"), F.struct(*place).alias("old_place")
         )
         new = changes.select("order_id", version.alias("version"), F.struct("*").alias("row"))
-        winners = materialize(
+        winners, found = materialize_measured(
             new.unionByName(old, allowMissingColumns=True)
             .groupBy("order_id")
             .agg(
@@ -59,23 +54,26 @@ class Merge:
                 F.collect_set("old_place").alias("old_places"),
             )
             .where("is_newer")
-            .select("row.*", "old_places")
+            .select("row.*", F.posexplode_outer("old_places").alias("copy_no", "old_place")),
+            entered=F.collect_set(F.struct(*place)),
+            left=F.collect_set("old_place"),
         )
-        places = winners.select(F.inline(F.array_append("old_places", F.struct(*place))))
-        return cls(winners.drop("old_places"), partitions_of(places, place))
+        once_each = winners.where("copy_no IS NULL OR copy_no = 0").drop("copy_no", "old_place")
+        return cls(once_each, set(map(tuple, found["entered"] + found["left"])))
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """`stored` after the merge. It must include all rows of the touched places."""
         kept = stored.join(self.winners, "order_id", "left_anti")
-        return kept.unionByName(self.winners)
+        return kept.unionByName(self.winners, allowMissingColumns=True)
 
 
 def merge_orders(changes: DataFrame, lake: Lake) -> set[Partition]:
-    """Merge cleaned arrivals or updates into a lake with the schema `VERSIONED_ORDER`.
+    """Merge cleaned arrivals or updates into a lake of any layout, which gains their `VERSION`.
 
     A change replaces all stored rows of its order, in whichever partitions they lie, or is
     inserted if there are none. Returns the partitions that were rewritten.
     """
+    lake = lake.widened(VERSIONED_ORDER)
     lake.prepare()
     stored = lake.read()
     with scratch_scope():

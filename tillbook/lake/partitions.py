@@ -1,9 +1,6 @@
 """Lake layouts, and sets of partitions. A partition is the tuple of its columns' values."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +20,15 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
 def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """Whether a row lies in one of `partitions`; never null. Spark prunes folders by it.
 
-    The values of the first column, the dates, form lists, which keeps the condition short.
+    The condition is built as one SQL text, which for thousands of partitions is far quicker than
+    a column per value. Values are written as bytes, so that none can be mistaken for SQL.
     """
-    leading_values = defaultdict(list)
-    for leading, *rest in partitions:
-        leading_values[tuple(rest)].append(leading)
-
-    def matches(rest: tuple, values: list) -> Column:
-        known = [str(value) for value in values if value is not None]
-        leading = F.col(columns[0])
-        holds = F.when(leading.isNull(), None in values).otherwise(
-            leading.cast("string").isin(known)
-        )
-        for column, value in zip(columns[1:], rest):
-            holds &= F.col(column).eqNullSafe(value)
-        return holds
-
-    return reduce(or_, [matches(*group) for group in leading_values.items()], F.lit(False))
+
+    def as_text(terms: Iterable[str]) -> str:
+        return f"array({', '.join(f'string({term})' for term in terms)})"
+
+    def literal(value: object) -> str:
+        return "NULL" if value is None else f"X'{str(value).encode().hex()}'"
+
+    wanted = ", ".join(as_text(map(literal, partition)) for partition in partitions)
+    return F.expr(f"{as_text(columns)} IN ({wanted})") if wanted else F.lit(False)

@@ -19,7 +19,7 @@ from tillbook.lake.merging import VERSIONED_ORDER, Merge
 from tillbook.lake.partitions import BY_DATE
 from tillbook.lake.table import Lake
 from tillbook.plans.scratch import empty_table, scratch_scope
-from tillbook.sources.storage import Folder, OwnFolder
+from tillbook.sources.storage import Folder, OwnFolder, quick_listing
 
 _UNDATED = "undated"
 _MANIFEST = "snapshot.json"
@@ -75,7 +75,8 @@ class SnapshotLake:
         paths = [f"{self._loads.path}/{loads[day]}/orders/day={day}" for day in sorted(days)]
         if not paths:
             return empty_table(self._spark, VERSIONED_ORDER)
-        return self._spark.read.schema(VERSIONED_ORDER).parquet(*paths, recursiveFileLookup=True)
+        with quick_listing(self._spark):
+            return self._spark.read.load(paths, "parquet", VERSIONED_ORDER, recursiveFileLookup=True)
 
     def merge(self, changes: DataFrame, name: str) -> Snapshot:
         """Publish the latest snapshot merged with cleaned arrivals or updates, under `name`.

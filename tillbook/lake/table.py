@@ -6,23 +6,26 @@ matters, use `snapshots.SnapshotLake`.
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from tillbook.lake.partitions import BY_CATEGORY, Partition, in_partitions, partitions_of
 from tillbook.plans.scratch import empty_table, shared_folder, write_measured
-from tillbook.schema import CLEAN_ORDER
+from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.session import default_settings
-from tillbook.sources.storage import Folder
+from tillbook.sources.storage import Folder, quick_listing
 
 log = logging.getLogger(__name__)
 
 _JOURNAL = "_rewrites"
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+# The columns of Spark's binary file source.
+_FILE = fields(
+    path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
+)
 # Opening a file costs more than filling a small one, so even little data is worth several tasks.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -42,7 +45,10 @@ class Lake:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Lake":
-        """An existing lake of orders, with the layout of its folders and the columns of its files."""
+        """An existing lake of orders, with the layout of its folders and the columns of its files.
+
+        Use this for a lake that is about to be rewritten, unless all its columns are known.
+        """
         partition_by = []
         folder = Folder(spark, path)
         if not folder.exists():
@@ -53,22 +59,30 @@ class Lake:
         if not partition_by:
             return cls(spark, path)
         # Spark would guess the type of a partition column, and turn a category "007" into 7.
-        stored = spark.read.parquet(path, mergeSchema=True).schema
-        typed = [CLEAN_ORDER[col.name] if col.name in partition_by else col for col in stored]
-        return cls(spark, path, tuple(partition_by), StructType(typed))
+        declared = {column.name: column for column in CLEAN_ORDER if column.name in partition_by}
+        with quick_listing(spark):
+            stored = spark.read.parquet(path, mergeSchema=True).schema
+        columns = StructType([declared.get(column.name, column) for column in stored])
+        return cls(spark, path, tuple(partition_by), columns)
+
+    def widened(self, schema: StructType) -> "Lake":
+        """The same lake with at least the columns of `schema`. Files that lack one read as null."""
+        missing = [column for column in schema if column.name not in self.schema.names]
+        return replace(self, schema=StructType([*self.schema, *missing]))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The stored rows: all of them, or those of `partitions` without touching other files."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = self._load("parquet", self.schema).selectExpr(*self.schema.names)
         if partitions is None:
             return rows
         return rows.where(in_partitions(self.partition_by, partitions))
 
     def files(self) -> DataFrame:
-        """One row per data file, with its partition, `path` and `length` in bytes. None is opened."""
-        layout = StructType([self.schema[name] for name in self.partition_by]).toDDL()
-        reader = self.spark.read.format("binaryFile").schema(f"{_FILE_COLUMNS}, {layout}")
-        return reader.load(self.path).select(*self.partition_by, "path", "length")
+        """One row per data file, with its partition, `path` and `length`. No file is opened."""
+        columns = fields(_FILE, StructType([self.schema[name] for name in self.partition_by]))
+        is_filled = Folder(self.spark, self.path).holds("*=*")
+        files = self._load("binaryFile", columns) if is_filled else empty_table(self.spark, columns)
+        return files.select(*self.partition_by, "path", "length")
 
     def partitions(self) -> list[Partition]:
         """The partitions that have files, sorted with nulls first."""
@@ -81,6 +95,8 @@ class Lake:
         Call this before reading rows that a write will depend on.
         """
         root = Folder(self.spark, self.path)
+        if root.child("_spark_metadata").exists():
+            raise ValueError(f"{self.path} belongs to a stream, which would not see other writes")
         root.create()
         journal = root.child(_JOURNAL)
         for entry in map(journal.child, journal.names()):
@@ -158,16 +174,19 @@ class Lake:
 
     def _overwrite_with_no_rows(self, partition: Partition) -> None:
         """A dynamic overwrite passes over a partition that gets no rows, so name it instead."""
-        table = self.spark.read.schema(self.schema).parquet(self.path)
         where = ", ".join(f"{name} = :{name}" for name in self.partition_by)
         self.spark.sql(
             "INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'static')"
             f" PARTITION ({where}) SELECT * FROM {{nothing}}",
             args=dict(zip(self.partition_by, partition)),
-            table=table,
+            table=self._load("parquet", self.schema),
             nothing=empty_table(self.spark, self.schema).drop(*self.partition_by),
         )
 
+    def _load(self, file_format: str, schema: StructType) -> DataFrame:
+        with quick_listing(self.spark):
+            return self.spark.read.load(self.path, file_format, schema)
+
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one task each, and spread large ones over many."""
         return rows.hint("rebalance", *self.partition_by)

@@ -1,10 +1,12 @@
 """Checks on raw orders: what is missing, repeated, inconsistent or implausible."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import blank_to, is_blank, names_where
-from tillbook.operators.cleaning import is_completed, is_valid, valid_orders
+from tillbook.operators.cleaning import is_completed, is_valid, valid_orders, with_amounts
 from tillbook.operators.distributions import exact_percentiles
 from tillbook.operators.products import PRODUCT
 from tillbook.plans.joins import join_groups
@@ -12,6 +14,7 @@ from tillbook.plans.scratch import materialize
 from tillbook.schema import ORDER_COLUMNS
 
 REQUIRED_TEXT = ("order_id", "customer_id", "category", "product_name")
+LABELS = ("category", "product_name", "city", "payment_method", "order_status")
 
 
 def quality_audit(raw: DataFrame) -> DataFrame:
@@ -119,5 +122,28 @@ def price_outliers(raw: DataFrame, factor: int = 10) -> DataFrame:
     )
 
 
+def label_variants(raw: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
+    """Spellings that differ from a more frequent one only in case, spaces or underscores.
+
+    Reports compare text exactly, so such a variant splits a total or, in a status, hides a sale.
+    Each comes with the `usual_spelling`, and with the valid orders and gross value it affects.
+    """
+    spellings = materialize(
+        with_amounts(valid_orders(raw))
+        .unpivot("gross_amount", list(columns), "column_name", "spelling")
+        .where(F.col("spelling").isNotNull())
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("order_count"), F.sum("gross_amount").alias("gross_total"))
+        .withColumn("label", F.trim(F.regexp_replace(F.lower("spelling"), "[ _]+", " ")))
+    )
+    most_frequent = F.min_by("spelling", F.struct(-F.col("order_count"), "spelling"))
+    labels = spellings.groupBy("column_name", "label").agg(most_frequent.alias("usual_spelling"))
+    return (
+        join_groups(spellings, labels, ["column_name", "label"])
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select("column_name", "spelling", "usual_spelling", "order_count", "gross_total")
+    )
+
+
 def _is_not_positive(column: str) -> Column:
     return F.col(column).isNull() | (F.col(column) <= 0)

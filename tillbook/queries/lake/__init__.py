@@ -38,6 +38,11 @@ def lake_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(inspection.category_summary(_history_lake(spark, data_dir)))
 
 
+def lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written lake's partitions with their rows, files and bytes, to spot skew and small files."""
+    return inspection.partition_sizes(_history_lake(spark, data_dir))
+
+
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written lake's columns, with their types and counts of nulls and distinct values."""
     return inspection.column_profile(Lake.open(spark, _history_lake(spark, data_dir).path))

@@ -43,6 +43,11 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(quality.price_outliers(raw_history(spark, data_dir)))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of categories, products, cities, methods and statuses, and their weight."""
+    return with_doubles(quality.label_variants(raw_history(spark, data_dir)))
+
+
 def blank_field_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and cities, with blanks filled from the customer's earlier orders."""
     return repair.backfill_blanks(raw_history(spark, data_dir))

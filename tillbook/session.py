@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column costs a dozen calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Daily loads and micro-batches repeat the same plans, more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     app_name: str = "tillbook", settings: Mapping[str, str] | None = None
@@ -14,7 +22,7 @@ def build_session(
     The master and the size of shuffles are left to `spark-submit` and the cluster's defaults.
     """
     builder = SparkSession.builder.appName(app_name)
-    builder = builder.config(map={"spark.ui.showConsoleProgress": "false", **(settings or {})})
+    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark

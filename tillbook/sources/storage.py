@@ -3,11 +3,21 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillbook.session import default_settings
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, have Spark list a table's folders in one task per core, not per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )
+
 
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
@@ -49,6 +59,11 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether the folder has an entry whose name matches the glob `pattern`."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._files.listStatus(self._location, matching)) > 0
+
     def rename_to(self, target: "Folder") -> bool:
         """Move the folder in one step. Returns whether the file system agreed."""
         return self._files.rename(self._location, target._location)
