@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from tillbook.functions.text import blank_to
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts, clean_orders, is_valid
@@ -119,5 +118,5 @@ class DailyLoader:
 
 def _with_partition_values(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
-        {"category": blank_to("category", None), "order_date": F.col("order_timestamp").cast("date")}
+        {"category": F.expr("nullif(category, '')"), "order_date": F.expr("date(order_timestamp)")}
     )
