@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
+from tests.ahead import CLUSTER_SETTINGS
 from tests.rows import write_tables
-from tillbook.plans.ordered import MIN_SLICE_ROWS_SETTING
 from tillbook.session import build_session, default_settings
 
 
@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillbook-tests",
         {
-            "spark.master": "local[*]",
+            # A task that fails is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -30,14 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the ways of large data, in a time zone with an odd offset."""
-    settings = {
-        MIN_SLICE_ROWS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with default_settings(spark, settings):
-        assert all(spark.conf.get(key) == value for key, value in settings.items())
+    with default_settings(spark, CLUSTER_SETTINGS):
+        assert all(spark.conf.get(key) == value for key, value in CLUSTER_SETTINGS.items())
         yield
 
 

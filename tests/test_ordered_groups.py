@@ -1,13 +1,16 @@
 """Sliced scans must equal a plain walk through each group, and must really split hot groups."""
 
 import random
+import time
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from tests.ahead import CLUSTER_SETTINGS, own_session
 from tests.rows import frame, values
+from tillbook.plans.explain import describe_plan
 from tillbook.plans.ordered import Next, OrderedGroups, Previous, RunningMax, RunningSum
 from tillbook.schema import fields
 from tillbook.session import default_settings
@@ -66,3 +69,20 @@ def test_no_task_gets_most_of_a_hot_group(spark, place):
     assert sorted(result.number) == list(range(1, 20_001))
     assert result.sort_values("number").place.is_monotonic_increasing
     assert result.task.value_counts().max() < 0.3 * len(result)
+
+
+def test_the_thousands_of_slices_of_a_large_cluster_are_planned_quickly(spark):
+    session = own_session(spark, {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": "20000"})
+    rows = session.range(0, 200_000, 1, 2).selectExpr("if(id < 0, 'cold', 'hot') AS key", "id")
+    numbered = OrderedGroups.of(rows, ["key"], ["id"]).scan(number=RunningSum(F.lit(1))).rows
+    started = time.monotonic()
+    plan = describe_plan(numbered)
+    assert time.monotonic() - started < 20
+    assert len(plan) < 50_000
+
+
+def test_a_group_in_hundreds_of_slices_is_numbered_in_order(spark):
+    session = own_session(spark, {**CLUSTER_SETTINGS, "spark.sql.shuffle.partitions": "200"})
+    rows = session.range(0, 20_000, 1, 2).selectExpr("if(id < 0, 'cold', 'hot') AS key", "id")
+    numbered = OrderedGroups.of(rows, ["key"], ["id"]).scan(number=RunningSum(F.lit(1))).rows
+    assert numbered.where("number = id + 1").count() == 20_000

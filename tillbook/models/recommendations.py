@@ -71,7 +71,7 @@ def _shelves(bought: Baskets) -> DataFrame:
         (F.col("baskets") / F.col("family_buyers")).alias("family_share"),
         (F.col("baskets") / (shop["buyers"] or 1)).alias("shop_share"),
     )
-    shelved = OrderedGroups.of(materialize(stock), ["shelf"], ["rarity", "product_name"])
+    shelved = OrderedGroups.stored(stock, ["shelf"], ["rarity", "product_name"])
     return materialize(shelved.scan(place=RunningSum(F.lit(1))).rows)
 
 

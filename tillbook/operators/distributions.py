@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import sales
 from tillbook.plans.joins import join_groups
 from tillbook.plans.ordered import OrderedGroups, RunningSum
-from tillbook.plans.scratch import materialize
 
 
 def standings(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -27,16 +26,17 @@ def standings(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     - `sum_from_top`: the sum over all rows with this or a higher value
     - `group_rows`, `group_sum`: the number of the group's rows and the sum over them
     """
-    counts = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("rows_equal")))
+    per_value = rows.groupBy(*by, value).agg(F.count("*").alias("rows_equal"))
+    counts = OrderedGroups.stored(per_value, by, [value])
     measures = {
         "rows": F.col("rows_equal"),
         "values": F.lit(1),
         "sum": F.coalesce(F.col(value) * F.col("rows_equal"), F.lit(0)),
     }
-    so_far = OrderedGroups.of(counts, by, [value]).scan(
+    so_far = counts.scan(
         **{f"{name}_so_far": RunningSum(measure) for name, measure in measures.items()}
     )
-    totals = counts.groupBy(*by).agg(
+    totals = counts.rows.groupBy(*by).agg(
         *[F.sum(measure).alias(f"group_{name}") for name, measure in measures.items()]
     )
     return join_groups(so_far.rows, totals, by).select(

@@ -4,7 +4,8 @@ A window function gives each group to one task, so a customer with a third of al
 hold up the whole cluster. `OrderedGroups` cuts such a group into consecutive slices instead:
 
 1. A sample of the rows shows which groups outgrow a task, and where to cut them.
-2. The window runs per slice. This is the only shuffle that all rows go through.
+2. The slices are dealt out to the tasks in turn, and the window runs per slice. This is the only
+   shuffle that all rows go through.
 3. Each slice of a cut group is boiled down to one row. A window over these rows gives what the
    other slices carry into it, and that is joined back.
 
@@ -16,7 +17,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import join_groups
@@ -126,13 +127,14 @@ class OrderedGroups:
     _by: tuple[str, ...]
     _order: tuple[str, ...]
     _cuts: "_Cuts | None"
+    _is_dealt: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Group `rows` by the columns `by`, ascending by the columns `order` with nulls first.
 
-        Rows that tie in `order` are scanned in any order among themselves. The rows are counted
-        and sampled right away, so materialize them first if they are costly to compute.
+        Rows that tie in `order` are scanned in any order among themselves. The rows are sampled
+        right away and read again later; use `stored` if they are costly to compute.
         """
         cuts = _Cuts.sample(rows, by, order)
         if cuts and cuts.fall_on_ties:
@@ -143,10 +145,18 @@ class OrderedGroups:
         sliced = cuts.number_slices(rows, by, order) if cuts else rows
         return cls(sliced, tuple(by), tuple(order), cuts)
 
+    @classmethod
+    def stored(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Like `of`, but computes `rows` just once. If they all fit a slice, none are sampled."""
+        rows, found = materialize_measured(rows, count=F.count("*"))
+        if found["count"] <= _fewest_slice_rows(rows.sparkSession):
+            return cls(rows, tuple(by), tuple(order), None)
+        return cls.of(rows, by, order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that scans have added."""
-        return self._rows.drop("_slice", "_tie_no")
+        return self._rows.drop("_slice", "_task", "_is_cut", "_tie_no")
 
     def opened_by(self, first_rows: DataFrame) -> "OrderedGroups":
         """Put one row at the head of each group, such as an opening balance.
@@ -159,26 +169,29 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan. Further scans may build on these columns."""
-        unit = [*self._by, "_slice"] if self._cuts else self._by
+        if not self._cuts:
+            return replace(self, _rows=self._within(self._rows, self._by, scans))
+
+        dealt = self._rows if self._is_dealt else _deal_slices(self._rows, self._by)
+        rows = self._within(dealt, [*self._by, "_slice", "_task"], scans)
+        carries = {name: f"_carried_{name}" for name in scans}
+        carried = F.broadcast(self._carried(scans).withColumnsRenamed(carries))
+        combined = {
+            name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()
+        }
+        rows = join_groups(rows, carried, [*self._by, "_slice"]).withColumns(combined)
+        return replace(self, _rows=rows.drop(*carries.values()), _is_dealt=True)
+
+    def _within(self, rows: DataFrame, unit: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """Run the scans on each `unit` of rows by itself."""
         in_order = Window.partitionBy(*unit).orderBy(*self._order)
-        rows = self._rows.withColumns(
-            {name: scan.within(in_order) for name, scan in scans.items()}
-        )
-        if self._cuts:
-            carries = {name: f"_carried_{name}" for name in scans}
-            combined = {
-                name: scan.combine(F.col(name), F.col(carries[name]))
-                for name, scan in scans.items()
-            }
-            carried = F.broadcast(self._carried(scans).withColumnsRenamed(carries))
-            rows = join_groups(rows, carried, unit).withColumns(combined).drop(*carries.values())
-        return replace(self, _rows=rows)
+        return rows.withColumns({name: scan.within(in_order) for name, scan in scans.items()})
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a cut group, with what each scan carries into it."""
         position = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.col("_slice").isNotNull())
+            self._rows.where("_is_cut")
             .groupBy(*self._by, "_slice")
             .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
         )
@@ -199,40 +212,61 @@ class _Cuts:
     @classmethod
     def sample(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
         """The cuts for `rows`, or None if no group needs any."""
-        settings = rows.sparkSession.conf
-        most_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-        fewest_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
-        row_count = rows.count()
-        slice_rows = max(fewest_rows, row_count // most_slices)
-        if row_count <= slice_rows:
+        fewest_rows = _fewest_slice_rows(rows.sparkSession)
+        stride = min(_SAMPLES_PER_SLICE, fewest_rows)
+        sample, drawn = materialize_measured(
+            rows.select(*by, *order).sample(stride / fewest_rows, seed=0), count=F.count("*")
+        )
+        if drawn["count"] <= stride:
             return None
 
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        # Large data gets larger slices rather than more of them, from a sample that is thinned out.
+        most_samples = stride * _SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
         place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         per_group, found = materialize_measured(
-            rows.select(*by, *order)
-            .sample(stride / slice_rows, seed=0)
+            sample.sample(min(1.0, most_samples / drawn["count"]), seed=1)
             .withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
             .groupBy(*by)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
+            .agg(
+                F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"),
+                F.count("*").alias("_wanted"),
+            ),
             most=F.max(F.size("_cuts")),
-            repeated=F.bool_or(F.size(F.array_distinct("_cuts")) < F.size("_cuts")),
+            repeated=F.bool_or(F.size("_cuts") < F.col("_wanted")),
         )
-        return cls(per_group, found["most"], found["repeated"]) if found["most"] else None
+        if not found["most"]:
+            return None
+        return cls(per_group.drop("_wanted"), found["most"], found["repeated"])
 
     def in_first_slice(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add the group's `_cuts`, and a `_slice` of 0 where there are any."""
+        """Add the group's `_cuts`, whether it `_is_cut` at all, and a `_slice` of 0."""
         rows = join_groups(rows, F.broadcast(self.per_group), by)
-        return rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+        return rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
 
     def number_slices(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Add `_slice`: the number of cuts at or before the row, null in a group without cuts."""
-        position, so_far = F.struct(*order), F.col("_slice")
+        """Add `_is_cut` and `_slice`, which is the number of cuts at or before the row."""
+        position = f"struct({', '.join(f'`{name}`' for name in order)})"
         rows = self.in_first_slice(rows, by)
         # A binary search, one projection per step, which stays within generated code.
         for bit in reversed(range(self.most_per_group.bit_length())):
-            further = so_far + (1 << bit)
-            is_reached = F.get("_cuts", further - 1) <= position
-            rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(so_far))
-        return rows.drop("_cuts")
+            is_reached = f"get(_cuts, _slice + {2**bit - 1}) <= {position}"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({is_reached}, {2**bit}, 0)"))
+        # The optimizer traces a join key back to its source, which doubles in cost with each step
+        # of the search. It stops at a generator, so the result is passed through one.
+        return rows.withColumn("_slice", F.explode(F.array("_slice"))).drop("_cuts")
+
+
+def _deal_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Send a group's slices to consecutive tasks. Hashing them would pile several onto some."""
+    tasks = _shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash(*by).cast("long") + F.col("_slice"), F.lit(tasks)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fewest_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
