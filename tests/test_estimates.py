@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import cleaned, frame, order, values
 from tillbook.operators import sketches
@@ -93,3 +94,14 @@ def test_the_sample_is_even_and_draws_copies_in_proportion(spark):
     assert drawn.count("copied") == 100
     assert sum(order_id < "01000" for order_id in drawn) == pytest.approx(100, abs=25)
     assert values(stratified_sample(raw, one_in=10, seed=1), "order_id") != [(d,) for d in drawn]
+
+
+@pytest.mark.parametrize("size", [99_991, 100_000, 100_001])
+def test_a_large_stratum_is_drawn_in_runs_of_the_exact_total(spark, size):
+    order_id = F.expr("if(id % 3 = 0, 'copied', string(id))")
+    raw = frame(spark, [order()]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(size))))
+    sample = stratified_sample(raw.withColumn("order_id", order_id), one_in=10)
+    drawn = Counter(values(sample, "order_id"))
+    assert drawn.total() == math.ceil(size / 10)
+    assert drawn.pop(("copied",)) == pytest.approx(size / 30, rel=0.01)
+    assert set(drawn.values()) == {1}

@@ -1,8 +1,16 @@
-"""Repeatable samples of orders for manual audit."""
+"""Repeatable samples of orders for manual audit.
+
+A stratum's rows are thought of as lined up in a circle by a hash of their content. From a random
+start, evenly spaced runs of rows are drawn. So all rows have the same chance, copies of a row are
+drawn in proportion, and the sample depends on the seed alone, not on how the input is laid out.
+
+The circle is never built. Counting the rows in each of its sectors shows which sectors the runs
+fall in, and only the rows of these, a few percent of all, are shuffled and put in order.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import valid_orders
@@ -11,6 +19,9 @@ from tillbook.plans.ordered import OrderedGroups, RunningSum
 from tillbook.plans.scratch import materialize
 from tillbook.schema import ORDER_COLUMNS
 
+_MOST_RUNS = 1000
+_SECTOR_BITS = 16
+
 
 def stratified_sample(
     raw: DataFrame,
@@ -18,23 +29,44 @@ def stratified_sample(
     one_in: int = 100,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw exactly `one_in` so many valid orders, rounded up, from every stratum.
+    """Draw exactly `one_in` so many valid orders, rounded up, from every stratum."""
+    lots = (
+        valid_orders(raw)
+        .select(*ORDER_COLUMNS, F.xxhash64(F.lit(seed), *ORDER_COLUMNS).alias("lot"))
+        .withColumn("sector", F.shiftright("lot", 64 - _SECTOR_BITS))
+    )
+    sector = [*strata, "sector"]
+    hit = materialize(_sectors_with_draws(lots, strata, one_in, seed))
+    in_line = ["lot", *(name for name in ORDER_COLUMNS if name not in strata)]
+    return (
+        OrderedGroups.stored(join_groups(lots, hit, sector, "inner"), sector, in_line)
+        .scan(row_no=RunningSum(F.lit(1)))
+        .rows.withColumn("place", F.expr("(first_place + row_no - 1) % stratum_rows"))
+        .where("place % spacing < run_rows")
+        .where("(place div spacing) * run_rows + place % spacing < draws")
+        .select(*ORDER_COLUMNS, "stratum_rows")
+    )
+
+
+def _sectors_with_draws(lots: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+    """The sectors that a run reaches into, each with the `first_place` that its rows take.
 
-    A stratum's rows are lined up in a circle by a hash of their content, and every `one_in`-th is
-    drawn from a random start. So all rows have the same chance, copies of a row are drawn in
-    proportion, and the sample depends on the seed alone, not on how the input is laid out.
+    Places count from the random start. A run of `run_rows` begins at every multiple of `spacing`,
+    until the stratum has its `draws`.
     """
-    orders = valid_orders(raw).select(*ORDER_COLUMNS)
-    sizes = materialize(orders.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
-    lots = orders.withColumn("lot", F.xxhash64(F.lit(seed), *ORDER_COLUMNS))
-    tie_breakers = [name for name in ORDER_COLUMNS if name not in strata]
-    lined_up = OrderedGroups.of(lots, strata, ["lot", *tie_breakers]).scan(
-        place=RunningSum(F.lit(1))
-    )
+    stratum = Window.partitionBy(*strata)
+    rows_before = F.sum("sector_rows").over(stratum.orderBy("sector")) - F.col("sector_rows")
     start = F.pmod(F.xxhash64(F.lit(seed), *strata), "stratum_rows")
-    steps_from_start = F.pmod(F.col("place") - start, "stratum_rows")
+    begins_in_run = F.expr("first_place % spacing < run_rows")
+    reaches_next_run = F.expr("first_place % spacing + sector_rows > spacing")
+    reaches_start = F.expr("first_place + sector_rows > stratum_rows")
     return (
-        join_groups(lined_up.rows, sizes, strata)
-        .where(steps_from_start % one_in == 0)
-        .select(*ORDER_COLUMNS, "stratum_rows")
+        lots.groupBy(*strata, "sector")
+        .agg(F.count("*").alias("sector_rows"))
+        .withColumn("stratum_rows", F.sum("sector_rows").over(stratum))
+        .withColumn("first_place", F.pmod(rows_before - start, "stratum_rows"))
+        .withColumn("draws", F.ceil(F.col("stratum_rows") / one_in))
+        .withColumn("run_rows", F.ceil(F.col("draws") / _MOST_RUNS))
+        .withColumn("spacing", F.col("run_rows") * one_in)
+        .where(begins_in_run | reaches_next_run | reaches_start)
     )
