@@ -25,13 +25,18 @@ def test_links_are_followed_to_the_end_of_any_chain_but_not_around_loops(spark):
 
 @pytest.mark.parametrize(
     "tiling",
-    [Tiling(), Tiling(most_sparse_cells=0), Tiling(products_per_tile=7, most_sparse_cells=4)],
+    [
+        Tiling(),
+        Tiling(most_sparse_cells=0, chunks_per_shard=10),
+        Tiling(products_per_tile=7, most_sparse_cells=4),
+    ],
     ids=["default", "all dense", "many tiles"],
 )
 def test_shared_baskets_equal_a_count_of_all_pairs(spark, tiling):
     chance = random.Random(2)
-    products = ["", "Ünï", *(f"p{number}" for number in range(48))]
-    baskets = [chance.sample(products, size) for size in [1, 2, 2, 3, 5] * 20 + [40, 45, 50]]
+    products = ["", "Ünï", *(f"p{number}" for number in range(78))]
+    sizes = [1, 2, 2, 3, 5] * 20 + [40, 45, 50, 70, 80]
+    baskets = [chance.sample(products, size) for size in sizes]
     items = [{"basket": n, "product_name": p} for n, basket in enumerate(baskets) for p in basket]
     columns = fields(basket=IntegerType(), product_name=StringType())
 

@@ -29,7 +29,8 @@ class Tiling:
     """How the matrix is cut up. It changes the work, never the result."""
 
     products_per_tile: int = 2048
-    most_sparse_cells: int = 1024
+    most_sparse_cells: int = 4096
+    chunks_per_shard: int = 10_000
 
 
 def shared_baskets(items: DataFrame, product_count: int, tiling: Tiling = Tiling()) -> DataFrame:
@@ -43,22 +44,19 @@ def shared_baskets(items: DataFrame, product_count: int, tiling: Tiling = Tiling
     chunks = items.groupBy(*basket, tile).agg(F.collect_list("product_name").alias("products"))
     if tiles == 1:
         chunks = chunks.where(F.size("products") > 1)
-    chunks, largest = materialize_measured(chunks, size=F.max(F.size("products")))
+    is_large = F.size("products") ** 2 > tiling.most_sparse_cells
+    chunks, found = materialize_measured(chunks, large=F.count_if(is_large))
 
     blocks = _blocks(chunks, basket, tiles)
     is_sparse = F.size("left") * F.size("right") <= tiling.most_sparse_cells
     cells = _sparse_cells(blocks.where(is_sparse))
-    if (largest["size"] or 0) ** 2 > tiling.most_sparse_cells:
-        cells = cells.unionByName(_dense_cells(blocks.where(~is_sparse), basket))
-    # Within one tile every pair turns up both ways; across two tiles just once, either way.
-    return (
-        cells.where(~F.col("same_tile") | (F.col("left") < F.col("right")))
-        .groupBy(
-            F.least("left", "right").alias("product_a"),
-            F.greatest("left", "right").alias("product_b"),
-        )
-        .agg(F.sum("baskets").alias("pair_baskets"))
-    )
+    if found["large"]:
+        # Every shard emits its own counts for a pair of tiles, so there are no more than needed.
+        shards = math.ceil(found["large"] / tiles / tiling.chunks_per_shard)
+        cells = cells.unionByName(_dense_cells(blocks.where(~is_sparse), basket, shards))
+    return cells.groupBy(
+        F.least("left", "right").alias("product_a"), F.greatest("left", "right").alias("product_b")
+    ).agg(F.sum("baskets").alias("pair_baskets"))
 
 
 def _blocks(chunks: DataFrame, basket: list[str], tiles: int) -> DataFrame:
@@ -73,20 +71,17 @@ def _blocks(chunks: DataFrame, basket: list[str], tiles: int) -> DataFrame:
 
 
 def _sparse_cells(blocks: DataFrame) -> DataFrame:
+    """The cells that small blocks touch. A tile with itself is symmetric, so half of it is kept."""
     return (
         blocks.withColumn("left", F.explode("left"))
         .withColumn("right", F.explode("right"))
-        .select(
-            (F.col("left_tile") == F.col("right_tile")).alias("same_tile"),
-            "left",
-            "right",
-            F.lit(1).cast("long").alias("baskets"),
-        )
+        .where((F.col("left_tile") != F.col("right_tile")) | (F.col("left") < F.col("right")))
+        .select("left", "right", F.lit(1).cast("long").alias("baskets"))
     )
 
 
-def _dense_cells(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """Multiply the blocks of each pair of tiles, spread over shards and one batch at a time."""
+def _dense_cells(blocks: DataFrame, basket: Sequence[str], shards: int) -> DataFrame:
+    """Multiply the blocks of each pair of tiles, spread over `shards` and one batch at a time."""
 
     # Nested, so that Spark ships them by value and executors need not have this package.
     def as_matrix(chunks: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
@@ -103,20 +98,18 @@ def _dense_cells(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
             left_names, left = as_matrix(batch["left"])
             right_names, right = as_matrix(batch["right"])
             counts = left.T @ right
-            rows, columns = counts.nonzero()
+            rows, columns = (np.triu(counts, 1) if left_tile == right_tile else counts).nonzero()
             yield pa.record_batch(
                 {
-                    "same_tile": np.full(len(rows), left_tile == right_tile),
                     "left": left_names.take(rows),
                     "right": right_names.take(columns),
                     "baskets": counts[rows, columns].astype(np.int64),
                 }
             )
 
-    shards = blocks.sparkSession.sparkContext.defaultParallelism
     shard = F.pmod(F.xxhash64(*basket), F.lit(shards)).alias("shard")
     return (
         blocks.select("left_tile", "right_tile", shard, "left", "right")
         .groupBy("left_tile", "right_tile", "shard")
-        .applyInArrow(multiply, "same_tile boolean, left string, right string, baskets long")
+        .applyInArrow(multiply, "left string, right string, baskets long")
     )

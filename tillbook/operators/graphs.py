@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import join_groups
-from tillbook.plans.scratch import materialize, materialize_measured
+from tillbook.plans.scratch import materialize_measured
+
+# The steps of one pass share a single shuffle or broadcast of the edges.
+_STEPS_PER_PASS = 6
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -19,8 +22,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     chain of a million links takes twenty passes. Only nodes still under way are joined again.
     """
     ways, found = materialize_measured(
-        links.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("done")),
-        open=F.count("*"),
+        links.selectExpr("node", "target", "1L AS hops", "false AS done"), open=F.count("*")
     )
     open_before = None
     # A pass that brings no node home proves that all the remaining ones are caught in loops.
@@ -55,44 +57,57 @@ def page_rank(
     """The weighted PageRank `score` of every `node`, from edges `source`, `target`, `weight`.
 
     A walk follows an edge with probability `damping` and otherwise jumps to any node; from a node
-    without edges it always jumps. The scores add up to 1. Passes end once they move the scores by
-    less than `tolerance` in total. Pass `nodes` and `edges` materialized.
+    without edges it always jumps. The scores add up to 1. The walk is taken to have settled once a
+    step moves the scores by less than `tolerance` in total. Pass `edges` materialized.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        join_groups(edges, outflow, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (F.col("weight") / F.col("outflow") * damping).alias("share"),
-        )
+    along_edges = join_groups(edges, outflow, ["source"]).select(
+        F.col("source").alias("node"),
+        "target",
+        (F.col("weight") / F.col("outflow") * damping).alias("share"),
     )
-    state, found = materialize_measured(
-        nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
-            "node", F.lit(0.0).alias("inflow")
-        ),
-        nodes=F.count("*"),
+    to_itself = nodes.select("node", F.col("node").alias("target"))
+    shares, graph = materialize_measured(
+        along_edges.unionByName(to_itself, allowMissingColumns=True),
+        nodes=F.count_if(F.col("share").isNull()),
+        shares=F.coalesce(F.sum("share"), F.lit(0.0)),
     )
-    node_count = max(found["nodes"], 1)
+    node_count = max(graph["nodes"], 1)
+    scores = shares.where("share IS NULL").select("node", F.lit(1 / node_count).alias("score"))
+    if not graph["shares"]:
+        return scores
 
-    # A score is what flows in along edges, plus an equal part of all that does not follow one.
-    jump = 1 / node_count
+    # The size of the jump only scales the scores that the walk settles on, so it can stay fixed
+    # during a pass. Matching it to what does not follow an edge just makes the walk settle sooner.
+    score_sum, followed = 1.0, graph["shares"] / node_count
     for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        scores = state.select("node", (F.col("inflow") + jump).alias("score"))
-        flows = shares.join(scores, "node").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("flow")
-        )
-        state, found = materialize_measured(
-            state.select("node", "inflow")
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.coalesce(F.sum("flow"), F.lit(0.0)).alias("inflow"),
-                F.sum("inflow").alias("inflow_before"),
-            ),
-            followed=F.coalesce(F.sum("inflow"), F.lit(0.0)),
-            moved=F.coalesce(F.sum(F.abs(F.col("inflow") - F.col("inflow_before"))), F.lit(0.0)),
+        jump = score_sum * (1 - followed) / node_count
+        for _ in range(_STEPS_PER_PASS):
+            scores = _walk_one_step(scores, shares, jump)
+        scores, found = materialize_measured(
+            scores,
+            score_sum=F.sum("score"),
+            sum_before=F.sum("before"),
+            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
         )
-        jump = (1 - found["followed"]) / node_count
-        if found["moved"] < tolerance:
+        score_sum = found["score_sum"]
+        followed = (score_sum - jump * node_count) / found["sum_before"]
+        if found["moved"] < tolerance * score_sum:
             break
-    return state.select("node", (F.col("inflow") + jump).alias("score"))
+    return scores.select("node", (F.col("score") / score_sum).alias("score"))
+
+
+def _walk_one_step(scores: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
+    """Each node's next `score`, and the one `before`.
+
+    A node's link to itself, which has no share, hands that on and keeps the node in the result.
+    """
+    return (
+        join_groups(shares, scores, ["node"], "inner")
+        .groupBy("target")
+        .agg(
+            F.expr(f"coalesce(sum(score * share), 0) + {jump!r}D AS score"),
+            F.expr("max(score) FILTER (WHERE share IS NULL) AS before"),
+        )
+        .withColumnRenamed("target", "node")
+    )
