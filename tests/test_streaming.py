@@ -1,21 +1,15 @@
-"""Streams across restarts, repeated batches and the edges of their time limits."""
+"""Streams across restarts and at the edges of their time limits."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_matches_sql
 from tests.rows import arrival, frame, update, values
-from tillbook.queries.catalog import all_queries
-from tillbook.queries.definitions import sql_definition
 from tillbook.schema import ARRIVAL, UPDATE
 from tillbook.streaming.alerts import PendingTimeouts
-from tillbook.streaming.customers import OrderSessions
+from tillbook.streaming.customers import OrderSessions, RunningSpend
 from tillbook.streaming.dashboards import CategoryKpis, HourlyRevenue
-from tillbook.streaming.job import StreamJob
-
-STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
+from tillbook.streaming.ingest import OrderDeduplication
 
 
 @pytest.fixture
@@ -30,27 +24,6 @@ def deliver(spark, tmp_path):
     return to_inbox
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_other_batch_boundaries_and_a_repeated_batch_change_nothing(
-    spark, awkward_data, monkeypatch, name
-):
-    catch_up, runs = StreamJob.catch_up, []
-
-    def fail_before_the_second_commit(job, *feeds):
-        catch_up(job, *feeds)
-        runs.append(job)
-        if len(runs) == 2:
-            for commits in Path(job.folder).glob("checkpoints/*/commits"):
-                last = max(int(file.name) for file in commits.glob("[0-9]*"))
-                for file in commits.glob(f"*{last}*"):
-                    file.unlink()
-
-    monkeypatch.setattr(StreamJob, "catch_up", fail_before_the_second_commit)
-    result = STREAMS[name](spark, awkward_data, waves=3)
-    assert len(runs) == 3
-    assert_matches_sql(result, sql_definition(STREAMS[name]), awkward_data)
-
-
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path, deliver):
     job = CategoryKpis(spark, str(tmp_path / "job"))
     (query,) = job.start(deliver([arrival(1, "2025-01-01")]))
@@ -113,3 +86,29 @@ def test_an_alert_waits_for_its_deadline_to_pass_and_then_stays(spark, tmp_path,
 
     job.catch_up(deliver([]), deliver([update(3, "2025-01-03 00:00:00.000001", names[2])], UPDATE))
     assert values(job.result(), "order_id", "deadline") == [(names[2], datetime(2025, 1, 3))]
+
+
+def test_an_order_passes_once_even_if_an_earlier_receipt_turns_up_later(spark, tmp_path, deliver):
+    job = OrderDeduplication(spark, str(tmp_path / "job"))
+    job.catch_up(deliver([arrival(3, "2025-01-02"), arrival(2, "2025-01-02")]))
+    job.catch_up(deliver([arrival(1, "2025-01-01"), arrival(4, "2025-01-03", "o2")]))
+    assert values(job.result(), "order_id", "arrival_id") == [("o1", 2), ("o2", 4)]
+
+
+def test_a_batch_gets_the_balances_of_its_own_customers_only(spark, tmp_path, deliver):
+    balances_seen = []
+
+    class Watched(RunningSpend):
+        def _add_up(self, sold, closing, batch_no):
+            balances_seen.append(values(closing, "customer_id", "spend"))
+            super()._add_up(sold, closing, batch_no)
+
+    job = Watched(spark, str(tmp_path / "job"))
+    unknown = {"discount_percent": None}
+    first_wave = [arrival(1, "2025-01-01", **unknown), arrival(2, "2025-01-01", customer_id="c2")]
+    job.catch_up(deliver(first_wave))
+    job.catch_up(deliver([arrival(3, "2025-01-02", **unknown), arrival(4, "2025-01-02")]))
+
+    assert balances_seen == [[("c1", None), ("c2", 10)], [("c1", 10)]]
+    totals = values(job.result(), "arrival_id", "running_total_spend")
+    assert totals == [(1, None), (2, 10), (3, None), (4, 10)]

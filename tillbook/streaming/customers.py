@@ -9,23 +9,20 @@ from tillbook.functions.timestamps import from_instant
 from tillbook.operators.cleaning import clean_orders, sales
 from tillbook.plans.ordered import OrderedGroups, RunningSum
 from tillbook.schema import MONEY_TOTAL, UNKNOWN_CUSTOMER, fields
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import STATE_ON_DISK, StreamJob
 from tillbook.streaming.lateness import with_event_time
-from tillbook.streaming.stores import BatchLog, CarriedTable
+from tillbook.streaming.stores import BatchLog
 
 
 class RunningSpend(StreamJob):
     """Emits every sale with the customer's total spend so far, in order of receipt.
 
     Sales without a name are not emitted, but count towards later totals. A per-key state function
-    would walk all of a reseller's sales in one task; here each batch is a sliced running sum that
-    opens with the balances the previous batch left.
+    would walk all of a reseller's sales in one task. Here the state is a plain sum per customer,
+    and each batch is a sliced running sum that opens with the balance from before it.
     """
 
-    @property
-    def _balances(self) -> CarriedTable:
-        columns = fields(customer_id=StringType(), net_revenue=MONEY_TOTAL)
-        return CarriedTable(self.spark, f"{self.folder}/balances", columns)
+    settings = STATE_ON_DISK
 
     @property
     def _output(self) -> BatchLog:
@@ -43,25 +40,28 @@ class RunningSpend(StreamJob):
         sold = sales(clean_orders(arrivals)).select(
             "received_at", "arrival_id", "customer_id", "customer_name", "order_id", "net_revenue"
         )
-        return {"sales": self.for_each_batch(sold, self._add_up)}
+        balances = sold.groupBy("customer_id").agg(
+            F.sum("net_revenue").alias("spend"), F.count("net_revenue").alias("amounts")
+        )
+        return {"sales": self.for_each_batch_with_totals(sold, balances, self._add_up)}
 
     def result(self) -> DataFrame:
         return self._output.read()
 
-    def _add_up(self, sold: DataFrame, batch_no: int) -> None:
-        opening = self._balances.before(batch_no)
-        running = (
+    def _add_up(self, sold: DataFrame, closing: DataFrame, batch_no: int) -> None:
+        taken_back = sold.selectExpr("customer_id", "-net_revenue", "if(net_revenue IS NULL, 0, -1)")
+        opening = (
+            closing.union(taken_back)
+            .groupBy("customer_id")
+            .agg(F.when(F.sum("amounts") > 0, F.sum("spend")).alias("net_revenue"))
+        )
+        shown = (
             OrderedGroups.of(sold, ["customer_id"], ["received_at", "arrival_id"])
             .opened_by(opening)
             .scan(running_total_spend=RunningSum(F.col("net_revenue")))
+            .rows.where(F.col("customer_name") != UNKNOWN_CUSTOMER)
         )
-        self._output.append(running.rows.where(F.col("customer_name") != UNKNOWN_CUSTOMER), batch_no)
-        closing = (
-            opening.unionByName(sold.select(*opening.columns))
-            .groupBy("customer_id")
-            .agg(F.sum("net_revenue").alias("net_revenue"))
-        )
-        self._balances.save(closing, batch_no)
+        self._output.append(shown, batch_no)
 
 
 class OrderSessions(StreamJob):
@@ -72,7 +72,9 @@ class OrderSessions(StreamJob):
     """
 
     # Merging within each task before the shuffle keeps a busy customer from flooding one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = STATE_ON_DISK | {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
     gap = "30 minutes"
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:

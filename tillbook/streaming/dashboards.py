@@ -12,7 +12,7 @@ from tillbook.operators.cleaning import clean_orders, sales
 from tillbook.operators.products import PRODUCT, top_ranks
 from tillbook.plans.scratch import write_table
 from tillbook.schema import MONEY_TOTAL, fields
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import STATE_ON_DISK, StreamJob
 from tillbook.streaming.lateness import is_in_time, with_event_time
 from tillbook.streaming.stores import upsert_totals
 
@@ -27,6 +27,7 @@ class CategoryKpis(StreamJob):
     though, and these first appearances are counted along with the sales.
     """
 
+    settings = STATE_ON_DISK
     lanes = 16
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -48,7 +49,7 @@ class CategoryKpis(StreamJob):
                 F.count("customer_id").alias("unique_customers"),
             )
         )
-        return {"kpis": self.for_each_batch(figures, self._store).outputMode("complete")}
+        return {"kpis": figures.writeStream.foreachBatch(self._store).outputMode("complete")}
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/kpis")

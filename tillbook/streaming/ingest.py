@@ -10,7 +10,7 @@ from tillbook.lake.partitions import BY_DATE
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import valid_orders
 from tillbook.schema import ARRIVAL
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import STATE_ON_DISK, StreamJob
 from tillbook.streaming.stores import BatchLog
 
 
@@ -37,27 +37,36 @@ class ExportsToLake(StreamJob):
 class OrderDeduplication(StreamJob):
     """Passes on the first valid arrival of every order, however much later it is sent again.
 
-    `dropDuplicates` would keep any of an order's rows within a batch rather than the first, and
-    would hold every id in its state for ever. The output knows these ids already, so it is asked.
+    `dropDuplicates` would keep any of an order's rows within a batch rather than the first. So the
+    state counts each order's arrivals, and an order is new if the batch holds all of them.
     """
 
+    settings = STATE_ON_DISK
+
     @property
     def _output(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/orders", ARRIVAL)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"orders": self.for_each_batch(valid_orders(arrivals), self._pass_on)}
+        valid = valid_orders(arrivals)
+        counts = valid.groupBy("order_id").count()
+        return {"orders": self.for_each_batch_with_totals(valid, counts, self._pass_on)}
 
     def result(self) -> DataFrame:
         return self._output.read()
 
-    def _pass_on(self, arrivals: DataFrame, batch_no: int) -> None:
-        first = F.min_by(F.struct(*ARRIVAL.names), F.struct("received_at", "arrival_id"))
-        firsts = arrivals.groupBy("order_id").agg(first.alias("first")).select("first.*")
-        # Asked this way round, a small batch is broadcast and the long history is not shuffled.
-        earlier = self._output.read(before=batch_no).select("order_id")
-        known = earlier.join(arrivals.select("order_id").distinct(), "order_id", "left_semi")
-        self._output.append(firsts.join(known, "order_id", "left_anti"), batch_no)
+    def _pass_on(self, arrivals: DataFrame, counts: DataFrame, batch_no: int) -> None:
+        receipt = F.struct("received_at", "arrival_id").alias("receipt")
+        firsts = (
+            arrivals.select("order_id", receipt, F.struct("*").alias("row"))
+            .unionByName(counts, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(
+                F.min_by("row", "receipt").alias("first"),
+                (F.count("row") == F.max("count")).alias("is_new"),
+            )
+        )
+        self._output.append(firsts.where("is_new").select("first.*"), batch_no)
 
 
 class StatusUpsert(StreamJob):

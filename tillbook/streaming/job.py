@@ -6,11 +6,23 @@ from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.plans.scratch import scratch_path, scratch_scope
 from tillbook.session import default_settings
 
+# For state with an entry per order or customer, which would outgrow the executors' memory. Only
+# a batch's changes to it are copied to the checkpoint.
+STATE_ON_DISK = MappingProxyType(
+    {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+)
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its outputs, state and progress in `folder`.
@@ -33,8 +45,13 @@ class StreamJob(ABC):
         """The job's result so far, read from what it has stored."""
 
     def start(self, *feeds: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start the job on streaming `feeds`, with a trigger such as `processingTime="1 minute"`."""
-        with default_settings(self.spark, self.settings):
+        """Start the job on streaming `feeds`, with a trigger like `processingTime="1 minute"`.
+
+        The first start fixes the number of state partitions for good: one per core, unless the
+        session sets `spark.sql.shuffle.partitions`.
+        """
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.shuffle.partitions": cores, **self.settings}):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", self.checkpoint(name))
@@ -72,3 +89,24 @@ class StreamJob(ABC):
                 handle(self.spark.read.schema(batch.schema).parquet(path), batch_no)
 
         return rows.writeStream.foreachBatch(store_and_handle)
+
+    def for_each_batch_with_totals(
+        self,
+        rows: DataFrame,
+        totals: DataFrame,
+        handle: Callable[[DataFrame, DataFrame, int], None],
+    ) -> DataStreamWriter:
+        """Like `for_each_batch`, but `handle` also gets the `totals` of the batch's groups.
+
+        `totals` is an aggregation of `rows`, from the start of the stream through this batch.
+        Spark keeps it in its state store, so a batch costs the same however much came before it.
+        """
+        both = rows.select(F.struct("*").alias("row")).unionByName(
+            totals.select(F.struct("*").alias("total")), allowMissingColumns=True
+        )
+
+        def split_and_handle(batch: DataFrame, batch_no: int) -> None:
+            sides = (batch.dropna(subset=side).select(f"{side}.*") for side in ("row", "total"))
+            handle(*sides, batch_no)
+
+        return self.for_each_batch(both, split_and_handle).outputMode("update")

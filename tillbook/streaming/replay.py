@@ -5,6 +5,7 @@ has only its saved progress to go on, just as when a scheduler runs it.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def replay_feeds(job: StreamJob, feeds: Sequence[DataFrame], inbox: str, waves:
 
 
 def replay_exports(job: StreamJob, lines: DataFrame, inbox: str, waves: int = 2) -> None:
-    """Run `job` over archived export lines, delivered as whole CSV files in `waves`."""
-    for wave in range(waves):
-        unpack_exports(lines.where(F.pmod("file_id", F.lit(waves)) == wave), inbox)
+    """Run `job` over archived export lines, delivered in order as whole CSV files in `waves`."""
+    first, last = lines.agg(F.min("file_id"), F.max("file_id")).fillna(0).first()
+    bounds = [first + (last + 1 - first) * wave // waves for wave in range(waves + 1)]
+    for start, end in pairwise(bounds):
+        unpack_exports(lines.where(f"file_id >= {start} AND file_id < {end}"), inbox)
         job.catch_up(stream_exports(job.spark, inbox))

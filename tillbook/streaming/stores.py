@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.lake.partitions import Partition, partitions_of
@@ -26,12 +25,11 @@ class BatchLog:
         """Store the rows that a batch emits."""
         write_table(rows.to(self.schema), f"{self.path}/batch={batch_no}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the batch `before`."""
-        if before == 0 or not Folder(self.spark, self.path).exists():
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
 
 @dataclass(frozen=True)
