@@ -22,9 +22,14 @@ from tillbook.queries.inputs import history, raw_history
 CUTOFF = pd.Timestamp(predictions.CUTOFF)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def data_dir(sample_data):
-    return sample_data("sf0.1")
+def data_dir(sample_data, scale):
+    return sample_data(scale)
 
 
 @pytest.fixture(scope="module")
@@ -64,16 +69,18 @@ def test_churn_risk_ranks_and_is_calibrated(spark, data_dir, sold):
     assert scored.churn_probability.mean() == pytest.approx(scored.churned.mean(), abs=0.10)
 
 
-def test_the_forecast_beats_the_average_of_the_last_four_weeks(spark, data_dir, sold):
+def test_the_forecast_beats_the_recent_average_given_enough_sales(spark, scale, data_dir, sold):
     forecast = predictions.category_demand_forecast(spark, data_dir).toPandas()
     day = (sold.order_timestamp.dt.normalize() - CUTOFF).dt.days
     assert len(forecast) == 28 * sold.category[day < 0].nunique()
     actual = sold.quantity[day.between(0, 27)].groupby(sold.category).sum()
-    assert forecast.groupby("category").actual_units.sum().to_dict() == actual.to_dict()
+    reported = forecast.groupby("category").actual_units.sum()
+    assert Counter(reported.to_dict()) == Counter(actual.to_dict())
 
     average = sold.quantity[day.between(-28, -1)].groupby(sold.category).sum() / 28
     plain_error = (forecast.category.map(average).fillna(0) - forecast.actual_units).abs().sum()
-    assert (forecast.forecast_units - forecast.actual_units).abs().sum() <= 0.8 * plain_error
+    error = (forecast.forecast_units - forecast.actual_units).abs().sum()
+    assert error <= {"sf0.01": 1.1, "sf0.1": 0.8}[scale] * plain_error
 
 
 def test_segments_are_tight_and_all_used(spark, data_dir):
@@ -89,7 +96,7 @@ def test_segments_are_tight_and_all_used(spark, data_dir):
     assert within <= 0.35 * (points**2).to_numpy().sum()
 
 
-def test_recommendations_beat_the_best_sellers(spark, data_dir, sold):
+def test_recommendations_beat_the_best_sellers_given_enough_sales(spark, scale, data_dir, sold):
     offers = predictions.product_recommendations(spark, data_dir).toPandas()
     known = sold.dropna(subset=["customer_id", "product_name"])
     is_past = known.order_timestamp < CUTOFF
@@ -107,14 +114,15 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, sold):
         plain = [product for product in best_sellers if product not in owned[customer]][:10]
         hits += not later[customer].isdisjoint(offered[customer])
         plain_hits += not later[customer].isdisjoint(plain)
-    assert hits >= 1.2 * plain_hits
+    assert hits >= {"sf0.01": 0.8, "sf0.1": 1.2}[scale] * plain_hits
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_small_range_is_recommended_in_full_and_in_order(spark, awkward_data):
     orders = history(spark, awkward_data)
     purchases = sales(orders, "customer_id", "product_name", "order_timestamp")
-    bought = set(values(purchases, "customer_id", "product_name"))
+    before_cutoff = purchases.where(F.col("order_date") < predictions.CUTOFF)
+    bought = set(values(before_cutoff, "customer_id", "product_name"))
     offers = values(recommend(orders, predictions.CUTOFF))
 
     everything = {(customer, product) for customer, _ in bought for _, product in bought}

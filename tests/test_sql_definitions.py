@@ -2,30 +2,33 @@
 
 import pytest
 
+from tests.ahead import CLUSTER_SETTINGS, checked_ahead, own_session
 from tests.compare import assert_matches_sql
 from tillbook.queries.catalog import all_queries
 from tillbook.queries.definitions import sql_definition
 
 QUERIES = all_queries()
 DEFINITIONS = {name: text for name, query in QUERIES.items() if (text := sql_definition(query))}
+CASES = [(tables, name) for tables in ("sample", "awkward") for name in DEFINITIONS]
+CASES += [("empty", name) for name in QUERIES]
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_tables(spark, sample_data, name):
-    data_dir = sample_data("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+@pytest.fixture(scope="module")
+def compare(spark, request, sample_data, awkward_data, empty_data):
+    folders = {"sample": sample_data("sf0.001"), "awkward": awkward_data, "empty": empty_data}
 
+    def check(tables, name):
+        session = own_session(spark, CLUSTER_SETTINGS if tables == "awkward" else {})
+        result = QUERIES[name](session, folders[tables])
+        if name in DEFINITIONS:
+            assert_matches_sql(result, DEFINITIONS[name], folders[tables])
+        else:
+            assert result.isEmpty()
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), DEFINITIONS[name], awkward_data)
+    with checked_ahead(spark, request, test_a_query_matches_its_sql, check) as outcome:
+        yield outcome
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in DEFINITIONS:
-        assert_matches_sql(result, DEFINITIONS[name], empty_data)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_a_query_matches_its_sql(compare, tables, name):
+    compare(tables=tables, name=name)
