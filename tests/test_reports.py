@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import cleaned, order, values
-from tillbook.operators import kpis, products, reconciliation, spend, trends, views
+from tests.rows import cleaned, frame, order, values
+from tillbook.operators import kpis, products, quality, reconciliation, spend, trends, views
 from tillbook.queries.inputs import history
 
 
@@ -67,6 +67,13 @@ def test_the_revenue_guard_catches_revenue_on_a_cancelled_order(spark):
     assert values(guard, "order_status", "violations") == [(None, 1), ("CANCELLED", 1), ("COMPLETED", 0)]
 
 
+def test_a_broken_day_is_a_drift_but_a_lone_gap_is_not(spark):
+    rows = [order(order_timestamp=f"2025-01-0{day}") for day in (1, 2, 3)] * 20
+    rows += [order(city=""), *[order(order_timestamp="2025-01-02", discount_percent=None)] * 9]
+    drifts = quality.daily_quality_drift(frame(spark, rows)).where("is_drift")
+    assert values(drifts, "order_date", "column_name") == [(date(2025, 1, 2), "discount_percent")]
+
+
 def test_sql_parameters_are_values_not_text(spark):
     orders = cleaned(spark, [order("1", city="x' OR 'a' = 'a"), order("2")])
     text = "SELECT order_id FROM transactions_view WHERE city = :city"

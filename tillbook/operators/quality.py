@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import blank_to, is_blank, names_where
@@ -42,6 +42,38 @@ def quality_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def daily_quality_drift(raw: DataFrame, deviations: float = 5.0) -> DataFrame:
+    """How many orders of each day have a gap in each column, against the share on all other days.
+
+    A gap is a missing value, empty text, or a price or quantity that is not positive. A day
+    `is_drift` if it has more of them than chance explains, by `deviations` standard deviations.
+    Totals over all days would hide the few on which a source was broken.
+    """
+    gaps = {
+        **{name: is_blank(name) for name, kind in raw.dtypes if kind == "string"},
+        "unit_price": _is_not_positive("unit_price"),
+        "quantity": _is_not_positive("quantity"),
+        "discount_percent": F.col("discount_percent").isNull(),
+    }
+
+    def on_other_days(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy("column_name")) - F.col(count)
+
+    expected = F.col("order_rows") * F.col("usual_share")
+    # A count of rare events varies by about its root. The 1 keeps a lone gap from being a drift.
+    is_drift = F.col("gap_rows") > expected + deviations * F.sqrt(expected + 1)
+    usual_share = F.try_divide(on_other_days("gap_rows"), on_other_days("order_rows"))
+    counts = [F.count_if(is_gap).alias(name) for name, is_gap in gaps.items()]
+    return (
+        raw.where(F.col("order_timestamp").isNotNull())
+        .groupBy(F.col("order_timestamp").cast("date").alias("order_date"))
+        .agg(F.count("*").alias("order_rows"), *counts)
+        .unpivot(["order_date", "order_rows"], list(gaps), "column_name", "gap_rows")
+        .withColumn("usual_share", usual_share)
+        .withColumn("is_drift", is_drift.eqNullSafe(True))
+    )
+
+
 def with_failed_rules(raw: DataFrame) -> DataFrame:
     """Add `failed_rules`: the columns whose rule an order breaks, or null if it breaks none.
 
@@ -58,15 +90,20 @@ def with_failed_rules(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_orders(raw: DataFrame) -> DataFrame:
-    """The order ids that occur more than once, and the columns in which their rows disagree."""
+    """The order ids that occur more than once, and the columns in which their rows disagree.
+
+    The ids are found from their own column first, so only the few repeated rows are compared.
+    """
 
     def varies(column: str) -> Column:
         is_partly_null = F.count(column).between(1, F.count("*") - 1)
         return is_partly_null | (F.min(column) != F.max(column))
 
     conflicts = {column: varies(column) for column in ORDER_COLUMNS if column != "order_id"}
+    keyed = raw.where(F.col("order_id").isNotNull())
+    repeated = materialize(keyed.groupBy("order_id").count().where("count > 1").drop("count"))
     return (
-        raw.where(F.col("order_id").isNotNull())
+        join_groups(keyed, repeated, ["order_id"], "left_semi")
         .groupBy(*ORDER_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy("order_id")
@@ -75,7 +112,6 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
             F.count("*").alias("distinct_versions"),
             names_where(conflicts).alias("conflicting_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -16,6 +16,11 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_audit(raw_history(spark, data_dir))
 
 
+def daily_quality_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's gaps per column, flagging the days on which a source had far more than usual."""
+    return quality.daily_quality_drift(raw_history(spark, data_dir))
+
+
 def required_field_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the orders strictly, and return the quarantined ones with every rule they break."""
     landing = land_orders(raw_history(spark, data_dir), scratch_path(spark, "landing"))
