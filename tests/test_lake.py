@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.rows import arrival, cleaned, data_files, frame, order, update, values
-from tillbook.lake import inspection, loading, maintenance
+from tillbook.lake import inspection, landing, loading, maintenance
 from tillbook.lake.kpi_table import KpiTable
 from tillbook.lake.merging import VERSIONED_ORDER, merge_updates
 from tillbook.lake.partitions import BY_CATEGORY, BY_DATE_AND_CATEGORY
@@ -77,6 +78,30 @@ def test_an_export_replaces_everything_and_is_compressed(spark, lake_of):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_counts_stay_exact_when_tasks_fail_and_are_retried(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    raw = frame(spark, [order(str(n), quantity=n % 4) for n in range(40)])
+    shaky = raw.coalesce(2).mapInArrow(fail_once, raw.schema)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    assert loading.export_orders(shaky, lake) == RowCounts(raw_rows=40, valid_rows=30)
+    assert lake.read().count() == 30
+    landed = landing.land_orders(shaky, str(tmp_path / "landing"))
+    assert (landed.quarantined_rows, landed.quarantined.count()) == (10, 10)
+
+
+def test_a_lake_by_date_lists_only_the_days_that_are_asked_for(lake_of):
+    times = ["2025-01-01", "2025-01-02", None]
+    lake = lake_of([order(order_timestamp=time) for time in times], BY_DATE_AND_CATEGORY)
+    rows = lake.read([(JAN_2, "Books"), (None, "Books"), (JAN_3, "Books")])
+    assert values(rows, "order_date") == [(None,), (JAN_2,)]
+    assert len(rows.inputFiles()) == 2
+    assert lake.read([(JAN_3, "Books")]).isEmpty()
+
+
 def test_the_preview_is_one_ordered_csv_file_that_keeps_odd_text(lake_of, tmp_path):
     name = ' Bo "B", 本 '
     lake = lake_of([order(f"{n:02d}", customer_name=name, category=str(n % 3)) for n in range(60)])

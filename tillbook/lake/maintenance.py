@@ -30,17 +30,7 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
             F.ceil(F.sum("length") / target_file_bytes).alias("files_wanted"),
         )
     )
-    fragmented = before.where("files_before > files_wanted").select(*layout, "files_wanted")
-    wanted = {tuple(partition): files for *partition, files in fragmented.collect()}
-    if wanted:
-        rows = lake.read(wanted)
-        file_no = F.monotonically_increasing_id() % F.col("files_wanted")
-        lake.rewrite(
-            wanted,
-            join_groups(rows, fragmented, layout).select(*rows.columns, file_no.alias("file_no")),
-            check=lambda staged: _require_same(*(t.groupBy(*layout).count() for t in (rows, staged))),
-            file_count=sum(wanted.values()),
-        )
+    _rewrite_into_files(lake, before.where("files_before > files_wanted").drop("files_before"))
     after = lake.files().groupBy(*layout).agg(F.count("*").alias("files_after"))
     return join_groups(before.drop("files_wanted"), after, layout)
 
@@ -126,6 +116,29 @@ def erase_personal_details(lake: Lake, accounts: DataFrame) -> set[Partition]:
     return affected
 
 
+def _rewrite_into_files(lake: Lake, partitions: DataFrame) -> None:
+    """Deal the rows of each of `partitions` out to its `files_wanted`."""
+    layout = list(lake.partition_by)
+    wanted = {tuple(partition): files for *partition, files in partitions.collect()}
+    if not wanted:
+        return
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*layout).count()
+
+    # A partition's files go to consecutive tasks, so that no two of them can end up as one.
+    tasks = sum(wanted.values())
+    file_no = F.monotonically_increasing_id() % F.col("files_wanted")
+    task_no = F.pmod(F.hash(*layout) + file_no, F.lit(tasks)).cast("int").alias("task_no")
+    stored = lake.read(wanted)
+    lake.rewrite(
+        wanted,
+        join_groups(stored, partitions, layout).select(*stored.columns, task_no),
+        check=lambda staged: _require_same(tally(stored), tally(staged)),
+        tasks=tasks,
+    )
+
+
 def _require_same(expected: DataFrame, found: DataFrame) -> None:
     """Compare two tallies, each with one row per partition at most."""
     differences = set(expected.collect()) ^ set(found.collect())

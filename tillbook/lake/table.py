@@ -5,15 +5,16 @@ matters, use `snapshots.SnapshotLake`.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructType, TimestampType
 
 from tillbook.lake.partitions import BY_CATEGORY, Partition, in_partitions, partitions_of
+from tillbook.plans.explain import estimated_bytes
 from tillbook.plans.scratch import empty_table, shared_folder, write_measured
 from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.session import default_settings
@@ -26,8 +27,11 @@ _JOURNAL = "_rewrites"
 _FILE = fields(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
 )
-# Opening a file costs more than filling a small one, so even little data is worth several tasks.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A partition is split among writing tasks from a size between these two, in shuffled bytes.
+_SMALLEST_SPLIT = 8 * 1024 * 1024
+_LARGEST_SPLIT = 256 * 1024 * 1024
 
 
 class LakeCheckError(RuntimeError):
@@ -70,9 +74,10 @@ class Lake:
         missing = [column for column in schema if column.name not in self.schema.names]
         return replace(self, schema=StructType([*self.schema, *missing]))
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows: all of them, or those of `partitions` without touching other files."""
-        rows = self._load("parquet", self.schema).selectExpr(*self.schema.names)
+        folders = [self.path] if partitions is None else self._folders_around(partitions)
+        rows = self._load("parquet", self.schema, folders).selectExpr(*self.schema.names)
         if partitions is None:
             return rows
         return rows.where(in_partitions(self.partition_by, partitions))
@@ -80,8 +85,8 @@ class Lake:
     def files(self) -> DataFrame:
         """One row per data file, with its partition, `path` and `length`. No file is opened."""
         columns = fields(_FILE, StructType([self.schema[name] for name in self.partition_by]))
-        is_filled = Folder(self.spark, self.path).holds("*=*")
-        files = self._load("binaryFile", columns) if is_filled else empty_table(self.spark, columns)
+        folders = [self.path] if Folder(self.spark, self.path).holds("*=*") else []
+        files = self._load("binaryFile", columns, folders)
         return files.select(*self.partition_by, "path", "length")
 
     def partitions(self) -> list[Partition]:
@@ -95,7 +100,7 @@ class Lake:
         Call this before reading rows that a write will depend on.
         """
         root = Folder(self.spark, self.path)
-        if root.child("_spark_metadata").exists():
+        if root.has("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a stream, which would not see other writes")
         root.create()
         journal = root.child(_JOURNAL)
@@ -131,7 +136,7 @@ class Lake:
         partitions: Iterable[Partition],
         rows: DataFrame,
         check: Callable[[DataFrame], None] = lambda staged: None,
-        file_count: int | None = None,
+        tasks: int | None = None,
     ) -> None:
         """Make `rows`, which may be read from the lake itself, the content of `partitions`.
 
@@ -139,8 +144,8 @@ class Lake:
         failure in between would lose rows for good. The rows are therefore staged in the shared
         folder first, and a journal entry lets `prepare` repeat the replacement from there.
 
-        `check` sees the staged rows and may raise to leave the lake as it is. With a `file_count`,
-        `rows` have a column `file_no`, and a partition gets at most one file per value of it.
+        `check` sees the staged rows and may raise to leave the lake as it is. Given a number of
+        `tasks`, each row's `task_no` says which of them writes it, and so which rows share a file.
         """
         stage = shared_folder(self.spark).new_child("tillbook-rewrite")
         path = f"{stage.path}/rows"
@@ -153,7 +158,7 @@ class Lake:
             "staged": path,
             "schema": staged.schema.jsonValue(),
             "emptied": list(emptied),
-            "file_count": file_count,
+            "tasks": tasks,
         }
         entry = Folder(self.spark, self.path).child(_JOURNAL).new_child("rewrite")
         entry.write_json("plan.json", plan)
@@ -164,11 +169,11 @@ class Lake:
     def _carry_out(self, plan: dict[str, Any]) -> None:
         """Apply a journal entry. Doing so twice does no harm."""
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(plan["staged"])
-        if plan["file_count"]:
-            rows = rows.repartition(plan["file_count"], *self.partition_by, "file_no")
+        if plan["tasks"]:
+            rows = rows.repartitionById(plan["tasks"], "task_no").drop("task_no")
         else:
             rows = self._by_partition(rows)
-        self._write(rows.drop("file_no"), "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic")
         for partition in plan["emptied"]:
             self._overwrite_with_no_rows(partition)
 
@@ -179,13 +184,24 @@ class Lake:
             "INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'static')"
             f" PARTITION ({where}) SELECT * FROM {{nothing}}",
             args=dict(zip(self.partition_by, partition)),
-            table=self._load("parquet", self.schema),
+            table=self._load("parquet", self.schema, [self.path]),
             nothing=empty_table(self.spark, self.schema).drop(*self.partition_by),
         )
 
-    def _load(self, file_format: str, schema: StructType) -> DataFrame:
+    def _folders_around(self, partitions: Iterable[Partition]) -> list[str]:
+        """Where to look for `partitions`. A lake by date need not list the files of other days."""
+        column = self.partition_by[0]
+        if self.schema[column].dataType != DateType():
+            return [self.path]
+        root = Folder(self.spark, self.path)
+        names = {f"{column}={day or _NULL_FOLDER}" for day, *_ in partitions}
+        return [f"{self.path}/{name}" for name in sorted(names) if root.has(name)]
+
+    def _load(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
         with quick_listing(self.spark):
-            return self.spark.read.load(self.path, file_format, schema)
+            return self.spark.read.load(folders, file_format, schema, basePath=self.path)
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one task each, and spread large ones over many."""
@@ -193,5 +209,15 @@ class Lake:
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
-        with default_settings(self.spark, _WRITE_SETTINGS):
+        with default_settings(self.spark, self._task_sizes(rows)):
             writer.partitionBy(*self.partition_by).parquet(self.path, compression="snappy")
+
+    def _task_sizes(self, rows: DataFrame) -> dict[str, str]:
+        """Settings that make files as large as they can be while every core has some to write."""
+        per_core = estimated_bytes(rows) // self.spark.sparkContext.defaultParallelism
+        split = min(max(per_core, _SMALLEST_SPLIT), _LARGEST_SPLIT)
+        return {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split),
+            # Opening a file costs more than filling a small one, so small partitions spread too.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }

@@ -1,4 +1,4 @@
-"""Execution plans as text, for logs and for tests that pin a plan's shape."""
+"""What Spark knows of a query before it runs: its plan as text, and about how large it is."""
 
 from pyspark.sql import DataFrame
 
@@ -16,3 +16,8 @@ def describe_plan(rows: DataFrame, mode: str = "simple") -> str:
         raise ValueError(f"mode must be one of {', '.join(_EXPLAIN_COMMANDS)}, not {mode!r}")
     command = _EXPLAIN_COMMANDS[mode] + " SELECT * FROM {rows}"
     return rows.sparkSession.sql(command, rows=rows).first().plan
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's rough estimate of the size of `rows`, from the files behind them. Nothing is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

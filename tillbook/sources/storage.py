@@ -59,6 +59,10 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry `name`."""
+        return self._files.exists(self._entry(name))
+
     def holds(self, pattern: str) -> bool:
         """Whether the folder has an entry whose name matches the glob `pattern`."""
         matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
