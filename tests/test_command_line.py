@@ -85,6 +85,22 @@ def test_deliveries_are_loaded_and_streamed(spark, tillbook, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "job" / "orders")), "arrival_id") == [(1,)]
 
 
+def test_snapshots_and_stored_figures_follow_both_feeds(spark, tillbook, tmp_path, capsys):
+    lake, figures = tmp_path / "lake", tmp_path / "figures"
+    frame(spark, [arrival(1, "2025-01-01")], ARRIVAL).write.parquet(str(tmp_path / "arrived"))
+    changed = frame(spark, [update(1, "2025-01-02", quantity=3)], UPDATE)
+    changed.write.parquet(str(tmp_path / "changed"))
+    for name in ("arrived", "changed"):
+        assert tillbook("publish", tmp_path / name, lake, name) == 0
+        assert tillbook("refresh", tmp_path / name, figures) == 0
+    assert values(spark.read.parquet(str(figures / "kpis")), "total_net_revenue") == [(30,)]
+
+    capsys.readouterr()
+    text = "SELECT sum(net_revenue) AS all FROM transactions_view"
+    assert tillbook("sql", lake, text, "--snapshot", "arrived") == 0
+    assert "|10.00|" in capsys.readouterr().out
+
+
 def test_a_query_can_be_explained_or_saved(spark, tillbook, awkward_data, tmp_path, capsys):
     assert tillbook("query", "quality_audit", awkward_data, "--explain") == 0
     assert "Physical Plan" in capsys.readouterr().out

@@ -72,3 +72,13 @@ def test_concurrent_loads_lose_nothing_and_readers_see_whole_loads(lake, change)
 
     assert sizes_seen <= {0, 2, 4, 6}
     assert [lake.read(snapshot).count() for snapshot in lake.snapshots()] == [2, 4, 6]
+
+
+def test_changes_are_found_without_reading_the_days_that_snapshots_share(lake, change):
+    earlier = lake.merge(change("moves").union(change("stays", "2024-12-31")), "first")
+    lake.merge(change("moves", "2025-01-02", update_id=2), "second")
+    changes = lake.changes(earlier, lake.merge(change("new"), "third"))
+
+    found = values(changes, "order_id", "change_type", "revenue_change")
+    assert found == [("moves", "changed", 0), ("new", "added", 10)]
+    assert not any("2024-12-31" in path for path in changes.inputFiles())

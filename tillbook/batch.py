@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tillbook.operators import kpis, products, spend, views
 from tillbook.operators.cleaning import RowCounts
 from tillbook.plans.explain import describe_plan
 from tillbook.plans.scratch import scratch_scope, write_table
+from tillbook.plans.together import run_together
 from tillbook.sources.csv_exports import read_exports
 from tillbook.sources.storage import Folder
 
@@ -57,10 +59,11 @@ def run_batch(spark: SparkSession, csv_location: str, output: str) -> BatchResul
 
     orders = lake.read()
     views.offer_view(orders)
+
+    def deliver(name: str) -> DataFrame:
+        return write_table(REPORTS[name](orders), f"{report_folder}/{name}")
+
     with scratch_scope():
-        reports = {
-            name: write_table(report(orders), f"{report_folder}/{name}")
-            for name, report in REPORTS.items()
-        }
+        reports = run_together(spark, {name: partial(deliver, name) for name in REPORTS})
     plan = describe_plan(kpis.revenue_by_category(orders))
     return BatchResult(counts, lake, partitions, reports, plan)

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.batch import run_batch
 from tillbook.lake import inspection, landing, loading, maintenance, merging
+from tillbook.lake.kpi_table import KpiTable
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
+from tillbook.lake.snapshots import SnapshotLake
 from tillbook.lake.table import Lake
+from tillbook.operators.cleaning import clean_orders
 from tillbook.operators.csv_checks import check_headers
 from tillbook.operators.views import run_sql
 from tillbook.plans.explain import describe_plan
 from tillbook.queries.catalog import all_queries
-from tillbook.schema import ACCOUNT, ARRIVAL, ORDER, UPDATE
+from tillbook.schema import ACCOUNT, ARRIVAL, ORDER, UPDATE, fields
 from tillbook.session import build_session
 from tillbook.sources.csv_exports import read_exports, read_lines, stream_exports
 from tillbook.streaming import alerts, customers, dashboards, ingest
@@ -72,7 +75,9 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     for name, report in result.reports.items():
         _show(name, report, args)
     print(result.revenue_plan)
-    print(f"{len(result.partitions)} partitions:", *(name for (name,) in result.partitions), sep="\n")
+    print(f"{len(result.partitions)} partitions:")
+    for (category,) in result.partitions:
+        print(category)
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
@@ -96,7 +101,12 @@ def _inspect(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over a lake, which is the view transactions_view."""
-    _deliver(run_sql(Lake.open(spark, args.lake).read(), args.text), args)
+    if args.snapshot:
+        snapshots = SnapshotLake(spark, args.lake)
+        orders = snapshots.read(snapshots.named(args.snapshot))
+    else:
+        orders = Lake.open(spark, args.lake).read()
+    _deliver(run_sql(orders, args.text), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -118,6 +128,22 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     merging.merge_updates(updates, Lake.open(spark, args.lake))
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Merge arrivals or updates into a lake of snapshots, and publish the result under a name."""
+    lake = SnapshotLake(spark, args.lake)
+    lake.merge(loading.lake_rows(_read_changes(spark, args.changes)), args.name)
+    for snapshot in lake.snapshots()[-args.rows :]:
+        print(snapshot.number, snapshot.name)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Bring a stored table of daily category figures up to date with arrivals or updates."""
+    table = KpiTable(spark, args.folder)
+    groups = table.refresh(clean_orders(_read_changes(spark, args.changes)))
+    log.info("refreshed %d groups", len(groups))
+    _show("figures", table.read().orderBy(["order_date", "category"], ascending=[False, True]), args)
+
+
 def _restate(spark: SparkSession, args: Arguments) -> None:
     """Replace the days and categories of a lake that a corrected export covers."""
     restated = spark.read.schema(ORDER).parquet(args.orders)
@@ -167,6 +193,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         _show(args.name, job.result(), args)
 
 
+def _read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Raw arrivals, updates or both. Each has null for the version columns of the other."""
+    return spark.read.schema(fields(merging.VERSION, ORDER)).parquet(path)
+
+
 def _show(title: str, rows: DataFrame, args: Arguments) -> None:
     print(title)
     rows.show(args.rows, truncate=60)
@@ -200,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     sql, query = command("sql", _sql, "lake", "text"), command("query", _query)
+    sql.add_argument("--snapshot", help="read the snapshot of this name from a lake of snapshots")
     queries = all_queries()
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data", help="the folder with the shop's tables")
@@ -215,6 +247,8 @@ def _parser() -> argparse.ArgumentParser:
         "--day", type=date.fromisoformat, action="append", help="load just this delivery"
     )
     command("merge", _merge, "updates", "lake")
+    command("publish", _publish, "changes", "lake", "name")
+    command("refresh", _refresh, "changes", "folder")
     command("restate", _restate, "orders", "lake")
     command("compact", _compact, "lake")
     command("migrate", _migrate, "lake", "new_lake")

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.lake.merging import VERSIONED_ORDER, Merge
+from tillbook.lake.merging import VERSION, VERSIONED_ORDER, Merge
 from tillbook.lake.partitions import BY_DATE
 from tillbook.lake.table import Lake
 from tillbook.plans.scratch import empty_table, scratch_scope
@@ -72,11 +72,32 @@ class SnapshotLake:
         """The orders in `snapshot`, or in the latest: all of them, or those of some order dates."""
         loads = (snapshot or self.latest()).loads
         days = loads.keys() if dates is None else loads.keys() & set(map(_day_label, dates))
-        paths = [f"{self._loads.path}/{loads[day]}/orders/day={day}" for day in sorted(days)]
-        if not paths:
-            return empty_table(self._spark, VERSIONED_ORDER)
-        with quick_listing(self._spark):
-            return self._spark.read.load(paths, "parquet", VERSIONED_ORDER, recursiveFileLookup=True)
+        return self._read_days((day, loads[day]) for day in days)
+
+    def changes(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
+        """The orders `added` or `changed` between two snapshots, with the effect on revenue.
+
+        This lets a downstream table follow the lake. Dates that both snapshots share are not read.
+        """
+
+        def own_orders(snapshot: Snapshot, other: Snapshot, side: str) -> DataFrame:
+            version = F.struct(*VERSION.names).alias("version")
+            revenue = F.coalesce("net_revenue", F.lit(0)).alias("revenue")
+            orders = self._read_days(snapshot.loads.items() - other.loads.items())
+            return orders.select("order_id", F.struct(version, "order_status", revenue).alias(side))
+
+        return (
+            own_orders(later, earlier, "new")
+            .join(own_orders(earlier, later, "old"), "order_id", "left")
+            .where("new.version IS DISTINCT FROM old.version")
+            .selectExpr(
+                "order_id",
+                "if(old IS NULL, 'added', 'changed') AS change_type",
+                "old.order_status AS status_before",
+                "new.order_status AS status_after",
+                "new.revenue - coalesce(old.revenue, 0) AS revenue_change",
+            )
+        )
 
     def merge(self, changes: DataFrame, name: str) -> Snapshot:
         """Publish the latest snapshot merged with cleaned arrivals or updates, under `name`.
@@ -116,10 +137,19 @@ class SnapshotLake:
         claim = draft.folder.new_child("claim")
         claim.write_json(_MANIFEST, asdict(draft.snapshot))
         # File systems differ in what renaming onto a taken name does, but none replaces its files.
-        if not self._published.child(entry).exists():
+        if not self._published.has(entry):
             claim.rename_to(self._published.child(entry))
         return self._manifest(entry) == draft.snapshot
 
+    def _read_days(self, loads: Iterable[tuple[str, str]]) -> DataFrame:
+        """The orders of some days, each given with the load that holds it."""
+        paths = [f"{self._loads.path}/{load}/orders/day={day}" for day, load in sorted(loads)]
+        if not paths:
+            return empty_table(self._spark, VERSIONED_ORDER)
+        reader = self._spark.read.schema(VERSIONED_ORDER)
+        with quick_listing(self._spark):
+            return reader.parquet(*paths, recursiveFileLookup=True)
+
     def _manifest(self, entry: str) -> Snapshot:
         return Snapshot(**self._published.child(entry).read_json(_MANIFEST))
 

@@ -1,12 +1,10 @@
 """The lake jobs from start to finish. Each builds a lake of its own and answers from its files."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from tillbook.functions.money import total, with_doubles
 from tillbook.lake import inspection, loading, maintenance
@@ -18,6 +16,7 @@ from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import clean_orders
 from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import scratch_path
+from tillbook.plans.together import run_together
 from tillbook.queries.inputs import feeds, raw_history
 from tillbook.schema import CLEAN_ORDER
 from tillbook.sources.deliveries import delivered, delivery_dates, delivery_spans
@@ -127,6 +126,14 @@ def lake_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the change feed did to the delivered orders, from the snapshots before and after it."""
+    lake = SnapshotLake(spark, scratch_path(spark, "snapshots"))
+    arrivals, updates = map(loading.lake_rows, feeds(spark, data_dir))
+    before = lake.merge(arrivals, "arrivals")
+    return with_doubles(lake.changes(before, lake.merge(updates, "updates")))
+
+
 def concurrent_lake_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders after the two feeds have been loaded into one lake at the same time.
 
@@ -135,15 +142,14 @@ def concurrent_lake_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = SnapshotLake(spark, scratch_path(spark, "snapshots"))
 
-    @inheritable_thread_target(spark)
     def load(name: str, feed: DataFrame) -> None:
         for first, last in delivery_spans(2, feed):
             lake.merge(loading.lake_rows(delivered(feed, first, last)), f"{name} until {last}")
             seen = lake.latest()
             log.info("snapshot %d holds %d orders", seen.number, lake.read(seen).count())
 
-    with ThreadPoolExecutor() as loaders:
-        list(loaders.map(load, ("arrivals", "updates"), feeds(spark, data_dir)))
+    named_feeds = zip(("arrivals", "updates"), feeds(spark, data_dir))
+    run_together(spark, {name: partial(load, name, feed) for name, feed in named_feeds})
     return with_doubles(lake.read().select(*CLEAN_ORDER.names, "arrival_id", "update_id"))
 
 
