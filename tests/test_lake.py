@@ -1,6 +1,7 @@
 """Writing, loading, merging and reworking lakes: what changes on disk, and what must not."""
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -78,6 +79,13 @@ def test_an_export_replaces_everything_and_is_compressed(spark, lake_of):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_an_export_refuses_a_folder_that_is_not_a_lake(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        loading.export_orders(frame(spark, [order()]), Lake(spark, str(tmp_path)))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_counts_stay_exact_when_tasks_fail_and_are_retried(spark, tmp_path):
     def fail_once(batches):
         yield from batches
@@ -111,7 +119,8 @@ def test_the_preview_is_one_ordered_csv_file_that_keeps_odd_text(lake_of, tmp_pa
     rows = list(csv.DictReader(file.read_text(encoding="utf-8").splitlines()))
     assert list(rows[0]) == lake.schema.names
     assert [row["order_id"] for row in rows] == [f"{n:02d}" for n in range(50)]
-    assert {(r["customer_name"], r["order_timestamp"]) for r in rows} == {(name, "2025-01-01 10:00:00")}
+    assert {row["customer_name"] for row in rows} == {name}
+    assert {row["order_timestamp"] for row in rows} == {"2025-01-01 10:00:00"}
 
 
 def test_a_restatement_touches_only_its_own_partitions(spark, lake_of):
@@ -154,7 +163,14 @@ class TestDailyLoads:
 
         min(both_days - first_day).unlink()
         loading.load_delivery(arrivals, JAN_2, lake)
-        assert values(lake.read(), "arrival_id", "order_date") == [(1, JAN_1), (2, JAN_1), (3, None)]
+        stored = values(lake.read(), "arrival_id", "order_date")
+        assert stored == [(1, JAN_1), (2, JAN_1), (3, None)]
+
+    def test_the_finished_tasks_of_a_load_that_died_are_not_published(self, arrivals, lake):
+        leftovers = replace(lake, path=f"{lake.path}/_temporary/0/task_202501010000_0001_m_000000")
+        loading.load_delivery(arrivals, JAN_1, leftovers)
+        loading.load_delivery(arrivals, JAN_1, lake)
+        assert values(lake.read(), "arrival_id") == [(1,)]
 
     def test_the_loader_resumes_from_its_ledger(self, arrivals, lake, tmp_path):
         ledger = str(tmp_path / "ledger")
@@ -173,14 +189,19 @@ class TestDailyLoads:
 
 class TestMerges:
     def test_an_order_that_moves_leaves_no_copy_and_other_files_stay(self, spark, lake_of):
-        history = [order("moves", category="a/b"), order("moves", category=None, order_timestamp=None)]
-        lake = lake_of([*history, order("stays")], BY_DATE_AND_CATEGORY)
+        history = [
+            order("moves", category="a/b"),
+            order("moves", category=None, order_timestamp=None),
+            order("stays"),
+        ]
+        lake = lake_of(history, BY_DATE_AND_CATEGORY)
         books = {file for file in data_files(lake.path) if "Books" in str(file)}
         updates = [update(1, "2025-01-05", "moves", category="Toys"), update(2, "2025-01-06", None)]
 
         counts = merge_updates(frame(spark, updates, UPDATE), lake)
         assert counts.dropped_rows == 1
-        assert values(lake.read(), "order_id", "category") == [("moves", "Toys"), ("stays", "Books")]
+        stored = values(lake.read(), "order_id", "category")
+        assert stored == [("moves", "Toys"), ("stays", "Books")]
         assert lake.partitions() == [(JAN_1, "Books"), (JAN_1, "Toys")]
         assert books < data_files(lake.path)
 
@@ -212,12 +233,13 @@ class TestMerges:
         merge_updates(frame(spark, [update(1, "2025-01-05")], UPDATE), lake)
         assert set(Lake.open(spark, lake.path).schema.names) == set(VERSIONED_ORDER.names)
 
-    def test_kpis_are_refreshed_just_where_orders_enter_or_leave(self, spark, tmp_path, monkeypatch):
+    def test_kpis_are_refreshed_just_where_orders_come_or_go(self, spark, tmp_path, monkeypatch):
         table = KpiTable(spark, str(tmp_path))
         arrivals = [arrival(1, "2025-01-01", "moves"), arrival(2, "2025-01-02", category="")]
         table.refresh(cleaned(spark, arrivals, ARRIVAL))
         untouched = data_files(tmp_path / "kpis" / "order_date=2025-01-02")
-        move = cleaned(spark, [update(1, "2025-01-04", "moves", order_timestamp="2025-01-03")], UPDATE)
+        redated = update(1, "2025-01-04", "moves", order_timestamp="2025-01-03")
+        move = cleaned(spark, [redated], UPDATE)
 
         interrupt(monkeypatch, lambda: table.refresh(move))
         assert table.refresh(move) == {(JAN_1, "Books"), (JAN_3, "Books")}
@@ -259,8 +281,11 @@ class TestMaintenance:
 
     def test_migration_notices_a_changed_row(self, spark, lake_of, tmp_path, monkeypatch):
         old, overwrite = lake_of([order()]), Lake.overwrite
-        spoil = {"city": F.lit("Elsewhere")}
-        monkeypatch.setattr(Lake, "overwrite", lambda new, rows: overwrite(new, rows.withColumns(spoil)))
+
+        def overwrite_spoiled(new, rows):
+            overwrite(new, rows.withColumn("city", F.lit("Elsewhere")))
+
+        monkeypatch.setattr(Lake, "overwrite", overwrite_spoiled)
         with pytest.raises(LakeCheckError):
             maintenance.migrate(old, Lake(spark, str(tmp_path / "new"), BY_DATE_AND_CATEGORY))
 
@@ -270,13 +295,14 @@ class TestMaintenance:
             maintenance.migrate(old, Lake(spark, f"file:{tmp_path}", BY_DATE_AND_CATEGORY))
         assert old.read().count() == 1
 
-    def test_an_interrupted_revenue_repair_ends_as_if_cleaned_today(self, spark, tmp_path, monkeypatch):
+    def test_an_interrupted_repair_ends_as_if_cleaned_today(self, spark, tmp_path, monkeypatch):
         sound = cleaned(spark, [order(order_status=s) for s in ("COMPLETED", "RETURNED", None)])
         faulty = sound.withColumn("net_revenue", order_value()).drop("is_successful_sale")
         lake = Lake(spark, str(tmp_path))
         lake.overwrite(faulty)
 
-        interrupt(monkeypatch, lambda: maintenance.repair_revenue(lake), losing=data_files(tmp_path))
+        faulty_files = data_files(tmp_path)
+        interrupt(monkeypatch, lambda: maintenance.repair_revenue(lake), losing=faulty_files)
         maintenance.repair_revenue(lake)
         assert values(lake.read()) == values(sound)
         files = data_files(tmp_path)

@@ -14,7 +14,7 @@ from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts, clean_orders, is_valid
 from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.sources.deliveries import delivered, delivery_dates
-from tillbook.sources.storage import Folder
+from tillbook.sources.storage import Folder, appender
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,7 @@ class DailyLoader:
                 }
             )
         )
-        entry.to(LEDGER_ENTRY).write.mode("append").parquet(self.ledger_path)
+        appender(entry.to(LEDGER_ENTRY)).parquet(self.ledger_path)
 
 
 def _with_partition_values(raw: DataFrame) -> DataFrame:

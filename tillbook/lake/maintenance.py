@@ -141,6 +141,6 @@ def _rewrite_into_files(lake: Lake, partitions: DataFrame) -> None:
 
 def _require_same(expected: DataFrame, found: DataFrame) -> None:
     """Compare two tallies, each with one row per partition at most."""
-    differences = set(expected.collect()) ^ set(found.collect())
+    differences = sorted(map(str, set(expected.collect()) ^ set(found.collect())))
     if differences:
-        raise LakeCheckError(f"the copy differs from the original in {sorted(map(str, differences))}")
+        raise LakeCheckError(f"the copy differs from the original in {differences}")

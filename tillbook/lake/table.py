@@ -7,7 +7,7 @@ matters, use `snapshots.SnapshotLake`.
 import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillbook.plans.explain import estimated_bytes
 from tillbook.plans.scratch import empty_table, shared_folder, write_measured
 from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.session import default_settings
-from tillbook.sources.storage import Folder, quick_listing
+from tillbook.sources.storage import Folder, appender, quick_listing
 
 log = logging.getLogger(__name__)
 
@@ -117,19 +117,23 @@ class Lake:
     ) -> None:
         """Replace the whole lake with `rows`, which must not be read from it.
 
-        `finish` is a row-by-row step that runs in the writing tasks, after the shuffle.
+        `finish` is a row-by-row step that runs in the writing tasks, after the shuffle. A folder
+        that holds anything but a lake is refused, so that a mistyped path costs no files.
         """
-        self._write(finish(self._by_partition(rows)), "overwrite", "static")
+        for name in Folder(self.spark, self.path).names():
+            if "=" not in name and not name.startswith(("_", ".")):
+                raise FileExistsError(f"{self.path} is not a lake: it holds {name}")
+        self._write(finish(self._by_partition(rows)), overwrite="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files. No stored file changes."""
         self.prepare()
-        self._write(self._by_partition(rows), "append", "static")
+        self._write(self._by_partition(rows), overwrite=None)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace just the partitions in which `rows` belong. They must not be read from the lake."""
+        """Replace just the partitions in which `rows` belong. They must not come from the lake."""
         self.prepare()
-        self._write(self._by_partition(rows), "overwrite", "dynamic")
+        self._write(self._by_partition(rows), overwrite="dynamic")
 
     def rewrite(
         self,
@@ -173,7 +177,7 @@ class Lake:
             rows = rows.repartitionById(plan["tasks"], "task_no").drop("task_no")
         else:
             rows = self._by_partition(rows)
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, overwrite="dynamic")
         for partition in plan["emptied"]:
             self._overwrite_with_no_rows(partition)
 
@@ -207,8 +211,11 @@ class Lake:
         """Gather small partitions into one task each, and spread large ones over many."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame, overwrite: Literal["static", "dynamic"] | None) -> None:
+        if overwrite:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+        else:
+            writer = appender(rows)
         with default_settings(self.spark, self._task_sizes(rows)):
             writer.partitionBy(*self.partition_by).parquet(self.path, compression="snappy")
 

@@ -1,12 +1,13 @@
 """Folders and small control files on whatever file system Spark writes its tables to."""
 
 import json
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillbook.session import default_settings
 
@@ -19,6 +20,16 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends `rows`, and nothing else.
+
+    All writes to a folder gather their finished tasks in the same place by default, so an append
+    would also publish whatever an application that died has left there. This one has its own.
+    """
+    attempt = 1 + secrets.randbits(30)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
 
