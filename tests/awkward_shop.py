@@ -24,7 +24,9 @@ CHOICES = {
     "quantity": [1] * 8 + [2, 2, 3, 150, 0, -1, None],
     "discount_percent": ["0"] * 4 + ["0.1", "0.100001", "0.25", "0.5", "1", "10", "-0.05", None],
     "payment_method": ["Bank Card", "Bank Card", "BANK_CARD", "Cash", "", None],
-    "order_status": ["COMPLETED"] * 7 + ["PENDING"] * 3 + ["RETURNED", "CANCELLED", "completed", None],
+    "order_status": ["COMPLETED"] * 7
+    + ["PENDING"] * 3
+    + ["RETURNED", "CANCELLED", "completed", None],
 }
 # Among them an unset clock, a leap day, days 30 apart, and an hour that summer time skips.
 HISTORY_HOURS = ["1970-01-01 00", "2024-01-30 23", "2024-02-29 23", "2024-03-07 18"]

@@ -40,7 +40,9 @@ def test_customer_reach_at_every_level(spark, data_dir):
         (3, None, None): sold,
     }
     found = {row[:3]: row[3:] for row in values(estimates.approx_unique_customers(spark, data_dir))}
-    assert found == {key: (len(rows), about_as_many_customers_as(rows)) for key, rows in groups.items()}
+    assert found == {
+        key: (len(rows), about_as_many_customers_as(rows)) for key, rows in groups.items()
+    }
 
 
 def test_rolling_customers(spark, data_dir):

@@ -34,7 +34,8 @@ def test_ties_share_a_rank_and_all_make_the_top(spark):
     orders = cleaned(spark, [order(product_name=n, unit_price=p) for n, p in prices.items()])
 
     top = products.top_products_per_category(orders).collect()
-    assert [(row.product_name, row.rank_in_category) for row in top] == [("a", 1), ("b", 1), ("c", 2)]
+    places = [(row.product_name, row.rank_in_category) for row in top]
+    assert places == [("a", 1), ("b", 1), ("c", 2)]
     ranks = values(products.product_revenue_ranks(orders), "rank_with_gaps", "rank_in_category")
     assert ranks == [(1, 1), (1, 1), (3, 2), (4, 3)]
 
@@ -64,7 +65,8 @@ def test_local_days_follow_summer_time(spark):
 def test_the_revenue_guard_catches_revenue_on_a_cancelled_order(spark):
     faulty = cleaned(spark, [order(), order(order_status="CANCELLED"), order(order_status=None)])
     guard = reconciliation.revenue_guard(faulty.withColumn("net_revenue", F.col("gross_amount")))
-    assert values(guard, "order_status", "violations") == [(None, 1), ("CANCELLED", 1), ("COMPLETED", 0)]
+    violations = values(guard, "order_status", "violations")
+    assert violations == [(None, 1), ("CANCELLED", 1), ("COMPLETED", 0)]
 
 
 def test_a_broken_day_is_a_drift_but_a_lone_gap_is_not(spark):

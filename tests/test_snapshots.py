@@ -30,7 +30,8 @@ def test_later_loads_share_unchanged_days_and_leave_earlier_snapshots_alone(lake
     second = lake.merge(change("moves", "2025-01-02", update_id=2), "second")
 
     stays = ("stays", date(2025, 1, 1))
-    assert values(lake.read(lake.named("first")), "order_id", "order_date") == [("moves", None), stays]
+    earlier = lake.read(lake.named("first"))
+    assert values(earlier, "order_id", "order_date") == [("moves", None), stays]
     assert values(lake.read(), "order_id", "order_date") == [("moves", date(2025, 1, 2)), stays]
     assert second.loads["2025-01-01"] == first.loads["2025-01-01"]
     assert lake.merge(change("again"), "first") == first

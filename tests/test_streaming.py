@@ -40,8 +40,9 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path, deliver):
 def test_an_order_from_the_future_closes_no_hour_but_passing_time_does(spark, tmp_path, deliver):
     job = HourlyRevenue(spark, str(tmp_path / "job"))
     placed = {"order_timestamp": "2025-01-01 10:59"}
+    in_future = {"order_timestamp": "2030-01-01"}
     waves = [
-        [arrival(1, "2025-01-01 10:00"), arrival(2, "2025-01-01 10:00", order_timestamp="2030-01-01")],
+        [arrival(1, "2025-01-01 10:00"), arrival(2, "2025-01-01 10:00", **in_future)],
         [arrival(3, "2025-01-02 10:59")],
         [arrival(4, "2025-01-02 10:59", **placed), arrival(5, "2025-01-02 10:59:01", **placed)],
         [arrival(6, "2025-01-09 10:00"), arrival(7, "2025-01-09 10:00", order_timestamp=None)],
@@ -79,7 +80,10 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path, deliver):
 def test_an_alert_waits_for_its_deadline_to_pass_and_then_stays(spark, tmp_path, deliver):
     job = PendingTimeouts(spark, str(tmp_path / "job"))
     names = ["settled before", "settled in time", "settled too late"]
-    pending = [arrival(n, "2025-01-02", name, order_status="PENDING") for n, name in enumerate(names)]
+    pending = [
+        arrival(number, "2025-01-02", name, order_status="PENDING")
+        for number, name in enumerate(names)
+    ]
     job.catch_up(deliver(pending), deliver([update(1, "2025-01-01", names[0])], UPDATE))
     job.catch_up(deliver([]), deliver([update(2, "2025-01-03", names[1])], UPDATE))
     assert job.result().isEmpty()

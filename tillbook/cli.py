@@ -141,7 +141,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     table = KpiTable(spark, args.folder)
     groups = table.refresh(clean_orders(_read_changes(spark, args.changes)))
     log.info("refreshed %d groups", len(groups))
-    _show("figures", table.read().orderBy(["order_date", "category"], ascending=[False, True]), args)
+    newest_first = table.read().orderBy(["order_date", "category"], ascending=[False, True])
+    _show("figures", newest_first, args)
 
 
 def _restate(spark: SparkSession, args: Arguments) -> None:

@@ -15,7 +15,7 @@ from tillbook.schema import MONEY
 
 def to_cents(amount: Column) -> Column:
     """A decimal amount rounded to cents. Narrowing a decimal takes halves away from zero."""
-    return amount.cast(MONEY)
+    return amount.cast(MONEY.simpleString())
 
 
 def total(amount: Column | str) -> Column:

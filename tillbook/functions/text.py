@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def is_blank(column: str) -> Column:
     """Whether the text is null or empty."""
-    return F.col(column).isNull() | (F.col(column) == "")
+    return F.expr(f"{column} IS NULL OR {column} = ''")
 
 
 def blank_to(column: str, replacement: str | None) -> Column:
     """The text, or `replacement` where it is null or empty."""
-    return F.when(F.col(column) != "", F.col(column)).otherwise(replacement)
+    return F.when(F.expr(f"{column} != ''"), F.col(column)).otherwise(replacement)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

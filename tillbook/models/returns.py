@@ -43,7 +43,8 @@ def return_risk(orders: DataFrame, cutoff: date) -> DataFrame:
 
     def with_effects(rows: DataFrame) -> DataFrame:
         for trait, effect in effects.items():
-            rows = join_groups(rows, cases.groupBy(trait).agg(log_odds_ratio.alias(effect)), [trait])
+            per_value = cases.groupBy(trait).agg(log_odds_ratio.alias(effect))
+            rows = join_groups(rows, per_value, [trait])
         return rows.fillna(0.0, list(effects.values()))
 
     inputs = [F.col(name) for name in ("log_price", "discount", *effects.values())]

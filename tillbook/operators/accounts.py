@@ -22,8 +22,9 @@ def surviving_accounts(accounts: DataFrame) -> DataFrame:
         .select(F.col("customer_id").alias("node"), F.col("merged_into").alias("target"))
         .join(known, "target", "left_semi")
     )
+    ends = follow_links(merges)
     survives = F.col("node").isNull()
-    return accounts.join(follow_links(merges), F.col("customer_id") == F.col("node"), "left").select(
+    return accounts.join(ends, F.col("customer_id") == F.col("node"), "left").select(
         "customer_id",
         F.when(survives, F.col("customer_id")).otherwise(F.col("root")).alias("surviving_id"),
         F.when(survives, 0).otherwise(F.col("hops")).cast("int").alias("hops"),

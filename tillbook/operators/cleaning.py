@@ -1,11 +1,10 @@
 """The one definition of a valid order, of its amounts and of a sale.
 
-Every job, daily load and micro-batch needs these same expressions, and building them takes over a
-thousand calls into the JVM, so they are built once and kept.
+Every job, daily load and micro-batch builds these expressions anew. They are mostly SQL text,
+which takes one call into the JVM where each operator on a column takes a dozen.
 """
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,22 +41,19 @@ class RowCounts:
         return f"{self.raw_rows} raw rows, {self.valid_rows} valid, {self.dropped_rows} dropped"
 
 
-@cache
 def is_valid() -> Column:
     """Whether an order has an id, a positive quantity and a positive price; null counts as no."""
-    return F.col("order_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    return F.expr("order_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
 
 
-@cache
 def is_completed() -> Column:
     """Whether an order's status is exactly COMPLETED; null for a null status."""
-    return F.col("order_status") == COMPLETED
+    return F.expr(f"order_status = '{COMPLETED}'")
 
 
-@cache
 def order_value() -> Column:
     """What a cleaned order comes to after its discount, whatever its status."""
-    return to_cents(F.col("gross_amount") - F.col("discount_amount"))
+    return to_cents(F.expr("gross_amount - discount_amount"))
 
 
 def recognised_revenue(value: Column) -> dict[str, Column]:
@@ -78,8 +74,11 @@ def with_amounts(raw: DataFrame) -> DataFrame:
 
     An unknown discount is not taken for 0: it leaves the revenue of a completed order null.
     """
-    gross, discount, revenue = _amounts()
-    return raw.withColumns(gross).withColumns(discount).withColumns(revenue)
+    return (
+        raw.withColumn("gross_amount", to_cents(F.expr("unit_price * quantity")))
+        .withColumn("discount_amount", to_cents(F.expr("gross_amount * discount_percent")))
+        .withColumns(recognised_revenue(order_value()))
+    )
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
@@ -89,8 +88,20 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     It needs no shuffle and works on streams as well.
     """
     others = [f"`{name}`" for name in raw.columns if name not in CLEAN_ORDER.names]
-    orders = with_amounts(valid_orders(raw)).withColumns(_placeholders() | _date_parts())
-    return orders.selectExpr(*others, *CLEAN_ORDER.names)
+    order_date = F.expr("date(order_timestamp)")
+    return (
+        with_amounts(valid_orders(raw))
+        .withColumns(
+            {
+                "customer_name": blank_to("customer_name", UNKNOWN_CUSTOMER),
+                "city": blank_to("city", UNKNOWN_CITY),
+                "order_date": order_date,
+                "order_month": month_label(order_date),
+                "order_hour": F.hour("order_timestamp"),
+            }
+        )
+        .selectExpr(*others, *CLEAN_ORDER.names)
+    )
 
 
 def sales(orders: DataFrame, *known: str) -> DataFrame:
@@ -99,31 +110,3 @@ def sales(orders: DataFrame, *known: str) -> DataFrame:
     for column in known:
         completed = completed.where(f"{column} IS NOT NULL")
     return completed
-
-
-@cache
-def _amounts() -> tuple[dict[str, Column], ...]:
-    """The amounts in three steps, each of which builds on those before it."""
-    return (
-        {"gross_amount": to_cents(F.col("unit_price") * F.col("quantity"))},
-        {"discount_amount": to_cents(F.col("gross_amount") * F.col("discount_percent"))},
-        recognised_revenue(order_value()),
-    )
-
-
-@cache
-def _placeholders() -> dict[str, Column]:
-    return {
-        "customer_name": blank_to("customer_name", UNKNOWN_CUSTOMER),
-        "city": blank_to("city", UNKNOWN_CITY),
-    }
-
-
-@cache
-def _date_parts() -> dict[str, Column]:
-    order_date = F.col("order_timestamp").cast("date")
-    return {
-        "order_date": order_date,
-        "order_month": month_label(order_date),
-        "order_hour": F.hour("order_timestamp"),
-    }

@@ -48,7 +48,9 @@ def stratified_sample(
     )
 
 
-def _sectors_with_draws(lots: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+def _sectors_with_draws(
+    lots: DataFrame, strata: Sequence[str], one_in: int, seed: int
+) -> DataFrame:
     """The sectors that a run reaches into, each with the `first_place` that its rows take.
 
     Places count from the random start. A run of `run_rows` begins at every multiple of `spacing`,

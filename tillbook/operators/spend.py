@@ -46,7 +46,8 @@ def trailing_spend(orders: DataFrame, days: int = 30) -> DataFrame:
             F.when(is_reading, F.col("order_id")).alias("order_id"),
         )
 
-    enters, leaves, reading = event(placed, 1), event(placed + hours(24 * days), -1), event(placed, 0)
+    enters, leaves = event(placed, 1), event(placed + hours(24 * days), -1)
+    reading = event(placed, 0)
     events = sales(orders, "customer_id", "order_timestamp").select(
         "customer_id", "net_revenue", F.inline(F.array(enters, leaves, reading))
     )

@@ -20,7 +20,7 @@ SELECT *,
        trim(line_text, ' ') = '' AS is_blank,
        [CASE WHEN cell LIKE '"%"' THEN replace(cell[2:-2], '""', '"') ELSE cell END
         FOR cell IN regexp_extract_all(
-            ',' || regexp_replace(line_text, '^\x{FEFF}', CASE WHEN is_header THEN '' ELSE '\0' END),
+            ',' || regexp_replace(line_text, '^\x{FEFF}', if(is_header, '', '\0')),
             ',("(?:[^"]|"")*"|[^,]*)', 1)] AS cells
 FROM export_lines
 """

@@ -38,7 +38,7 @@ def lake_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A written lake's partitions with their rows, files and bytes, to spot skew and small files."""
+    """A lake's partitions with their rows, files and bytes, to spot skew and small files."""
     return inspection.partition_sizes(_history_lake(spark, data_dir))
 
 
@@ -186,7 +186,9 @@ def lake_name_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(lake.read())
 
 
-def _history_lake(spark: SparkSession, data_dir: str, layout: tuple[str, ...] = BY_CATEGORY) -> Lake:
+def _history_lake(
+    spark: SparkSession, data_dir: str, layout: tuple[str, ...] = BY_CATEGORY
+) -> Lake:
     lake = Lake(spark, scratch_path(spark, "lake"), layout)
     loading.export_orders(raw_history(spark, data_dir), lake)
     return lake

@@ -65,7 +65,9 @@ def stream_pending_timeouts(spark: SparkSession, data_dir: str, waves: int = 2)
     return _replayed(job, list(feeds(spark, data_dir)), waves)
 
 
-def _on_arrivals(kind: type[StreamJob], spark: SparkSession, data_dir: str, waves: int) -> DataFrame:
+def _on_arrivals(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, waves: int
+) -> DataFrame:
     job = kind(spark, scratch_path(spark, "stream"))
     return _replayed(job, [read_table(spark, data_dir, "daily_orders")], waves)
 

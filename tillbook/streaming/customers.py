@@ -49,9 +49,11 @@ class RunningSpend(StreamJob):
         return self._output.read()
 
     def _add_up(self, sold: DataFrame, closing: DataFrame, batch_no: int) -> None:
-        taken_back = sold.selectExpr("customer_id", "-net_revenue", "if(net_revenue IS NULL, 0, -1)")
+        taken_back = sold.selectExpr(
+            "customer_id", "-net_revenue AS spend", "if(net_revenue IS NULL, 0, -1) AS amounts"
+        )
         opening = (
-            closing.union(taken_back)
+            closing.unionByName(taken_back)
             .groupBy("customer_id")
             .agg(F.when(F.sum("amounts") > 0, F.sum("spend")).alias("net_revenue"))
         )

@@ -83,7 +83,10 @@ class HourlyRevenue(StreamJob):
         totals = (
             with_event_time(sold)
             .groupBy(F.window("placed_at", "1 hour"), "category")
-            .agg(F.count("*").alias("completed_orders"), F.sum("net_revenue").alias("total_revenue"))
+            .agg(
+                F.count("*").alias("completed_orders"),
+                F.sum("net_revenue").alias("total_revenue"),
+            )
             .withColumns({"hour_start": start, "day": start.cast("date")})
             .drop("window")
         )
@@ -145,9 +148,6 @@ class TrendingProducts(StreamJob):
     def _rank(self, revenues: DataFrame, batch_no: int) -> None:
         # Revenue can fall, as discounts above 100% occur, so the runners-up are stored as well.
         days = upsert_totals(self._revenues, revenues, ["window_start", *PRODUCT])
-        contest = ["window_start", "category"]
-        self._ranking.overwrite_partitions(
-            top_ranks(
-                self._revenues.read(days), contest, "product_revenue", "rank_in_category", self.places
-            )
-        )
+        contenders, contest = self._revenues.read(days), ["window_start", "category"]
+        leaders = top_ranks(contenders, contest, "product_revenue", "rank_in_category", self.places)
+        self._ranking.overwrite_partitions(leaders)
