@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.classifier import fit_probability
-from tillbook.operators.cleaning import sales
+from tillbook.operators.cleaning import is_completed
 
 # Habits are measured over a fixed span, so that they mean the same at the earlier cutoff that the
 # model learns from as at the later one, which has more history behind it.
@@ -20,7 +20,7 @@ def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataF
     The model learns from the same question asked one horizon earlier, whose answers are all known
     by the cutoff. `churned` tells what really happened and plays no part in the estimate.
     """
-    silence = F.least("recency_days", F.lit(_HABIT_DAYS))
+    silence = F.col("silent_days")
     active_days = F.coalesce("habit_age", silence) - silence
     daily_rate = F.col("habit_orders") / (active_days + 30)
     orders_missed = F.round(F.sqrt(daily_rate * silence), 1)
@@ -37,19 +37,25 @@ def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataF
 
 
 def _customers_at(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """What was known of each customer at `cutoff`, and whether they then `churned`."""
-    age = F.datediff(F.lit(cutoff), "order_date")
+    """What was known of each customer at `cutoff`, and whether they then `churned`.
+
+    Habits count orders of every status: one that was returned still shows an active customer.
+    """
+    age = F.col("age")
+    is_past_sale, is_habit = is_completed() & (age > 0), age.between(1, _HABIT_DAYS)
     return (
-        sales(orders, "customer_id", "order_timestamp")
+        orders.where(F.col("customer_id").isNotNull())
+        .withColumn("age", F.datediff(F.lit(cutoff), "order_date"))
         .where(age > -horizon_days)
         .groupBy("customer_id")
         .agg(
-            F.count_if(age > 0).alias("past_orders"),
-            F.min(F.when(age > 0, age)).alias("recency_days"),
-            F.count_if(age.between(1, _HABIT_DAYS)).alias("habit_orders"),
-            F.max(F.when(age.between(1, _HABIT_DAYS), age)).alias("habit_age"),
+            F.count_if(is_past_sale).alias("past_orders"),
+            F.min(F.when(is_past_sale, age)).alias("recency_days"),
+            F.min(F.when(is_habit, age).otherwise(_HABIT_DAYS)).alias("silent_days"),
+            F.count_if(is_habit).alias("habit_orders"),
+            F.max(F.when(is_habit, age)).alias("habit_age"),
             F.count_if(age.between(1, _RECENT_DAYS)).alias("recent_orders"),
-            (F.count_if(age <= 0) == 0).alias("churned"),
+            (F.count_if(is_completed() & (age <= 0)) == 0).alias("churned"),
         )
         .where(F.col("past_orders") > 0)
     )
