@@ -1,6 +1,6 @@
 """The rules for valid orders and their amounts, on rows whose results were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType
 
 from tests.rows import cleaned, frame, order, values
 from tillbook.functions.money import divide_to_cents
+from tillbook.functions.timestamps import from_instant, to_instant
 from tillbook.operators import kpis
 from tillbook.operators.cleaning import RowCounts, clean_orders
 from tillbook.schema import CLEAN_ORDER, MONEY_TOTAL, fields
@@ -81,6 +82,14 @@ def test_date_parts_ignore_the_session_time_zone(spark, zone):
     assert parts == [(date(2024, 3, 10), "2024-03", 2), (date(2024, 12, 31), "2024-12", 23)]
 
 
+def test_an_hour_that_the_session_zone_skips_is_an_instant_like_any_other(spark):
+    rows = frame(spark, [order(order_timestamp="2024-03-10 02:30:00.000001")])
+    instant = to_instant(F.col("order_timestamp"))
+    with default_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        found = values(rows.select(F.unix_micros(instant), from_instant(instant)))
+    assert found == [(1_710_037_800_000_001, datetime(2024, 3, 10, 2, 30, 0, 1))]
+
+
 def test_means_are_exact_however_close_to_half_a_cent(spark):
     cases = [
         {"amount": Decimal(sign * (parts // 2 + nudge + 7 * parts)) / 100, "parts": parts}

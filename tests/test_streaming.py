@@ -1,6 +1,7 @@
 """Streams across restarts and at the edges of their time limits."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -97,6 +98,7 @@ def test_an_order_passes_once_even_if_an_earlier_receipt_turns_up_later(spark, t
     job.catch_up(deliver([arrival(3, "2025-01-02"), arrival(2, "2025-01-02")]))
     job.catch_up(deliver([arrival(1, "2025-01-01"), arrival(4, "2025-01-03", "o2")]))
     assert values(job.result(), "order_id", "arrival_id") == [("o1", 2), ("o2", 4)]
+    assert any(Path(job.checkpoint("orders")).rglob("*.changelog"))
 
 
 def test_a_batch_gets_the_balances_of_its_own_customers_only(spark, tmp_path, deliver):

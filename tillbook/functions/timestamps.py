@@ -18,12 +18,15 @@ def midnight(day: datetime.date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_micros(timestamp: Column | str) -> Column:
-    """Microseconds from the start of 1970 to a zoneless timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), timestamp)
+def epoch_micros(timestamp: Column) -> Column:
+    """Microseconds from the start of 1970 to a zoneless timestamp.
 
+    `timestamp_diff` would read it in the session's zone, and move an hour that summer time skips.
+    """
+    return ((timestamp - _epoch()).cast("decimal(19, 6)") * 1_000_000).cast("long")
 
-def to_instant(timestamp: Column | str) -> Column:
+
+def to_instant(timestamp: Column) -> Column:
     """A zoneless UTC timestamp as an instant, the type that watermarks require."""
     return F.timestamp_micros(epoch_micros(timestamp))
 

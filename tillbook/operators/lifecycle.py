@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.timestamps import MICROS_PER_HOUR
+from tillbook.functions.timestamps import MICROS_PER_HOUR, epoch_micros
 from tillbook.operators.cleaning import valid_orders
 from tillbook.plans.ordered import Next, OrderedGroups, Previous, RunningSum
 
@@ -50,9 +50,9 @@ def status_transitions(arrivals: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min_by("order_status", "arrival_id").alias("order_status"))
     )
-    age = F.timestamp_diff("MICROSECOND", "order_timestamp", "updated_at") / MICROS_PER_HOUR
+    age = epoch_micros(F.col("updated_at")) - epoch_micros(F.col("order_timestamp"))
     changes = valid_orders(updates).select(
-        "order_id", *UPDATE_ORDER, "order_status", age.alias("age_hours")
+        "order_id", *UPDATE_ORDER, "order_status", (age / MICROS_PER_HOUR).alias("age_hours")
     )
     steps = (
         OrderedGroups.of(changes, ["order_id"], UPDATE_ORDER)

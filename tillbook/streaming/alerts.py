@@ -59,7 +59,7 @@ class PendingTimeouts(StreamJob):
         orders = waiting.before(batch_no).union(events.where("waits").to(_WAITING_ORDER))
         settlements = recent.before(batch_no).union(events.where("settles").to(_SETTLEMENT))
 
-        (now,) = events.agg(F.max(epoch_micros("received_at"))).first()
+        (now,) = events.agg(F.max(epoch_micros(F.col("received_at")))).first()
         deadline = F.col("received_at") + hours(self.patience_hours)
         has_expired = F.lit(False) if now is None else epoch_micros(deadline) < now
 

@@ -24,10 +24,10 @@ def with_event_time(arrivals: DataFrame) -> DataFrame:
     delay = f"{ALLOWED_LATENESS_HOURS} hours 1 second"
     marked = (
         arrivals.where(is_in_time())
-        .withColumn("receipt", to_instant("received_at"))
+        .withColumn("receipt", to_instant(F.col("received_at")))
         .withWatermark("receipt", delay)
     )
     # Spark knows the event-time column by its metadata, so handing that on hands on the role.
     role = marked.schema["receipt"].metadata
-    placed_at = to_instant("order_timestamp").alias("placed_at", metadata=role)
+    placed_at = to_instant(F.col("order_timestamp")).alias("placed_at", metadata=role)
     return marked.select(*arrivals.columns, placed_at)
