@@ -74,6 +74,13 @@ def test_strict_landing_accounts_for_every_line(spark, tmp_path):
     ]
 
 
+def test_no_character_makes_a_line_spill_into_the_next(spark, tmp_path):
+    texts = [HEADER, SOUND_LINE.replace("Books", "Bo\uffffoks"), SOUND_LINE]
+    lines = [{"file_id": 1, "line_no": n, "line_text": text} for n, text in enumerate(texts)]
+    landing = land_lines(frame(spark, lines, EXPORT_LINE).coalesce(1), str(tmp_path))
+    assert values(landing.accepted, "category") == [("Books",), ("Bo\uffffoks",)]
+
+
 def test_accepted_and_quarantined_orders_make_up_the_input(spark, awkward_data, tmp_path):
     raw = read_table(spark, awkward_data, "raw_transactions")
     landing = land_orders(raw, str(tmp_path))

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillbook.functions.csv_cells import (
     CELL_FORMATS,
-    DIALECT,
-    ORDER_AS_TEXT,
     header_cells,
     is_blank_line,
     parse_cell,
+    split_cells,
 )
 from tillbook.plans.scratch import materialize
-from tillbook.schema import ORDER_COLUMNS, fields
+from tillbook.schema import ORDER_COLUMNS
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -48,24 +46,17 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     is_sound = F.col("cells") == F.lit(list(ORDER_COLUMNS))
     files = materialize(_headers(lines).select("file_id", "header_no", is_sound.alias("is_sound")))
-    # All cells are text, so the parser fills `misfit` only for too many or too few of them.
-    cells = F.from_csv(
-        "line_text",
-        fields(ORDER_AS_TEXT, misfit=StringType()).toDDL(),
-        {**DIALECT, "columnNameOfCorruptRecord": "misfit"},
-    )
-    reason = F.when(~F.col("is_sound"), "header").when(
-        F.col("cells.misfit").isNotNull(), "cell_count"
-    )
+    cell = {name: F.get("cells", index) for index, name in enumerate(ORDER_COLUMNS)}
+    reason = F.when(~F.col("is_sound"), "header").when(F.size("cells") != len(cell), "cell_count")
     for name in CELL_FORMATS:
-        reason = reason.when((F.col("cells")[name] != "") & F.col(name).isNull(), name)
+        reason = reason.when((cell[name] != "") & F.col(name).isNull(), name)
     is_accepted = F.col("reason").isNull()
     return (
         lines.where(~is_blank_line("line_text"))
         .join(files, "file_id")
         .where(F.col("line_no") > F.col("header_no"))
-        .withColumn("cells", cells)
-        .withColumns({name: parse_cell(name, F.col("cells")[name]) for name in ORDER_COLUMNS})
+        .withColumn("cells", split_cells(F.col("line_text")))
+        .withColumns({name: parse_cell(name, cell[name]) for name in ORDER_COLUMNS})
         .withColumn("reason", reason)
         .select(
             "file_id",
