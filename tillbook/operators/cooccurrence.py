@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.scratch import materialize_measured
+from tillbook.session import default_settings
+
+# Chunks are little data for the work they cause, so even a few are worth a file per core.
+_SPREAD_SMALL_TABLES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,8 @@ def shared_baskets(items: DataFrame, product_count: int, tiling: Tiling = Tiling
     if tiles == 1:
         chunks = chunks.where(F.size("products") > 1)
     is_large = F.size("products") ** 2 > tiling.most_sparse_cells
-    chunks, found = materialize_measured(chunks, large=F.count_if(is_large))
+    with default_settings(items.sparkSession, _SPREAD_SMALL_TABLES):
+        chunks, found = materialize_measured(chunks, large=F.count_if(is_large))
 
     blocks = _blocks(chunks, basket, tiles)
     is_sparse = F.size("left") * F.size("right") <= tiling.most_sparse_cells
