@@ -216,6 +216,12 @@ class TestMerges:
         assert data_files(lake.path) == files
         assert values(lake.read(), "order_status", "net_revenue") == [("COMPLETED", 10)]
 
+    def test_a_day_that_the_old_calendar_lacks_keeps_its_other_rows(self, spark, lake_of):
+        placed = {"order_timestamp": "1582-10-10"}
+        lake = lake_of([order("neighbour", **placed)], BY_DATE_AND_CATEGORY)
+        merge_updates(frame(spark, [update(1, "2025-01-05", "new", **placed)], UPDATE), lake)
+        assert values(lake.read(), "order_id") == [("neighbour",), ("new",)]
+
     def test_an_interrupted_merge_loses_no_row(self, spark, lake_of, monkeypatch):
         lake = lake_of([order("changes"), order("neighbour")])
         updates = frame(spark, [update(1, "2025-01-05", "changes", quantity=2)], UPDATE)
@@ -235,17 +241,26 @@ class TestMerges:
 
     def test_kpis_are_refreshed_just_where_orders_come_or_go(self, spark, tmp_path, monkeypatch):
         table = KpiTable(spark, str(tmp_path))
-        arrivals = [arrival(1, "2025-01-01", "moves"), arrival(2, "2025-01-02", category="")]
+        arrivals = [
+            arrival(1, "2025-01-01", "moves"),
+            arrival(2, "2025-01-02", category=""),
+            arrival(3, "2025-02-01", "later"),
+        ]
         table.refresh(cleaned(spark, arrivals, ARRIVAL))
-        untouched = data_files(tmp_path / "kpis" / "order_date=2025-01-02")
+        (other_day,) = data_files(tmp_path / "orders" / "order_date=2025-01-02")
+        (other_month,) = data_files(tmp_path / "kpis" / "order_month=2025-02")
         redated = update(1, "2025-01-04", "moves", order_timestamp="2025-01-03")
         move = cleaned(spark, [redated], UPDATE)
 
         interrupt(monkeypatch, lambda: table.refresh(move))
         assert table.refresh(move) == {(JAN_1, "Books"), (JAN_3, "Books")}
         assert table.refresh(move) == set()
-        assert values(table.read()) == [(JAN_2, "", 1, 1, 10, 1), (JAN_3, "Books", 1, 1, 10, 1)]
-        assert untouched and untouched < data_files(tmp_path / "kpis")
+        assert values(table.read()) == [
+            (JAN_2, "", 1, 1, 10, 1),
+            (JAN_3, "Books", 1, 1, 10, 1),
+            (date(2025, 2, 1), "Books", 1, 1, 10, 1),
+        ]
+        assert {other_day, other_month} < data_files(tmp_path)
 
 
 class TestMaintenance:
@@ -279,6 +294,10 @@ class TestMaintenance:
         fragmented.prepare()
         assert data_files(fragmented.path) == files
 
+    def test_a_rewrite_refuses_rows_of_other_partitions(self, fragmented):
+        with pytest.raises(LakeCheckError, match="Toys"):
+            fragmented.rewrite([("Books",)], fragmented.read())
+
     def test_migration_notices_a_changed_row(self, spark, lake_of, tmp_path, monkeypatch):
         old, overwrite = lake_of([order()]), Lake.overwrite
 

@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.timestamps import month_label
 from tillbook.lake.merging import VERSIONED_ORDER, Merge
-from tillbook.lake.partitions import BY_DATE, BY_DATE_AND_CATEGORY, Partition, in_partitions
+from tillbook.lake.partitions import (
+    BY_DATE,
+    BY_DATE_AND_CATEGORY,
+    BY_MONTH,
+    Partition,
+    in_partitions,
+)
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import sales
 from tillbook.plans.scratch import empty_table, scratch_scope
@@ -29,19 +36,20 @@ class KpiTable:
     """`daily_category_kpis` of the current version of every order, stored in `folder`.
 
     Distinct customers cannot be added up or taken back, so the current orders are stored beside
-    the figures and a touched group is counted again from them. Both tables are partitioned by
-    date alone, because a folder name could not keep an empty category apart from a missing one.
+    the figures and a touched group is counted again from them. The orders are partitioned by date
+    and the few figures by month. Neither is by category, because a folder name could not keep an
+    empty one apart from a missing one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        figures = daily_category_kpis(empty_table(spark, VERSIONED_ORDER)).schema
+        figures = _stored_figures(empty_table(spark, VERSIONED_ORDER)).schema
         self._orders = Lake(spark, f"{folder}/orders", BY_DATE, VERSIONED_ORDER)
-        self._figures = Lake(spark, f"{folder}/kpis", BY_DATE, figures)
+        self._figures = Lake(spark, f"{folder}/kpis", BY_MONTH, figures)
         Folder(spark, self._figures.path).create()
 
     def read(self) -> DataFrame:
         """The stored figures."""
-        return self._figures.read()
+        return self._figures.read().drop(*BY_MONTH)
 
     def refresh(self, changes: DataFrame) -> set[Partition]:
         """Take in cleaned arrivals and updates. Returns the groups that they entered or left.
@@ -58,8 +66,13 @@ class KpiTable:
                 days = {(day,) for day, _ in merge.touched}
                 is_touched = in_partitions(BY_DATE_AND_CATEGORY, merge.touched)
                 orders = merge.applied_to(stored.where(in_partitions(BY_DATE, days)))
-                recounted = daily_category_kpis(orders.where(is_touched))
-                unchanged = self._figures.read(days).where(~is_touched)
-                self._figures.rewrite(days, unchanged.unionByName(recounted))
+                recounted = _stored_figures(orders.where(is_touched))
+                months = {(day and day.isoformat()[:7],) for (day,) in days}
+                unchanged = self._figures.read(months).where(~is_touched)
+                self._figures.rewrite(months, unchanged.unionByName(recounted))
                 self._orders.rewrite(days, orders)
         return merge.touched
+
+
+def _stored_figures(orders: DataFrame) -> DataFrame:
+    return daily_category_kpis(orders).withColumn("order_month", month_label(F.col("order_date")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from tillbook.lake.loading import lake_rows
-from tillbook.lake.partitions import Partition, in_partitions
+from tillbook.lake.partitions import Partition, PartitionKey, in_partitions
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts
 from tillbook.plans.joins import join_groups
@@ -39,10 +39,10 @@ class Merge:
         in any order. Of the stored rows only ids, versions and the columns `place` are read.
         """
         changes = changes.to(VERSIONED_ORDER)
-        version = F.struct(*VERSION.names)
+        version, key = F.struct(*VERSION.names), PartitionKey.of(VERSIONED_ORDER, place)
         changed_ids = changes.select("order_id").distinct()
         old = join_groups(stored, changed_ids, ["order_id"], "left_semi").select(
-            "order_id", version.alias("old_version"), F.struct(*place).alias("old_place")
+            "order_id", version.alias("old_version"), key.encoded().alias("old_place")
         )
         new = changes.select("order_id", version.alias("version"), F.struct("*").alias("row"))
         winners, found = materialize_measured(
@@ -55,11 +55,11 @@ class Merge:
             )
             .where("is_newer")
             .select("row.*", F.posexplode_outer("old_places").alias("copy_no", "old_place")),
-            entered=F.collect_set(F.struct(*place)),
+            entered=F.collect_set(key.encoded()),
             left=F.collect_set("old_place"),
         )
         once_each = winners.where("copy_no IS NULL OR copy_no = 0").drop("copy_no", "old_place")
-        return cls(once_each, set(map(tuple, found["entered"] + found["left"])))
+        return cls(once_each, key.decoded(found["entered"] + found["left"]))
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """`stored` after the merge. It must include all rows of the touched places."""

@@ -1,13 +1,16 @@
 """Lake layouts, and sets of partitions. A partition is the tuple of its columns' values."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 Partition = tuple
 
 BY_CATEGORY = ("category",)
+BY_MONTH = ("order_month",)
 BY_DATE = ("order_date",)
 BY_DATE_AND_CATEGORY = ("order_date", "category")
 
@@ -32,3 +35,31 @@ def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Co
 
     wanted = ", ".join(as_text(map(literal, partition)) for partition in partitions)
     return F.expr(f"{as_text(columns)} IN ({wanted})") if wanted else F.lit(False)
+
+
+@dataclass(frozen=True)
+class PartitionKey:
+    """Finds the partitions of rows while they are being written, through an `Observation`.
+
+    An observed date passes through the old calendar, which lacks ten days and would take them for
+    another partition's. So dates travel as day numbers.
+    """
+
+    schema: StructType
+
+    @classmethod
+    def of(cls, schema: StructType, columns: Sequence[str]) -> "PartitionKey":
+        """The key made of some `columns` of `schema`."""
+        return cls(StructType([schema[name] for name in columns]))
+
+    def encoded(self) -> Column:
+        """A row's partition, in the form to observe."""
+        parts = [
+            f"unix_date({column.name})" if column.dataType == DateType() else column.name
+            for column in self.schema
+        ]
+        return F.expr(f"struct({', '.join(parts)})")
+
+    def decoded(self, observed: Iterable[Row]) -> set[Partition]:
+        """The partitions that observed values of `encoded` stand for."""
+        return {tuple(self.schema.fromInternal(tuple(key))) for key in observed}

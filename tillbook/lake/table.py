@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructType, TimestampType
 
-from tillbook.lake.partitions import BY_CATEGORY, Partition, in_partitions, partitions_of
+from tillbook.lake.partitions import (
+    BY_CATEGORY,
+    Partition,
+    PartitionKey,
+    in_partitions,
+    partitions_of,
+)
 from tillbook.plans.explain import estimated_bytes
 from tillbook.plans.scratch import empty_table, shared_folder, write_measured
 from tillbook.schema import CLEAN_ORDER, fields
@@ -35,7 +41,7 @@ _LARGEST_SPLIT = 256 * 1024 * 1024
 
 
 class LakeCheckError(RuntimeError):
-    """A copy of a lake's rows does not match the original."""
+    """Rows that were to replace or copy a lake's are not what they should be."""
 
 
 @dataclass(frozen=True)
@@ -137,7 +143,7 @@ class Lake:
 
     def rewrite(
         self,
-        partitions: Iterable[Partition],
+        partitions: Collection[Partition],
         rows: DataFrame,
         check: Callable[[DataFrame], None] = lambda staged: None,
         tasks: int | None = None,
@@ -153,15 +159,17 @@ class Lake:
         """
         stage = shared_folder(self.spark).new_child("tillbook-rewrite")
         path = f"{stage.path}/rows"
+        key = PartitionKey.of(self.schema, self.partition_by)
         with stage.removed_on_error():
-            filled = F.collect_set(F.struct(*self.partition_by))
-            staged, found = write_measured(rows, path, filled=filled)
+            staged, found = write_measured(rows, path, filled=F.collect_set(key.encoded()))
+            filled = key.decoded(found["filled"])
+            if strays := filled - set(partitions):
+                raise LakeCheckError(f"the rows would also replace the partitions {strays}")
             check(staged)
-        emptied = set(partitions) - {tuple(values) for values in found["filled"]}
         plan = {
             "staged": path,
             "schema": staged.schema.jsonValue(),
-            "emptied": list(emptied),
+            "emptied": list(set(partitions) - filled),
             "tasks": tasks,
         }
         entry = Folder(self.spark, self.path).child(_JOURNAL).new_child("rewrite")
