@@ -7,9 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import values
 from tillbook.plans.explain import describe_plan
-from tillbook.plans.joins import join_groups
+from tillbook.plans.joins import _probable_matches, join_groups, rows_with_keys
 from tillbook.plans.scratch import scratch_path, scratch_scope, shared_folder
+from tillbook.plans.together import run_together
 from tillbook.queries.catalog import all_queries
 from tillbook.session import default_settings
 
@@ -80,6 +82,27 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark):
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_keys_too_many_to_broadcast_still_filter_before_the_shuffle(spark):
+    rows = spark.range(200_000).selectExpr("nullif(string(id), '0') AS key", "id")
+    keys = rows.where("id % 10 = 0").select("key")
+    assert 20_000 <= _probable_matches(rows, keys).count() < 20_100
+
+    matches = rows_with_keys(rows, keys)
+    assert values(matches, "id") == [(number,) for number in range(0, 200_000, 10)]
+    filtered_then_shuffled = r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi"
+    assert re.search(filtered_then_shuffled, describe_plan(matches))
+
+
+def test_jobs_that_run_together_share_the_scratch_scope_and_report_failure(spark):
+    with scratch_scope():
+        paths = run_together(spark, {name: lambda: scratch_path(spark, "test") for name in "ab"})
+        assert all(Path(path).is_dir() for path in paths.values())
+    assert not any(Path(path).exists() for path in paths.values())
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, {"sound": lambda: 1, "broken": lambda: 1 / 0})
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outer = Path(scratch_path(spark, "test"))
     with scratch_scope():

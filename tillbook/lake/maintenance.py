@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.lake.partitions import Partition, in_partitions, partitions_of
 from tillbook.lake.table import Lake, LakeCheckError
 from tillbook.operators.cleaning import recognised_revenue
-from tillbook.plans.joins import join_groups
+from tillbook.plans.joins import join_groups, rows_with_keys
 from tillbook.plans.scratch import materialize, scratch_scope
 from tillbook.schema import CLEAN_ORDER, UNKNOWN_CITY, UNKNOWN_CUSTOMER
 from tillbook.sources.storage import Folder
@@ -108,7 +108,7 @@ def erase_personal_details(lake: Lake, accounts: DataFrame) -> set[Partition]:
                 "customer_id", F.lit(True).alias("erase")
             )
         )
-        exposed = stored.where(has_details).join(requests, "customer_id", "left_semi")
+        exposed = rows_with_keys(stored.where(has_details), requests.select("customer_id"))
         if affected := partitions_of(exposed, lake.partition_by):
             rows = stored.where(in_partitions(lake.partition_by, affected))
             rows = join_groups(rows, requests, ["customer_id"]).withColumns(erased).drop("erase")

@@ -12,7 +12,7 @@ from tillbook.lake.loading import lake_rows
 from tillbook.lake.partitions import Partition, PartitionKey, in_partitions
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts
-from tillbook.plans.joins import join_groups
+from tillbook.plans.joins import rows_with_keys
 from tillbook.plans.scratch import materialize_measured, scratch_scope
 from tillbook.schema import CLEAN_ORDER, fields
 
@@ -41,7 +41,7 @@ class Merge:
         changes = changes.to(VERSIONED_ORDER)
         version, key = F.struct(*VERSION.names), PartitionKey.of(VERSIONED_ORDER, place)
         changed_ids = changes.select("order_id").distinct()
-        old = join_groups(stored, changed_ids, ["order_id"], "left_semi").select(
+        old = rows_with_keys(stored, changed_ids).select(
             "order_id", version.alias("old_version"), key.encoded().alias("old_place")
         )
         new = changes.select("order_id", version.alias("version"), F.struct("*").alias("row"))

@@ -9,7 +9,7 @@ from tillbook.functions.text import blank_to, is_blank, names_where
 from tillbook.operators.cleaning import is_completed, is_valid, valid_orders, with_amounts
 from tillbook.operators.distributions import exact_percentiles
 from tillbook.operators.products import PRODUCT
-from tillbook.plans.joins import join_groups
+from tillbook.plans.joins import join_groups, rows_with_keys
 from tillbook.plans.scratch import materialize
 from tillbook.schema import ORDER_COLUMNS
 
@@ -103,7 +103,7 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
     keyed = raw.where(F.col("order_id").isNotNull())
     repeated = materialize(keyed.groupBy("order_id").count().where("count > 1").drop("count"))
     return (
-        join_groups(keyed, repeated, ["order_id"], "left_semi")
+        rows_with_keys(keyed, repeated)
         .groupBy(*ORDER_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy("order_id")

@@ -21,3 +21,8 @@ def describe_plan(rows: DataFrame, mode: str = "simple") -> str:
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's rough estimate of the size of `rows`, from the files behind them. Nothing is run."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` for a join of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

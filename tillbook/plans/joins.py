@@ -1,10 +1,16 @@
-"""Joins on keys that may be null or hot."""
+"""Joins on keys that may be null, hot, or too many to broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.plans.explain import fits_a_broadcast
+
+# A Bloom filter has at most 2^22 words of 64 bits, however many keys go into it. With 20 million
+# keys it lets about 1% of the other rows through; with more it lets more through.
+_FILTER_ADDRESS_BITS = 22
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left"
@@ -18,3 +24,24 @@ def join_groups(
     aliases = {key: f"_group_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The few of many `rows` that match one of the distinct `keys`, in the columns that it has.
+
+    If the keys are too many to broadcast, a plain join shuffles all the rows. Here a Bloom filter
+    of the keys then drops most of them where they are read, and only the rest are joined.
+    """
+    if not fits_a_broadcast(keys):
+        rows = _probable_matches(rows, keys)
+    return join_groups(rows, keys, keys.columns, "left_semi")
+
+
+def _probable_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All matching rows, and some others. A key's hash picks one word and three bits in it."""
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_all_bits = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
