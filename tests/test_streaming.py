@@ -93,6 +93,22 @@ def test_an_alert_waits_for_its_deadline_to_pass_and_then_stays(spark, tmp_path,
     assert values(job.result(), "order_id", "deadline") == [(names[2], datetime(2025, 1, 3))]
 
 
+def test_a_feed_that_lags_behind_raises_no_false_alert(spark, tmp_path, deliver):
+    def pending(number, received_at, name):
+        return arrival(number, received_at, name, order_status="PENDING")
+
+    job = PendingTimeouts(spark, str(tmp_path / "job"))
+    ahead = [pending(1, "2025-01-01", "update lags"), arrival(2, "2025-01-04")]
+    job.catch_up(deliver(ahead), deliver([], UPDATE))
+
+    settling = [update(1, "2025-01-02", "update lags"), update(2, "2025-01-05", "order lags")]
+    job.catch_up(deliver([]), deliver([*settling, update(3, "2025-01-09")], UPDATE))
+
+    last = [pending(3, "2025-01-05", "order lags"), pending(4, "2025-01-10", "never settled")]
+    job.finish(deliver([*last, arrival(5, "2025-01-12")]), deliver([], UPDATE))
+    assert values(job.result(), "order_id") == [("never settled",)]
+
+
 def test_an_order_passes_once_even_if_an_earlier_receipt_turns_up_later(spark, tmp_path, deliver):
     job = OrderDeduplication(spark, str(tmp_path / "job"))
     job.catch_up(deliver([arrival(3, "2025-01-02"), arrival(2, "2025-01-02")]))

@@ -1,5 +1,7 @@
 """Alerts on pending orders that nothing settles in time."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,6 +11,7 @@ from tillbook.functions.timestamps import MICROS_PER_HOUR, epoch_micros, hours
 from tillbook.operators.cleaning import is_valid
 from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import materialize
+from tillbook.plans.together import run_together
 from tillbook.schema import CANCELLED, COMPLETED, PENDING, RETURNED, fields
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.stores import BatchLog, CarriedTable
@@ -20,14 +23,16 @@ _WAITING_ORDER = fields(
     received_at=TimestampNTZType(),
 )
 _SETTLEMENT = fields(order_id=StringType(), received_at=TimestampNTZType())
+_CLOCK = fields(feed=StringType(), micros=LongType())
 
 
 class PendingTimeouts(StreamJob):
     """Watches arrivals and updates, and reports each pending arrival that stays unsettled.
 
     An update that completes, cancels or returns the order settles it if the two are received at
-    most `patience_hours` apart, either way round. The clock is the latest receipt in either feed,
-    so both must be complete up to it.
+    most `patience_hours` apart, either way round. Either feed may lag behind the other: an alert
+    waits until the updates have passed its deadline. At `finish` no update is still under way, so
+    the later of the two feeds tells the time.
 
     A stream-stream join would pair every resend of an order with every one of its updates, and
     would not hear the clock tick in rows that it filters out. So two small tables are carried
@@ -45,9 +50,9 @@ class PendingTimeouts(StreamJob):
         status = F.col("order_status")
         waits = (is_valid() & (status == PENDING)).alias("waits")
         settles = (is_valid() & status.isin(COMPLETED, CANCELLED, RETURNED)).alias("settles")
-        events = arrivals.select(*_WAITING_ORDER.names, waits).unionByName(
-            updates.select(*_SETTLEMENT.names, settles), allowMissingColumns=True
-        )
+        arrived = arrivals.select(F.lit("arrivals").alias("feed"), *_WAITING_ORDER.names, waits)
+        updated = updates.select(F.lit("updates").alias("feed"), *_SETTLEMENT.names, settles)
+        events = arrived.unionByName(updated, allowMissingColumns=True)
         return {"alerts": self.for_each_batch(events, self._watch)}
 
     def result(self) -> DataFrame:
@@ -59,14 +64,30 @@ class PendingTimeouts(StreamJob):
         orders = waiting.before(batch_no).union(events.where("waits").to(_WAITING_ORDER))
         settlements = recent.before(batch_no).union(events.where("settles").to(_SETTLEMENT))
 
-        (now,) = events.agg(F.max(epoch_micros(F.col("received_at")))).first()
+        clocks = self._advance_clocks(events, batch_no)
         deadline = F.col("received_at") + hours(self.patience_hours)
-        has_expired = F.lit(False) if now is None else epoch_micros(deadline) < now
+
+        def is_passed_by(feed: str) -> Column:
+            return epoch_micros(deadline) < clocks[feed] if feed in clocks else F.lit(False)
 
         unsettled = materialize(self._unsettled(orders, settlements))
-        self._alerts.append(unsettled.where(has_expired).withColumn("deadline", deadline), batch_no)
-        waiting.save(unsettled.where(~has_expired), batch_no)
-        recent.save(settlements.where(~has_expired), batch_no)
+        overdue = unsettled.where(is_passed_by("updates")).withColumn("deadline", deadline)
+        writes = {
+            "alerts": partial(self._alerts.append, overdue, batch_no),
+            "waiting": partial(waiting.save, unsettled.where(~is_passed_by("updates")), batch_no),
+            "recent": partial(recent.save, settlements.where(~is_passed_by("arrivals")), batch_no),
+        }
+        run_together(self.spark, writes)
+
+    def _advance_clocks(self, events: DataFrame, batch_no: int) -> dict[str, int]:
+        """How far each feed that has begun is complete, in microseconds since 1970."""
+        stored = CarriedTable(self.spark, f"{self.folder}/clocks", _CLOCK)
+        receipts = events.select("feed", epoch_micros(F.col("received_at")).alias("micros"))
+        feeds = stored.before(batch_no).union(receipts).groupBy("feed")
+        clocks = dict(stored.save(feeds.agg(F.max("micros").alias("micros")), batch_no).collect())
+        if self.input_has_ended and clocks:
+            clocks["updates"] = max(clocks.values())
+        return clocks
 
     def _unsettled(self, orders: DataFrame, settlements: DataFrame) -> DataFrame:
         """The orders with no settlement in reach, found with one lookup per order.

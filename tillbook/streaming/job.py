@@ -27,7 +27,7 @@ STATE_ON_DISK = MappingProxyType(
 class StreamJob(ABC):
     """A streaming job that keeps its outputs, state and progress in `folder`.
 
-    Nothing lives in the object: a new one on the same folder carries on where the last stopped.
+    A new object on the same folder carries on where the last one stopped.
     """
 
     settings: Mapping[str, str] = MappingProxyType({})
@@ -35,6 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.input_has_ended = False
 
     @abstractmethod
     def writers(self, *feeds: DataFrame) -> dict[str, DataStreamWriter]:
@@ -69,6 +70,11 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def finish(self, *feeds: DataFrame) -> None:
+        """`catch_up` on the last of the input, so that the job need not wait for a slower feed."""
+        self.input_has_ended = True
+        self.catch_up(*feeds)
+
     def checkpoint(self, name: str) -> str:
         """Where the query `name` saves its progress and state."""
         return f"{self.folder}/checkpoints/{name}"

@@ -4,7 +4,7 @@ The history is delivered to a watched folder in waves. The job is started afresh
 has only its saved progress to go on, just as when a scheduler runs it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,18 @@ from tillbook.streaming.job import StreamJob
 
 def replay_feeds(job: StreamJob, feeds: Sequence[DataFrame], inbox: str, waves: int = 2) -> None:
     """Run `job` over tables with a `received_at`, delivered in order in `waves` of whole days."""
-    spans = delivery_spans(waves, *feeds)
-    for wave in [[delivered(feed, *span) for feed in feeds] for span in spans] or [feeds]:
-        streams = []
+
+    def deliver(wave: Sequence[DataFrame]) -> Iterator[DataFrame]:
         for number, rows in enumerate(wave):
             folder = f"{inbox}/feed-{number}"
             rows.write.mode("append").parquet(folder)
-            streams.append(job.spark.readStream.schema(rows.schema).parquet(folder))
-        job.catch_up(*streams)
+            yield job.spark.readStream.schema(rows.schema).parquet(folder)
+
+    spans = delivery_spans(waves, *feeds)
+    *earlier, last = [[delivered(feed, *span) for feed in feeds] for span in spans] or [feeds]
+    for wave in earlier:
+        job.catch_up(*deliver(wave))
+    job.finish(*deliver(last))
 
 
 def replay_exports(job: StreamJob, lines: DataFrame, inbox: str, waves: int = 2) -> None:

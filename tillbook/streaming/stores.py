@@ -50,9 +50,9 @@ class CarriedTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._slot(batch_no - 1))
 
-    def save(self, rows: DataFrame, batch_no: int) -> None:
-        """Leave `rows` to the next batch. Every batch must, even if nothing changed."""
-        write_table(rows.to(self.schema), self._slot(batch_no))
+    def save(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Leave `rows` to the next batch, as every batch must. Returns them as stored."""
+        return write_table(rows.to(self.schema), self._slot(batch_no))
 
     def _slot(self, batch_no: int) -> str:
         return f"{self.path}/{'odd' if batch_no % 2 else 'even'}"
