@@ -148,8 +148,8 @@ class OrderedGroups:
     @classmethod
     def stored(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Like `of`, but computes `rows` just once. If they all fit a slice, none are sampled."""
-        rows, found = materialize_measured(rows, count=F.count("*"))
-        if found["count"] <= _fewest_slice_rows(rows.sparkSession):
+        rows, row_count = _store_and_count(rows)
+        if row_count <= _fewest_slice_rows(rows.sparkSession):
             return cls(rows, tuple(by), tuple(order), None)
         return cls.of(rows, by, order)
 
@@ -214,17 +214,16 @@ class _Cuts:
         """The cuts for `rows`, or None if no group needs any."""
         fewest_rows = _fewest_slice_rows(rows.sparkSession)
         stride = min(_SAMPLES_PER_SLICE, fewest_rows)
-        sample, drawn = materialize_measured(
-            rows.select(*by, *order).sample(stride / fewest_rows, seed=0), count=F.count("*")
-        )
-        if drawn["count"] <= stride:
+        positions = rows.select(*by, *order)
+        sample, drawn = _store_and_count(positions.sample(stride / fewest_rows, seed=0))
+        if drawn <= stride:
             return None
 
         # Large data gets larger slices rather than more of them, from a sample that is thinned out.
         most_samples = stride * _SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
         place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         per_group, found = materialize_measured(
-            sample.sample(min(1.0, most_samples / drawn["count"]), seed=1)
+            sample.sample(min(1.0, most_samples / drawn), seed=1)
             .withColumn("_place", place)
             .where(F.col("_place") % stride == 0)
             .groupBy(*by)
@@ -264,6 +263,13 @@ def _deal_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_task", task).repartitionById(tasks, "_task")
 
 
+def _store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store what a filter left of a large table, without a tiny file for each of its splits."""
+    in_few_files = rows.coalesce(_shuffle_partitions(rows.sparkSession))
+    stored, found = materialize_measured(in_few_files, count=F.count("*"))
+    return stored, found["count"]
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
