@@ -79,11 +79,13 @@ def test_an_export_replaces_everything_and_is_compressed(spark, lake_of):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
 
-def test_an_export_refuses_a_folder_that_is_not_a_lake(spark, tmp_path):
+def test_a_folder_that_is_not_a_lake_is_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
         loading.export_orders(frame(spark, [order()]), Lake(spark, str(tmp_path)))
     assert (tmp_path / "notes.txt").exists()
+    with pytest.raises(ValueError, match="not a lake"):
+        Lake.open(spark, str(tmp_path))
 
 
 def test_counts_stay_exact_when_tasks_fail_and_are_retried(spark, tmp_path):
@@ -234,6 +236,22 @@ class TestMerges:
         lake.prepare()
         assert values(lake.read(), "order_id", "quantity") == [("changes", 3), ("neighbour", 1)]
 
+    def test_a_day_that_a_merge_emptied_does_not_hide_the_layout(self, spark, lake_of):
+        lake = lake_of([order(order_timestamp="2020-01-01")], BY_DATE_AND_CATEGORY)
+        merge_updates(frame(spark, [update(1, "2025-01-05")], UPDATE), lake)
+        assert Lake.open(spark, lake.path).partitions() == [(JAN_1, "Books")]
+
+    def test_an_interrupted_lake_opens_only_for_its_writer(self, spark, lake_of, monkeypatch):
+        lake = lake_of([order()], BY_DATE_AND_CATEGORY)
+        updates = frame(spark, [update(1, "2025-01-05")], UPDATE)
+        interrupt(monkeypatch, lambda: merge_updates(updates, lake), losing=data_files(lake.path))
+        with pytest.raises(LakeCheckError, match="must run again"):
+            Lake.open(spark, lake.path)
+
+        recovered = Lake.open_for_writing(spark, lake.path)
+        assert recovered.partitions() == [(JAN_1, "Books")]
+        assert values(recovered.read(), "update_id") == [(1,)]
+
     def test_opening_a_merged_lake_finds_its_versions(self, spark, lake_of):
         lake = lake_of([order("a", category="Art"), order("z", category="Zoo")])
         merge_updates(frame(spark, [update(1, "2025-01-05")], UPDATE), lake)
@@ -284,6 +302,12 @@ class TestMaintenance:
         maintenance.compact(fragmented, target_file_bytes=size // 2 + 1)
         assert len(data_files(books)) == 2
 
+    def test_compaction_leaves_a_partition_alone_where_it_would_gain_little(self, fragmented):
+        books = data_files(Path(fragmented.path, "category=Books"))
+        size = sum(file.stat().st_size for file in books)
+        maintenance.compact(fragmented, target_file_bytes=size // 3 + 1)
+        assert books < data_files(fragmented.path)
+
     def test_a_rewrite_that_fails_its_check_changes_nothing(self, fragmented):
         def refuse(staged):
             raise LakeCheckError

@@ -125,7 +125,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge late orders and status changes into a lake."""
     updates = spark.read.schema(UPDATE).parquet(args.updates)
-    merging.merge_updates(updates, Lake.open(spark, args.lake))
+    merging.merge_updates(updates, Lake.open_for_writing(spark, args.lake))
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
@@ -148,12 +148,12 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _restate(spark: SparkSession, args: Arguments) -> None:
     """Replace the days and categories of a lake that a corrected export covers."""
     restated = spark.read.schema(ORDER).parquet(args.orders)
-    loading.restate_partitions(restated, Lake.open(spark, args.lake))
+    loading.restate_partitions(restated, Lake.open_for_writing(spark, args.lake))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a lake's small files."""
-    _show("files", maintenance.compact(Lake.open(spark, args.lake)), args)
+    _show("files", maintenance.compact(Lake.open_for_writing(spark, args.lake)), args)
 
 
 def _migrate(spark: SparkSession, args: Arguments) -> None:
@@ -164,13 +164,14 @@ def _migrate(spark: SparkSession, args: Arguments) -> None:
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Take the revenue off a lake's orders that are not completed."""
-    _show("repairs", maintenance.repair_revenue(Lake.open(spark, args.lake)), args)
+    _show("repairs", maintenance.repair_revenue(Lake.open_for_writing(spark, args.lake)), args)
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Erase from a lake the names and cities of customers who asked for it."""
     accounts = spark.read.schema(ACCOUNT).parquet(args.accounts)
-    rewritten = maintenance.erase_personal_details(Lake.open(spark, args.lake), accounts)
+    lake = Lake.open_for_writing(spark, args.lake)
+    rewritten = maintenance.erase_personal_details(lake, accounts)
     log.info("rewrote %d partitions", len(rewritten))
 
 

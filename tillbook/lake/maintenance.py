@@ -15,7 +15,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions that have more files than their size calls for.
+    """Rewrite the partitions that have at least twice as many files as their size calls for.
 
     The old files stay until the copy is known to have as many rows in every partition. Returns
     each partition with its `files_before` and `files_after`.
@@ -30,7 +30,7 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
             F.ceil(F.sum("length") / target_file_bytes).alias("files_wanted"),
         )
     )
-    _rewrite_into_files(lake, before.where("files_before > files_wanted").drop("files_before"))
+    _rewrite_into_files(lake, before.where("files_before >= 2 * files_wanted").drop("files_before"))
     after = lake.files().groupBy(*layout).agg(F.count("*").alias("files_after"))
     return join_groups(before.drop("files_wanted"), after, layout)
 

@@ -29,6 +29,8 @@ from tillbook.sources.storage import Folder, appender, quick_listing
 log = logging.getLogger(__name__)
 
 _JOURNAL = "_rewrites"
+# Readers pass over names that begin with one of these.
+_HIDDEN = ("_", ".")
 # The columns of Spark's binary file source.
 _FILE = fields(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
@@ -57,23 +59,31 @@ class Lake:
     def open(cls, spark: SparkSession, path: str) -> "Lake":
         """An existing lake of orders, with the layout of its folders and the columns of its files.
 
-        Use this for a lake that is about to be rewritten, unless all its columns are known.
+        Raises `LakeCheckError` while a rewrite is unfinished, as rows may be missing then.
         """
-        partition_by = []
-        folder = Folder(spark, path)
-        if not folder.exists():
+        root = Folder(spark, path)
+        if not root.exists():
             raise FileNotFoundError(f"there is no lake at {path}")
-        while name := next((name for name in folder.names() if "=" in name), None):
-            partition_by.append(name.partition("=")[0])
-            folder = folder.child(name)
-        if not partition_by:
+        if _unfinished_rewrites(root):
+            raise LakeCheckError(f"a job is rewriting {path}, or was stopped and must run again")
+        partition_by = _layout_of(root)
+        if partition_by is None:
             return cls(spark, path)
+        if not partition_by:
+            raise ValueError(f"{path} is not a lake: it holds more than partition folders")
         # Spark would guess the type of a partition column, and turn a category "007" into 7.
         declared = {column.name: column for column in CLEAN_ORDER if column.name in partition_by}
         with quick_listing(spark):
             stored = spark.read.parquet(path, mergeSchema=True).schema
         columns = StructType([declared.get(column.name, column) for column in stored])
-        return cls(spark, path, tuple(partition_by), columns)
+        return cls(spark, path, partition_by, columns)
+
+    @classmethod
+    def open_for_writing(cls, spark: SparkSession, path: str) -> "Lake":
+        """`open` for the lake's one writer, who first finishes any rewrite that was interrupted."""
+        if Folder(spark, path).exists():
+            cls(spark, path).prepare()
+        return cls.open(spark, path)
 
     def widened(self, schema: StructType) -> "Lake":
         """The same lake with at least the columns of `schema`. Files that lack one read as null."""
@@ -109,14 +119,12 @@ class Lake:
         if root.has("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a stream, which would not see other writes")
         root.create()
-        journal = root.child(_JOURNAL)
-        for entry in map(journal.child, journal.names()):
-            names = entry.names()
-            if "plan.json" in names and "finished.json" not in names:
-                plan = entry.read_json("plan.json")
-                self._carry_out(plan)
-                entry.write_json("finished.json", {})
-                log.warning("finished an interrupted rewrite; %s is now unused", plan["staged"])
+        for entry in _unfinished_rewrites(root):
+            plan = entry.read_json("plan.json")
+            schema = StructType.fromJson(plan["schema"])
+            Lake(self.spark, self.path, tuple(plan["partition_by"]), schema)._carry_out(plan)
+            entry.write_json("finished.json", {})
+            log.warning("finished an interrupted rewrite; %s is now unused", plan["staged"])
 
     def overwrite(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -127,7 +135,7 @@ class Lake:
         that holds anything but a lake is refused, so that a mistyped path costs no files.
         """
         for name in Folder(self.spark, self.path).names():
-            if "=" not in name and not name.startswith(("_", ".")):
+            if "=" not in name and not name.startswith(_HIDDEN):
                 raise FileExistsError(f"{self.path} is not a lake: it holds {name}")
         self._write(finish(self._by_partition(rows)), overwrite="static")
 
@@ -169,6 +177,7 @@ class Lake:
         plan = {
             "staged": path,
             "schema": staged.schema.jsonValue(),
+            "partition_by": self.partition_by,
             "emptied": list(set(partitions) - filled),
             "tasks": tasks,
         }
@@ -236,3 +245,21 @@ class Lake:
             # Opening a file costs more than filling a small one, so small partitions spread too.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
+
+
+def _unfinished_rewrites(root: Folder) -> list[Folder]:
+    journal = root.child(_JOURNAL)
+    entries = map(journal.child, journal.names())
+    return [entry for entry in entries if entry.has("plan.json") and not entry.has("finished.json")]
+
+
+def _layout_of(folder: Folder) -> tuple[str, ...] | None:
+    """The partition columns on the way to the first data file, or None if there is no such file."""
+    for name in folder.names():
+        if name.startswith(_HIDDEN):
+            continue
+        if "=" not in name:
+            return ()
+        if (below := _layout_of(folder.child(name))) is not None:
+            return (name.partition("=")[0], *below)
+    return None
