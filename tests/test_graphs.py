@@ -49,6 +49,7 @@ def test_shared_baskets_equal_a_count_of_all_pairs(spark, tiling):
 def test_journey_rank_is_the_stationary_distribution_of_the_walk(spark):
     chance = random.Random(3)
     journeys = {"reseller": chance.choices("abcde", k=80), "c1": "aab", "c2": "cx", "c3": "yy"}
+    journeys["into a closed loop"] = "bpqp"
     rows = [
         order(f"{step:03d}", customer_id=customer, product_name=product)
         for customer, journey in journeys.items()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans.joins import join_groups
-from tillbook.plans.scratch import materialize_measured
+from tillbook.plans.scratch import materialize, materialize_measured
 
 # The steps of one pass share a single shuffle or broadcast of the edges.
 _STEPS_PER_PASS = 6
@@ -80,8 +80,9 @@ def page_rank(
     # The size of the jump only scales the scores that the walk settles on, so it can stay fixed
     # during a pass. Matching it to what does not follow an edge just makes the walk settle sooner.
     score_sum, followed = 1.0, graph["shares"] / node_count
+    slowest_decay, moved_before, may_extrapolate = damping**_STEPS_PER_PASS, math.inf, True
     for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-        jump = score_sum * (1 - followed) / node_count
+        earlier, jump = scores, score_sum * (1 - followed) / node_count
         for _ in range(_STEPS_PER_PASS):
             scores = _walk_one_step(scores, shares, jump)
         scores, found = materialize_measured(
@@ -94,6 +95,9 @@ def page_rank(
         followed = (score_sum - jump * node_count) / found["sum_before"]
         if found["moved"] < tolerance * score_sum:
             break
+        if may_extrapolate and found["moved"] > moved_before * slowest_decay / 2:
+            scores, may_extrapolate = _extrapolate(earlier, scores, slowest_decay), False
+        moved_before = found["moved"]
     return scores.select("node", (F.col("score") / score_sum).alias("score"))
 
 
@@ -111,3 +115,14 @@ def _walk_one_step(scores: DataFrame, shares: DataFrame, jump: float) -> DataFra
         )
         .withColumnRenamed("target", "node")
     )
+
+
+def _extrapolate(earlier: DataFrame, later: DataFrame, decay: float) -> DataFrame:
+    """The scores without that part of their error which shrank by `decay` between the two.
+
+    Nodes that only lead to each other make the walk settle slowly, but at a rate that is known, so
+    the rest of the way can be skipped (power extrapolation; Haveliwala and others, 2003).
+    """
+    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
+    both = later.join(earlier.select("node", F.col("score").alias("earlier")), "node")
+    return materialize(both.select("node", limit.alias("score")))
