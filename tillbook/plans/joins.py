@@ -22,7 +22,7 @@ def join_groups(
     from any grouping, so both conditions hold even right before or after a `groupBy(*keys)`.
     """
     aliases = {key: f"_group_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(groups.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
