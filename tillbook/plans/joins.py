@@ -10,6 +10,7 @@ from tillbook.plans.explain import fits_a_broadcast
 # A Bloom filter has at most 2^22 words of 64 bits, however many keys go into it. With 20 million
 # keys it lets about 1% of the other rows through; with more it lets more through.
 _FILTER_ADDRESS_BITS = 22
+_MOST_BROADCAST_ROWS = 500_000
 
 
 def join_groups(
@@ -26,6 +27,14 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_few(narrow_rows: DataFrame, counted: int) -> DataFrame:
+    """Mark rows of a few fixed-width columns for a broadcast if `counted`, their number, is small.
+
+    This spares the other side of a join its shuffle. Beyond the bound the join is left to Spark.
+    """
+    return F.broadcast(narrow_rows) if counted <= _MOST_BROADCAST_ROWS else narrow_rows
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The few of many `rows` that match one of the distinct `keys`, in the columns that it has.
 

@@ -3,14 +3,15 @@
 import functools
 import tempfile
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.storage import Folder
+from tillbook.session import default_settings
+from tillbook.sources.storage import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, _local_folder())
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder in the shared folder.
 
     It lasts as long as the enclosing `scratch_scope`, or else as long as the Spark application.
@@ -41,7 +42,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         scope.callback(folder.remove)
     else:
         folder.remove_on_exit()
-    return folder.path
+    return folder
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """The path of a new `scratch_folder`."""
+    return scratch_folder(spark, purpose).path
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, free each write's shuffle files when it ends.
+
+    Otherwise they stay until a garbage collection happens to find them, and a job of many steps
+    needs the disk of all its steps at once.
+    """
+    return default_settings(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )
 
 
 @contextmanager

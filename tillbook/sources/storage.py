@@ -45,6 +45,11 @@ class Folder:
         """The last part of the path."""
         return self._location.getName()
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString().rstrip("/")
+
     def child(self, name: str) -> "Folder":
         """The folder `name` inside this one, whether or not it exists."""
         return Folder(self.spark, f"{self.path}/{name}")
@@ -55,7 +60,7 @@ class Folder:
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two are the same folder, or one lies inside the other."""
-        shorter, longer = sorted((self._full_path(), other._full_path()), key=len)
+        shorter, longer = sorted((f"{self.uri}/", f"{other.uri}/"), key=len)
         return longer.startswith(shorter)
 
     def create(self) -> None:
@@ -85,10 +90,14 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Write a new control file, which appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file, which appears whole or not at all."""
         draft = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._entry(name)):
@@ -108,9 +117,6 @@ class Folder:
         folder.create()
         return folder
 
-    def _full_path(self) -> str:
-        return self._files.makeQualified(self._location).toString().rstrip("/") + "/"
-
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self._location, name)
 
@@ -118,6 +124,10 @@ class Folder:
 class OwnFolder(Folder):
     """A folder that this run made with `Folder.new_child`. No other kind can be removed."""
 
+    def child(self, name: str) -> "OwnFolder":
+        """The folder `name` inside this one, which is this run's as well."""
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
     def remove(self) -> None:
         """Remove the folder with all that is in it."""
         self._files.delete(self._location, True)
