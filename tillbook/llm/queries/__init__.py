@@ -7,10 +7,13 @@ from tillbook.llm import mixing
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.exact_duplicates import find_exact_duplicates
 from tillbook.llm.html_extraction import extract_main_text
+from tillbook.llm.language_model import score_documents
 from tillbook.llm.licenses import scan_licenses
-from tillbook.llm.tables import read_corpus_table, tokenizer_file
+from tillbook.llm.near_duplicates import find_near_duplicates
+from tillbook.llm.tables import fold, read_corpus_table, tokenizer_file
 from tillbook.llm.token_counts import count_tokens
 from tillbook.llm.token_shards import write_token_shards
+from tillbook.llm.toxicity import fit_toxicity
 from tillbook.plans.scratch import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -19,6 +22,8 @@ CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +65,15 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of one fifth are held out, to test on."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = fold() == TOXICITY_TEST_FOLD
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scores = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -81,6 +95,26 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model of four fifths of them, beside a unigram's."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_documents(docs, fold() != LANGUAGE_MODEL_TEST_FOLD).selectExpr(
+        "doc_id",
+        "NOT is_training AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies, by five-word shingles at a similarity of 0.8."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
     return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))

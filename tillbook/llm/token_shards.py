@@ -87,8 +87,13 @@ class TokenShards:
         self._index = spark.read.parquet(f"{path}/index")
 
     def index(self) -> DataFrame:
-        """Each document's `doc_id`, `shard`, `frame` and `n_tokens`. No shard is opened."""
-        return self._index
+        """Each document's `doc_id`, `start`, `n_tokens`, `file` and `frame`. No shard is opened."""
+        in_order = Window.partitionBy("shard").orderBy("frame")
+        start = F.col("tokens_before") + F.sum("n_tokens").over(in_order) - F.col("n_tokens")
+        file = F.concat(F.lit(f"{self._folder.uri}/shards/"), "shard")
+        return self._index.join(self.shards(), "shard").select(
+            "doc_id", start.alias("start"), "n_tokens", file.alias("file"), "frame"
+        )
 
     def shards(self) -> DataFrame:
         """Each `shard` with its `shard_no` in order, its `tokens`, and the `tokens_before` it."""
