@@ -59,7 +59,7 @@ def _draw_exactly(
 def _draw_for_crowds(
     customers: np.ndarray, log_weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """One table, and a binomial number more, with the mean and variance at the saddle point.
+    """One table and a beta-binomial number more, with the mean and variance at the saddle point.
 
     The seatings have the generating function exp(x * (1 - (1 - z) ** d) / d), whose saddle point
     for n customers solves n = x * z * (1 - z) ** (d - 1). It is found as the log odds of z.
@@ -70,7 +70,9 @@ def _draw_for_crowds(
         reached = log_weights + log_odds - discount * np.logaddexp(0, log_odds)
         log_odds += np.where(reached < np.log(others), step, -step)
     mean = np.exp(log_weights) * -np.expm1(-discount * np.logaddexp(0, log_odds)) / discount
-    mean = mean.clip(1e-12, others)
-    below_poisson = others / (1 + (1 - discount) * np.exp(log_odds))
-    trials = np.ceil((mean**2 / below_poisson).clip(mean, others))
-    return 1 + random.binomial(trials.astype(np.int64), mean / trials)
+    variance = mean - others / (1 + (1 - discount) * np.exp(log_odds))
+    share = (mean / others).clip(1e-15, 1 - 1e-15)
+    excess = (variance / (others * share * (1 - share)) - 1).clip(1e-6, others / 2)
+    concentration = (others - 1) / excess - 1
+    chances = random.beta(concentration * share, concentration * (1 - share))
+    return 1 + random.binomial(others, chances)
