@@ -79,6 +79,16 @@ class _Counts:
     link_tags: int = 0
     has_blocks: bool = False
     has_headline: bool = False
+    has_paragraph: bool = False
+
+    @property
+    def plain_characters(self) -> int:
+        return self.characters - self.link_characters
+
+    @property
+    def is_menu(self) -> bool:
+        is_mostly_links = self.link_characters > 3 * self.plain_characters
+        return is_mostly_links and self.link_tags > 2 and not self.has_paragraph
 
     def add(self, tag: str, inner: "_Counts") -> None:
         self.characters += inner.characters
@@ -87,13 +97,14 @@ class _Counts:
         self.link_tags += inner.link_tags + (tag == "a")
         self.has_blocks |= inner.has_blocks or tag in BLOCKS
         self.has_headline |= inner.has_headline or tag in ("h1", "main")
+        self.has_paragraph |= inner.has_paragraph or (tag == "p" and inner.plain_characters > 0)
 
     def density(self, page_link_share: float) -> float:
         """The composite text density. A count of 0 in a denominator is taken as 1."""
         if not self.characters:
             return 0.0
         characters, linked, tags = self.characters, self.link_characters, max(self.tags, 1)
-        linkedness = characters / max(characters - linked, 1) * max(linked, 1)
+        linkedness = characters / max(self.plain_characters, 1) * max(linked, 1)
         base = math.log(linkedness + page_link_share * characters + math.e)
         plainness = characters / max(linked, 1) * tags / max(self.link_tags, 1)
         return characters / tags * math.log(plainness, base)
@@ -119,8 +130,8 @@ class _Page:
 
     def article_parts(self, part_share: float) -> Iterator[Element]:
         """The subtrees that make up the article, in the order of the page."""
-        core = max(reversed(self._density_sum), key=self._density_sum.get)
-        if not self._density_sum[core]:
+        core = self._narrow(max(reversed(self._density_sum), key=self._density_sum.get))
+        if not self._counts[core].plain_characters:
             return
         path = list(_upwards(core))
         threshold = min(self._density[element] for element in path)
@@ -144,6 +155,7 @@ class _Page:
         """The text below an element, cut wherever a block begins or ends or a line is broken."""
         waiting: list[Element | str | None] = [None, part]
         pieces: list[str] = []
+        in_article = part.tag == "article"
         while waiting:
             node = waiting.pop()
             if node is None:
@@ -153,7 +165,19 @@ class _Page:
                 pieces.append(node)
             else:
                 cut = [None] if node.tag in BLOCKS or node.tag == "br" else []
-                waiting += cut + node.children[::-1] + cut if node in self._counts else cut
+                is_shown = node in self._counts and (in_article or not self._counts[node].is_menu)
+                waiting += cut + node.children[::-1] + cut if is_shown else cut
+
+    def _narrow(self, core: Element) -> Element:
+        """Around a short article, the frame of the page can have the higher sum. Look inside it."""
+        children = self._children(core)
+        if not any(child.tag in _PROSE_TAGS for child in children):
+            for child in children:
+                counts = self._counts[child]
+                is_most = 2 * counts.plain_characters > self._counts[core].plain_characters
+                if sum((child.tag in _ARTICLE_TAGS, counts.has_headline, is_most)) >= 2:
+                    return child
+        return core
 
     def _widen(self, path: list[Element]) -> Element:
         """The element around the core that also holds the article's headings and short paragraphs."""
