@@ -83,8 +83,31 @@ def test_the_forecast_beats_the_recent_average_given_enough_sales(spark, scale,
     assert error <= {"sf0.01": 1.1, "sf0.1": 0.8}[scale] * plain_error
 
 
-def test_segments_are_tight_and_all_used(spark, data_dir):
+@pytest.mark.parametrize("young", ["the shop", "the largest category"])
+def test_the_forecast_holds_for_a_short_history(spark, scale, data_dir, sold, young):
+    is_old = F.col("order_timestamp") < "2024-08-15"
+    if young == "the largest category":
+        is_old &= F.col("category") == sold.groupby("category").quantity.sum().idxmax()
+    forecast = demand_forecast(history(spark, data_dir).where(~is_old), CUTOFF.date()).toPandas()
+
+    day = (sold.order_timestamp.dt.normalize() - CUTOFF).dt.days
+    average = sold.quantity[day.between(-28, -1)].groupby(sold.category).sum() / 28
+    plain_error = (forecast.category.map(average).fillna(0) - forecast.actual_units).abs().sum()
+    error = (forecast.forecast_units - forecast.actual_units).abs().sum()
+    assert error <= {"sf0.01": 1.1, "sf0.1": 0.8}[scale] * plain_error
+
+
+def test_segments_are_tight_and_all_used(spark, data_dir, sold):
     customers = predictions.customer_segments(spark, data_dir).toPandas()
+    known = sold.dropna(subset="customer_id")
+    days = known.order_timestamp.dt.normalize()
+    gross = np.floor(known.unit_price * known.quantity * 100 + 0.50001) / 100
+    figures = pd.DataFrame({"age": (days.max() - days).dt.days, "gross": gross})
+    expected = figures.groupby(known.customer_id).agg({"age": ["min", "size"], "gross": "sum"})
+    reported = customers.set_index("customer_id").sort_index().drop(columns="segment_no")
+    assert list(reported.index) == list(expected.index)
+    assert np.allclose(reported, expected, rtol=0, atol=0.001)
+
     logs = np.log1p(customers[["recency_days", "frequency", "gross_total"]])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     centres = points.groupby(customers.segment_no).mean()
@@ -137,6 +160,7 @@ def test_a_small_range_is_recommended_in_full_and_in_order(spark, awkward_data):
     [
         (return_risk, ["order_id", "order_timestamp", "return_probability"]),
         (churn_risk, ["customer_id", "churn_probability"]),
+        (recommend, ["customer_id", "product_name", "score"]),
         (demand_forecast, ["category", "forecast_date", "forecast_units"]),
     ],
 )
@@ -161,6 +185,13 @@ def test_the_forecast_follows_weekdays_and_ignores_a_bulk_order(spark):
     assert values(forecast, "actual_units", "forecast_units") == [(n, n) for n in range(1, 8)]
 
 
+def test_neither_a_few_days_of_history_nor_an_unset_clock_empties_the_forecast(spark):
+    days = ["1970-01-01", "2025-01-03", "2025-01-04", "2025-01-05"]
+    rows = [order(order_timestamp=day, quantity=4) for day in days]
+    forecast = demand_forecast(cleaned(spark, rows), date(2025, 1, 6), horizon_days=7)
+    assert values(forecast, "forecast_units") == [(4,)] * 7
+
+
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_equal_customers_share_a_segment_even_if_there_are_few_kinds(spark, kinds):
     rows = [order(customer_id=f"c{n}", quantity=1 + n % kinds) for n in range(8)]

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.models.classifier import fit_probability
 from tillbook.operators.cleaning import is_completed
 
-# Habits are measured over a fixed span, so that they mean the same at the earlier cutoff that the
-# model learns from as at the later one, which has more history behind it.
-_HABIT_DAYS = 180
-_RECENT_DAYS = 60
+# Every order counts towards a customer's habits, by half for each half-life of its age.
+_HABIT_HALF_LIFE_DAYS = 90
+_RECENT_HALF_LIFE_DAYS = 30
 
 
 def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
@@ -21,10 +20,10 @@ def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataF
     by the cutoff. `churned` tells what really happened and plays no part in the estimate.
     """
     silence = F.col("silent_days")
-    active_days = F.coalesce("habit_age", silence) - silence
-    daily_rate = F.col("habit_orders") / (active_days + 30)
-    orders_missed = F.round(F.sqrt(daily_rate * silence), 1)
-    inputs = [F.log1p(silence), F.log1p("habit_orders"), F.log1p("recent_orders"), orders_missed]
+    daily_rate = F.col("all_orders") / (F.col("first_age") - silence + 30)
+    orders_missed = F.sqrt(daily_rate * silence)
+    habits = [F.log1p("habit_orders"), F.log1p("recent_orders"), F.log(daily_rate)]
+    inputs = [F.round(value, 1) for value in (F.log1p(silence), F.log1p(orders_missed), *habits)]
     examples = _customers_at(orders, cutoff - timedelta(horizon_days), horizon_days)
     probability = fit_probability(examples, inputs, F.col("churned"), F.lit(1))
     return _customers_at(orders, cutoff, horizon_days).select(
@@ -42,7 +41,7 @@ def _customers_at(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     Habits count orders of every status: one that was returned still shows an active customer.
     """
     age = F.col("age")
-    is_past_sale, is_habit = is_completed() & (age > 0), age.between(1, _HABIT_DAYS)
+    is_past_sale, past_age = is_completed() & (age > 0), F.when(age > 0, age)
     return (
         orders.where(F.col("customer_id").isNotNull())
         .withColumn("age", F.datediff(F.lit(cutoff), "order_date"))
@@ -51,10 +50,11 @@ def _customers_at(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFra
         .agg(
             F.count_if(is_past_sale).alias("past_orders"),
             F.min(F.when(is_past_sale, age)).alias("recency_days"),
-            F.min(F.when(is_habit, age).otherwise(_HABIT_DAYS)).alias("silent_days"),
-            F.count_if(is_habit).alias("habit_orders"),
-            F.max(F.when(is_habit, age)).alias("habit_age"),
-            F.count_if(age.between(1, _RECENT_DAYS)).alias("recent_orders"),
+            F.min(past_age).alias("silent_days"),
+            F.max(past_age).alias("first_age"),
+            F.count(past_age).alias("all_orders"),
+            F.sum(F.pow(0.5, past_age / _HABIT_HALF_LIFE_DAYS)).alias("habit_orders"),
+            F.sum(F.pow(0.5, past_age / _RECENT_HALF_LIFE_DAYS)).alias("recent_orders"),
             (F.count_if(is_completed() & (age <= 0)) == 0).alias("churned"),
         )
         .where(F.col("past_orders") > 0)

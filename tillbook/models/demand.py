@@ -2,71 +2,85 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
 from tillbook.operators.cleaning import sales
 from tillbook.plans.scratch import materialize
 
+# A category that has sold nothing for this long starts anew with its next sale. Otherwise one
+# order from a till with an unset clock would give it decades of days without demand.
+_LONGEST_PAUSE_DAYS = 365
+
 
 def demand_forecast(
-    orders: DataFrame, cutoff: date, horizon_days: int = 28, history_weeks: int = 16
+    orders: DataFrame, cutoff: date, horizon_days: int = 28, half_life_days: float = 42
 ) -> DataFrame:
     """Forecast each category's units for the days from `cutoff` on, beside the actual units.
 
     The forecast is a typical day of that weekday in the whole shop, times the category's typical
-    share of such a day. Typical means the median of recent weeks, which bulk orders do not move.
+    share of such a day. Typical means the median, which bulk orders do not move, over all days
+    since sales began. A day counts half as much with every `half_life_days` of its age.
     """
-    first_day = -7 * history_weeks
-    day_no = F.col("day_no")
-    # All older sales fall on one day, which only shows that their category exists.
-    since_cutoff = F.greatest(F.datediff("order_date", F.lit(cutoff)), F.lit(first_day - 1))
-    sold = (
+    day_no, units = F.col("day_no"), F.col("units")
+    weekday = F.pmod(day_no, F.lit(7))
+    sold = materialize(
         sales(orders, "category", "order_timestamp")
-        .where(since_cutoff < horizon_days)
-        .groupBy("category", since_cutoff.alias("day_no"))
+        .groupBy("category", F.datediff("order_date", F.lit(cutoff)).alias("day_no"))
         .agg(F.sum("quantity").alias("units"))
+        .where(day_no < horizon_days)
     )
-    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(horizon_days - 1)))
-    series = materialize(
-        sold.groupBy("category")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day_no", "units"))).alias("by_day"))
-        .where(F.array_min(F.map_keys("by_day")) < 0)
-        .withColumn("day_no", calendar)
-        .select(
-            "category",
-            "day_no",
-            F.pmod(day_no, F.lit(7)).alias("weekday"),
-            F.coalesce(F.try_element_at("by_day", day_no), F.lit(0)).alias("units"),
-        )
-    )
-    history = series.where(day_no < 0)
-    weekdays = F.broadcast(
-        history.groupBy("weekday", "day_no")
-        .agg(total("units").alias("units"))
-        .groupBy("weekday")
-        .agg(F.median("units").alias("shop_units"))
-    )
-    shares = (
-        history.join(weekdays, "weekday")
-        .groupBy("category")
-        .agg(F.median(F.try_divide("units", "shop_units")).alias("share"))
-    )
-    forecast = F.coalesce(F.col("shop_units") * F.col("share"), F.lit(0.0))
+    history = sold.where(day_no < 0).withColumn("weekday", weekday)
+    decay = 0.5 ** (1 / half_life_days)
+
+    shop = _with_first_day(history.groupBy("weekday", "day_no").agg(F.sum(units).alias("units")))
+    typical = _aged_median(shop, "weekday", units, F.col("weekday") - 7, 7, decay)
+    levels = dict(typical.collect())
+    # A shop that is younger than a week has weekdays of which it knows nothing yet.
+    unknown = sum(levels.values()) / len(levels) if levels else 0.0
+    age = -(shop.agg(F.min("first_day")).first()[0] or 0) if len(levels) < 7 else 7
+    level = F.lit([levels.get(day, unknown * (7 - day > age)) for day in range(7)])[weekday]
+
+    categories = _with_first_day(history, "category")
+    shares = _aged_median(categories, "category", F.try_divide(units, level), F.lit(-1), 1, decay)
     return (
-        series.where(day_no >= 0)
-        .join(weekdays, "weekday")
-        .join(shares, "category")
+        shares.withColumn("day_no", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+        .join(sold, ["category", "day_no"], "left")
         .select(
             "category",
             F.date_add(F.lit(cutoff), day_no).alias("forecast_date"),
-            F.col("units").alias("actual_units"),
-            forecast.alias("forecast_units"),
+            F.coalesce(units, F.lit(0)).alias("actual_units"),
+            (level * F.col("median")).alias("forecast_units"),
         )
     )
 
 
+def _with_first_day(days: DataFrame, *group: str) -> DataFrame:
+    """Add the `first_day` of each group's current run of sales. A group has one row per day."""
+    whole = Window.partitionBy(*group)
+    pause = F.col("day_no") - F.lag("day_no").over(whole.orderBy("day_no"))
+    begins = F.coalesce(pause > _LONGEST_PAUSE_DAYS, F.lit(True))
+    return days.withColumn("first_day", F.max(F.when(begins, F.col("day_no"))).over(whole))
+
+
+def _aged_median(
+    days: DataFrame, group: str, value: Column, last_day: Column, step: int, decay: float
+) -> DataFrame:
+    """Each group's weighted `median` over every `step`th day from `last_day` back to its first.
+
+    Days without a row have the value 0. They need none, as all weights form a geometric series.
+    """
+    count = F.floor((last_day - F.col("first_day")) / step) + 1
+    whole_weight = (1 - F.pow(F.lit(decay**step), count)) / (1 - decay**step)
+    from_top = Window.partitionBy(group).orderBy(value.desc(), "day_no")
+    weight_above = F.sum(F.pow(F.lit(decay), last_day - F.col("day_no"))).over(from_top)
+    return (
+        days.withColumn("median", F.when(2 * weight_above >= whole_weight, value))
+        .groupBy(group)
+        .agg(F.coalesce(F.max("median"), F.lit(0.0)).alias("median"))
+    )
+
+
 def discount_response(orders: DataFrame) -> DataFrame:
     """Per category, the least-squares line of a sale's quantity on its discount.
 
