@@ -99,11 +99,11 @@ def test_the_sample_is_even_and_draws_copies_in_proportion(spark):
 
 
 @pytest.mark.parametrize("size", [99_991, 100_000, 100_001])
-def test_a_large_stratum_is_drawn_in_runs_of_the_exact_total(spark, size):
+def test_a_large_stratum_is_drawn_like_a_small_one(spark, size):
     order_id = F.expr("if(id % 3 = 0, 'copied', string(id))")
     raw = frame(spark, [order()]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(size))))
     sample = stratified_sample(raw.withColumn("order_id", order_id), one_in=10)
     drawn = Counter(values(sample, "order_id"))
     assert drawn.total() == math.ceil(size / 10)
-    assert drawn.pop(("copied",)) == pytest.approx(size / 30, rel=0.01)
+    assert drawn.pop(("copied",)) == pytest.approx(size / 30, abs=2)
     assert set(drawn.values()) == {1}

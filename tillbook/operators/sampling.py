@@ -1,26 +1,24 @@
 """Repeatable samples of orders for manual audit.
 
-A stratum's rows are thought of as lined up in a circle by a hash of their content. From a random
-start, evenly spaced runs of rows are drawn. So all rows have the same chance, copies of a row are
-drawn in proportion, and the sample depends on the seed alone, not on how the input is laid out.
+A stratum's rows are lined up in a circle by a hash of their content, and from a random start every
+so manyth is drawn. So all rows have the same chance, copies of a row are drawn in proportion, and
+the sample depends on the seed alone, not on the stratum's size or on how the input is laid out.
 
-The circle is never built. Counting the rows in each of its sectors shows which sectors the runs
-fall in, and only the rows of these, a few percent of all, are shuffled and put in order.
+Only the hashes are put in order. The drawn rows are then picked from the input by theirs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import valid_orders
-from tillbook.plans.joins import join_groups
+from tillbook.plans.joins import join_groups, rows_with_keys
 from tillbook.plans.ordered import OrderedGroups, RunningSum
 from tillbook.plans.scratch import materialize
 from tillbook.schema import ORDER_COLUMNS
 
-_MOST_RUNS = 1000
-_SECTOR_BITS = 16
+_LOT = ["lot", "second_lot"]
 
 
 def stratified_sample(
@@ -30,45 +28,32 @@ def stratified_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Draw exactly `one_in` so many valid orders, rounded up, from every stratum."""
-    lots = (
-        valid_orders(raw)
-        .select(*ORDER_COLUMNS, F.xxhash64(F.lit(seed), *ORDER_COLUMNS).alias("lot"))
-        .withColumn("sector", F.shiftright("lot", 64 - _SECTOR_BITS))
+    # A hash passes over nulls, so it must be told where they are. Two hashes identify a row.
+    content = [*ORDER_COLUMNS, *map(F.isnull, ORDER_COLUMNS)]
+    hashes = [F.xxhash64(F.lit(f"{name} {seed}"), *content).alias(name) for name in _LOT]
+    rows = valid_orders(raw).select(*ORDER_COLUMNS, *hashes)
+    lots = materialize(rows.groupBy(*strata, *_LOT).agg(F.count("*").alias("copies")))
+    sizes = lots.groupBy(*strata).agg(F.sum("copies").alias("stratum_rows"))
+    in_line = OrderedGroups.of(lots, strata, _LOT).scan(end=RunningSum(F.col("copies"))).rows
+
+    end = F.col("end") + F.pmod(F.xxhash64(F.lit(seed), *strata), "stratum_rows")
+    draws = _draws_before(end, one_in) - _draws_before(end - F.col("copies"), one_in)
+    drawn = materialize(
+        join_groups(in_line, sizes, strata)
+        .select(*_LOT, "stratum_rows", draws.cast("int").alias("draws"))
+        .where("draws > 0")
     )
-    sector = [*strata, "sector"]
-    hit = materialize(_sectors_with_draws(lots, strata, one_in, seed))
-    in_line = ["lot", *(name for name in ORDER_COLUMNS if name not in strata)]
     return (
-        OrderedGroups.stored(join_groups(lots, hit, sector, "inner"), sector, in_line)
-        .scan(row_no=RunningSum(F.lit(1)))
-        .rows.withColumn("place", F.expr("(first_place + row_no - 1) % stratum_rows"))
-        .where("place % spacing < run_rows")
-        .where("(place div spacing) * run_rows + place % spacing < draws")
+        rows_with_keys(rows, drawn.select(*_LOT))
+        .distinct()
+        .join(drawn, _LOT)
+        .withColumn("stratum_rows", F.explode(F.array_repeat("stratum_rows", "draws")))
         .select(*ORDER_COLUMNS, "stratum_rows")
     )
 
 
-def _sectors_with_draws(
-    lots: DataFrame, strata: Sequence[str], one_in: int, seed: int
-) -> DataFrame:
-    """The sectors that a run reaches into, each with the `first_place` that its rows take.
-
-    Places count from the random start. A run of `run_rows` begins at every multiple of `spacing`,
-    until the stratum has its `draws`.
-    """
-    stratum = Window.partitionBy(*strata)
-    rows_before = F.sum("sector_rows").over(stratum.orderBy("sector")) - F.col("sector_rows")
-    start = F.pmod(F.xxhash64(F.lit(seed), *strata), "stratum_rows")
-    begins_in_run = F.expr("first_place % spacing < run_rows")
-    reaches_next_run = F.expr("first_place % spacing + sector_rows > spacing")
-    reaches_start = F.expr("first_place + sector_rows > stratum_rows")
-    return (
-        lots.groupBy(*strata, "sector")
-        .agg(F.count("*").alias("sector_rows"))
-        .withColumn("stratum_rows", F.sum("sector_rows").over(stratum))
-        .withColumn("first_place", F.pmod(rows_before - start, "stratum_rows"))
-        .withColumn("draws", F.ceil(F.col("stratum_rows") / one_in))
-        .withColumn("run_rows", F.ceil(F.col("draws") / _MOST_RUNS))
-        .withColumn("spacing", F.col("run_rows") * one_in)
-        .where(begins_in_run | reaches_next_run | reaches_start)
-    )
+def _draws_before(place: Column, one_in: int) -> Column:
+    """How many draws fall before a place, which may lie in a further lap of the circle."""
+    size = F.col("stratum_rows")
+    laps = F.call_function("div", place, size)
+    return laps * F.ceil(size / one_in) + F.ceil(place % size / one_in)
