@@ -5,6 +5,7 @@ import time
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
@@ -86,3 +87,15 @@ def test_a_group_in_hundreds_of_slices_is_numbered_in_order(spark):
     rows = session.range(0, 20_000, 1, 2).selectExpr("if(id < 0, 'cold', 'hot') AS key", "id")
     numbered = OrderedGroups.of(rows, ["key"], ["id"]).scan(number=RunningSum(F.lit(1))).rows
     assert numbered.where("number = id + 1").count() == 20_000
+
+
+def test_sampling_keeps_all_tasks_of_the_scan(spark):
+    tasks = spark.sparkContext.accumulator(0)
+
+    def count_late_tasks(batches):
+        tasks.add(TaskContext.get().partitionId() >= 8)
+        yield from batches
+
+    rows = spark.range(0, 2000, 1, 20).selectExpr("id % 2 AS key", "id")
+    OrderedGroups.of(rows.mapInArrow(count_late_tasks, rows.schema), ["key"], ["id"])
+    assert tasks.value == 20 - 8

@@ -1,6 +1,7 @@
 """The shapes of plans that matter on large data, and the scratch space beneath them."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import values
 from tillbook.plans.explain import describe_plan
-from tillbook.plans.joins import _probable_matches, join_groups, rows_with_keys
+from tillbook.plans.joins import _probable_matches, join_groups, rows_with_keys, rows_without_keys
 from tillbook.plans.scratch import scratch_path, scratch_scope, shared_folder
 from tillbook.plans.together import run_together
 from tillbook.queries.catalog import all_queries
@@ -63,6 +64,26 @@ def test_one_scan_and_no_spare_shuffle(plan_of, name, shuffles):
     assert "Python" not in plan
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    ("name", "other_shuffles"),
+    [
+        ("customer_running_spend", 1),
+        ("customer_trailing_spend", 1),
+        ("blank_field_backfill", 1),
+        ("order_status_history", 4),
+    ],
+)
+def test_sliced_windows_scan_and_shuffle_rows_once(spark, awkward_data, name, other_shuffles):
+    result = all_queries()[name](spark, awkward_data)
+    # Without adaptive execution, the plan shows before it runs which shuffles are reused.
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = describe_plan(result, "formatted")
+    assert len([read for read in re.findall("ReadSchema: .*", plan) if "_cuts" not in read]) == 1
+    assert plan.lower().count("shufflepartitionidpassthrough") == 1
+    assert nodes(plan, "Exchange") == 1 + other_shuffles
+
+
 def test_describing_a_plan_does_not_run_it(spark):
     assert "Range" in describe_plan(spark.range(1).select(F.raise_error("this was run")))
 
@@ -92,6 +113,9 @@ def test_keys_too_many_to_broadcast_still_filter_before_the_shuffle(spark):
     assert values(matches, "id") == [(number,) for number in range(0, 200_000, 10)]
     filtered_then_shuffled = r"Exchange hashpartitioning.*\n.*BroadcastHashJoin.*LeftSemi"
     assert re.search(filtered_then_shuffled, describe_plan(matches))
+    assert values(rows_without_keys(rows, keys).groupBy(F.expr("id % 10 = 0")).count()) == [
+        (False, 180_000)
+    ]
 
 
 def test_jobs_that_run_together_share_the_scratch_scope_and_report_failure(spark):
@@ -123,3 +147,12 @@ def test_default_settings_yield_to_the_owner_and_leave_no_trace(spark):
     with default_settings(spark, settings):
         assert [spark.conf.get(key) for key in settings] == ["8", "on"]
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    first, second = (default_settings(spark, {"spark.tillbook.example": "on"}) for _ in range(2))
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.tillbook.example", None) == "on"
+    assert spark.conf.get("spark.tillbook.example", None) is None

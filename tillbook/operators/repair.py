@@ -52,13 +52,15 @@ def backfill_blanks(raw: DataFrame) -> DataFrame:
     # A row with a blank is scanned twice: to give what it has, and, after all rows of its instant
     # have given, to take what it lacks.
     turns = F.when(has_blank, F.lit([False, True])).otherwise(F.lit([False]))
-    scanned = rows.where(has_history).withColumn("takes", F.explode(turns))
+    # Orders without a history are grouped by all that they have, so none has anything new to give.
+    apart = F.when(~has_history, F.struct(*rows.columns))
+    scanned = rows.withColumn("apart", apart).withColumn("takes", F.explode(turns))
     filled = (
-        OrderedGroups.of(scanned, ["customer_id"], ["order_timestamp", "takes"])
+        OrderedGroups.of(scanned, ["customer_id", "apart"], ["order_timestamp", "takes"])
         .scan(last_name=latest("customer_name"), last_city=latest("city"))
         .rows.where(F.col("takes") == has_blank)
     )
-    return filled.unionByName(rows.where(~has_history), allowMissingColumns=True).select(
+    return filled.select(
         *identity,
         F.coalesce(name, "last_name.value", F.lit(UNKNOWN_CUSTOMER)).alias("customer_name"),
         F.coalesce(city, "last_city.value", F.lit(UNKNOWN_CITY)).alias("city"),

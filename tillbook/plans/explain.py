@@ -1,5 +1,7 @@
 """What Spark knows of a query before it runs: its plan as text, and about how large it is."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 _EXPLAIN_COMMANDS = {
@@ -18,11 +20,14 @@ def describe_plan(rows: DataFrame, mode: str = "simple") -> str:
     return rows.sparkSession.sql(command, rows=rows).first().plan
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's rough estimate of the size of `rows`, from the files behind them. Nothing is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` for a join of its own accord. Nothing is run."""
+    estimate = describe_plan(rows, "cost").partition("sizeInBytes=")[2]
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return _bytes(estimate) <= _bytes(threshold)
 
 
-def fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast `rows` for a join of its own accord."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _bytes(text: str) -> float:
+    """The size that a text begins with, such as `1.5 KiB`, `10m` or `-1`."""
+    number, unit = re.match(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)", text.lower()).groups()
+    return float(number) * 1024 ** " kmgtpe".index(unit)

@@ -46,11 +46,19 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_groups(rows, keys, keys.columns, "left_semi")
 
 
-def _probable_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The many `rows` that `rows_with_keys` leaves out, of which likewise few are shuffled."""
+    if fits_a_broadcast(keys):
+        return join_groups(rows, keys, keys.columns, "left_anti")
+    doubtful = join_groups(_probable_matches(rows, keys), keys, keys.columns, "left_anti")
+    return _probable_matches(rows, keys, "left_anti").unionByName(doubtful)
+
+
+def _probable_matches(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """All matching rows, and some others. A key's hash picks one word and three bits in it."""
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word = f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     has_all_bits = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
-    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+    return rows.join(F.broadcast(words), has_all_bits, how)

@@ -6,8 +6,8 @@ hold up the whole cluster. `OrderedGroups` cuts such a group into consecutive sl
 1. A sample of the rows shows which groups outgrow a task, and where to cut them.
 2. The slices are dealt out to the tasks in turn, and the window runs per slice. This is the only
    shuffle that all rows go through.
-3. Each slice of a cut group is boiled down to one row. A window over these rows gives what the
-   other slices carry into it, and that is joined back.
+3. From the files of that same shuffle, each slice of a cut group is boiled down to one row. A
+   window over these rows gives what the other slices carry into it, and that is joined back.
 
 Any cuts give the same result; the sample only decides how even the tasks are. There are a few
 slices per shuffle partition at most, whatever the data, so cuts and carries can be broadcast.
@@ -134,7 +134,8 @@ class OrderedGroups:
         """Group `rows` by the columns `by`, ascending by the columns `order` with nulls first.
 
         Rows that tie in `order` are scanned in any order among themselves. The rows are sampled
-        right away and read again later; use `stored` if they are costly to compute.
+        right away and read once more later; use `stored` if they are costly to compute. All their
+        columns go through the shuffle, so select the needed ones first.
         """
         cuts = _Cuts.sample(rows, by, order)
         if cuts and cuts.fall_on_ties:
@@ -175,7 +176,7 @@ class OrderedGroups:
         dealt = self._rows if self._is_dealt else _deal_slices(self._rows, self._by)
         rows = self._within(dealt, [*self._by, "_slice", "_task"], scans)
         carries = {name: f"_carried_{name}" for name in scans}
-        carried = F.broadcast(self._carried(scans).withColumnsRenamed(carries))
+        carried = F.broadcast(self._carried(dealt, scans).withColumnsRenamed(carries))
         combined = {
             name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()
         }
@@ -187,13 +188,14 @@ class OrderedGroups:
         in_order = Window.partitionBy(*unit).orderBy(*self._order)
         return rows.withColumns({name: scan.within(in_order) for name, scan in scans.items()})
 
-    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
+    def _carried(self, dealt: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice of a cut group, with what each scan carries into it."""
         position = F.struct(*self._order)
         summaries = (
-            self._rows.where("_is_cut")
-            .groupBy(*self._by, "_slice")
+            dealt.where("_is_cut")
+            .groupBy(*self._by, "_slice", "_task")
             .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
+            .drop("_task")
         )
         slices = Window.partitionBy(*self._by).orderBy("_slice")
         return summaries.withColumns(
@@ -214,8 +216,9 @@ class _Cuts:
         """The cuts for `rows`, or None if no group needs any."""
         fewest_rows = _fewest_slice_rows(rows.sparkSession)
         stride = min(_SAMPLES_PER_SLICE, fewest_rows)
-        positions = rows.select(*by, *order)
-        sample, drawn = _store_and_count(positions.sample(stride / fewest_rows, seed=0))
+        positions = rows.select(*by, *order).sample(stride / fewest_rows, seed=0)
+        # The scan keeps all its tasks. Only the rows drawn are gathered into a few files.
+        sample, drawn = _store_and_count(positions.hint("rebalance"))
         if drawn <= stride:
             return None
 
@@ -260,13 +263,15 @@ def _deal_slices(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Send a group's slices to consecutive tasks. Hashing them would pile several onto some."""
     tasks = _shuffle_partitions(rows.sparkSession)
     task = F.pmod(F.hash(*by).cast("long") + F.col("_slice"), F.lit(tasks)).cast("int")
-    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+    dealt = rows.withColumn("_task", task).repartitionById(tasks, "_task")
+    # Spark runs a shuffle once for several readers only if they all need the same rows and columns
+    # from it. This filter lets every row pass, but the optimizer moves no reader's filter or
+    # choice of columns past it, as it is not deterministic and mentions every column.
+    return dealt.where((F.spark_partition_id() >= 0) | (F.hash(*dealt.columns) == 0))
 
 
 def _store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Store what a filter left of a large table, without a tiny file for each of its splits."""
-    in_few_files = rows.coalesce(_shuffle_partitions(rows.sparkSession))
-    stored, found = materialize_measured(in_few_files, count=F.count("*"))
+    stored, found = materialize_measured(rows, count=F.count("*"))
     return stored, found["count"]
 
 
