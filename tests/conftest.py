@@ -39,8 +39,13 @@ def as_on_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_data():
     """Gives the folder of the sample tables at a scale such as `sf0.01`."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return lambda scale: str(root / scale)
+
+    def at_scale(scale):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+    return at_scale
 
 
 @pytest.fixture(scope="session")

@@ -15,13 +15,14 @@ CASES += [("empty", name) for name in QUERIES]
 
 @pytest.fixture(scope="module")
 def compare(spark, request, sample_data, awkward_data, empty_data):
-    folders = {"sample": sample_data("sf0.001"), "awkward": awkward_data, "empty": empty_data}
+    own_folders = {"awkward": awkward_data, "empty": empty_data}
 
     def check(tables, name):
+        folder = own_folders.get(tables) or sample_data("sf0.001")
         session = own_session(spark, CLUSTER_SETTINGS if tables == "awkward" else {})
-        result = QUERIES[name](session, folders[tables])
+        result = QUERIES[name](session, folder)
         if name in DEFINITIONS:
-            assert_matches_sql(result, DEFINITIONS[name], folders[tables])
+            assert_matches_sql(result, DEFINITIONS[name], folder)
         else:
             assert result.isEmpty()
 

@@ -45,5 +45,10 @@ def mean_amount(amount: Column | str) -> Column:
 
 def with_doubles(rows: DataFrame) -> DataFrame:
     """`rows` with every decimal column as a double, for handing a finished result to a reader."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    # Columns go by position, as the names of an analyst's result may repeat or hold any character.
+    places = [f"column_{place}" for place in range(len(rows.columns))]
+    columns = [
+        f"double({place})" if isinstance(field.dataType, DecimalType) else place
+        for place, field in zip(places, rows.schema)
+    ]
+    return rows.toDF(*places).selectExpr(*columns).toDF(*rows.columns)

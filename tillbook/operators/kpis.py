@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import mean_amount
+from tillbook.functions.money import divide_to_cents, mean_amount
 from tillbook.functions.timestamps import month_label, month_start
 from tillbook.operators.cleaning import sales
 
@@ -69,17 +69,24 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     """Sales figures by category, payment method and month, with every subtotal.
 
     `rollup_level` tells subtotals from real nulls: it adds 4 where categories are summed up,
-    2 for payment methods and 1 for months.
+    2 for payment methods and 1 for months. Sales are added up per customer before the cube
+    multiplies their rows by eight.
     """
     return (
         sales(orders)
         .withColumn("month", month_start("order_date"))
+        .groupBy("category", "payment_method", "month", "customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("net_revenue").alias("revenue"),
+            F.count("net_revenue").alias("amounts"),
+        )
         .cube("category", "payment_method", "month")
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
-            F.count("*").alias("completed_orders"),
-            F.sum("net_revenue").alias("total_net_revenue"),
-            mean_amount("net_revenue").alias("avg_order_value"),
+            F.sum("orders").alias("completed_orders"),
+            F.sum("revenue").alias("total_net_revenue"),
+            divide_to_cents(F.sum("revenue"), F.sum("amounts")).alias("avg_order_value"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
         .select(

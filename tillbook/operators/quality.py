@@ -47,7 +47,8 @@ def daily_quality_drift(raw: DataFrame, deviations: float = 5.0) -> DataFrame:
 
     A gap is a missing value, empty text, or a price or quantity that is not positive. A day
     `is_drift` if it has more of them than chance explains, by `deviations` standard deviations.
-    Totals over all days would hide the few on which a source was broken.
+    Totals over all days would hide the few on which a source was broken. The orders without a time
+    are reported like one more day, whose date is null.
     """
     gaps = {
         **{name: is_blank(name) for name, kind in raw.dtypes if kind == "string"},
@@ -65,8 +66,7 @@ def daily_quality_drift(raw: DataFrame, deviations: float = 5.0) -> DataFrame:
     usual_share = F.try_divide(on_other_days("gap_rows"), on_other_days("order_rows"))
     counts = [F.count_if(is_gap).alias(name) for name, is_gap in gaps.items()]
     return (
-        raw.where(F.col("order_timestamp").isNotNull())
-        .groupBy(F.col("order_timestamp").cast("date").alias("order_date"))
+        raw.groupBy(F.col("order_timestamp").cast("date").alias("order_date"))
         .agg(F.count("*").alias("order_rows"), *counts)
         .unpivot(["order_date", "order_rows"], list(gaps), "column_name", "gap_rows")
         .withColumn("usual_share", usual_share)
@@ -159,7 +159,7 @@ def price_outliers(raw: DataFrame, factor: int = 10) -> DataFrame:
 
 
 def label_variants(raw: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
-    """Spellings that differ from a more frequent one only in case, spaces or underscores.
+    """Spellings that differ from a more frequent one only in case, spacing or Unicode form.
 
     Reports compare text exactly, so such a variant splits a total or, in a status, hides a sale.
     Each comes with the `usual_spelling`, and with the valid orders and gross value it affects.
@@ -170,8 +170,10 @@ def label_variants(raw: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame
         .where(F.col("spelling").isNotNull())
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("order_count"), F.sum("gross_amount").alias("gross_total"))
-        .withColumn("label", F.trim(F.regexp_replace(F.lower("spelling"), "[ _]+", " ")))
     )
+    # This collation takes an accented letter for the same whether it is one character or two.
+    folded = F.trim(F.regexp_replace(F.lower("spelling"), "[ _]+", " "))
+    spellings = spellings.withColumn("label", F.collate(folded, "UNICODE"))
     most_frequent = F.min_by("spelling", F.struct(-F.col("order_count"), "spelling"))
     labels = spellings.groupBy("column_name", "label").agg(most_frequent.alias("usual_spelling"))
     return (

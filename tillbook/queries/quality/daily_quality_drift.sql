@@ -12,7 +12,6 @@ WITH judged AS (
            coalesce(payment_method, '') = '' AS payment_method,
            coalesce(order_status, '') = '' AS order_status
     FROM raw_transactions
-    WHERE order_timestamp IS NOT NULL
 ), days AS (
     SELECT order_date, count(*) AS order_rows, column_name, count(*) FILTER (is_gap) AS gap_rows
     FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE order_date) INTO NAME column_name VALUE is_gap)

@@ -11,7 +11,7 @@ SELECT column_name, spelling,
 FROM (UNPIVOT priced ON COLUMNS(* EXCLUDE (gross)) INTO NAME column_name VALUE spelling)
 GROUP BY column_name, spelling
 WINDOW same_label AS (
-    PARTITION BY column_name, regexp_extract_all(lower(spelling), '[^ _]+')
+    PARTITION BY column_name, regexp_extract_all(nfc_normalize(lower(spelling)), '[^ _]+')
     ORDER BY count(*) DESC, spelling
 )
 QUALIFY spelling <> usual_spelling

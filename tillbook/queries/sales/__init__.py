@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillbook.functions.money import with_doubles
 from tillbook.operators import distributions, kpis, trends, views
@@ -24,10 +24,15 @@ GROUP BY ALL
 """
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid orders, with blanks filled in and amounts, success flag and date parts added."""
-    raw = raw_history(spark, data_dir)
-    log.info("cleaning: %s", RowCounts.of(raw))
+def clean_transactions(
+    spark: SparkSession, data_dir: str, report: Observation | str = "cleaning"
+) -> DataFrame:
+    """The valid orders, with blanks filled in and amounts, success flag and date parts added.
+
+    Whoever reads them gets the `raw_rows` and `valid_rows` in `report`, or under that name in a
+    query listener.
+    """
+    raw = raw_history(spark, data_dir).observe(report, *RowCounts.aggregates())
     derived = [name for name in CLEAN_ORDER.names if name not in ORDER_COLUMNS]
     return with_doubles(clean_orders(raw).select(*ORDER_COLUMNS, *derived))
 
