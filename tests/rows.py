@@ -72,10 +72,15 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files anywhere in `folder`. Spark never uses a file's name twice."""
+    """The Parquet files anywhere in `folder`."""
     return set(Path(folder).rglob("*.parquet"))
 
 
+def file_versions(folder: str | Path) -> set[tuple[Path, int]]:
+    """`data_files`, each with the time of its writing, which shows if it has been replaced."""
+    return {(file, file.stat().st_mtime_ns) for file in data_files(folder)}
+
+
 def _arrow(rows: list[dict], schema: StructType) -> pa.Table:
     def typed(value, kind):
         parser = _PARSERS.get(type(kind))

@@ -1,6 +1,7 @@
 """Writing, loading, merging and reworking lakes: what changes on disk, and what must not."""
 
 import csv
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,16 +11,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.rows import arrival, cleaned, data_files, frame, order, update, values
+from tests.rows import arrival, cleaned, data_files, file_versions, frame, order, update, values
 from tillbook.lake import inspection, landing, loading, maintenance
 from tillbook.lake.kpi_table import KpiTable
 from tillbook.lake.merging import VERSIONED_ORDER, merge_updates
 from tillbook.lake.partitions import BY_CATEGORY, BY_DATE_AND_CATEGORY
 from tillbook.lake.table import Lake, LakeCheckError
 from tillbook.operators.cleaning import RowCounts, order_value
+from tillbook.plans.explain import describe_plan
 from tillbook.queries.lake import lake_compaction, lake_partitions
 from tillbook.schema import ACCOUNT, ARRIVAL, UPDATE
 from tillbook.session import default_settings
+from tillbook.sources.storage import Folder
 from tillbook.sources.tables import read_table
 
 JAN_1, JAN_2, JAN_3 = (date(2025, 1, day) for day in (1, 2, 3))
@@ -54,6 +57,7 @@ def interrupt(monkeypatch, job, losing=()):
 
 def test_categories_come_back_exactly_and_can_be_read_one_by_one(spark, lake_of):
     names = ["007", "7", "2025-01-01", "Books", "Books ", "books", "a/b: 5% & 'c' \\ ${d}", "本"]
+    names += ["__HIVE_DEFAULT_PARTITION__", "long " * 60, "/" * 90, "no\0name", "~" + "0" * 64]
     lake = lake_of([order(name, category=name) for name in names] + [order("", category="")])
 
     assert lake.partitions() == [(None,), *((name,) for name in sorted(names))]
@@ -62,6 +66,22 @@ def test_categories_come_back_exactly_and_can_be_read_one_by_one(spark, lake_of)
     assert Lake.open(spark, lake.path) == lake
 
 
+def test_a_category_with_a_stand_in_is_pruned_merged_and_emptied(spark, lake_of):
+    long, other = "long " * 60, "__HIVE_DEFAULT_PARTITION__"
+    lake = lake_of([order("moves", category=long), order("stays")])
+    plan = describe_plan(lake.read().where(F.col("category") == long), "formatted")
+    assert "PartitionFilters" in plan
+    merge_updates(frame(spark, [update(1, "2025-01-05", "moves", category=other)], UPDATE), lake)
+    assert lake.partitions() == [("Books",), (other,)]
+
+
+def test_opening_a_lake_reads_none_of_its_files(spark, lake_of):
+    lake = lake_of([order()])
+    for file in data_files(lake.path):
+        file.write_text("spoiled on purpose")
+    assert Lake.open(spark, lake.path) == lake
+
+
 def test_a_lake_of_numeric_categories_opens_as_text(spark, lake_of):
     lake = Lake.open(spark, lake_of([order(category="007")], BY_DATE_AND_CATEGORY).path)
     assert lake.partitions() == [(JAN_1, "007")]
@@ -197,7 +217,7 @@ class TestMerges:
             order("stays"),
         ]
         lake = lake_of(history, BY_DATE_AND_CATEGORY)
-        books = {file for file in data_files(lake.path) if "Books" in str(file)}
+        books = {file for file in file_versions(lake.path) if "Books" in str(file)}
         updates = [update(1, "2025-01-05", "moves", category="Toys"), update(2, "2025-01-06", None)]
 
         counts = merge_updates(frame(spark, updates, UPDATE), lake)
@@ -205,17 +225,48 @@ class TestMerges:
         stored = values(lake.read(), "order_id", "category")
         assert stored == [("moves", "Toys"), ("stays", "Books")]
         assert lake.partitions() == [(JAN_1, "Books"), (JAN_1, "Toys")]
-        assert books < data_files(lake.path)
+        assert books < file_versions(lake.path)
+
+    @pytest.mark.usefixtures("as_on_a_cluster")
+    def test_only_the_files_that_hold_a_changed_order_are_replaced(self, spark, lake_of):
+        lake = lake_of([order("stays")])
+        untouched = file_versions(lake.path)
+        for names in (["first", "neighbour"], ["second"]):
+            lake.append(cleaned(spark, [order(name) for name in names]))
+        updates = [update(1, "2025-01-05", name, quantity=2) for name in ("first", "second")]
+
+        merge_updates(frame(spark, updates, UPDATE), lake)
+        stored = values(spark.read.parquet(lake.path), "order_id", "quantity")
+        assert stored == [("first", 2), ("neighbour", 1), ("second", 2), ("stays", 1)]
+        assert untouched < file_versions(lake.path) and len(data_files(lake.path)) == 3
+
+    def test_a_merge_that_stops_between_two_files_recovers_from_the_lake_alone(
+        self, spark, lake_of, tmp_path, monkeypatch
+    ):
+        def move_once(*arguments):
+            move_file(*arguments)
+            raise Outage
+
+        lake = lake_of([order("moves"), order("book"), order("toy", category="Toys")])
+        updates = frame(spark, [update(1, "2025-01-05", "moves", category="Toys")], UPDATE)
+        move_file = Folder.move_file
+        with monkeypatch.context() as patch, pytest.raises(Outage):
+            patch.setattr(Folder, "move_file", move_once)
+            merge_updates(updates, lake)
+
+        copy = shutil.copytree(lake.path, tmp_path / "copy")
+        stored = values(Lake.open_for_writing(spark, str(copy)).read(), "order_id", "category")
+        assert stored == [("book", "Books"), ("moves", "Toys"), ("toy", "Toys")]
 
     def test_stale_and_repeated_updates_write_nothing(self, spark, lake_of):
         lake = lake_of([order(order_status="PENDING")])
         newest = update(1, "2025-01-05")
         merge_updates(frame(spark, [newest], UPDATE), lake)
-        files = data_files(lake.path)
+        files = file_versions(lake.path)
 
         stale = update(9, "2025-01-04", order_status="CANCELLED")
         merge_updates(frame(spark, [stale, newest], UPDATE), lake)
-        assert data_files(lake.path) == files
+        assert file_versions(lake.path) == files
         assert values(lake.read(), "order_status", "net_revenue") == [("COMPLETED", 10)]
 
     def test_a_day_that_the_old_calendar_lacks_keeps_its_other_rows(self, spark, lake_of):
@@ -265,8 +316,8 @@ class TestMerges:
             arrival(3, "2025-02-01", "later"),
         ]
         table.refresh(cleaned(spark, arrivals, ARRIVAL))
-        (other_day,) = data_files(tmp_path / "orders" / "order_date=2025-01-02")
-        (other_month,) = data_files(tmp_path / "kpis" / "order_month=2025-02")
+        (other_day,) = file_versions(tmp_path / "orders" / "order_date=2025-01-02")
+        (other_month,) = file_versions(tmp_path / "kpis" / "order_month=2025-02")
         redated = update(1, "2025-01-04", "moves", order_timestamp="2025-01-03")
         move = cleaned(spark, [redated], UPDATE)
 
@@ -278,7 +329,7 @@ class TestMerges:
             (JAN_3, "Books", 1, 1, 10, 1),
             (date(2025, 2, 1), "Books", 1, 1, 10, 1),
         ]
-        assert {other_day, other_month} < data_files(tmp_path)
+        assert {other_day, other_month} < file_versions(tmp_path)
 
 
 class TestMaintenance:
@@ -348,20 +399,31 @@ class TestMaintenance:
         interrupt(monkeypatch, lambda: maintenance.repair_revenue(lake), losing=faulty_files)
         maintenance.repair_revenue(lake)
         assert values(lake.read()) == values(sound)
-        files = data_files(tmp_path)
+        files = file_versions(tmp_path)
         assert values(maintenance.repair_revenue(lake)) == [("Books", 3, 1, 0, 10, 10)]
-        assert data_files(tmp_path) == files
+        assert file_versions(tmp_path) == files
+
+    def test_a_repair_reports_what_it_corrected(self, spark, tmp_path):
+        rows = [order(), order(order_status="RETURNED", quantity=2), order(order_status=None)]
+        rows += [order(order_status="PENDING", discount_percent=None), order(category="Toys")]
+        lake = Lake(spark, str(tmp_path))
+        faulty = cleaned(spark, rows).withColumn("net_revenue", order_value())
+        lake.overwrite(faulty.drop("is_successful_sale"))
+        report = values(maintenance.repair_revenue(lake))
+        assert report == [("Books", 4, 1, 3, 40, 10), ("Toys", 1, 1, 0, 10, 10)]
 
     def test_erased_details_are_in_no_file(self, spark, lake_of):
         lake = lake_of([order(), order(customer_id="c2", customer_name="Bo", category="Toys")])
-        toys = data_files(Path(lake.path, "category=Toys"))
+        exposed = file_versions(Path(lake.path, "category=Books"))
+        lake.append(cleaned(spark, [order(customer_id="c3", customer_name="Cy")]))
+        others = file_versions(lake.path) - exposed
         accounts = frame(spark, [{"customer_id": "c1", "erasure_requested_on": JAN_2}], ACCOUNT)
 
         assert maintenance.erase_personal_details(lake, accounts) == {("Books",)}
         assert maintenance.erase_personal_details(lake, accounts) == set()
         names = [pq.read_table(file)["customer_name"].to_pylist() for file in data_files(lake.path)]
-        assert sorted(names) == [["Bo"], ["Unknown Customer"]]
-        assert toys < data_files(lake.path)
+        assert sorted(names) == [["Bo"], ["Cy"], ["Unknown Customer"]]
+        assert others < file_versions(lake.path)
 
 
 def test_the_compaction_query_reports_every_row_in_one_file_each(spark, awkward_data):

@@ -2,21 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.timestamps import month_label
-from tillbook.lake.merging import VERSIONED_ORDER, Merge
+from tillbook.lake.merging import VERSION, Merge
 from tillbook.lake.partitions import (
     BY_DATE,
     BY_DATE_AND_CATEGORY,
     BY_MONTH,
     Partition,
+    files_of,
+    in_files,
     in_partitions,
 )
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import sales
 from tillbook.plans.scratch import empty_table, scratch_scope
+from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.sources.storage import Folder
 
+# All that the figures need of an order.
+_COUNTED = ("order_id", "customer_id", "order_status", "quantity", "net_revenue")
+_COUNTED_ORDER = fields(
+    StructType([CLEAN_ORDER[name] for name in (*_COUNTED, *BY_DATE_AND_CATEGORY)]), VERSION
+)
+
 
 def daily_category_kpis(orders: DataFrame) -> DataFrame:
     """Sales, units, revenue and customers per order date and category."""
@@ -35,15 +45,15 @@ def daily_category_kpis(orders: DataFrame) -> DataFrame:
 class KpiTable:
     """`daily_category_kpis` of the current version of every order, stored in `folder`.
 
-    Distinct customers cannot be added up or taken back, so the current orders are stored beside
-    the figures and a touched group is counted again from them. The orders are partitioned by date
-    and the few figures by month. Neither is by category, because a folder name could not keep an
-    empty one apart from a missing one.
+    Distinct customers cannot be added up or taken back, so a few columns of the current orders are
+    stored beside the figures and a touched group is counted again from them. The orders are
+    partitioned by date and the few figures by month. Neither is by category, because a folder name
+    could not keep an empty one apart from a missing one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        figures = _stored_figures(empty_table(spark, VERSIONED_ORDER)).schema
-        self._orders = Lake(spark, f"{folder}/orders", BY_DATE, VERSIONED_ORDER)
+        figures = _stored_figures(empty_table(spark, _COUNTED_ORDER)).schema
+        self._orders = Lake(spark, f"{folder}/orders", BY_DATE, _COUNTED_ORDER)
         self._figures = Lake(spark, f"{folder}/kpis", BY_MONTH, figures)
         Folder(spark, self._figures.path).create()
 
@@ -59,20 +69,23 @@ class KpiTable:
         """
         self._orders.prepare()
         self._figures.prepare()
-        stored = self._orders.read()
+        stored = self._orders.read_with_files()
         with scratch_scope():
             merge = Merge.plan(stored, changes, BY_DATE_AND_CATEGORY)
             if merge.touched:
-                days = {(day,) for day, _ in merge.touched}
-                is_touched = in_partitions(BY_DATE_AND_CATEGORY, merge.touched)
-                orders = merge.applied_to(stored.where(in_partitions(BY_DATE, days)))
-                recounted = _stored_figures(orders.where(is_touched))
-                months = {(day and day.isoformat()[:7],) for (day,) in days}
-                unchanged = self._figures.read(months).where(~is_touched)
-                self._figures.rewrite(months, unchanged.unionByName(recounted))
-                self._orders.rewrite(days, orders)
+                self._recount(stored.drop("file"), merge)
+                self._orders.patch(merge.files, merge.applied_to(in_files(stored, merge.files)))
         return merge.touched
 
+    def _recount(self, stored: DataFrame, merge: Merge) -> None:
+        days = {(day,) for day, _ in merge.touched}
+        months = {(day and day.isoformat()[:7],) for (day,) in days}
+        is_touched = in_partitions(BY_DATE_AND_CATEGORY, merge.touched)
+        orders = merge.applied_to(stored.where(in_partitions(BY_DATE, days)).where(is_touched))
+        figures = self._figures.read_with_files().where(in_partitions(BY_MONTH, months))
+        unchanged = figures.where(~is_touched).drop("file")
+        self._figures.patch(files_of(figures), unchanged.unionByName(_stored_figures(orders)))
+
 
 def _stored_figures(orders: DataFrame) -> DataFrame:
     return daily_category_kpis(orders).withColumn("order_month", month_label(F.col("order_date")))

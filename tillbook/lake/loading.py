@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, LongType
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts, clean_orders, is_valid
+from tillbook.plans.scratch import materialize
 from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.sources.deliveries import delivered, delivery_dates
 from tillbook.sources.storage import Folder, appender
@@ -35,6 +36,13 @@ def lake_rows(raw: DataFrame) -> DataFrame:
     return clean_orders(_with_partition_values(raw))
 
 
+def counted_lake_rows(raw: DataFrame) -> tuple[DataFrame, RowCounts]:
+    """`lake_rows` as a scratch table, and how many were dropped, from one pass over `raw`."""
+    observation = Observation()
+    rows = materialize(lake_rows(raw.observe(observation, *RowCounts.aggregates())))
+    return rows, RowCounts(**observation.get)
+
+
 def export_orders(raw: DataFrame, lake: Lake) -> RowCounts:
     """Replace the lake with the cleaned `raw` orders, in a single pass over them.
 
@@ -70,6 +78,7 @@ def load_delivery(arrivals: DataFrame, day: date, lake: Lake) -> None:
         F.collect_set(F.struct(*lake.partition_by)), F.min("arrival_id"), F.max("arrival_id")
     ).first()
     if partitions:
+        lake.expect(partitions)
         # Ids mostly grow with time, so the range lets Parquet skip the files of other days.
         stored = lake.read(partitions).where(F.col("arrival_id").between(first_id, last_id))
         lake.append(rows.join(stored, "arrival_id", "left_anti"))

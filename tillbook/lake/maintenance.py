@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.lake.partitions import Partition, in_partitions, partitions_of
+from tillbook.lake.partitions import Partition, files_of, in_files, partitions_of
 from tillbook.lake.table import Lake, LakeCheckError
 from tillbook.operators.cleaning import recognised_revenue
-from tillbook.plans.joins import join_groups, rows_with_keys
+from tillbook.plans.joins import join_groups, rows_with_keys, rows_without_keys
 from tillbook.plans.scratch import materialize, scratch_scope
 from tillbook.schema import CLEAN_ORDER, UNKNOWN_CITY, UNKNOWN_CUSTOMER
 from tillbook.sources.storage import Folder
@@ -57,23 +57,26 @@ def repair_revenue(lake: Lake) -> DataFrame:
     """Repair a lake from the days when orders of every status carried revenue.
 
     Orders that are not completed lose their revenue, and all get `is_successful_sale`. Sound
-    partitions are left alone. Returns the rows, corrections and revenue of each partition.
+    files are left alone. Returns the rows, corrections and revenue of each partition.
     """
     lake = lake.widened(CLEAN_ORDER)
     lake.prepare()
     layout = list(lake.partition_by)
-    stored = lake.read()
+    stored = lake.read_with_files()
     repaired = recognised_revenue(F.col("net_revenue"))
     is_wrong = {name: ~F.col(name).eqNullSafe(value) for name, value in repaired.items()}
-    before = materialize(
-        stored.groupBy(*layout).agg(
-            F.count_if(is_wrong["net_revenue"]).alias("corrected_rows"),
-            F.count_if(is_wrong["is_successful_sale"]).alias("unflagged_rows"),
-            F.sum("net_revenue").alias("revenue_before"),
+    per_file = materialize(
+        stored.groupBy(*layout, "file").agg(
+            F.count_if(is_wrong["net_revenue"]).alias("corrected"),
+            F.count_if(is_wrong["is_successful_sale"]).alias("unflagged"),
+            F.sum("net_revenue").alias("revenue"),
         )
     )
-    if faulty := partitions_of(before.where("corrected_rows + unflagged_rows > 0"), layout):
-        lake.rewrite(faulty, stored.where(in_partitions(layout, faulty)).withColumns(repaired))
+    if faulty := files_of(per_file.where("corrected + unflagged > 0")):
+        lake.patch(faulty, in_files(stored, faulty).withColumns(repaired))
+    before = per_file.groupBy(*layout).agg(
+        F.sum("corrected").alias("corrected_rows"), F.sum("revenue").alias("revenue_before")
+    )
     after = (
         lake.read()
         .groupBy(*layout)
@@ -91,29 +94,25 @@ def repair_revenue(lake: Lake) -> DataFrame:
 def erase_personal_details(lake: Lake, accounts: DataFrame) -> set[Partition]:
     """Put placeholders for the name and city in all orders of customers who asked for erasure.
 
-    The partitions that hold such details are rewritten, so their old files go too. Amounts and
-    the number of rows stay the same. Returns these partitions.
+    Just the files that hold such details are replaced, so no copy of these stays. Amounts and the
+    number of rows stay the same. Returns the partitions of those files.
     """
     lake.prepare()
-    stored = lake.read()
+    stored = lake.read_with_files()
     placeholders = {"customer_name": UNKNOWN_CUSTOMER, "city": UNKNOWN_CITY}
-    erased = {
-        name: F.when(F.col("erase"), placeholder).otherwise(F.col(name))
-        for name, placeholder in placeholders.items()
-    }
+    erased = {name: F.lit(placeholder) for name, placeholder in placeholders.items()}
     has_details = F.array(*placeholders) != F.lit(list(placeholders.values()))
     with scratch_scope():
         requests = materialize(
-            accounts.where(F.col("erasure_requested_on").isNotNull()).select(
-                "customer_id", F.lit(True).alias("erase")
-            )
+            accounts.where(F.col("erasure_requested_on").isNotNull()).select("customer_id")
         )
-        exposed = rows_with_keys(stored.where(has_details), requests.select("customer_id"))
-        if affected := partitions_of(exposed, lake.partition_by):
-            rows = stored.where(in_partitions(lake.partition_by, affected))
-            rows = join_groups(rows, requests, ["customer_id"]).withColumns(erased).drop("erase")
-            lake.rewrite(affected, rows)
-    return affected
+        exposed = rows_with_keys(stored.where(has_details), requests)
+        places = partitions_of(exposed, [*lake.partition_by, "file"])
+        if files := {place[-1] for place in places}:
+            rows = in_files(stored, files)
+            requesters = rows_with_keys(rows, requests).withColumns(erased)
+            lake.patch(files, rows_without_keys(rows, requests).unionByName(requesters))
+    return {place[:-1] for place in places}
 
 
 def _rewrite_into_files(lake: Lake, partitions: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Merging changed orders into stored ones, rewriting only partitions that gain or lose a row."""
+"""Merging changed orders into stored ones, rewriting only the files that lose a row."""
 
 import logging
 from collections.abc import Sequence
@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from tillbook.lake.loading import lake_rows
-from tillbook.lake.partitions import Partition, PartitionKey, in_partitions
+from tillbook.lake.loading import counted_lake_rows
+from tillbook.lake.partitions import Partition, PartitionKey, in_files
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts
-from tillbook.plans.joins import rows_with_keys
+from tillbook.plans.joins import rows_with_keys, rows_without_keys
 from tillbook.plans.scratch import materialize_measured, scratch_scope
 from tillbook.schema import CLEAN_ORDER, fields
 
@@ -26,23 +26,27 @@ VERSIONED_ORDER = fields(CLEAN_ORDER, VERSION)
 
 @dataclass(frozen=True)
 class Merge:
-    """The changes that take effect, and the places that rows enter or leave through them."""
+    """The changes that take effect, the places that rows enter or leave, and the files left."""
 
     winners: DataFrame
     touched: set[Partition]
+    files: set[str]
 
     @classmethod
     def plan(cls, stored: DataFrame, changes: DataFrame, place: Sequence[str]) -> "Merge":
         """Find each order's newest change, provided that it is newer than all its stored rows.
 
         Stale and repeated changes drop out here, which makes merges idempotent and lets them run
-        in any order. Of the stored rows only ids, versions and the columns `place` are read.
+        in any order. Of the stored rows only ids, versions, the columns `place` and any `file` are
+        read. The winners get the stored rows' columns.
         """
-        changes = changes.to(VERSIONED_ORDER)
-        version, key = F.struct(*VERSION.names), PartitionKey.of(VERSIONED_ORDER, place)
-        changed_ids = changes.select("order_id").distinct()
-        old = rows_with_keys(stored, changed_ids).select(
-            "order_id", version.alias("old_version"), key.encoded().alias("old_place")
+        changes = changes.to(stored.drop("file").schema)
+        version, key = F.struct(*VERSION.names), PartitionKey.of(changes.schema, place)
+        file = F.col("file") if "file" in stored.columns else F.lit(None).cast("string")
+        old = rows_with_keys(stored, changes.select("order_id").distinct()).select(
+            "order_id",
+            version.alias("old_version"),
+            F.struct(key.encoded().alias("place"), file.alias("file")).alias("old"),
         )
         new = changes.select("order_id", version.alias("version"), F.struct("*").alias("row"))
         winners, found = materialize_measured(
@@ -51,42 +55,42 @@ class Merge:
             .agg(
                 F.max_by("row", "version").alias("row"),
                 F.coalesce(F.max("version") > F.max("old_version"), F.lit(True)).alias("is_newer"),
-                F.collect_set("old_place").alias("old_places"),
+                F.collect_set("old").alias("olds"),
             )
             .where("is_newer")
-            .select("row.*", F.posexplode_outer("old_places").alias("copy_no", "old_place")),
+            .select("row.*", F.posexplode_outer("olds").alias("copy_no", "old")),
             entered=F.collect_set(key.encoded()),
-            left=F.collect_set("old_place"),
+            left=F.collect_set("old.place"),
+            files=F.collect_set("old.file"),
         )
-        once_each = winners.where("copy_no IS NULL OR copy_no = 0").drop("copy_no", "old_place")
-        return cls(once_each, key.decoded(found["entered"] + found["left"]))
+        once_each = winners.where("copy_no IS NULL OR copy_no = 0").drop("copy_no", "old")
+        return cls(once_each, key.decoded(found["entered"] + found["left"]), set(found["files"]))
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
-        """`stored` after the merge. It must include all rows of the touched places."""
-        kept = stored.join(self.winners, "order_id", "left_anti")
-        return kept.unionByName(self.winners, allowMissingColumns=True)
+        """The winners, and those of the `stored` rows that they do not replace."""
+        return rows_without_keys(stored, self.winners.select("order_id")).unionByName(self.winners)
 
 
 def merge_orders(changes: DataFrame, lake: Lake) -> set[Partition]:
     """Merge cleaned arrivals or updates into a lake of any layout, which gains their `VERSION`.
 
     A change replaces all stored rows of its order, in whichever partitions they lie, or is
-    inserted if there are none. Returns the partitions that were rewritten.
+    inserted if there are none. Returns the partitions that gained or lost a row.
     """
     lake = lake.widened(VERSIONED_ORDER)
     lake.prepare()
-    stored = lake.read()
+    stored = lake.read_with_files()
     with scratch_scope():
         merge = Merge.plan(stored, changes, lake.partition_by)
         if merge.touched:
-            affected = stored.where(in_partitions(lake.partition_by, merge.touched))
-            lake.rewrite(merge.touched, merge.applied_to(affected))
+            lake.patch(merge.files, merge.applied_to(in_files(stored, merge.files)))
     return merge.touched
 
 
 def merge_updates(updates: DataFrame, lake: Lake) -> RowCounts:
     """Clean raw updates and `merge_orders` them. Returns how many were valid and dropped."""
-    counts = RowCounts.of(updates)
-    rewritten = merge_orders(lake_rows(updates), lake)
-    log.info("merged updates into %d partitions: %s", len(rewritten), counts)
+    with scratch_scope():
+        changes, counts = counted_lake_rows(updates)
+        touched = merge_orders(changes, lake)
+    log.info("merged updates into %d partitions: %s", len(touched), counts)
     return counts

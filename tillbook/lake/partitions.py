@@ -37,6 +37,16 @@ def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Co
     return F.expr(f"{as_text(columns)} IN ({wanted})") if wanted else F.lit(False)
 
 
+def in_files(rows: DataFrame, files: Iterable[str]) -> DataFrame:
+    """The rows from `Lake.read_with_files` that lie in `files`. No other file is opened."""
+    return rows.where(in_partitions(["file"], [(file,) for file in files])).drop("file")
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that hold some rows from `Lake.read_with_files`."""
+    return {file for (file,) in partitions_of(rows, ["file"])}
+
+
 @dataclass(frozen=True)
 class PartitionKey:
     """Finds the partitions of rows while they are being written, through an `Observation`.

@@ -4,15 +4,22 @@ A lake has one writer at a time, and a reader may catch it in the middle of a wr
 matters, use `snapshots.SnapshotLake`.
 """
 
+import io
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field, replace
+from itertools import zip_longest
 from typing import Any, Literal
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructType, TimestampType
 
+from tillbook.lake.notes import NULL_FOLDER, LakeNotes, folder_column, folder_value, needs_stand_in
 from tillbook.lake.partitions import (
     BY_CATEGORY,
     Partition,
@@ -20,26 +27,29 @@ from tillbook.lake.partitions import (
     in_partitions,
     partitions_of,
 )
-from tillbook.plans.explain import estimated_bytes
-from tillbook.plans.scratch import empty_table, shared_folder, write_measured
+from tillbook.plans.scratch import empty_table, write_measured
 from tillbook.schema import CLEAN_ORDER, fields
 from tillbook.session import default_settings
-from tillbook.sources.storage import Folder, appender, quick_listing
+from tillbook.sources.storage import Folder, OwnFolder, appender, quick_listing
 
 log = logging.getLogger(__name__)
 
 _JOURNAL = "_rewrites"
+# Changes are written here first. There is one writer, so each takes the place of the one before.
+_STAGING = f"{_JOURNAL}/staged"
+_RECEIPTS = "_receipts"
 # Readers pass over names that begin with one of these.
 _HIDDEN = ("_", ".")
 # The columns of Spark's binary file source.
 _FILE = fields(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType()
 )
-# What Spark calls the folder of a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# A partition is split among writing tasks from a size between these two, in shuffled bytes.
-_SMALLEST_SPLIT = 8 * 1024 * 1024
-_LARGEST_SPLIT = 256 * 1024 * 1024
+_WRITE_SETTINGS = {
+    # A partition is split among writing tasks from this size on, in shuffled bytes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Opening a file costs more than filling a small one, so small partitions spread too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 class LakeCheckError(RuntimeError):
@@ -48,7 +58,10 @@ class LakeCheckError(RuntimeError):
 
 @dataclass(frozen=True)
 class Lake:
-    """The lake at `path`. A partition column's empty text is stored, and read back, as null."""
+    """The lake at `path`. A partition column's empty text is stored, and read back, as null.
+
+    Any other text comes back exactly. One that cannot be a folder's name gets a stand-in there.
+    """
 
     spark: SparkSession
     path: str
@@ -71,10 +84,13 @@ class Lake:
             return cls(spark, path)
         if not partition_by:
             raise ValueError(f"{path} is not a lake: it holds more than partition folders")
+        stored = LakeNotes(root).schema()
+        if stored is None:
+            # Another program wrote this lake, so only its files can tell.
+            with quick_listing(spark):
+                stored = spark.read.parquet(path, mergeSchema=True).schema
         # Spark would guess the type of a partition column, and turn a category "007" into 7.
         declared = {column.name: column for column in CLEAN_ORDER if column.name in partition_by}
-        with quick_listing(spark):
-            stored = spark.read.parquet(path, mergeSchema=True).schema
         columns = StructType([declared.get(column.name, column) for column in stored])
         return cls(spark, path, partition_by, columns)
 
@@ -94,16 +110,22 @@ class Lake:
         """The stored rows: all of them, or those of `partitions` without touching other files."""
         folders = [self.path] if partitions is None else self._folders_around(partitions)
         rows = self._load("parquet", self.schema, folders).selectExpr(*self.schema.names)
+        rows = self._with_texts(rows)
         if partitions is None:
             return rows
         return rows.where(in_partitions(self.partition_by, partitions))
 
+    def read_with_files(self) -> DataFrame:
+        """All stored rows, each with the `file` that holds it, for `in_files` and `patch`."""
+        rows = self._load("parquet", self.schema, [self.path])
+        file = f"substring_index(_metadata.file_path, '/', -{len(self.partition_by) + 1}) AS file"
+        return self._with_texts(rows.selectExpr(*self.schema.names, file))
+
     def files(self) -> DataFrame:
         """One row per data file, with its partition, `path` and `length`. No file is opened."""
         columns = fields(_FILE, StructType([self.schema[name] for name in self.partition_by]))
-        folders = [self.path] if Folder(self.spark, self.path).holds("*=*") else []
-        files = self._load("binaryFile", columns, folders)
-        return files.select(*self.partition_by, "path", "length")
+        files = self._load("binaryFile", columns, [self.path] if self._root.holds("*=*") else [])
+        return self._with_texts(files.select(*self.partition_by, "path", "length"))
 
     def partitions(self) -> list[Partition]:
         """The partitions that have files, sorted with nulls first."""
@@ -111,11 +133,11 @@ class Lake:
         return sorted(found, key=lambda values: [(value is not None, value) for value in values])
 
     def prepare(self) -> None:
-        """Create the lake if need be, and finish any `rewrite` that was interrupted.
+        """Create the lake if need be, and finish any `patch` or `rewrite` that was interrupted.
 
         Call this before reading rows that a write will depend on.
         """
-        root = Folder(self.spark, self.path)
+        root = self._root
         if root.has("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a stream, which would not see other writes")
         root.create()
@@ -124,7 +146,7 @@ class Lake:
             schema = StructType.fromJson(plan["schema"])
             Lake(self.spark, self.path, tuple(plan["partition_by"]), schema)._carry_out(plan)
             entry.write_json("finished.json", {})
-            log.warning("finished an interrupted rewrite; %s is now unused", plan["staged"])
+            log.warning("finished an interrupted rewrite of %s", self.path)
 
     def overwrite(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -134,7 +156,7 @@ class Lake:
         `finish` is a row-by-row step that runs in the writing tasks, after the shuffle. A folder
         that holds anything but a lake is refused, so that a mistyped path costs no files.
         """
-        for name in Folder(self.spark, self.path).names():
+        for name in self._root.names():
             if "=" not in name and not name.startswith(_HIDDEN):
                 raise FileExistsError(f"{self.path} is not a lake: it holds {name}")
         self._write(finish(self._by_partition(rows)), overwrite="static")
@@ -144,11 +166,42 @@ class Lake:
         self.prepare()
         self._write(self._by_partition(rows), overwrite=None)
 
+    def expect(self, partitions: Iterable[Partition]) -> None:
+        """Note the stand-ins of `partitions` ahead of an `append`, which might be cut short."""
+        values = {value for partition in partitions for value in partition}
+        LakeNotes(self._root).add_texts(value for value in values if folder_value(value) != value)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions in which `rows` belong. They must not come from the lake."""
         self.prepare()
         self._write(self._by_partition(rows), overwrite="dynamic")
 
+    def patch(self, files: Collection[str], rows: DataFrame, receipt: str | None = None) -> None:
+        """Put `rows`, which may be read from the lake itself, in the place of the rows in `files`.
+
+        The rows are written once, in their final form, to the lake's staging folder. The new files
+        then take over the old ones' names, by a journal that lets `prepare` finish the job after
+        any stop. No other file is touched. A patch whose `receipt` the lake has seen is skipped.
+        """
+        self.prepare()
+        if receipt and self._root.child(_RECEIPTS).has(receipt):
+            return
+        staging = replace(self, path=f"{self.path}/{_STAGING}")
+        self._write(self._by_partition(rows), overwrite="static", path=staging.path)
+        old, new = self._by_folder(files), self._by_folder(staging.files().inputFiles())
+
+        moves, emptied = {}, []
+        for folder in old.keys() | new.keys():
+            if not new[folder] and len(_visible(self._root.child(folder))) == len(old[folder]):
+                emptied.append(_folder_values(folder))
+                continue
+            for name in old[folder][len(new[folder]) :]:
+                staging._root.child(folder).write_bytes(name, self._file_without_rows())
+                new[folder].append(name)
+            pairs = zip_longest(new[folder], old[folder])
+            moves[folder] = [(name, old_name or name) for name, old_name in pairs]
+        self._commit({"moves": moves, "emptied": emptied, "receipt": receipt}, self.schema)
+
     def rewrite(
         self,
         partitions: Collection[Partition],
@@ -156,47 +209,75 @@ class Lake:
         check: Callable[[DataFrame], None] = lambda staged: None,
         tasks: int | None = None,
     ) -> None:
-        """Make `rows`, which may be read from the lake itself, the content of `partitions`.
+        """Make `rows`, which may be read from the lake itself, the whole content of `partitions`.
 
-        Spark replaces a partition by dropping its files and then moving the new ones in, so a
-        failure in between would lose rows for good. The rows are therefore staged in the shared
-        folder first, and a journal entry lets `prepare` repeat the replacement from there.
+        Unlike `patch`, this can leave fewer files than there were, at the price of a second write.
+        Spark replaces a partition by dropping its files and then moving the new ones in, so the
+        rows are staged first, and a journal entry lets `prepare` repeat the replacement from there.
 
         `check` sees the staged rows and may raise to leave the lake as it is. Given a number of
         `tasks`, each row's `task_no` says which of them writes it, and so which rows share a file.
         """
-        stage = shared_folder(self.spark).new_child("tillbook-rewrite")
-        path = f"{stage.path}/rows"
-        key = PartitionKey.of(self.schema, self.partition_by)
+        self.prepare()
+        key, path = PartitionKey.of(self.schema, self.partition_by), f"{self.path}/{_STAGING}"
+        staged, found = write_measured(rows, path, filled=F.collect_set(key.encoded()))
+        filled, stage = key.decoded(found["filled"]), OwnFolder(self.spark, path)
         with stage.removed_on_error():
-            staged, found = write_measured(rows, path, filled=F.collect_set(key.encoded()))
-            filled = key.decoded(found["filled"])
             if strays := filled - set(partitions):
                 raise LakeCheckError(f"the rows would also replace the partitions {strays}")
             check(staged)
-        plan = {
-            "staged": path,
-            "schema": staged.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "emptied": list(set(partitions) - filled),
-            "tasks": tasks,
-        }
-        entry = Folder(self.spark, self.path).child(_JOURNAL).new_child("rewrite")
+        emptied = [list(map(folder_value, partition)) for partition in set(partitions) - filled]
+        self._commit({"tasks": tasks, "emptied": emptied}, staged.schema)
+        stage.remove()
+
+    @property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _commit(self, plan: dict[str, Any], schema: StructType) -> None:
+        plan = {**plan, "schema": schema.jsonValue(), "partition_by": self.partition_by}
+        entry = self._root.child(_JOURNAL).new_child("rewrite")
         entry.write_json("plan.json", plan)
         self._carry_out(plan)
         entry.remove()
-        stage.remove()
 
     def _carry_out(self, plan: dict[str, Any]) -> None:
         """Apply a journal entry. Doing so twice does no harm."""
-        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(plan["staged"])
-        if plan["tasks"]:
-            rows = rows.repartitionById(plan["tasks"], "task_no").drop("task_no")
+        root = self._root
+        if "moves" not in plan:
+            self._copy_staged(StructType.fromJson(plan["schema"]), plan["tasks"])
+        for folder, names in plan.get("moves", {}).items():
+            source, target = root.child(f"{_STAGING}/{folder}"), root.child(folder)
+            target.create()
+            for name, new_name in names:
+                if source.has(name):
+                    source.move_file(name, target, new_name)
+        for partition in plan["emptied"]:
+            self._overwrite_with_no_rows(partition)
+        if plan.get("receipt"):
+            root.child(f"{_RECEIPTS}/{plan['receipt']}").create()
+
+    def _copy_staged(self, schema: StructType, tasks: int | None) -> None:
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{_STAGING}")
+        if tasks:
+            rows = rows.repartitionById(tasks, "task_no").drop("task_no")
         else:
             rows = self._by_partition(rows)
         self._write(rows, overwrite="dynamic")
-        for partition in plan["emptied"]:
-            self._overwrite_with_no_rows(partition)
+
+    def _by_folder(self, files: Iterable[str]) -> dict[str, list[str]]:
+        """The names of files, given as URLs or their ends, by their partition's folder."""
+        names = defaultdict(list)
+        for file in sorted(files):
+            *folders, name = map(unquote, file.split("/")[-len(self.partition_by) - 1 :])
+            names["/".join(folders)].append(name)
+        return names
+
+    def _file_without_rows(self) -> bytes:
+        """What a replaced file holds if no new one is left for it, until it is compacted away."""
+        content, nothing = io.BytesIO(), to_arrow_schema(self.schema).empty_table()
+        pq.write_table(nothing.drop_columns(list(self.partition_by)), content)
+        return content.getvalue()
 
     def _overwrite_with_no_rows(self, partition: Partition) -> None:
         """A dynamic overwrite passes over a partition that gets no rows, so name it instead."""
@@ -214,8 +295,8 @@ class Lake:
         column = self.partition_by[0]
         if self.schema[column].dataType != DateType():
             return [self.path]
-        root = Folder(self.spark, self.path)
-        names = {f"{column}={day or _NULL_FOLDER}" for day, *_ in partitions}
+        root = self._root
+        names = {f"{column}={day or NULL_FOLDER}" for day, *_ in partitions}
         return [f"{self.path}/{name}" for name in sorted(names) if root.has(name)]
 
     def _load(self, file_format: str, schema: StructType, folders: list[str]) -> DataFrame:
@@ -228,23 +309,45 @@ class Lake:
         """Gather small partitions into one task each, and spread large ones over many."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, overwrite: Literal["static", "dynamic"] | None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        overwrite: Literal["static", "dynamic"] | None,
+        path: str | None = None,
+    ) -> None:
+        """Write `rows` in the lake's layout, and note their columns and any stand-ins."""
+        named, unfit = rows, Observation()
+        if texts := {name: F.col(name) for name in self._text_columns}:
+            found = [F.collect_set(F.when(needs_stand_in(text), text)) for text in texts.values()]
+            named = rows.observe(unfit, F.concat(*found).alias("texts"))
+            named = named.withColumns({name: folder_column(text) for name, text in texts.items()})
         if overwrite:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+            writer = named.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         else:
-            writer = appender(rows)
-        with default_settings(self.spark, self._task_sizes(rows)):
-            writer.partitionBy(*self.partition_by).parquet(self.path, compression="snappy")
+            writer = appender(named)
+        with default_settings(self.spark, _WRITE_SETTINGS):
+            writer.partitionBy(*self.partition_by).parquet(path or self.path, compression="snappy")
+        notes = LakeNotes(self._root)
+        notes.add_schema(rows.schema)
+        notes.add_texts(unfit.get["texts"] if texts else ())
+
+    @property
+    def _text_columns(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Put the texts back for their stand-ins. Spark can still prune folders by the result."""
+        texts = self._text_columns and LakeNotes(self._root).texts()
+        return rows.replace(texts, subset=self._text_columns) if texts else rows
+
+
+def _visible(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(_HIDDEN)]
+
 
-    def _task_sizes(self, rows: DataFrame) -> dict[str, str]:
-        """Settings that make files as large as they can be while every core has some to write."""
-        per_core = estimated_bytes(rows) // self.spark.sparkContext.defaultParallelism
-        split = min(max(per_core, _SMALLEST_SPLIT), _LARGEST_SPLIT)
-        return {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split),
-            # Opening a file costs more than filling a small one, so small partitions spread too.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
+def _folder_values(folder: str) -> list[str | None]:
+    values = (unquote(part.partition("=")[2]) for part in folder.split("/"))
+    return [None if value == NULL_FOLDER else value for value in values]
 
 
 def _unfinished_rewrites(root: Folder) -> list[Folder]:
@@ -255,9 +358,7 @@ def _unfinished_rewrites(root: Folder) -> list[Folder]:
 
 def _layout_of(folder: Folder) -> tuple[str, ...] | None:
     """The partition columns on the way to the first data file, or None if there is no such file."""
-    for name in folder.names():
-        if name.startswith(_HIDDEN):
-            continue
+    for name in _visible(folder):
         if "=" not in name:
             return ()
         if (below := _layout_of(folder.child(name))) is not None:

@@ -88,6 +88,22 @@ class Folder:
         """Move the folder in one step. Returns whether the file system agreed."""
         return self._files.rename(self._location, target._location)
 
+    def move_file(self, name: str, target: "Folder", new_name: str) -> None:
+        """Move a file into `target`, where it becomes the new content of any file of that name."""
+        source, destination = self._entry(name), target._entry(new_name)
+        if not self._files.rename(source, destination):
+            jvm = self.spark._jvm
+            rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+            context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, destination, options)
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set the time at which a file counts as last modified."""
+        self._files.setTimes(self._entry(name), epoch_millis, -1)
+
     def write_json(self, name: str, content: Any) -> None:
         """Write a new control file, which appears whole or not at all."""
         self.write_bytes(name, json.dumps(content, default=str).encode())
@@ -122,7 +138,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run made with `Folder.new_child`. No other kind can be removed."""
+    """A folder that this run made, mostly with `Folder.new_child`. No other kind can be removed."""
 
     def child(self, name: str) -> "OwnFolder":
         """The folder `name` inside this one, which is this run's as well."""
