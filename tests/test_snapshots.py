@@ -83,3 +83,9 @@ def test_changes_are_found_without_reading_the_days_that_snapshots_share(lake, c
     found = values(changes, "order_id", "change_type", "revenue_change")
     assert found == [("moves", "changed", 0), ("new", "added", 10)]
     assert not any("2024-12-31" in path for path in changes.inputFiles())
+
+
+def test_a_load_that_keeps_losing_gives_up(lake, change, monkeypatch):
+    monkeypatch.setattr(SnapshotLake, "publish", lambda *_: False)
+    with pytest.raises(TimeoutError, match="2 times"):
+        lake.merge(change("unlucky"), "load", attempts=2)

@@ -1,13 +1,13 @@
 """Merged orders as published snapshots, for lakes with several writers and readers at once.
 
 A load writes the order dates it changes to a new folder and never touches an old one. A snapshot
-is a short list of which folder holds which date, so unchanged dates are shared, not copied. It is
-published by renaming that list to the next free number: readers see all of a load or none of it,
-and of two loads that want the same number one has to start over from the other's result.
-
-This relies on renaming a folder being atomic, as it is on HDFS, ADLS and POSIX file systems.
+is a short list of which folder holds which date, so unchanged dates are shared, not copied.
+Readers see all of a load or none of it, and of two loads that race to publish, one has to start
+over from the other's result.
 """
 
+import random
+import time
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tillbook.lake.merging import VERSION, VERSIONED_ORDER, Merge
 from tillbook.lake.partitions import BY_DATE
 from tillbook.lake.table import Lake
+from tillbook.lake.versions import VersionLog
 from tillbook.plans.scratch import empty_table, scratch_scope
 from tillbook.sources.storage import Folder, OwnFolder, quick_listing
 
 _UNDATED = "undated"
-_MANIFEST = "snapshot.json"
+_FIRST_PAUSE_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -48,22 +49,20 @@ class SnapshotLake:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._loads = Folder(spark, f"{path}/loads")
-        self._published = Folder(spark, f"{path}/snapshots")
+        self._versions = VersionLog(Folder(spark, path))
 
     def snapshots(self) -> list[Snapshot]:
         """The published snapshots, oldest first."""
-        return [self._manifest(entry) for entry in self._published.names()]
+        return [Snapshot(**manifest) for manifest in self._versions.all()]
 
     def latest(self) -> Snapshot:
         """The newest snapshot; an empty one if none has been published."""
-        entries = self._published.names()
-        return self._manifest(entries[-1]) if entries else Snapshot()
+        return Snapshot(**self._versions.latest() or {})
 
     def named(self, name: str) -> Snapshot:
         """The snapshot that was published under `name`."""
-        for snapshot in self.snapshots():
-            if snapshot.name == name:
-                return snapshot
+        if manifest := self._versions.named(name):
+            return Snapshot(**manifest)
         raise KeyError(f"no snapshot is named {name!r}")
 
     def read(
@@ -99,19 +98,22 @@ class SnapshotLake:
             )
         )
 
-    def merge(self, changes: DataFrame, name: str) -> Snapshot:
+    def merge(self, changes: DataFrame, name: str, attempts: int = 10) -> Snapshot:
         """Publish the latest snapshot merged with cleaned arrivals or updates, under `name`.
 
-        Nothing happens if that name is published already, so a load can always be run again.
+        Nothing happens if that name is published already, so a load can always be run again. One
+        that loses a race waits a random, growing time, and gives up after so many `attempts`.
         """
-        while True:
-            history = self.snapshots()
-            if any(snapshot.name == name for snapshot in history):
-                return self.named(name)
-            draft = self.draft(history[-1] if history else Snapshot(), changes, name)
+        for attempt in range(attempts):
+            base = self.latest()
+            if published := self._versions.named(name):
+                return Snapshot(**published)
+            draft = self.draft(base, changes, name)
             if self.publish(draft):
                 return draft.snapshot
             draft.folder.remove()
+            time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS * 2**attempt))
+        raise TimeoutError(f"other loads got ahead of {name!r} {attempts} times; run it again")
 
     def draft(self, base: Snapshot, changes: DataFrame, name: str) -> Draft:
         """Write the order dates in which `changes` alter `base`."""
@@ -132,14 +134,7 @@ class SnapshotLake:
 
     def publish(self, draft: Draft) -> bool:
         """Make a draft visible. Returns False if another load has taken its number."""
-        self._published.create()
-        entry = f"{draft.snapshot.number:010d}"
-        claim = draft.folder.new_child("claim")
-        claim.write_json(_MANIFEST, asdict(draft.snapshot))
-        # File systems differ in what renaming onto a taken name does, but none replaces its files.
-        if not self._published.has(entry):
-            claim.rename_to(self._published.child(entry))
-        return self._manifest(entry) == draft.snapshot
+        return self._versions.publish(asdict(draft.snapshot), draft.folder)
 
     def _read_days(self, loads: Iterable[tuple[str, str]]) -> DataFrame:
         """The orders of some days, each given with the load that holds it."""
@@ -150,9 +145,6 @@ class SnapshotLake:
         with quick_listing(self._spark):
             return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def _manifest(self, entry: str) -> Snapshot:
-        return Snapshot(**self._published.child(entry).read_json(_MANIFEST))
-
 
 def _day_label(day: date | None) -> str:
     return day.isoformat() if day else _UNDATED
