@@ -5,13 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import frame, values
+from tests.rows import file_versions, frame, values
 from tillbook.functions.csv_cells import HEADER
-from tillbook.lake.landing import land_lines, land_orders
+from tillbook.lake.landing import land_lines, land_orders, replay_quarantine
+from tillbook.lake.table import Lake
 from tillbook.operators.csv_checks import check_headers
 from tillbook.schema import EXPORT_LINE, ORDER, ORDER_COLUMNS
 from tillbook.session import default_settings
-from tillbook.sources.csv_exports import read_exports, read_lines
+from tillbook.sources.csv_exports import read_exports, read_lines, stream_exports
 from tillbook.sources.line_archive import unpack_exports
 from tillbook.sources.tables import read_table
 
@@ -88,23 +89,89 @@ def test_accepted_and_quarantined_orders_make_up_the_input(spark, awkward_data,
     assert values(landing.accepted.union(landing.quarantined.select(*ORDER_COLUMNS))) == values(raw)
 
 
-def test_archived_lines_unpack_to_the_files_they_came_from(spark, tmp_path):
-    files = {1: ["\N{BOM}head", "  ", "", ' "é", x '], 2: [HEADER]}
+def test_archived_lines_unpack_to_one_unchanged_file_each(spark, tmp_path):
+    files = {1: ["\N{BOM}head", "  ", "", ' "é", x '], 2: [HEADER], 3: ["", SOUND_LINE]}
     lines = [
-        {"file_id": file_id, "line_no": line_no, "line_text": text}
+        {"file_id": file_id, "line_no": (line_no - 1) * 10**9, "line_text": text}
         for file_id, texts in files.items()
         for line_no, text in enumerate(texts)
     ]
     unpack_exports(frame(spark, lines[::-1], EXPORT_LINE), str(tmp_path))
     for file_id, texts in files.items():
-        (file,) = tmp_path.glob(f"file_id={file_id}/*/part-*")
+        (file,) = tmp_path.glob(f"file_id={file_id}/**/part-*")
         assert file.read_text(encoding="utf-8").splitlines() == texts
 
 
-def test_a_file_continued_in_parts_holds_the_same_orders(spark, awkward_data, tmp_path):
-    lines = read_table(spark, awkward_data, "export_lines")
-    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
-    unpack_exports(lines, whole)
-    unpack_exports(lines, parts, lines_per_part=100)
-    assert len(list(tmp_path.glob("parts/file_id=1/*/part-*"))) == 3
-    assert values(read_exports(spark, parts)) == values(read_exports(spark, whole))
+@pytest.mark.parametrize("way", ["batch", "stream"])
+def test_just_the_first_line_and_blank_ones_give_no_row(spark, tmp_path, way):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, first_line in (("tab", "\t"), ("empty", ""), ("order", SOUND_LINE)):
+        (inbox / name).write_text(f"{first_line}\n{SOUND_LINE}\n")
+    (inbox / "odd").write_text(f"{HEADER}\n\t\n   \n{SOUND_LINE}{',x' * 21_000}\n")
+
+    raw = read_exports(spark, str(inbox))
+    if way == "stream":
+        writer = stream_exports(spark, str(inbox)).writeStream.trigger(availableNow=True)
+        progress = {"checkpointLocation": str(tmp_path / "progress")}
+        writer.start(str(tmp_path / "out"), **progress).awaitTermination()
+        raw = spark.read.parquet(str(tmp_path / "out"))
+    assert values(raw) == [("\t", *[None] * 11), *[SOUND_ORDER] * 4]
+
+
+def test_a_file_read_in_many_blocks_and_batches_loses_only_its_first_line(spark, tmp_path):
+    (tmp_path / "a").write_text("".join(f"{n:04}\n" for n in range(2000)))
+    small = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "70",
+    }
+    with default_settings(spark, small):
+        ids = values(read_exports(spark, str(tmp_path)), "order_id")
+    assert ids == [(f"{n:04}",) for n in range(1, 2000)]
+
+
+def archive(spark, *files):
+    rows = [(file_id, *line) for file_id, texts in enumerate(files) for line in enumerate(texts)]
+    return spark.createDataFrame(rows, EXPORT_LINE)
+
+
+def test_a_number_too_large_to_store_is_accepted_as_null_and_counted(spark, tmp_path):
+    large = [SOUND_LINE.replace("2.5", "9" * 13), SOUND_LINE.replace(",0,", ",1000,")]
+    landing = land_lines(archive(spark, [HEADER, SOUND_LINE, *large]), str(tmp_path))
+    assert str(landing) == "3 checked, 3 accepted, 0 quarantined, 2 oversized"
+    numbers = values(landing.accepted, "unit_price", "discount_percent")
+    assert numbers == [(None, 0), (2.5, None), (2.5, 0)]
+
+
+def test_a_replay_recovers_what_can_be_repaired_exactly_once(spark, tmp_path, monkeypatch):
+    def line(price="2.5", discount="0", time="2025-01-02 03:04:05"):
+        return f"o1,c1,,,,,{price},2,{discount},,,{time}"
+
+    mendable = [line('"$1,349.50"'), line(discount="25%"), line(discount="-12.5%")]
+    mendable += [line(time="2025-01-02T03:04:05"), line("$3", discount="150%")]
+    hopeless = [line("$"), line('"1,34"'), line(discount="%"), line(time="2025-01-02"), "o1,c1"]
+    renamed = ",".join(["\N{BOM}note", "CUSTOMER_ID", "Order_Id", *ORDER_COLUMNS[2:]])
+    files = [HEADER, line(), *mendable, *hopeless], [renamed, f"x,{line()}", line()]
+    folder = str(tmp_path)
+    land_lines(archive(spark, *files, [f"{HEADER},city", f"{line()},Oak"]), folder)
+    first_pass = file_versions(tmp_path / "outcome=accepted")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Lake, "_commit", lambda *_: 1 / 0)
+        replay_quarantine(spark, folder)
+
+    assert str(replay_quarantine(spark, folder)) == "13 retried, 6 recovered, 7 remaining"
+    again = replay_quarantine(spark, folder)
+    assert str(again) == "7 retried, 0 recovered, 7 remaining"
+    columns = ["file_id", "line_no", "order_id", "unit_price", "discount_percent", "recovered"]
+    assert values(again.accepted, *columns) == [
+        (0, 1, "o1", 2.5, 0, False),
+        (0, 2, "o1", 1349.5, 0, True),
+        (0, 3, "o1", 2.5, 0.25, True),
+        (0, 4, "o1", 2.5, -0.125, True),
+        (0, 5, "o1", 2.5, 0, True),
+        (0, 6, "o1", 3, 1.5, True),
+        (1, 1, "c1", 2.5, 0, True),
+    ]
+    left = spark.read.parquet(folder).where("outcome = 'quarantined' AND file_id = 0")
+    assert values(left, "line_no", "line_text") == list(enumerate(hopeless, 7))
+    assert first_pass < file_versions(tmp_path)

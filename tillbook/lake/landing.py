@@ -3,39 +3,94 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.csv_checks import judge_lines
+from tillbook.lake.notes import LakeNotes
+from tillbook.lake.partitions import files_of
+from tillbook.lake.table import Lake
+from tillbook.operators.csv_checks import file_headers, judge_lines, retry_lines
 from tillbook.operators.quality import with_failed_rules
+from tillbook.plans.scratch import materialize, materialize_measured, scratch_scope, write_table
 from tillbook.schema import ORDER_COLUMNS
+from tillbook.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+_HEADERS = "_files/headers"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """The two tables of a landing as they were written, and their sizes."""
+    """The two tables of a landing as they were written, and their sizes.
+
+    `oversized_rows` were accepted with a null for a number that is too large for its column.
+    """
 
     accepted: DataFrame
     quarantined: DataFrame
     accepted_rows: int
     quarantined_rows: int
+    oversized_rows: int
 
     def __str__(self) -> str:
         accepted, quarantined = self.accepted_rows, self.quarantined_rows
-        return f"{accepted + quarantined} checked, {accepted} accepted, {quarantined} quarantined"
+        text = f"{accepted + quarantined} checked, {accepted} accepted, {quarantined} quarantined"
+        return f"{text}, {self.oversized_rows} oversized" if self.oversized_rows else text
+
+
+@dataclass(frozen=True)
+class Replay:
+    """All `accepted` lines after a replay, each marked if it was `recovered`, and its counts."""
+
+    accepted: DataFrame
+    retried_lines: int
+    recovered_lines: int
+
+    def __str__(self) -> str:
+        retried, recovered = self.retried_lines, self.recovered_lines
+        return f"{retried} retried, {recovered} recovered, {retried - recovered} remaining"
 
 
 def land_lines(lines: DataFrame, folder: str) -> Landing:
     """Land CSV lines as typed orders, setting aside malformed lines and drifted files."""
     evidence = ("file_id", "line_no", "reason", "line_text")
-    return _land(judge_lines(lines), "reason", evidence, folder)
+    with scratch_scope():
+        headers = materialize(file_headers(lines))
+        judged = judge_lines(lines, headers).withColumn("recovered", F.lit(False))
+        landing = _land(judged, "reason", evidence, folder)
+        write_table(headers, f"{folder}/{_HEADERS}")
+    return landing
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> Replay:
+    """Retry the lines that `land_lines` quarantined in `folder`, and accept those that now pass.
+
+    They are added in new files and leave the quarantine in the same journalled step, so a replay
+    that is repeated or interrupted neither doubles nor loses a line.
+    """
+    headers = spark.read.parquet(f"{folder}/{_HEADERS}")
+    landing = Lake(spark, folder, ("outcome",), LakeNotes(Folder(spark, folder)).schema())
+    landing.prepare()
+    quarantined = landing.read_with_files().where("outcome = 'quarantined'")
+    with scratch_scope():
+        retried, found = materialize_measured(
+            retry_lines(quarantined, headers).withColumn("recovered", F.isnull("reason")),
+            retried_lines=F.count("*"),
+            recovered_lines=F.count_if("recovered"),
+        )
+        if found["recovered_lines"]:
+            landing.patch(files_of(quarantined), _with_outcome(retried, F.col("recovered")))
+    accepted = landing.read().where("outcome = 'accepted'")
+    replay = Replay(accepted.select("file_id", "line_no", *ORDER_COLUMNS, "recovered"), **found)
+    log.info("replayed the quarantine in %s: %s", folder, replay)
+    return replay
 
 
 def land_orders(raw: DataFrame, folder: str) -> Landing:
     """Land typed orders, setting aside those that lack a required field or are out of range."""
-    return _land(with_failed_rules(raw), "failed_rules", (*ORDER_COLUMNS, "failed_rules"), folder)
+    judged = with_failed_rules(raw).withColumn("is_oversized", F.lit(False))
+    return _land(judged, "failed_rules", (*ORDER_COLUMNS, "failed_rules"), folder)
 
 
 def _land(judged: DataFrame, reason: str, evidence: tuple[str, ...], folder: str) -> Landing:
@@ -46,14 +101,16 @@ def _land(judged: DataFrame, reason: str, evidence: tuple[str, ...], folder: str
     """
     is_sound = F.col(reason).isNull()
     counts = Observation()
-    rows = judged.withColumn("outcome", F.when(is_sound, "accepted").otherwise("quarantined"))
+    rows = _with_outcome(judged, is_sound)
     rows.observe(
         counts,
         F.count_if(is_sound).alias("accepted_rows"),
         F.count_if(~is_sound).alias("quarantined_rows"),
+        F.count_if("is_oversized").alias("oversized_rows"),
     ).write.option("partitionOverwriteMode", "static").parquet(
         folder, mode="overwrite", partitionBy="outcome"
     )
+    LakeNotes(Folder(judged.sparkSession, folder)).add_schema(rows.schema)
     written = judged.sparkSession.read.schema(rows.schema).parquet(folder)
     landing = Landing(
         written.where(F.col("outcome") == "accepted").select(*ORDER_COLUMNS),
@@ -62,3 +119,7 @@ def _land(judged: DataFrame, reason: str, evidence: tuple[str, ...], folder: str
     )
     log.info("landed in %s: %s", folder, landing)
     return landing
+
+
+def _with_outcome(judged: DataFrame, is_sound: Column) -> DataFrame:
+    return judged.withColumn("outcome", F.when(is_sound, "accepted").otherwise("quarantined"))

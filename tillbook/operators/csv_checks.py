@@ -1,16 +1,17 @@
 """Strict checks on CSV exports. `lines` have a `file_id`, a `line_no` and a `line_text`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_cells import (
     CELL_FORMATS,
     header_cells,
     is_blank_line,
+    is_malformed,
     parse_cell,
+    repaired,
     split_cells,
 )
-from tillbook.plans.scratch import materialize
 from tillbook.schema import ORDER_COLUMNS
 
 
@@ -27,7 +28,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     unexpected = F.filter(cells, lambda cell: ~cell.isin(*ORDER_COLUMNS))
-    return _headers(lines).select(
+    return file_headers(lines).select(
         "file_id",
         verdict.alias("verdict"),
         F.size(cells).alias("header_columns"),
@@ -37,38 +38,68 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line but headers and blank ones, as an order or with the `reason` why it is none.
 
-    The reason is the first that applies: `header` if the file's header does not match,
-    `cell_count`, or the name of a column whose cell cannot be parsed. A rejected line has its
-    `line_text` and no order columns; an accepted one has them and no text.
+    `headers` are the lines' `file_headers`. The reason is the first that applies: `header` if the
+    file's header does not match, `cell_count`, or the name of a column whose cell is malformed. A
+    rejected line has its `line_text` and no order columns; an accepted one has them and no text. A
+    price or discount that is too large for its column is accepted as null, and `is_oversized`.
     """
     is_sound = F.col("cells") == F.lit(list(ORDER_COLUMNS))
-    files = materialize(_headers(lines).select("file_id", "header_no", is_sound.alias("is_sound")))
-    cell = {name: F.get("cells", index) for index, name in enumerate(ORDER_COLUMNS)}
-    reason = F.when(~F.col("is_sound"), "header").when(F.size("cells") != len(cell), "cell_count")
+    files = headers.select("file_id", "header_no", is_sound.alias("is_sound"))
+    checked = lines.where(~is_blank_line("line_text")).join(files, "file_id")
+    cells = {name: F.get("cells", index) for index, name in enumerate(ORDER_COLUMNS)}
+    return _judge(checked.where("line_no > header_no"), cells, F.lit(len(cells)))
+
+
+def retry_lines(rejected: DataFrame, headers: DataFrame) -> DataFrame:
+    """`judge_lines` for a second time, with cells found by the header's names and `repaired`.
+
+    A header will do if it names every order column once, in any order and among any others.
+    """
+
+    def place_of(name: str) -> Column:
+        is_named_once = F.size(F.filter("cells", lambda cell: cell == name)) == 1
+        return F.when(is_named_once, F.array_position("cells", name) - 1).cast("int")
+
+    files = headers.select(
+        "file_id",
+        F.size("cells").alias("width"),
+        F.array(*map(place_of, ORDER_COLUMNS)).alias("places"),
+    ).withColumn("is_sound", F.forall("places", F.isnotnull))
+    cells = {
+        name: repaired(name, F.get("cells", F.col("places")[index]))
+        for index, name in enumerate(ORDER_COLUMNS)
+    }
+    lines = rejected.select("file_id", "line_no", "line_text")
+    return _judge(lines.join(files, "file_id"), cells, F.col("width"))
+
+
+def _judge(lines: DataFrame, cells: dict[str, Column], width: Column) -> DataFrame:
+    """Judge lines whose file `is_sound` or not, given how each column comes from their `cells`."""
+    reason = F.when(~F.col("is_sound"), "header").when(F.size("cells") != width, "cell_count")
     for name in CELL_FORMATS:
-        reason = reason.when((cell[name] != "") & F.col(name).isNull(), name)
+        reason = reason.when(is_malformed(name, F.col(name)), name)
+    parsed = {name: parse_cell(name, F.col(name)) for name in ORDER_COLUMNS}
+    lost = F.array(*[(F.col(name) != "") & parsed[name].isNull() for name in CELL_FORMATS])
     is_accepted = F.col("reason").isNull()
     return (
-        lines.where(~is_blank_line("line_text"))
-        .join(files, "file_id")
-        .where(F.col("line_no") > F.col("header_no"))
-        .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumns({name: parse_cell(name, cell[name]) for name in ORDER_COLUMNS})
+        lines.withColumn("cells", split_cells(F.col("line_text")))
+        .withColumns(cells)
         .withColumn("reason", reason)
         .select(
             "file_id",
             "line_no",
             "reason",
+            (is_accepted & F.array_contains(lost, True)).eqNullSafe(True).alias("is_oversized"),
             F.when(~is_accepted, F.col("line_text")).alias("line_text"),
-            *[F.when(is_accepted, F.col(name)).alias(name) for name in ORDER_COLUMNS],
+            *[F.when(is_accepted, value).alias(name) for name, value in parsed.items()],
         )
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: the first line's number and cells, and the number of non-blank lines after it."""
     header = F.min_by("line_text", "line_no")
     visible_lines = F.count_if(~is_blank_line("line_text"))

@@ -1,13 +1,11 @@
 """The shop's CSV exports, which the table `export_lines` keeps line by line."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.batch import run_batch
 from tillbook.functions.money import with_doubles
-from tillbook.lake.landing import land_lines
+from tillbook.lake.landing import land_lines, replay_quarantine
 from tillbook.operators.csv_checks import check_headers
 from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import scratch_path
@@ -15,8 +13,6 @@ from tillbook.sources.csv_exports import read_exports
 from tillbook.sources.line_archive import unpack_exports
 from tillbook.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job on the exports, and return each lake partition's size and figures."""
@@ -26,11 +22,15 @@ def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(summary.fillna(0, ["completed_orders", "unique_customers"]))
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports as typed raw orders, with null for every cell that cannot be parsed."""
+def csv_ingest(
+    spark: SparkSession, data_dir: str, report: Observation | str = "csv_ingest"
+) -> DataFrame:
+    """The exports as typed raw orders, with null for every cell that cannot be parsed.
+
+    Whoever reads them gets the `rows_read` in `report`, or under that name in a query listener.
+    """
     raw = read_exports(spark, _unpacked(spark, data_dir))
-    log.info("read %d rows", raw.count())
-    return with_doubles(raw)
+    return with_doubles(raw.observe(report, F.count("*").alias("rows_read")))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,13 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_lines(lines, scratch_path(spark, "landing")).quarantined
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted lines, after the quarantined ones have been repaired where possible."""
+    folder = scratch_path(spark, "landing")
+    land_lines(read_table(spark, data_dir, "export_lines"), folder)
+    return with_doubles(replay_quarantine(spark, folder).accepted)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's header against the declared columns, to see drift before a load."""
     return check_headers(read_table(spark, data_dir, "export_lines"))
