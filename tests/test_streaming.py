@@ -1,16 +1,21 @@
 """Streams across restarts and at the edges of their time limits."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.rows import arrival, frame, update, values
-from tillbook.schema import ARRIVAL, UPDATE
+from tests.rows import arrival, data_files, frame, update, values
+from tillbook.cli import main
+from tillbook.functions.csv_cells import HEADER
+from tillbook.lake.table import Lake
+from tillbook.lake.upkeep import keep_up
+from tillbook.schema import ACCOUNT, ARRIVAL, UPDATE
+from tillbook.sources.csv_exports import stream_exports
 from tillbook.streaming.alerts import PendingTimeouts
 from tillbook.streaming.customers import OrderSessions, RunningSpend
 from tillbook.streaming.dashboards import CategoryKpis, HourlyRevenue
-from tillbook.streaming.ingest import OrderDeduplication
+from tillbook.streaming.ingest import ExportsToLake, OrderDeduplication
 
 
 @pytest.fixture
@@ -109,6 +114,58 @@ def test_a_feed_that_lags_behind_raises_no_false_alert(spark, tmp_path, deliver)
     assert values(job.result(), "order_id") == [("never settled",)]
 
 
+def test_finishing_without_new_input_raises_the_last_alerts_once(spark, tmp_path, deliver):
+    job = PendingTimeouts(spark, str(tmp_path / "job"))
+    arrivals = deliver([arrival(1, "2025-01-01", order_status="PENDING"), arrival(2, "2025-01-05")])
+    updates = deliver([], UPDATE)
+    job.catch_up(arrivals, updates)
+    assert job.result().isEmpty()
+
+    inboxes = [str(tmp_path / name) for name in ("arrival_id", "update_id")]
+    assert main(["stream", "pending-timeouts", job.folder, *inboxes, "--finish"]) == 0
+    assert values(job.result(), "arrival_id") == [(1,)]
+    job.finish(arrivals, updates)
+    job.finish(arrivals, deliver([update(1, "2025-01-09")], UPDATE))
+    job.finish(deliver([arrival(3, "2025-01-06", order_status="PENDING")]), updates)
+    assert values(job.result(), "arrival_id") == [(1,), (3,)]
+
+
+def test_a_reader_always_finds_whole_figures(spark, tmp_path, deliver):
+    job = CategoryKpis(spark, str(tmp_path / "job"), state_partitions=3)
+    job.catch_up(deliver([arrival(1, "2025-01-01")]))
+    (query,) = job.start(deliver([arrival(2, "2025-01-02")]), availableNow=True)
+    while query.isActive:
+        assert values(job.result(), "completed_orders") in ([(1,)], [(2,)])
+    assert values(job.result(), "completed_orders") == [(2,)]
+    assert len(list(Path(job.checkpoint("kpis")).glob("state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_lake_of_streamed_exports_can_be_kept_up_between_runs(spark, tmp_path):
+    def load(name):
+        line = f"{name},c1,Ada,Oak,Books,Atlas,10,1,0,Card,PENDING,2025-01-01 10:00:00"
+        (inbox / name).write_text(f"{HEADER}\n{line}\n")
+        job.catch_up(stream_exports(spark, str(inbox)))
+
+    job, inbox = ExportsToLake(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("o1", "o2", "o3"):
+        load(name)
+    updates = frame(spark, [update(1, "2025-01-02")], UPDATE)
+    request = {"customer_id": "c1", "erasure_requested_on": date(2025, 1, 2)}
+    done = keep_up(Lake.open(spark, job.lake.path), updates, frame(spark, [request], ACCOUNT))
+    assert values(done.files) == [("Books", 3, 1)]
+    assert not any(b"Ada" in file.read_bytes() for file in data_files(job.lake.path))
+
+    load("o4")
+    assert values(job.result(), "order_id", "customer_name", "order_status") == [
+        ("o1", "Unknown Customer", "COMPLETED"),
+        ("o2", "Unknown Customer", "PENDING"),
+        ("o3", "Unknown Customer", "PENDING"),
+        ("o4", "Ada", "PENDING"),
+    ]
+
+
 def test_an_order_passes_once_even_if_an_earlier_receipt_turns_up_later(spark, tmp_path, deliver):
     job = OrderDeduplication(spark, str(tmp_path / "job"))
     job.catch_up(deliver([arrival(3, "2025-01-02"), arrival(2, "2025-01-02")]))

@@ -1,8 +1,13 @@
 """The streaming jobs, fed the stored feeds in `waves` with a stop and a restart between them."""
 
+from datetime import date
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.money import with_doubles
+from tillbook.lake.upkeep import keep_up
 from tillbook.plans.scratch import scratch_path
 from tillbook.queries.inputs import feeds
 from tillbook.sources.tables import read_table
@@ -10,15 +15,33 @@ from tillbook.streaming import alerts, customers, dashboards, ingest
 from tillbook.streaming.job import StreamJob
 from tillbook.streaming.replay import replay_exports, replay_feeds
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def stream_csv_to_lake(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """The lake after all CSV exports have turned up in a watched folder."""
-    job = ingest.ExportsToLake(spark, scratch_path(spark, "stream"))
+    job = _new_job(ingest.ExportsToLake, spark)
     lines = read_table(spark, data_dir, "export_lines")
     replay_exports(job, lines, scratch_path(spark, "inbox"), waves)
     return with_doubles(job.result())
 
 
+def stream_lake_upkeep(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+    """A streamed lake that was merged into, erased from and compacted on the way and at the end."""
+    arrivals, updates = feeds(spark, data_dir)
+    accounts = read_table(spark, data_dir, "customer_accounts")
+    job = _new_job(ingest.ArrivalsToLake, spark)
+
+    def keep_up_until(day: date) -> None:
+        keep_up(job.lake, updates.where(F.col("received_at").cast("date") <= day), accounts)
+
+    replay_feeds(job, [arrivals], scratch_path(spark, "inbox"), waves, keep_up_until)
+    keep_up(job.lake, updates, accounts)
+    columns = ["order_id", "arrival_id", "update_id", "customer_id", "customer_name", "city"]
+    columns += ["category", "order_status", "order_timestamp", "net_revenue"]
+    return with_doubles(job.result().select(*columns))
+
+
 def stream_category_kpis(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """The category figures, kept up to date while orders stream in."""
     return _on_arrivals(dashboards.CategoryKpis, spark, data_dir, waves)
@@ -52,7 +75,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str, waves: int = 2) ->
 def stream_status_upsert(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """The table of current orders after the change feed has been streamed into it."""
     arrivals, updates = feeds(spark, data_dir)
-    job = ingest.StatusUpsert(spark, scratch_path(spark, "stream"))
+    job = _new_job(ingest.StatusUpsert, spark)
     job.seed(arrivals)
     return _replayed(job, [updates], waves).select(
         "order_id", "update_id", "category", "order_status", "quantity", "order_date", "net_revenue"
@@ -61,15 +84,21 @@ def stream_status_upsert(spark: SparkSession, data_dir: str, waves: int = 2) ->
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Alerts on the pending orders that no update settled within 24 hours."""
-    job = alerts.PendingTimeouts(spark, scratch_path(spark, "stream"))
+    job = _new_job(alerts.PendingTimeouts, spark)
     return _replayed(job, list(feeds(spark, data_dir)), waves)
 
 
 def _on_arrivals(
     kind: type[StreamJob], spark: SparkSession, data_dir: str, waves: int
 ) -> DataFrame:
-    job = kind(spark, scratch_path(spark, "stream"))
-    return _replayed(job, [read_table(spark, data_dir, "daily_orders")], waves)
+    return _replayed(_new_job(kind, spark), [read_table(spark, data_dir, "daily_orders")], waves)
+
+
+def _new_job(kind: type[Job], spark: SparkSession) -> Job:
+    """A job for one replay. It need not outlast this cluster, so it may be sized by its cores."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    cores = spark.sparkContext.defaultParallelism
+    return kind(spark, scratch_path(spark, "stream"), int(partitions or cores))
 
 
 def _replayed(job: StreamJob, tables: list[DataFrame], waves: int) -> DataFrame:

@@ -54,3 +54,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 if not _holders[spark, key]:
                     del _holders[spark, key]
                     spark.conf.unset(key)
+
+
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply those of `settings` that are not None, and restore the session when the block ends."""
+    before = {key: spark.conf.get(key, None) for key in settings if settings[key] is not None}
+    for key in before:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,8 +1,9 @@
 """Alerts on pending orders that nothing settles in time."""
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
@@ -10,11 +11,11 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 from tillbook.functions.timestamps import MICROS_PER_HOUR, epoch_micros, hours
 from tillbook.operators.cleaning import is_valid
 from tillbook.plans.joins import join_groups
-from tillbook.plans.scratch import materialize
 from tillbook.plans.together import run_together
 from tillbook.schema import CANCELLED, COMPLETED, PENDING, RETURNED, fields
+from tillbook.sources.storage import Folder
 from tillbook.streaming.job import StreamJob
-from tillbook.streaming.stores import BatchLog, CarriedTable
+from tillbook.streaming.stores import BatchLog, SpanLog
 
 _WAITING_ORDER = fields(
     arrival_id=LongType(),
@@ -23,7 +24,10 @@ _WAITING_ORDER = fields(
     received_at=TimestampNTZType(),
 )
 _SETTLEMENT = fields(order_id=StringType(), received_at=TimestampNTZType())
-_CLOCK = fields(feed=StringType(), micros=LongType())
+
+# How far the `arrivals` and the `updates` have come and up to where deadlines have been `judged`,
+# in microseconds since 1970. A clock that has not begun is missing.
+Clocks = dict[str, int]
 
 
 class PendingTimeouts(StreamJob):
@@ -35,16 +39,22 @@ class PendingTimeouts(StreamJob):
     the later of the two feeds tells the time.
 
     A stream-stream join would pair every resend of an order with every one of its updates, and
-    would not hear the clock tick in rows that it filters out. So two small tables are carried
-    instead: the orders still waiting, and the settlements recent enough for an order yet to come.
+    would not hear the clock tick in rows that it filters out. So waiting orders and settlements are
+    appended to tables by span of time instead. Nothing in them is ever rewritten: an order is
+    judged once, when the clock passes its deadline, from the spans around it.
     """
 
     patience_hours = 24
 
-    @property
-    def _alerts(self) -> BatchLog:
-        columns = fields(_WAITING_ORDER, deadline=TimestampNTZType())
-        return BatchLog(self.spark, f"{self.folder}/alerts", columns)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions)
+        alert = fields(_WAITING_ORDER, deadline=TimestampNTZType())
+        self._alerts = BatchLog(spark, f"{folder}/alerts", alert)
+        self._flushed_alerts = BatchLog(spark, f"{folder}/flushed_alerts", alert)
+        self._orders = SpanLog(spark, f"{folder}/waiting", _WAITING_ORDER)
+        self._settlements = SpanLog(spark, f"{folder}/settlements", _SETTLEMENT)
+        self._clocks = Folder(spark, f"{folder}/clocks")
+        self._patience_micros = self.patience_hours * MICROS_PER_HOUR
 
     def writers(self, arrivals: DataFrame, updates: DataFrame) -> dict[str, DataStreamWriter]:
         status = F.col("order_status")
@@ -56,38 +66,69 @@ class PendingTimeouts(StreamJob):
         return {"alerts": self.for_each_batch(events, self._watch)}
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        # A flush counts only once its clocks are stored. Otherwise a later batch judges again.
+        flushes = [name for name in self._clocks.names() if name.endswith("-flush")]
+        flushed = self._flushed_alerts.read([int(name.removesuffix("-flush")) for name in flushes])
+        return self._alerts.read().unionByName(flushed)
+
+    def finish(self, *feeds: DataFrame) -> None:
+        """Also judge the deadlines that only the arrivals have passed. It is safe to repeat."""
+        super().finish(*feeds)
+        if batches := [int(name) for name in self._clocks.names() if name.isdigit()]:
+            clocks = self._clocks_after(last := max(batches))
+            judged, end = clocks.get("judged", -math.inf), max(clocks.values(), default=-math.inf)
+            if judged < end:
+                self._flushed_alerts.append(self._overdue(judged, end), last)
+                self._clocks.write_json(f"{last}-flush", clocks | {"judged": end})
 
     def _watch(self, events: DataFrame, batch_no: int) -> None:
-        waiting = CarriedTable(self.spark, f"{self.folder}/waiting", _WAITING_ORDER)
-        recent = CarriedTable(self.spark, f"{self.folder}/settlements", _SETTLEMENT)
-        orders = waiting.before(batch_no).union(events.where("waits").to(_WAITING_ORDER))
-        settlements = recent.before(batch_no).union(events.where("settles").to(_SETTLEMENT))
-
-        clocks = self._advance_clocks(events, batch_no)
-        deadline = F.col("received_at") + hours(self.patience_hours)
-
-        def is_passed_by(feed: str) -> Column:
-            return epoch_micros(deadline) < clocks[feed] if feed in clocks else F.lit(False)
-
-        unsettled = materialize(self._unsettled(orders, settlements))
-        overdue = unsettled.where(is_passed_by("updates")).withColumn("deadline", deadline)
-        writes = {
-            "alerts": partial(self._alerts.append, overdue, batch_no),
-            "waiting": partial(waiting.save, unsettled.where(~is_passed_by("updates")), batch_no),
-            "recent": partial(recent.save, settlements.where(~is_passed_by("arrivals")), batch_no),
+        micros = epoch_micros(F.col("received_at"))
+        placed = events.withColumn("span", self._span())
+        receipts = events.groupBy("feed").agg(F.max(micros), F.min(F.when(F.col("waits"), micros)))
+        jobs = {
+            "receipts": receipts.collect,
+            "orders": partial(self._orders.append, placed.where("waits"), batch_no),
+            "settlements": partial(self._settlements.append, placed.where("settles"), batch_no),
         }
-        run_together(self.spark, writes)
-
-    def _advance_clocks(self, events: DataFrame, batch_no: int) -> dict[str, int]:
-        """How far each feed that has begun is complete, in microseconds since 1970."""
-        stored = CarriedTable(self.spark, f"{self.folder}/clocks", _CLOCK)
-        receipts = events.select("feed", epoch_micros(F.col("received_at")).alias("micros"))
-        feeds = stored.before(batch_no).union(receipts).groupBy("feed")
-        clocks = dict(stored.save(feeds.agg(F.max("micros").alias("micros")), batch_no).collect())
-        if self.input_has_ended and clocks:
-            clocks["updates"] = max(clocks.values())
-        return clocks
+        feeds = run_together(self.spark, jobs)["receipts"]
+
+        clocks = self._clocks_after(batch_no - 1)
+        judged = clocks.get("judged", -math.inf)
+        for feed, latest, _ in feeds:
+            clocks[feed] = max(latest, clocks.get(feed, latest))
+        if (until := max(judged, clocks.get("updates", -math.inf))) > -math.inf:
+            clocks["judged"] = until
+            overdue = self._overdue(judged, until)
+            # Arrivals that lag behind may bring deadlines which the clock has passed already.
+            for _, _, earliest in feeds:
+                if earliest is not None and earliest + self._patience_micros < judged:
+                    overdue = overdue.union(self._overdue(earliest, judged, batch_no))
+            self._alerts.append(overdue, batch_no)
+        if not self._clocks.has(str(batch_no)):
+            self._clocks.write_json(str(batch_no), clocks)
+
+    def _clocks_after(self, batch_no: int) -> Clocks:
+        for name in (f"{batch_no}-flush", str(batch_no)):
+            if self._clocks.has(name):
+                return self._clocks.read_json(name)
+        return {}
+
+    def _overdue(self, since: float, until: int, batch_no: int | None = None) -> DataFrame:
+        """The unsettled orders, of one batch or all, that are due from `since` up to `until`."""
+        patience = self._patience_micros
+        first, last = since / patience - 2, until // patience - 1
+        deadline = F.col("received_at") + hours(self.patience_hours)
+        orders = self._orders.read(first, last).where(epoch_micros(deadline) < until)
+        if since > -math.inf:
+            orders = orders.where(epoch_micros(deadline) >= since)
+        if batch_no is not None:
+            orders = orders.where(F.col("batch") == batch_no)
+        unsettled = self._unsettled(orders, self._settlements.read(first - 1, last + 1))
+        return unsettled.withColumn("deadline", deadline)
+
+    def _span(self) -> Column:
+        micros, patience = epoch_micros(F.col("received_at")), F.lit(self._patience_micros)
+        return F.call_function("div", micros - F.pmod(micros, patience), patience)
 
     def _unsettled(self, orders: DataFrame, settlements: DataFrame) -> DataFrame:
         """The orders with no settlement in reach, found with one lookup per order.
@@ -97,24 +138,17 @@ class PendingTimeouts(StreamJob):
         say all that its settlements cover there.
         """
         received, patience, shift = F.col("received_at"), hours(self.patience_hours), F.col("shift")
-        span_micros = self.patience_hours * MICROS_PER_HOUR
-
-        def span_start(offset: Column) -> Column:
-            micros = epoch_micros(received)
-            return micros - F.pmod(micros, F.lit(span_micros)) + offset.cast("long") * span_micros
-
         cover = (
             settlements.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("order_id", span_start(shift).alias("span"))
+            .groupBy("order_id", (F.col("span") + shift).alias("span"))
             .agg(
                 F.max(F.when(shift >= 0, received + patience)).alias("covered_until"),
                 F.min(F.when(shift < 0, received - patience)).alias("covered_from"),
             )
         )
         is_settled = (received <= F.col("covered_until")) | (received >= F.col("covered_from"))
-        placed = orders.withColumn("span", span_start(F.lit(0)))
         return (
-            join_groups(placed, cover, ["order_id", "span"])
+            join_groups(orders, cover, ["order_id", "span"])
             .where(~is_settled.eqNullSafe(True))
             .select(*orders.columns)
         )

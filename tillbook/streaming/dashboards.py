@@ -10,11 +10,10 @@ from tillbook.functions.timestamps import from_instant
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import clean_orders, sales
 from tillbook.operators.products import PRODUCT, top_ranks
-from tillbook.plans.scratch import write_table
 from tillbook.schema import MONEY_TOTAL, fields
 from tillbook.streaming.job import STATE_ON_DISK, StreamJob
 from tillbook.streaming.lateness import is_in_time, with_event_time
-from tillbook.streaming.stores import upsert_totals
+from tillbook.streaming.stores import ReplacedTable, upsert_totals
 
 # In update mode a batch without data emits nothing, so closed windows can wait for the next one.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -49,13 +48,11 @@ class CategoryKpis(StreamJob):
                 F.count("customer_id").alias("unique_customers"),
             )
         )
-        return {"kpis": figures.writeStream.foreachBatch(self._store).outputMode("complete")}
+        table = ReplacedTable(self.spark, f"{self.folder}/kpis")
+        return {"kpis": figures.writeStream.foreachBatch(table.replace).outputMode("complete")}
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/kpis")
-
-    def _store(self, figures: DataFrame, batch_no: int) -> None:
-        write_table(figures, f"{self.folder}/kpis")
+        return ReplacedTable(self.spark, f"{self.folder}/kpis").read()
 
 
 class HourlyRevenue(StreamJob):

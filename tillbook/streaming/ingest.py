@@ -1,5 +1,7 @@
 """Streams that store orders: from CSV exports, without resends, or merged with their changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,8 +19,9 @@ from tillbook.streaming.stores import BatchLog
 class ExportsToLake(StreamJob):
     """Cleans raw orders and appends them to a lake partitioned by category, exactly once.
 
-    Spark's file sink logs the files of every finished batch, and Spark reads only those. Leave
-    this lake to the stream, therefore: files written by anything else would not be seen.
+    Each micro-batch adds one file to a category, or several to a large one, and the lake keeps a
+    receipt for it. It is an ordinary lake: between two runs of the job it can be merged into,
+    erased from and compacted.
     """
 
     @property
@@ -27,12 +30,24 @@ class ExportsToLake(StreamJob):
         return Lake(self.spark, f"{self.folder}/lake")
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = lake_rows(raw).writeStream.format("parquet").option("path", self.lake.path)
-        return {"lake": writer.partitionBy(*self.lake.partition_by)}
+        return {"lake": lake_rows(raw).writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
+        self.lake.prepare()
         return self.lake.read()
 
+    def _add(self, rows: DataFrame, batch_no: int) -> None:
+        lake = replace(self.lake, spark=rows.sparkSession)
+        lake.patch((), rows.to(lake.schema), receipt=f"batch-{batch_no}")
+
+
+class ArrivalsToLake(ExportsToLake):
+    """The same for the feed of arrivals, into a lake by date that keeps their `arrival_id`."""
+
+    @property
+    def lake(self) -> Lake:
+        return Lake(self.spark, f"{self.folder}/lake", BY_DATE, VERSIONED_ORDER)
+
 
 class OrderDeduplication(StreamJob):
     """Passes on the first valid arrival of every order, however much later it is sent again.

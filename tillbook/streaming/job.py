@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.plans.scratch import scratch_path, scratch_scope
-from tillbook.session import default_settings
+from tillbook.session import default_settings, forced_settings
 
 # For state with an entry per order or customer, which would outgrow the executors' memory. Only
 # a batch's changes to it are copied to the checkpoint.
@@ -27,15 +27,17 @@ STATE_ON_DISK = MappingProxyType(
 class StreamJob(ABC):
     """A streaming job that keeps its outputs, state and progress in `folder`.
 
-    A new object on the same folder carries on where the last one stopped.
+    A new object on the same folder carries on where the last one stopped. The first start fixes
+    the number of `state_partitions` for good, so choose it for the largest load to come. By default
+    it is the session's number of shuffle partitions.
     """
 
     settings: Mapping[str, str] = MappingProxyType({})
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
-        self.input_has_ended = False
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def writers(self, *feeds: DataFrame) -> dict[str, DataStreamWriter]:
@@ -46,13 +48,9 @@ class StreamJob(ABC):
         """The job's result so far, read from what it has stored."""
 
     def start(self, *feeds: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start the job on streaming `feeds`, with a trigger like `processingTime="1 minute"`.
-
-        The first start fixes the number of state partitions for good: one per core, unless the
-        session sets `spark.sql.shuffle.partitions`.
-        """
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.shuffle.partitions": cores, **self.settings}):
+        """Start the job on streaming `feeds`, with a trigger like `processingTime="1 minute"`."""
+        partitions = {"spark.sql.shuffle.partitions": self.state_partitions}
+        with default_settings(self.spark, self.settings), forced_settings(self.spark, partitions):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", self.checkpoint(name))
@@ -71,8 +69,7 @@ class StreamJob(ABC):
                 query.stop()
 
     def finish(self, *feeds: DataFrame) -> None:
-        """`catch_up` on the last of the input, so that the job need not wait for a slower feed."""
-        self.input_has_ended = True
+        """`catch_up` on all input there is, then emit whatever was only waiting for more of it."""
         self.catch_up(*feeds)
 
     def checkpoint(self, name: str) -> str:

@@ -4,7 +4,9 @@ The history is delivered to a watched folder in waves. The job is started afresh
 has only its saved progress to go on, just as when a scheduler runs it.
 """
 
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -12,23 +14,35 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.csv_exports import stream_exports
 from tillbook.sources.deliveries import delivered, delivery_spans
+from tillbook.sources.inboxes import watcher
 from tillbook.sources.line_archive import unpack_exports
+from tillbook.sources.storage import Folder
 from tillbook.streaming.job import StreamJob
 
 
-def replay_feeds(job: StreamJob, feeds: Sequence[DataFrame], inbox: str, waves: int = 2) -> None:
-    """Run `job` over tables with a `received_at`, delivered in order in `waves` of whole days."""
+def replay_feeds(
+    job: StreamJob,
+    feeds: Sequence[DataFrame],
+    inbox: str,
+    waves: int = 2,
+    between_waves: Callable[[date], object] = lambda last_day: None,
+) -> None:
+    """Run `job` over tables with a `received_at`, delivered in order in `waves` of whole days.
+
+    While the job is stopped, `between_waves` is called with the last day delivered so far.
+    """
 
     def deliver(wave: Sequence[DataFrame]) -> Iterator[DataFrame]:
         for number, rows in enumerate(wave):
             folder = f"{inbox}/feed-{number}"
-            rows.write.mode("append").parquet(folder)
-            yield job.spark.readStream.schema(rows.schema).parquet(folder)
+            _add_in_order(rows, Folder(job.spark, folder))
+            yield watcher(job.spark).schema(rows.schema).parquet(folder)
 
     spans = delivery_spans(waves, *feeds)
     *earlier, last = [[delivered(feed, *span) for feed in feeds] for span in spans] or [feeds]
-    for wave in earlier:
+    for wave, (_, last_day) in zip(earlier, spans):
         job.catch_up(*deliver(wave))
+        between_waves(last_day)
     job.finish(*deliver(last))
 
 
@@ -39,3 +53,12 @@ def replay_exports(job: StreamJob, lines: DataFrame, inbox: str, waves: int = 2)
     for start, end in pairwise(bounds):
         unpack_exports(lines.where(f"file_id >= {start} AND file_id < {end}"), inbox)
         job.catch_up(stream_exports(job.spark, inbox))
+
+
+def _add_in_order(rows: DataFrame, inbox: Folder) -> None:
+    """Add files that are the older the earlier their rows were received, as a live feed's are."""
+    earlier = set(inbox.names())
+    rows.repartitionByRange("received_at").write.mode("append").parquet(inbox.path)
+    added = [name for name in inbox.names() if name not in earlier]
+    for millis, name in enumerate(added, int(time.time() * 1000) - len(added)):
+        inbox.set_modified(name, millis)

@@ -4,13 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from tillbook.lake.partitions import Partition, partitions_of
+from tillbook.lake.partitions import Partition, files_of, in_partitions, partitions_of
 from tillbook.lake.table import Lake
 from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import empty_table, write_table
-from tillbook.sources.storage import Folder
+from tillbook.schema import fields
+from tillbook.sources.storage import Folder, OwnFolder
+
+_COMPLETE = "complete.json"
 
 
 @dataclass(frozen=True)
@@ -25,37 +29,67 @@ class BatchLog:
         """Store the rows that a batch emits."""
         write_table(rows.to(self.schema), f"{self.path}/batch={batch_no}")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some `batches`, or of all."""
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
+        rows = self.spark.read.schema(fields(self.schema, batch=LongType())).parquet(self.path)
+        return (rows if batches is None else rows.where(F.col("batch").isin(batches))).drop("batch")
 
 
-@dataclass(frozen=True)
-class CarriedTable:
-    """State that each micro-batch hands to the next.
+class ReplacedTable:
+    """A table that each micro-batch replaces whole, without disturbing its readers.
 
-    Batches write to two folders in turn. A batch begins only once the one before is committed,
-    so a retry always finds the state that its first attempt started from.
+    Every version gets a new folder and counts once it is complete. Of those that this object
+    wrote, the last `versions_kept` stay for readers who are still at work.
     """
 
+    def __init__(self, spark: SparkSession, path: str, versions_kept: int = 20):
+        self._root = Folder(spark, path)
+        self._versions_kept = versions_kept
+        self._written: list[OwnFolder] = []
+
+    def replace(self, rows: DataFrame, batch_no: int) -> None:
+        """Store a batch's version."""
+        self._written.append(self._root.new_child(f"batch-{batch_no:012}"))
+        rows.write.parquet(f"{self._written[-1].path}/rows")
+        self._written[-1].write_json(_COMPLETE, {})
+        while len(self._written) > self._versions_kept:
+            self._written.pop(0).remove()
+
+    def read(self) -> DataFrame:
+        """The newest complete version."""
+        for version in map(self._root.child, reversed(self._root.names())):
+            if version.has(_COMPLETE):
+                return self._root.spark.read.parquet(f"{version.path}/rows")
+        raise FileNotFoundError(f"no batch has been stored in {self._root.path} yet")
+
+
+@dataclass(frozen=True)
+class SpanLog:
+    """Rows that micro-batches add, by their `span` of time, so that old ones are not read again."""
+
     spark: SparkSession
     path: str
     schema: StructType
 
-    def before(self, batch_no: int) -> DataFrame:
-        """The state that the previous batch left."""
-        if batch_no == 0:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._slot(batch_no - 1))
-
-    def save(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Leave `rows` to the next batch, as every batch must. Returns them as stored."""
-        return write_table(rows.to(self.schema), self._slot(batch_no))
-
-    def _slot(self, batch_no: int) -> str:
-        return f"{self.path}/{'odd' if batch_no % 2 else 'even'}"
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Store a batch's rows, in the place of any that an earlier attempt at it stored."""
+        spans = rows.select(*self.schema.names, "span", F.lit(batch_no).alias("batch"))
+        writer = spans.hint("rebalance", "span").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["span", "batch"])
+
+    def read(self, first: float, last: float) -> DataFrame:
+        """The rows of the spans from `first` through `last`, with their `span` and `batch`."""
+        columns = fields(self.schema, span=LongType(), batch=LongType())
+        folders = [
+            f"{self.path}/{name}"
+            for name in Folder(self.spark, self.path).names()
+            if name.startswith("span=") and first <= int(name.removeprefix("span=")) <= last
+        ]
+        if not folders:
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(columns).option("basePath", self.path).parquet(*folders)
 
 
 def upsert_totals(table: Lake, totals: DataFrame, keys: Sequence[str]) -> set[Partition]:
@@ -63,6 +97,7 @@ def upsert_totals(table: Lake, totals: DataFrame, keys: Sequence[str]) -> set[Pa
     table.prepare()
     touched = partitions_of(totals, table.partition_by)
     if touched:
-        unchanged = join_groups(table.read(touched), totals, keys, "left_anti")
-        table.rewrite(touched, unchanged.unionByName(totals))
+        stored = table.read_with_files().where(in_partitions(table.partition_by, touched))
+        unchanged = join_groups(stored.drop("file"), totals, keys, "left_anti")
+        table.patch(files_of(stored), unchanged.unionByName(totals))
     return touched
