@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.batch import run_batch
-from tillbook.lake import inspection, landing, loading, maintenance, merging
+from tillbook.lake import inspection, landing, loading, maintenance, merging, upkeep
 from tillbook.lake.kpi_table import KpiTable
+from tillbook.lake.layers import LayeredLake
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
 from tillbook.lake.snapshots import SnapshotLake
 from tillbook.lake.table import Lake
@@ -20,9 +21,11 @@ from tillbook.operators.csv_checks import check_headers
 from tillbook.operators.views import run_sql
 from tillbook.plans.explain import describe_plan
 from tillbook.queries.catalog import all_queries
+from tillbook.releases import DailyReleases
 from tillbook.schema import ACCOUNT, ARRIVAL, ORDER, UPDATE, fields
 from tillbook.session import build_session
 from tillbook.sources.csv_exports import read_exports, read_lines, stream_exports
+from tillbook.sources.inboxes import watcher
 from tillbook.streaming import alerts, customers, dashboards, ingest
 
 log = logging.getLogger("tillbook")
@@ -30,6 +33,7 @@ log = logging.getLogger("tillbook")
 # Every streaming job, with the kinds of feed that it watches.
 STREAM_JOBS = {
     "exports-to-lake": (ingest.ExportsToLake, ["exports"]),
+    "arrivals-to-lake": (ingest.ArrivalsToLake, ["arrivals"]),
     "deduplication": (ingest.OrderDeduplication, ["arrivals"]),
     "status-upsert": (ingest.StatusUpsert, ["updates"]),
     "category-kpis": (dashboards.CategoryKpis, ["arrivals"]),
@@ -87,6 +91,44 @@ def _check(spark: SparkSession, args: Arguments) -> None:
     _show("quarantine", landing.land_lines(lines, f"{args.output}/landing").quarantined, args)
 
 
+def _retry(spark: SparkSession, args: Arguments) -> None:
+    """Repair the lines that check quarantined, and accept those that now pass."""
+    print(landing.replay_quarantine(spark, f"{args.output}/landing"))
+
+
+def _daily(spark: SparkSession, args: Arguments) -> None:
+    """Add a day's orders and changes, and release the lake together with its reports."""
+    job = DailyReleases(spark, args.folder)
+    if args.history:
+        job.seed(spark.read.schema(ORDER).parquet(args.history))
+    arrivals = spark.read.schema(ARRIVAL).parquet(args.arrivals)
+    updates = spark.read.schema(UPDATE).parquet(args.updates)
+    release = job.run_day(date.fromisoformat(args.day), arrivals, updates)
+    _show("category_kpis", release.report("category_kpis"), args)
+
+
+def _layer(spark: SparkSession, args: Arguments) -> None:
+    """Merge a named delivery of updates into a lake whose files are never rewritten."""
+    lake = LayeredLake(spark, args.lake)
+    if args.history:
+        lake.add(spark.read.schema(ORDER).parquet(args.history), "history")
+    lake.merge(spark.read.schema(UPDATE).parquet(args.updates), args.name, keep_stale=True)
+    _show("ledger", lake.ledger(), args)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take back a delivery that layer merged."""
+    _show("orders", LayeredLake(spark, args.lake).withdraw(args.name), args)
+
+
+def _upkeep(spark: SparkSession, args: Arguments) -> None:
+    """Merge updates into a streamed lake, erase personal details and compact it."""
+    updates = spark.read.schema(UPDATE).parquet(args.updates)
+    accounts = spark.read.schema(ACCOUNT).parquet(args.accounts)
+    done = upkeep.keep_up(Lake.open_for_writing(spark, args.lake), updates, accounts)
+    _show("files", done.files, args)
+
+
 def _inspect(spark: SparkSession, args: Arguments) -> None:
     """Describe a lake's columns, partitions and categories, and show its first rows."""
     lake = Lake.open(spark, args.lake)
@@ -171,8 +213,8 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     """Erase from a lake the names and cities of customers who asked for it."""
     accounts = spark.read.schema(ACCOUNT).parquet(args.accounts)
     lake = Lake.open_for_writing(spark, args.lake)
-    rewritten = maintenance.erase_personal_details(lake, accounts)
-    log.info("rewrote %d partitions", len(rewritten))
+    changed = maintenance.erase_personal_details(lake, accounts)
+    log.info("replaced files in %d partitions", len(changed))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -182,16 +224,16 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         raise ValueError(f"{args.name} watches these folders: {', '.join(kinds)}")
     watch = {
         "exports": lambda folder: stream_exports(spark, folder),
-        "arrivals": spark.readStream.schema(ARRIVAL).parquet,
-        "updates": spark.readStream.schema(UPDATE).parquet,
+        "arrivals": watcher(spark).schema(ARRIVAL).parquet,
+        "updates": watcher(spark).schema(UPDATE).parquet,
     }
-    job = job_type(spark, args.folder)
+    job = job_type(spark, args.folder, args.state_partitions)
     feeds = [watch[kind](inbox) for kind, inbox in zip(kinds, args.inbox)]
     if args.every:
         job.start(*feeds, processingTime=args.every)
         spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(*feeds)
+        (job.finish if args.finish else job.catch_up)(*feeds)
         _show(args.name, job.result(), args)
 
 
@@ -228,6 +270,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run, "csv", "output")
     command("check", _check, "csv", "output")
+    command("retry", _retry, "output")
+    daily = command("daily", _daily, "day", "arrivals", "updates", "folder")
+    for options in (daily, command("layer", _layer, "updates", "lake", "name")):
+        options.add_argument("--history", help="raw orders to store first, unless that is done")
+    command("withdraw", _withdraw, "lake", "name")
+    command("upkeep", _upkeep, "updates", "accounts", "lake")
     command("inspect", _inspect, "lake").add_argument(
         "--output", help="save the first 50 rows as CSV in OUTPUT/preview"
     )
@@ -261,5 +309,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("folder", help="where the job keeps its outputs and progress")
     stream.add_argument("inbox", nargs="+", help="the folder to watch; arrivals before updates")
-    stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
+    ending.add_argument("--finish", action="store_true", help="do not wait for a silent feed")
     return parser

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import total, with_doubles
 from tillbook.lake import inspection, loading, maintenance
 from tillbook.lake.kpi_table import KpiTable
+from tillbook.lake.layers import LayeredLake
 from tillbook.lake.merging import VERSIONED_ORDER, merge_updates
-from tillbook.lake.partitions import BY_CATEGORY, BY_DATE, BY_DATE_AND_CATEGORY
+from tillbook.lake.partitions import BY_CATEGORY, BY_DATE, BY_DATE_AND_CATEGORY, BY_MONTH
 from tillbook.lake.snapshots import Snapshot, SnapshotLake
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import clean_orders
@@ -18,12 +19,16 @@ from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import scratch_path
 from tillbook.plans.together import run_together
 from tillbook.queries.inputs import feeds, raw_history
+from tillbook.releases import DailyReleases
 from tillbook.schema import CLEAN_ORDER
 from tillbook.sources.deliveries import delivered, delivery_dates, delivery_spans
 from tillbook.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_RELEASE_FIGURES = """release_date date, category string, lake_rows long, completed_orders long,
+    total_net_revenue double, unique_customers long"""
+
 
 def lake_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned orders as a lake with one folder per category, and read it back."""
@@ -98,6 +103,36 @@ def late_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(lake.read().select(*CLEAN_ORDER.names, "update_id"))
 
 
+def immutable_lake_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of merging each day's changes into a lake whose files are never rewritten."""
+    lake, _ = _layered_lake(spark, data_dir, keep_stale=False)
+    ledger = lake.ledger().withColumn("delivery", F.to_date("delivery"))
+    return with_doubles(ledger.withColumnRenamed("delivery", "merge_date"))
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that change when the middle one of all merged deliveries is withdrawn."""
+    lake, deliveries = _layered_lake(spark, data_dir, keep_stale=True)
+    if not deliveries:
+        deliveries = [lake.merge(read_table(spark, data_dir, "order_updates"), "nothing").name]
+    return with_doubles(lake.withdraw(deliveries[(len(deliveries) - 1) // 2]))
+
+
+def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job for every day of the feeds, and return each release's category figures."""
+    job = DailyReleases(spark, scratch_path(spark, "releases"))
+    job.seed(raw_history(spark, data_dir))
+    arrivals, updates = feeds(spark, data_dir)
+    for day in delivery_dates(arrivals, updates):
+        job.run_day(day, arrivals, updates)
+    figures = spark.createDataFrame([], _RELEASE_FIGURES)
+    for release in job.releases():
+        rows = release.report("category_rows").withColumn("release_date", F.lit(release.day))
+        own = with_doubles(join_groups(rows, release.report("category_kpis"), BY_CATEGORY))
+        figures = figures.union(own.select(*figures.columns))
+    return figures.fillna(0, ["completed_orders", "unique_customers"])
+
+
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily category figures, refreshed for each day's orders and changes; the last day twice."""
     arrivals, updates = feeds(spark, data_dir)
@@ -181,7 +216,7 @@ def lake_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_name_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after the names and cities of customers who asked for it have been erased."""
-    lake = _history_lake(spark, data_dir)
+    lake = _history_lake(spark, data_dir, BY_DATE)
     maintenance.erase_personal_details(lake, read_table(spark, data_dir, "customer_accounts"))
     return with_doubles(lake.read())
 
@@ -194,5 +229,16 @@ def _history_lake(
     return lake
 
 
+def _layered_lake(
+    spark: SparkSession, data_dir: str, keep_stale: bool
+) -> tuple[LayeredLake, list[str]]:
+    """The history with every day's updates merged, and the names of these deliveries."""
+    lake = LayeredLake(spark, scratch_path(spark, "layers"), BY_MONTH)
+    lake.add(raw_history(spark, data_dir), "history")
+    updates = read_table(spark, data_dir, "order_updates")
+    days = delivery_dates(updates)
+    return lake, [lake.merge(delivered(updates, day), str(day), keep_stale).name for day in days]
+
+
 def _arrival_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_path(spark, "lake"), BY_DATE_AND_CATEGORY, loading.LOADED_ARRIVAL)
