@@ -55,6 +55,13 @@ def test_encoding_by_pre_tokens_gives_the_ids_of_whole_texts(name):
     assert len(tokenizer.pre_tokens(pa.array(["One, two three"])).values) >= 3
 
 
+@pytest.mark.parametrize("texts", [["HE", "é"], ["<|endof", "text|>"]])
+def test_a_text_s_pre_tokens_do_not_depend_on_the_next_row(texts):
+    tokenizer = Tokenizer(Path(tokenizer_file(WORD_BPE)).read_text(encoding="utf-8"))
+    first, second = (tokenizer.pre_tokens(pa.array([text])).values.to_pylist() for text in texts)
+    assert tokenizer.pre_tokens(pa.array(texts)).values.to_pylist() == first + second
+
+
 def test_a_tokenizer_of_an_unknown_kind_gets_whole_texts():
     settings = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text(encoding="utf-8"))
     settings["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}

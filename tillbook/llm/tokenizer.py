@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -93,8 +94,10 @@ class Tokenizer:
         self.largest_id = max(self._library.get_vocab().values())
 
     def pre_tokens(self, texts: pa.Array) -> Words:
-        """The parts of each text that can be encoded one by one."""
-        raw, bounds = text_bytes(texts)
+        """The parts of each text that can be encoded one by one. They depend on it alone."""
+        texts = texts.cast(pa.string()).fill_null("")
+        # A space after each text keeps the rules below from seeing the next one.
+        raw, bounds = text_bytes(pc.binary_join_element_wise(texts, "", " "))
         lowered = raw.lower()
         hidden = lowered
         for special in self._specials:
@@ -105,7 +108,9 @@ class Tokenizer:
 
         data = np.frombuffer(raw, np.uint8)
         if not self._cutting.ignores_spaces_and_case:
-            return gather_words(data, bounds, np.ones(len(data), bool), begins)
+            inside = np.ones(len(data), bool)
+            inside[bounds[1:] - 1] = False
+            return gather_words(data, bounds, inside, begins)
         # A capital keeps its case before an accent, as only one of its cases may combine with it.
         keeps_case = (classes == _OPAQUE) | (np.roll(classes, -1) == _OPAQUE)
         data = np.where(keeps_case, data, np.frombuffer(lowered, np.uint8))
