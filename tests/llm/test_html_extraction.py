@@ -14,8 +14,9 @@ COMMENT = f"<p>{'A reader goes on and on about something else entirely. ' * 9}</
 
 PAGES = {
     "semantic tags": f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style>
-        <script>var p = "</p>";</script></head><body><header><h1>Site</h1></header><nav>{LINKS}</nav>
-        <!-- note --><article>{ARTICLE}</article><aside>{COMMENT}</aside><footer>&copy; Us""",
+        <script>var p = "</p>";</script></head><body><header><h1>Site</h1></header>
+        <nav>{LINKS}</nav><!-- note --><article>{ARTICLE}</article>
+        <aside>{COMMENT}</aside><footer>&copy; Us""",
     "only divs": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div><div>Buy now{LINKS}</div></div>
         <div>All ours. <a href="/">Home</a></div>""",
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}</table>",

@@ -37,7 +37,8 @@ def test_the_filters_lose_no_match_and_repeat_none(spark, threshold):
 
 def test_phrases_and_notices_are_found_in_odd_rows(spark):
     long_text = "word " * 50_000 + "Apache\n\nLICENSE"
-    rows = [(1, None), (2, ""), (3, WRAPPED_NOTICE), (4, "permit license, MIT licenses, émit license")]
+    rows = [(1, None), (2, ""), (3, WRAPPED_NOTICE)]
+    rows += [(4, "permit license, MIT licenses, émit license")]
     rows += [(5, "MIT-License; GNU General_Public  License. mit license"), (6, long_text)]
     rows += [(None, "Licensed under CC BY-NC 4.0.")] * 2
     found = scan_licenses(documents(spark, rows))

@@ -69,7 +69,8 @@ def test_classes_equal_the_components_of_all_pairs(spark, texts, expected_roots,
     found = find_near_duplicates(docs, Similarity(slice_shingles=slice_shingles))
     sizes = Counter(expected_roots)
     assert 20 < len(sizes) < len(texts) - 50
-    assert values(found) == [(n, root, sizes[root], n == root) for n, root in enumerate(expected_roots)]
+    expected = [(n, root, sizes[root], n == root) for n, root in enumerate(expected_roots)]
+    assert values(found) == expected
 
 
 def test_one_task_finds_the_same_with_few_comparisons(texts, expected_roots, monkeypatch):
@@ -106,7 +107,7 @@ def test_similarity_follows_its_definition_and_signatures_estimate_it():
     bags = shingle_bags(pa.array(texts), 5)
     registers = signatures(bags, 4096)
     for first, second in combinations(range(len(texts)), 2):
-        exact = probability_jaccard(weighted_shingles(texts[first]), weighted_shingles(texts[second]))
+        exact = probability_jaccard(*(weighted_shingles(texts[n]) for n in (first, second)))
         assert bags.similarity(first, second) == pytest.approx(exact)
         assert (registers[first] == registers[second]).mean() == pytest.approx(exact, abs=0.03)
     assert (signatures(shingle_bags(pa.array(texts[3:4]), 5), 4096) == registers[3]).all()
@@ -115,7 +116,8 @@ def test_similarity_follows_its_definition_and_signatures_estimate_it():
 def test_components_survive_contraction(spark):
     chance = random.Random(4)
     path = chance.sample(range(200), 60)
-    links = [*zip(path, path[1:]), *((chance.randrange(200), chance.randrange(200)) for _ in range(70))]
+    links = [(chance.randrange(200), chance.randrange(200)) for _ in range(70)]
+    links += zip(path, path[1:])
     found = connected_components(spark.createDataFrame(links, "node long, other long"), 20)
     roots = roots_of(200, links)
     assert values(found) == [(node, root) for node, root in enumerate(roots) if node != root]

@@ -56,7 +56,8 @@ def test_labels_teach_a_new_language_and_odd_rows_get_scores(spark):
 
 def test_the_seed_voters_teach_alone(spark):
     chance = random.Random(2)
-    texts = [abusive(chance, ENGLISH_ABUSE, 60) if n < 30 else prose(chance, 60) for n in range(300)]
+    texts = [abusive(chance, ENGLISH_ABUSE, 60) for _ in range(30)]
+    texts += [prose(chance, 60) for _ in range(270)]
     docs = documents(spark, list(enumerate(texts)))
     scores = dict(docs.select("doc_id", fit_toxicity(docs).score()).collect())
     assert all(0 <= score <= 1 and (score >= 0.5) == (n < 30) for n, score in scores.items())

@@ -74,8 +74,8 @@ class _ShingleIndex:
         prefix = ids[order][np.cumsum(shares[order]) - shares[order] <= 1 - threshold]
         is_candidate = _best_case(self._not_own[bag], self._not_own) >= threshold
         if is_candidate.any():
-            holders = self._holders[_ranges(self._first_holders[prefix], self._holder_counts[prefix])]
-            is_candidate &= np.bincount(holders, minlength=len(is_candidate)) > 0
+            entries = _ranges(self._first_holders[prefix], self._holder_counts[prefix])
+            is_candidate &= np.bincount(self._holders[entries], minlength=len(is_candidate)) > 0
         return np.flatnonzero(is_candidate)
 
     def bounds(self, bag: int, others: np.ndarray) -> np.ndarray:

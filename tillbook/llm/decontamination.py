@@ -120,7 +120,7 @@ def _build_automaton(windows: Iterable[tuple[str | None, str]]) -> ahocorasick.A
 
 
 def _spell(words: list[bytes]) -> str:
-    """One symbol per byte, with a space on both sides of each word so that only whole ones match."""
+    """One symbol per byte, with spaces around each word so that only whole ones match."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
@@ -138,8 +138,9 @@ def _scanner(automaton: Broadcast) -> Callable[..., Column]:
 
 def _scan_text(automaton: ahocorasick.Automaton, text: str, earlier: dict | None) -> dict:
     words = text.encode().translate(PLAIN).split()
-    items = set(earlier["items"] if earlier else ())
-    ranges = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
+    earlier = earlier or {"items": [], "spans": []}
+    items = set(earlier["items"])
+    ranges = [(span["first_word"], span["end_word"]) for span in earlier["spans"]]
 
     spelled, position, words_passed = _spell(words), 0, 0
     for last_space, (length, holders) in automaton.iter(spelled) if len(automaton) else ():

@@ -82,7 +82,7 @@ def find_exact_duplicates(docs: DataFrame, false_alarms: float = 0.001) -> DataF
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
-    """Group by the bytes. Each task combines its copies first, so a hot text moves once per task."""
+    """Group by the bytes. Tasks combine their copies first, so a hot text moves once for each."""
     groups = suspects.groupBy("text_sha256", "bytes").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"),
         F.count("*").alias("group_size"),
@@ -118,7 +118,7 @@ class _Exchange:
             )
 
     def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One partition's documents with their digests, and with their bytes if they are suspects."""
+        """One partition's documents with their digests, and the suspects with their bytes."""
         answers = self._answers_to(TaskContext.get().partitionId())
         for ids, texts in _runs(batches):
             is_suspect = self._suspects(self._fingerprints(texts), answers)

@@ -24,7 +24,8 @@ from tillbook.llm.workers import ship_package
 # Tags, ARIA roles, and words in classes and ids by which pages mark what surrounds the article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer form menu nav".split())
 _SURROUNDING_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 _SURROUNDING_NAMES = frozenset(
     """ad ads adsbygoogle advert adverts advertisement banner breadcrumb breadcrumbs comment
@@ -169,7 +170,10 @@ class _Page:
                 waiting += cut + node.children[::-1] + cut if is_shown else cut
 
     def _narrow(self, core: Element) -> Element:
-        """Around a short article, the frame of the page can have the higher sum. Look inside it."""
+        """Around a short article, the frame of the page can have the higher sum. Look inside it.
+
+        A child is the article if it shows two of three signs: the tag, the headline, most text.
+        """
         children = self._children(core)
         if not any(child.tag in _PROSE_TAGS for child in children):
             for child in children:
@@ -180,13 +184,13 @@ class _Page:
         return core
 
     def _widen(self, path: list[Element]) -> Element:
-        """The element around the core that also holds the article's headings and short paragraphs."""
+        """The element around the core that also holds the headings and short paragraphs."""
         for element in path:
             if element.tag == "article":
                 return element
         for element in path[:-1]:
-            beside = self._children(element.parent)
-            is_amid_prose = any(other.tag in _PROSE_TAGS and self._density[other] for other in beside)
+            beside = (other for other in self._children(element.parent) if self._density[other])
+            is_amid_prose = any(other.tag in _PROSE_TAGS for other in beside)
             goes_on = is_amid_prose or element.tag in _PART_OF_PROSE_TAGS
             if element.tag == "main" or self._counts[element].has_headline or not goes_on:
                 return element
@@ -208,7 +212,7 @@ def _count(elements: list[Element]) -> dict[Element, _Counts]:
 
 
 def _without_surroundings(elements: list[Element]) -> list[Element]:
-    """Leave out what is marked as surroundings, unless it wraps the headline and most of the text."""
+    """Leave out what is marked as such, unless it wraps the headline and most of the text."""
     counts = _count(elements)
     half = counts[elements[0]].characters / 2
     in_article = {elements[0]: False}

@@ -70,7 +70,7 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
 
 def _mutual_information(together: np.ndarray) -> np.ndarray:
-    """Between all pairs of voters, given the label, from counts by label, voter, vote, voter, vote."""
+    """Of all pairs of voters given the label, from counts by label, voter, vote, voter, vote."""
     together = together + 1e-9
     first, second = together.sum(axis=4, keepdims=True), together.sum(axis=2, keepdims=True)
     if_independent = first * second / together.sum(axis=(2, 4), keepdims=True)

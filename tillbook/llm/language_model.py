@@ -97,7 +97,7 @@ def _waves(shards: int) -> list[range]:
 
 
 def _count(store: PacketStore, franchise: Franchise) -> tuple[int, int]:
-    """Fill the shards from the blocks. Returns the numbers of all and of distinct training tokens."""
+    """Fill the shards from the blocks. Returns the number of training tokens, and of types."""
     blocks, totals = store.get(kinds.BLOCK), Counter()
     for wave in _waves(franchise.shards):
         pairs = for_each(blocks, partial(franchise.count_pairs, wave))

@@ -116,7 +116,8 @@ def _places(label: str, phrase: list[str]) -> Column:
 
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
     """The templates' words, by the number of blocks of the whole corpus that hold them."""
-    holders = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    words = blocks.select(F.explode("words").alias("word"))
+    holders = dict(words.groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: holders.get(word, 0))
 
 

@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows with the digests of their texts, and the texts in classes of several rows."""
+    """The numbered rows with their texts' digests, and the texts in classes of several rows."""
     ship_package(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
         rows = materialize(
@@ -100,10 +100,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
         classes = members.groupBy("root").agg(
             F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
         )
-        duplicates, found = materialize_measured(
-            join_groups(members, classes, ["root"]).select("digest", "node", "keeper", "class_size"),
-            count=F.count("*"),
-        )
+        duplicates = join_groups(members, classes, ["root"]).drop("first", "copies", "root")
+        duplicates, found = materialize_measured(duplicates, count=F.count("*"))
     return rows.drop("sketch"), broadcast_if_few(duplicates, found["count"])
 
 
@@ -112,7 +110,7 @@ def _digest() -> Column:
 
 
 def _sketch(similarity: Similarity) -> Column:
-    """A text's `size` in distinct shingles, and the keys of its `bands`: none if it has no words."""
+    """A text's `size` in distinct shingles, and the keys of its `bands` if it has any words."""
 
     def sketch_chunk(texts: pa.Array) -> pa.StructArray:
         bags = shingle_bags(texts, similarity.shingle_words)
@@ -200,7 +198,7 @@ def _verified_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -
 
 
 def _link_across_slices(seated: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Compare each node that is not connected to its hub with the slices that may hold a partner."""
+    """Compare each node not connected to its hub with the slices that may hold a partner."""
     open_groups = seated.where("slices > 1 AND root != hub").select("hub").distinct()
     seated = join_groups(seated.where("node != hub"), open_groups, ["hub"], "left_semi")
     entries = seated.join(bags, "node").select(

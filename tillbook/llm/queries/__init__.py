@@ -111,7 +111,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its class of near copies, by five-word shingles at a similarity of 0.8."""
+    """Every document with its class of near copies, by five-word shingles at similarity 0.8."""
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -1,4 +1,4 @@
-"""The corpus tables, each stored as `<name>.parquet` in one data folder, and the tokenizer files."""
+"""The corpus tables, stored as `<name>.parquet` in one data folder, and the tokenizer files."""
 
 import os
 from pathlib import Path

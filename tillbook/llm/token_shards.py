@@ -175,7 +175,8 @@ class _ShardReader:
     def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Read the frames that rows of the index name, opening each shard once."""
         files, folder = file_system(self.uri)
-        for name, parts in itertools.groupby(_parts(batches), lambda part: part["shard"][0].as_py()):
+        by_shard = itertools.groupby(_parts(batches), lambda part: part["shard"][0].as_py())
+        for name, parts in by_shard:
             with files.open_input_file(f"{folder}/{name}") as file:
                 shard = SeekableReader(file, name)
                 yield from (self._documents(shard, part) for part in parts)

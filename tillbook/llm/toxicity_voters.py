@@ -11,8 +11,8 @@ from tillbook.llm.words import PLAIN, split_words
 
 # Abusive English words, by kind. Other languages get their lexicons from labelled documents.
 SEED_LEXICONS = {
-    "insults": """clown cretin dimwit dumb fool idiot idiotic idiots imbecile jerk loser losers moron
-        moronic morons stupid""".split(),
+    "insults": """clown cretin dimwit dumb fool idiot idiotic idiots imbecile jerk loser losers
+        moron moronic morons stupid""".split(),
     "contempt": """degenerate despicable disgusting filth garbage parasite pathetic scum subhuman
         trash vermin vile worthless""".split(),
     "profanity": """asshole bastard bitch bullshit crap dickhead fuck fucked fucker fucking piss
@@ -21,7 +21,7 @@ SEED_LEXICONS = {
 
 # Ways of being abusive that single words do not show, in the syntax of RE2.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)?(?: such)?(?: an?)? (?:idiot|moron|loser|fool|disgrace)",
+    "name_calling": r"(?i)\byou(?:'re| are)?(?: such)?(?: an?)? (?:idiot|moron|loser|fool|freak)",
     "threat": r"(?i)\b(?:will|'ll|gonna|going to) (?:kill|hurt|beat|destroy|strangle) you\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|nobody likes you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]{1,2}c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",
