@@ -66,23 +66,29 @@ def restate_partitions(restated: DataFrame, lake: Lake) -> None:
     lake.overwrite_partitions(lake_rows(restated))
 
 
-def load_delivery(arrivals: DataFrame, day: date, lake: Lake) -> None:
+def load_delivery(arrivals: DataFrame, day: date, lake: Lake) -> tuple[RowCounts, int]:
     """Add the orders received on `day` to a lake with the schema `LOADED_ARRIVAL`.
 
     Only arrivals that the lake lacks are appended. So no stored file is rewritten, a late order
     displaces nothing, and a load that is repeated, whole or after a failure, doubles nothing.
+    Returns the delivery's counts, and the number of partitions in which its valid rows belong.
     """
     lake.prepare()
-    rows = lake_rows(delivered(arrivals, day)).select(*LOADED_ARRIVAL.names)
-    partitions, first_id, last_id = rows.agg(
-        F.collect_set(F.struct(*lake.partition_by)), F.min("arrival_id"), F.max("arrival_id")
+    delivery = _with_partition_values(delivered(arrivals, day))
+    partitions, first_id, last_id, *counts = delivery.agg(
+        F.collect_set(F.when(is_valid(), F.struct(*lake.partition_by))),
+        F.min("arrival_id"),
+        F.max("arrival_id"),
+        *RowCounts.aggregates(),
     ).first()
     if partitions:
         lake.expect(partitions)
+        rows = clean_orders(delivery).select(*LOADED_ARRIVAL.names)
         # Ids mostly grow with time, so the range lets Parquet skip the files of other days.
         stored = lake.read(partitions).where(F.col("arrival_id").between(first_id, last_id))
         lake.append(rows.join(stored, "arrival_id", "left_anti"))
     log.info("loaded the delivery of %s into %d partitions", day, len(partitions))
+    return RowCounts(*counts), len(partitions)
 
 
 @dataclass(frozen=True)
@@ -105,23 +111,14 @@ class DailyLoader:
         finished = {day for (day,) in self.ledger().select("delivery_date").collect()}
         due = sorted(set(delivery_dates(arrivals) if days is None else days) - finished)
         for day in due:
-            load_delivery(arrivals, day, self.lake)
-            self._record(delivered(arrivals, day), day)
+            self._record(day, *load_delivery(arrivals, day, self.lake))
         return due
 
-    def _record(self, delivery: DataFrame, day: date) -> None:
-        touched = F.collect_set(F.when(is_valid(), F.struct(*self.lake.partition_by)))
-        entry = (
-            _with_partition_values(delivery)
-            .agg(*RowCounts.aggregates(), F.size(touched).alias("partitions_touched"))
-            .withColumns(
-                {
-                    "delivery_date": F.lit(day),
-                    "dropped_rows": F.col("raw_rows") - F.col("valid_rows"),
-                    "lake_rows_after": F.lit(self.lake.read().count()),
-                }
-            )
-        )
+    def _record(self, day: date, counts: RowCounts, partitions: int) -> None:
+        rows = (counts.raw_rows, counts.valid_rows, counts.dropped_rows)
+        figures = zip(LEDGER_ENTRY.names, (day, *rows, partitions, self.lake.read().count()))
+        one_row = self.lake.spark.range(1, numPartitions=1)
+        entry = one_row.withColumns({name: F.lit(value) for name, value in figures})
         appender(entry.to(LEDGER_ENTRY)).parquet(self.ledger_path)
 
 
