@@ -141,6 +141,15 @@ def test_a_reader_always_finds_whole_figures(spark, tmp_path, deliver):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_batch_of_many_exports_adds_one_file_per_category(spark, tmp_path):
+    job, inbox = ExportsToLake(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name in "abcdef":
+        (inbox / name).write_text(f"{HEADER}\n{name},,,,Books,,1,1\n{name},,,,Toys,,1,1\n")
+    job.catch_up(stream_exports(spark, str(inbox)))
+    assert (job.result().count(), len(data_files(job.lake.path))) == (12, 2)
+
+
 def test_a_lake_of_streamed_exports_can_be_kept_up_between_runs(spark, tmp_path):
     def load(name):
         line = f"{name},c1,Ada,Oak,Books,Atlas,10,1,0,Card,PENDING,2025-01-01 10:00:00"

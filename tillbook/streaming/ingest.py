@@ -30,10 +30,10 @@ class ExportsToLake(StreamJob):
         return Lake(self.spark, f"{self.folder}/lake")
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
+        self.lake.prepare()
         return {"lake": lake_rows(raw).writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
-        self.lake.prepare()
         return self.lake.read()
 
     def _add(self, rows: DataFrame, batch_no: int) -> None:
