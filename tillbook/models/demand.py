@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import sales
@@ -34,12 +34,8 @@ def demand_forecast(
     decay = 0.5 ** (1 / half_life_days)
 
     shop = _with_first_day(history.groupBy("weekday", "day_no").agg(F.sum(units).alias("units")))
-    typical = _aged_median(shop, "weekday", units, F.col("weekday") - 7, 7, decay)
-    levels = dict(typical.collect())
-    # A shop that is younger than a week has weekdays of which it knows nothing yet.
-    unknown = sum(levels.values()) / len(levels) if levels else 0.0
-    age = -(shop.agg(F.min("first_day")).first()[0] or 0) if len(levels) < 7 else 7
-    level = F.lit([levels.get(day, unknown * (7 - day > age)) for day in range(7)])[weekday]
+    weekdays = _aged_median(shop, "weekday", units, F.col("weekday") - 7, 7, decay).collect()
+    level = F.lit(_weekday_levels(weekdays))[weekday]
 
     categories = _with_first_day(history, "category")
     shares = _aged_median(categories, "category", F.try_divide(units, level), F.lit(-1), 1, decay)
@@ -55,6 +51,17 @@ def demand_forecast(
     )
 
 
+def _weekday_levels(weekdays: list[Row]) -> list[float]:
+    """Seven typical days. A weekday that a shop is too young to have seen is like the others."""
+    levels = [0.0] * 7
+    if weekdays:
+        unseen = max(7 + weekdays[0].first_day, 0)
+        levels[:unseen] = [sum(row.median for row in weekdays) / len(weekdays)] * unseen
+    for row in weekdays:
+        levels[row.weekday] = row.median
+    return levels
+
+
 def _with_first_day(days: DataFrame, *group: str) -> DataFrame:
     """Add the `first_day` of each group's current run of sales. A group has one row per day."""
     whole = Window.partitionBy(*group)
@@ -75,8 +82,9 @@ def _aged_median(
     from_top = Window.partitionBy(group).orderBy(value.desc(), "day_no")
     weight_above = F.sum(F.pow(F.lit(decay), last_day - F.col("day_no"))).over(from_top)
     return (
-        days.withColumn("median", F.when(2 * weight_above >= whole_weight, value))
-        .groupBy(group)
+        days.where(count > 0)
+        .withColumn("median", F.when(2 * weight_above >= whole_weight, value))
+        .groupBy(group, "first_day")
         .agg(F.coalesce(F.max("median"), F.lit(0.0)).alias("median"))
     )
 
