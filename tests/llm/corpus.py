@@ -1,6 +1,7 @@
 """Building small corpora. All texts in these tests, the rude ones included, are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def words_of(text: str | None) -> list[str]:
+    """A text's plain words, by their definition."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
 def in_order(rows) -> list[tuple]:
     """Tuples in the order of `tests.rows.values`."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -1,21 +1,16 @@
 """Benchmark passages against a search that tries every window at every place."""
 
 import random
-import re
 
 import pytest
 
-from tests.llm.corpus import documents, in_order, prose
+from tests.llm.corpus import documents, in_order, prose, words_of
 from tests.rows import values
 from tillbook.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 
 QUESTION = "Which of the three rivers near Northam freezes first in winter?"
 
 
-def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-
-
 def brute_force(text, items, window):
     words, hit, found = words_of(text), set(), set()
     for item, item_text in items:

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, prose, words_of
 from tests.rows import values
 from tillbook.llm import queries
+from tillbook.llm.license_templates import PHRASES
 from tillbook.llm.tables import read_corpus_table
 from tillbook.llm.token_shards import TokenShards
 from tillbook.queries.definitions import sql_definition
@@ -72,3 +73,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 def test_the_pipeline_passes_empty_tables_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_license_phrases_are_counted_as_a_plain_search_counts_them(spark, sample_data):
+    folder = sample_data("sf0.001")
+    texts = dict(values(read_corpus_table(spark, folder, "documents"), "doc_id", "text"))
+    rows = queries.license_notices(spark, folder).collect()
+    assert len(rows) == len(texts) and any(row.n_base for row in rows)
+    for row in rows:
+        words = words_of(texts[row.doc_id])
+        places = {
+            start: label
+            for label, phrase in PHRASES
+            for start in range(len(words))
+            if words[start : start + len(words_of(phrase))] == words_of(phrase)
+        }
+        ends = min(places, default=None), max(places, default=None)
+        assert row[1:6] == (len(words), len(places), *ends, ",".join(sorted({*places.values()})))
+        assert {*places.values()} <= {*row.labels.split(",")}

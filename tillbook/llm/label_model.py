@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 50
+_ITERATIONS = 50
 # What one imagined example of each label says of how often a voter fires: more often if it is 1.
 _PRIOR_FIRING = np.array([0.02, 0.5])
 
@@ -45,7 +45,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     boost = max(counts[~is_known].sum() / max(counts[is_known].sum(), 1), 1)
     counts = np.where(is_known, counts * boost, counts)
     belief = 1 - 0.5 ** votes.sum(axis=1)
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         belief = np.where(is_known, labels, belief)
         model = _maximise(votes, counts * np.stack([1 - belief, belief]))
         belief = model.posterior(votes)

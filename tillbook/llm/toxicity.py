@@ -95,7 +95,7 @@ def fit_toxicity(
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with scratch_scope(), releasing_shuffles(spark):
         known = materialize(
-            labels.where("toxic IN (0, 1)")
+            labels.where("double(toxic) IN (0, 1)")
             .groupBy("doc_id")
             .agg(F.max("toxic").cast("int").alias("label"))
             .orderBy(F.xxhash64("doc_id"))
