@@ -19,6 +19,11 @@ PAGES = {
         <aside>{COMMENT}</aside><footer>&copy; Us""",
     "only divs": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div><div>Buy now{LINKS}</div></div>
         <div>All ours. <a href="/">Home</a></div>""",
+    "unmarked notice and comments": f"""<div><p>{SECOND} We use biscuits.</p></div>{LINKS}
+        <div>{ARTICLE}</div>
+        <div><h3>Replies</h3>{f"<div><b>Bo</b><p>{FIRST}</p></div>" * 6}</div>""",
+    "a headline apart": f"""{LINKS}<div><div class="post-header"><h1>Ice</h1></div>
+        <div><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p></div></div><p>All ours.</p>""",
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{LINKS}</table>",
     "longer comments": f"""<div class="post">{ARTICLE}</div>
         <div id="readerComments"><article>{COMMENT * 3}</article></div>""",
@@ -43,6 +48,7 @@ def test_the_article_is_found(name):
 def test_references_are_decoded_once_and_inline_markup_splits_no_word():
     html = '<p> A&amp;amp;B &lt;p&gt;\n\t caf&eacute; &#x1F600; <a href="/">li</a><i>nk</i> </p>'
     assert main_text(html) == "A&amp;B <p> café 😀 link"
+    assert main_text(f"a&#{'9' * 5000};") == "a\N{REPLACEMENT CHARACTER}"
 
 
 def test_pages_of_any_depth_and_length_are_read_whole():

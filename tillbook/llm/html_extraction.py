@@ -34,10 +34,12 @@ _SURROUNDING_NAMES = frozenset(
     sponsor sponsored subscribe widget""".split()
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
+_ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
 _PROSE_TAGS = HEADINGS | {"p", "pre"}
 _CONTAINER_TAGS = BLOCKS - _PROSE_TAGS
 _PART_OF_PROSE_TAGS = frozenset("blockquote dd dl figure li ol section tbody thead tr ul".split())
 
+_HEADLINE_WEIGHT = 4
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,8 +49,8 @@ def extract_main_text(pages: DataFrame, part_share: float = 0.25) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out. White space within a block becomes one space, and the blocks are joined by line
-    breaks in the order of the page. A part away from the article's core counts if its density sum
-    is at least `part_share` of the core's.
+    breaks in the order of the page. A part away from the article's core counts if it is marked up
+    like it and its density sum is at least `part_share` of the core's.
 
     A null or empty page, or one with nothing but surroundings, gives an empty text. Broken markup
     is read as far as it goes, and pages of any length and depth are read whole. Every row gives one
@@ -129,28 +131,20 @@ class _Page:
             if element.tag in _CONTAINER_TAGS or self._counts[element].has_blocks
         }
 
-    def article_parts(self, part_share: float) -> Iterator[Element]:
+    def article_parts(self, part_share: float) -> list[Element]:
         """The subtrees that make up the article, in the order of the page."""
-        core = self._narrow(max(reversed(self._density_sum), key=self._density_sum.get))
+        core = self._narrow(max(reversed(self._density_sum), key=self._claim))
         if not self._counts[core].plain_characters:
-            return
+            return []
         path = list(_upwards(core))
-        threshold = min(self._density[element] for element in path)
         article = self._widen(path)
         if article.tag == "article":
-            yield article
-            return
-
-        above = set(_upwards(article)) - {article}
-        least_sum = part_share * self._density_sum[core]
-        waiting = [self._body]
-        while waiting:
-            element = waiting.pop()
-            is_dense = element not in above and self._density[element] >= threshold
-            if element is article or is_dense and self._density_sum.get(element, 0) >= least_sum:
-                yield element
-            elif is_dense or element in above:
-                waiting += reversed(self._children(element))
+            return [article]
+        threshold = min(self._density[element] for element in path)
+        parts = self._parts_like(article, threshold, part_share * self._density_sum[core])
+        if self._counts[article].has_headline:
+            return parts[parts.index(article) :]
+        return [*self._headline_before(parts[0]), *parts]
 
     def blocks(self, part: Element) -> Iterator[str]:
         """The text below an element, cut wherever a block begins or ends or a line is broken."""
@@ -169,6 +163,39 @@ class _Page:
                 is_shown = node in self._counts and (in_article or not self._counts[node].is_menu)
                 waiting += cut + node.children[::-1] + cut if is_shown else cut
 
+    def _claim(self, element: Element) -> tuple[float, int]:
+        """An element's claim to be the core. Paragraphs right under the headline count for more."""
+        is_headed = {"h1", "p"} <= {child.tag for child in self._children(element)}
+        weight = _HEADLINE_WEIGHT if is_headed else 1
+        return weight * self._density_sum[element], self._counts[element].plain_characters
+
+    def _parts_like(self, article: Element, threshold: float, least_sum: float) -> list[Element]:
+        """The article and its continuations, dense and marked up alike all the way down."""
+        parts = [self._body]
+        for model in reversed(list(_upwards(article))[:-1]):
+            parts = [
+                child
+                for part in parts
+                for child in self._children(part)
+                if self._density[child] >= threshold and _kind(child) == _kind(model)
+            ]
+        staple = self._staple(article)
+        alike = (part for part in parts if self._staple(part) == staple)
+        return [p for p in alike if p is article or self._density_sum.get(p, 0) >= least_sum]
+
+    def _staple(self, element: Element) -> str | None:
+        """The tag of the child with the most text, which tells prose from a list of comments."""
+        children = sorted(self._children(element), key=lambda e: self._counts[e].characters)
+        return children[-1].tag if children else None
+
+    def _headline_before(self, part: Element) -> list[Element]:
+        """The element just before a part, if it holds the headline and no links."""
+        return [
+            element
+            for element in self._earlier_siblings(part)[-1:]
+            if self._counts[element].has_headline and not self._counts[element].link_tags
+        ]
+
     def _narrow(self, core: Element) -> Element:
         """Around a short article, the frame of the page can have the higher sum. Look inside it.
 
@@ -189,13 +216,17 @@ class _Page:
             if element.tag == "article":
                 return element
         for element in path[:-1]:
-            beside = (other for other in self._children(element.parent) if self._density[other])
-            is_amid_prose = any(other.tag in _PROSE_TAGS for other in beside)
-            goes_on = is_amid_prose or element.tag in _PART_OF_PROSE_TAGS
+            follows_prose = any(e.tag in _PROSE_TAGS for e in self._earlier_siblings(element))
+            goes_on = follows_prose or element.tag in _PART_OF_PROSE_TAGS
             if element.tag == "main" or self._counts[element].has_headline or not goes_on:
                 return element
         return self._body
 
+    def _earlier_siblings(self, element: Element) -> list[Element]:
+        siblings = self._children(element.parent) if element.parent else [element]
+        earlier = siblings[: siblings.index(element)]
+        return [sibling for sibling in earlier if self._counts[sibling].characters]
+
     def _children(self, element: Element) -> list[Element]:
         return [child for child in element.children if child in self._counts]
 
@@ -218,31 +249,40 @@ def _without_surroundings(elements: list[Element]) -> list[Element]:
     in_article = {elements[0]: False}
     for element in elements[1:]:
         if element.parent in in_article:
+            names = _names(element)
+            is_article = element.tag in _ARTICLE_TAGS or not names.isdisjoint(_ARTICLE_NAMES)
+            is_inside = is_article or in_article[element.parent]
             is_wrapper = counts[element].has_headline and counts[element].characters > half
-            if is_wrapper or not _is_surrounding(element, in_article[element.parent]):
-                in_article[element] = in_article[element.parent] or element.tag in _ARTICLE_TAGS
+            if is_wrapper or not _is_surrounding(element, names, is_inside):
+                in_article[element] = is_inside
     return list(in_article)
 
 
-def _is_surrounding(element: Element, in_article: bool) -> bool:
+def _is_surrounding(element: Element, names: set[str], in_article: bool) -> bool:
     """An article's own header holds its title. Any other header belongs to the site."""
-    if element.tag in _SURROUNDING_TAGS or element.tag == "header" and not in_article:
-        return True
-    attributes = element.attributes
-    if not attributes:
-        return False
-    # The id of a heading is commonly made from its own words.
-    labels = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = {name.lower() for key in labels for name in _NAME.findall(attributes.get(key) or "")}
     return bool(
-        "hidden" in attributes
-        or _HIDING_STYLE.search(attributes.get("style") or "")
-        or attributes.get("role") in _SURROUNDING_ROLES
-        or (names & _SURROUNDING_NAMES and element.parent.tag not in ("code", "pre"))
-        or ("header" in names and not in_article)
+        element.tag in _SURROUNDING_TAGS
+        or names & _SURROUNDING_NAMES
+        or ("header" in (element.tag, *names) and not in_article)
+        or element.attributes.get("role") in _SURROUNDING_ROLES
+        or "hidden" in element.attributes
+        or _HIDING_STYLE.search(element.attributes.get("style") or "")
     )
 
 
+def _names(element: Element) -> set[str]:
+    """The words in an element's class and id, as far as they may tell its role in the page."""
+    if not element.attributes or element.parent.tag in ("code", "pre"):
+        return set()
+    # The id of a heading is commonly made from its own words.
+    labels = map(element.attributes.get, ["class"] if element.tag in HEADINGS else ["class", "id"])
+    return {name.lower() for label in labels for name in _NAME.findall(label or "")}
+
+
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
 def _own_characters(element: Element) -> int:
     return sum(len(child.strip()) for child in element.children if isinstance(child, str))
 

@@ -1,5 +1,6 @@
 """Reading HTML as it is found on the web into a tree of what a reader would see."""
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -16,6 +17,7 @@ _UNSEEN = frozenset(
     template textarea title video""".split()
 )
 _FRAME = frozenset(("html", "head", "body"))
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 # Start tags that end an open element by themselves: what they end, and what they never reach past.
 _IMPLIED_ENDS = {
@@ -45,8 +47,8 @@ def parse(html: str) -> list[Element]:
     Scripts, styles, controls and the like are left empty, and character references are decoded.
     """
     builder = _TreeBuilder()
-    # Browsers take `<![` for the start of a comment. Some versions of this parser raise an error.
-    builder.feed(html.replace("<![", "<!-["))
+    # The parser raises errors on two things that browsers take for a comment and a bad character.
+    builder.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!-[")))
     builder.close()
     return builder.elements
 
