@@ -25,9 +25,23 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import restaurants as kinds
 from tillbook.llm.packets import PACKETS, PacketStore, deliver, for_each, tally
-from tillbook.llm.restaurants import Franchise, Root
+from tillbook.llm.restaurants import (
+    BLOCK,
+    DRAWS,
+    LONE_TABLES,
+    PAIRS,
+    PAIR_ANSWERS,
+    PAIR_ASKERS,
+    PAIR_SAMPLES,
+    PAIR_WORDS,
+    TABLES,
+    WORDS,
+    WORD_ASKERS,
+    WORD_SAMPLES,
+    Franchise,
+    Root,
+)
 from tillbook.llm.token_blocks import token_blocks
 from tillbook.llm.workers import ship_package
 from tillbook.plans.scratch import materialize, releasing_shuffles
@@ -87,7 +101,7 @@ def score_documents(
 def _pack_blocks(block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_id = TaskContext.get().partitionId() << 24
     for block_id, block in enumerate(token_blocks(batches, block_tokens), first_id):
-        yield kinds.BLOCK.send(block_id, block_id, block.to_bytes())
+        yield BLOCK.send(block_id, block_id, block.to_bytes())
         yield tally("tokens", len(block.tokens))
 
 
@@ -98,15 +112,15 @@ def _waves(shards: int) -> list[range]:
 
 def _count(store: PacketStore, franchise: Franchise) -> tuple[int, int]:
     """Fill the shards from the blocks. Returns the number of training tokens, and of types."""
-    blocks, totals = store.get(kinds.BLOCK), Counter()
+    blocks, totals = store.get(BLOCK), Counter()
     for wave in _waves(franchise.shards):
         pairs = for_each(blocks, partial(franchise.count_pairs, wave))
         store.add(deliver(pairs, franchise.open_pair_shard))
-    words = for_each(blocks, franchise.count_words).unionByName(store.get(kinds.LONE_TABLES))
+    words = for_each(blocks, franchise.count_words).unionByName(store.get(LONE_TABLES))
     for wave in _waves(franchise.shards):
         some = words.where(F.col("receiver").between(wave.start, wave.stop - 1))
         totals.update(store.add(deliver(some, franchise.open_word_shard), ["tokens", "distinct"]))
-    store.discard(kinds.LONE_TABLES)
+    store.discard(LONE_TABLES)
     return int(totals["tokens"]), int(totals["distinct"])
 
 
@@ -118,26 +132,26 @@ def _sample(store: PacketStore, franchise: Franchise, distinct: int, burn_in: in
     for sweep in range(1 + burn_in + franchise.samples):
         # The pairs come with a first seating, so the sampler starts by giving the root one.
         if sweep:
-            pairs = store.get(kinds.PAIRS, kinds.PAIR_WORDS, kinds.DRAWS)
+            pairs = store.get(PAIRS, PAIR_WORDS, DRAWS)
             store.add(deliver(pairs, partial(franchise.seat_pairs, found["mass"], sweep)))
-            store.discard(kinds.DRAWS)
+            store.discard(DRAWS)
         rate = random.standard_gamma(strength / discount + found["tables"])
         root = Root(discount * rate * uniform, (strength + discount * found["tables"]) * uniform)
-        words = store.get(kinds.WORDS, kinds.TABLES)
+        words = store.get(WORDS, TABLES)
         seated = deliver(words, partial(franchise.seat_root, root, sweep))
         found = store.add(seated, ["customers", "tables", "mass"])
-        store.discard(kinds.TABLES)
+        store.discard(TABLES)
         if sweep <= burn_in:
-            store.discard(kinds.PAIR_SAMPLES, kinds.WORD_SAMPLES)
+            store.discard(PAIR_SAMPLES, WORD_SAMPLES)
         else:
             spares.append((strength + discount * found["tables"]) * uniform)
             totals.append(strength + found["customers"])
-    store.discard(kinds.DRAWS, kinds.PAIR_WORDS)
+    store.discard(DRAWS, PAIR_WORDS)
 
     answer_words = partial(franchise.answer_words, spares, totals)
     for answer, state in (
-        (franchise.answer_pairs, (kinds.PAIRS, kinds.PAIR_ASKERS, kinds.PAIR_SAMPLES)),
-        (answer_words, (kinds.WORDS, kinds.WORD_ASKERS, kinds.WORD_SAMPLES)),
+        (franchise.answer_pairs, (PAIRS, PAIR_ASKERS, PAIR_SAMPLES)),
+        (answer_words, (WORDS, WORD_ASKERS, WORD_SAMPLES)),
     ):
         store.add(deliver(store.get(*state), answer))
         store.discard(*state)
@@ -148,7 +162,7 @@ def _score(
 ) -> DataFrame:
     schema = texts.drop("text").schema.toNullable().add("n_tokens", "long").add("n_known", "long")
     schema = schema.add("unigram_score", "double").add("score", "double")
-    needed = (kinds.BLOCK, kinds.PAIR_ANSWERS, franchise.word_answers)
+    needed = (BLOCK, PAIR_ANSWERS, franchise.word_answers)
     packets, waves = store.get(*needed), len(_waves(franchise.shards))
     score_block = partial(franchise.score_block, unigram_total)
     wave_of_block = F.pmod(F.xxhash64("receiver"), F.lit(waves))
