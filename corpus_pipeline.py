@@ -4,8 +4,12 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the `labels` and `benchmark` tables. All but the last return documents with their columns as they
 came, whatever these are named. In every stage a null text counts as empty, long texts are read
 whole, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm import mixing, queries
@@ -15,6 +19,7 @@ from tillbook.llm.tables import fold, read_corpus_table, tokenizer_file
 from tillbook.llm.token_shards import write_token_shards
 from tillbook.llm.toxicity import fit_toxicity
 from tillbook.plans.scratch import materialize, releasing_shuffles, scratch_path
+from tillbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in selecting:
             docs = materialize(stage(spark, docs, sf_dir))
         return materialize(writing(spark, docs, sf_dir, output))
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the token shards")
+    args = parser.parse_args()
+    index = run(build_session("corpus-pipeline"), args.data, args.output)
+    index.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
