@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -81,7 +81,10 @@ class LayeredLake:
         orders, updates = self._rows(state.orders, "orders"), self._rows(state.updates, "updates")
         if not state.updates:
             return orders
-        return rows_without_keys(orders, updates.select("order_id")).unionByName(_newest(updates))
+        # An order has at most one update in each layer, so no window is large.
+        newest_first = Window.partitionBy("order_id").orderBy(*map(F.desc, VERSION.names))
+        newest = updates.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return rows_without_keys(orders, updates.select("order_id")).union(newest.drop("age"))
 
     def step(self, name: str, take: Callable[[State], State]) -> State:
         """Publish what `take` makes of the latest state, whole or, if it fails, not at all."""
@@ -104,8 +107,7 @@ class LayeredLake:
 
     def with_updates(self, state: State, updates: DataFrame) -> State:
         """Within a `step`, write each order's newest cleaned update as a layer."""
-        self._layer(state.folder, "updates").overwrite(_newest(updates))
-        return replace(state, updates={**state.updates, state.name: state.folder})
+        return self._with_newest(state, _newest(updates))
 
     def add(self, raw: DataFrame, name: str) -> State:
         """Clean raw orders and add them, repeats included."""
@@ -131,7 +133,7 @@ class LayeredLake:
                 stale_orders=F.count_if(~is_newer),
                 superseded_rows=total(F.when(is_newer, F.col("old_rows"))),
             )
-            state = self.with_updates(state, judged.where(is_new | is_newer | keep_stale))
+            state = self._with_newest(state, judged.where(is_new | is_newer | keep_stale))
             rows, revenue = self.read(state).agg(F.count("*"), total("net_revenue")).first()
             facts |= {"delivery": name, "lake_rows": rows, "total_net_revenue": str(revenue)}
             lost_stale = not keep_stale and facts["stale_orders"] > 0
@@ -181,6 +183,10 @@ class LayeredLake:
             )
         )
 
+    def _with_newest(self, state: State, newest: DataFrame) -> State:
+        self._layer(state.folder, "updates").overwrite(newest.to(VERSIONED_ORDER))
+        return replace(state, updates={**state.updates, state.name: state.folder})
+
     def _layer(self, folder: str, kind: str) -> Lake:
         path = f"{self._steps.path}/{folder}/{kind}"
         return Lake(self.spark, path, self._partition_by, VERSIONED_ORDER)
@@ -195,5 +201,5 @@ class LayeredLake:
 
 
 def _newest(updates: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*VERSIONED_ORDER.names), F.struct(*VERSION.names))
+    newest = F.max_by(F.struct("*"), F.struct(*VERSION.names))
     return updates.to(VERSIONED_ORDER).groupBy("order_id").agg(newest.alias("row")).select("row.*")
