@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order
 from tests.rows import values
+from tillbook.llm import token_blocks
 from tillbook.llm.language_model import score_documents
 from tillbook.llm.seating import draw_tables, log_stirling_numbers
 
@@ -88,7 +89,8 @@ def chained_text(chance, length):
 def test_scores_agree_with_a_sequential_sampler_and_beat_the_unigram(spark):
     chance = random.Random(1)
     rows = [(number, chained_text(chance, chance.randrange(20, 80))) for number in range(100)]
-    rows += [(101, None), (102, ""), (103, "hot " * 3000), (105, "É\xa0x unseen"), (None, "w1"), rows[1]]
+    rows += [(101, None), (102, ""), (103, "hot " * 3000), (105, "É\xa0x unseen")]
+    rows += [(None, "w1"), rows[1]]
     rows = in_order(rows)
     training = [pair for doc_id, text in rows if doc_id and doc_id % 5 for pair in pairs_of(text)]
     counts = Counter(word for _, word in training)
@@ -148,3 +150,10 @@ def test_draws_follow_the_conditional_distribution(customers, weight):
     assert 1 <= draws.min() and draws.max() <= customers
     assert draws.mean() == pytest.approx(mean, abs=0.15 * spread + 0.01)
     assert draws.std() == pytest.approx(spread, abs=0.05 * spread + 0.02)
+
+
+@pytest.mark.parametrize("top", [1, 50, 2**64], ids=["equal", "alike in their high bits", "random"])
+def test_hashes_are_numbered_in_order(top):
+    hashes = np.random.default_rng(1).integers(top, size=1000, dtype=np.uint64).repeat(2)
+    distinct, places = token_blocks.number(hashes)
+    assert (distinct == np.unique(hashes)).all() and (distinct[places] == hashes).all()

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import DTypeLike
+from numpy.typing import ArrayLike, DTypeLike
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.words import binary_array, run_bounds
+from tillbook.llm.words import binary_array, run_bounds, text_bytes
 from tillbook.plans.scratch import scratch_folder
 from tillbook.sources.storage import OwnFolder
 
@@ -40,36 +40,50 @@ class Kind:
     def send(self, sender: int, receivers: np.ndarray | int, records: np.ndarray) -> pa.RecordBatch:
         """One packet for each receiver, with its records in their order."""
         records = np.asarray(records, self.record)
-        receivers = np.broadcast_to(receivers, len(records))
+        if np.isscalar(receivers):
+            return self.keep(receivers, np.full(len(records), sender), records)
         order = _by_receiver(receivers)
-        bounds = run_bounds(receivers[order])
-        data = records.view(f"V{records.itemsize}")[order].view(np.uint8)
-        bodies = binary_array(data, bounds * records.itemsize).cast(pa.binary())
-        return _packets(self.name, sender, receivers[order[bounds[:-1]]], bodies, None)
+        receivers = receivers[order]
+        bounds = run_bounds(receivers)
+        bodies = _cut(pick(records, order), bounds)
+        return _packets(self.name, sender, receivers[bounds[:-1]], bodies)
+
+    def keep(self, receiver: int, senders: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Packets to one receiver, as if from `senders`, which must be in ascending order."""
+        bounds = run_bounds(senders)
+        bodies = _cut(np.ascontiguousarray(records, self.record), bounds)
+        return _packets(self.name, senders[bounds[:-1]], receiver, bodies)
 
     def read(self, packets: pa.Table) -> np.ndarray:
         """The records of this kind among a receiver's `packets`, in the order of their senders."""
-        return np.frombuffer(b"".join(self._own(packets)["body"].to_numpy()), self.record)
+        data, _ = text_bytes(packets["body"].take(self._rows(packets)).combine_chunks())
+        return np.frombuffer(data, self.record)
 
     def senders(self, packets: pa.Table) -> np.ndarray:
         """The sender of each record that `read` gives."""
-        own = self._own(packets)
-        counts = pc.binary_length(own["body"]).to_numpy() // np.dtype(self.record).itemsize
-        return np.repeat(own["sender"].to_numpy(), counts)
+        rows = self._rows(packets)
+        counts = pc.binary_length(packets["body"]).to_numpy() // np.dtype(self.record).itemsize
+        return np.repeat(packets["sender"].to_numpy()[rows], counts[rows])
 
     def answers(self, packets: pa.Table, asked: np.ndarray) -> np.ndarray:
         """The replies to records that were sent to the receivers `asked`, in the same order."""
         places = np.empty(len(asked), np.int64)
         places[_by_receiver(asked)] = np.arange(len(asked))
-        return self.read(packets)[places]
+        return pick(self.read(packets), places)
+
+    def _rows(self, packets: pa.Table) -> np.ndarray:
+        rows = np.flatnonzero(pc.equal(packets["kind"], self.name))
+        return rows[np.argsort(packets["sender"].to_numpy()[rows])]
+
 
-    def _own(self, packets: pa.Table) -> pa.Table:
-        return packets.filter(pc.equal(packets["kind"], self.name)).sort_by("sender")
+def pick(records: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`records[places]`, but copying whole records instead of field by field."""
+    return records.view(f"V{records.itemsize}").take(places).view(records.dtype)
 
 
 def tally(name: str, amount: float) -> pa.RecordBatch:
     """A contribution to one of the sums that `PacketStore.add` returns."""
-    return _packets(name, 0, np.zeros(1), pa.nulls(1, pa.binary()), float(amount))
+    return _packets(name, 0, 0, pa.nulls(1, pa.binary()), float(amount))
 
 
 def deliver(
@@ -80,6 +94,7 @@ def deliver(
     """Shuffle `packets` to their receivers, and give what `receive` makes of each one's."""
 
     def apply(own: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return pa.Table.from_batches(receive(own["receiver"][0].as_py(), own))
 
     return packets.groupBy("receiver").applyInArrow(apply, schema)
@@ -109,7 +124,8 @@ class PacketStore:
     def add(self, packets: DataFrame, tallies: Sequence[str] = ()) -> dict[str, float]:
         """Compute and store `packets`. Returns the sums of the named `tallies` among them."""
         observation = Observation()
-        sums = [F.sum(F.when(F.col("kind") == name, F.col("amount"))).alias(name) for name in tallies]
+        kind, amount = F.col("kind"), F.col("amount")
+        sums = [F.sum(F.when(kind == name, amount)).alias(name) for name in tallies]
         folder = self._root.new_child("step").child("packets")
         (
             (packets.observe(observation, *sums) if sums else packets)
@@ -119,6 +135,7 @@ class PacketStore:
             # Rows may be large, so the writer must look at its buffer's size after each.
             .option("parquet.page.size.row.check.min", 1)
             .option("parquet.enable.dictionary", False)
+            .option("parquet.compression.codec.zstd.level", 1)
             .parquet(folder.path, compression="zstd")
         )
         for name in folder.names():
@@ -148,13 +165,21 @@ def _by_receiver(receivers: np.ndarray) -> np.ndarray:
     return np.argsort(narrow, kind="stable")
 
 
+def _cut(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return binary_array(records.view(np.uint8), bounds * records.itemsize).cast(pa.binary())
+
+
 def _packets(
-    kind: str, sender: int, receivers: np.ndarray, bodies: pa.Array, amount: float | None
+    kind: str,
+    senders: ArrayLike,
+    receivers: ArrayLike,
+    bodies: pa.Array,
+    amount: float | None = None,
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "receiver": receivers.astype(np.int64),
-            "sender": np.full(len(bodies), sender, np.int64),
+            "receiver": np.full(len(bodies), receivers, np.int64),
+            "sender": np.full(len(bodies), senders, np.int64),
             "body": bodies,
             "kind": pa.repeat(kind, len(bodies)),
             "amount": pa.repeat(pa.scalar(amount, pa.float64()), len(bodies)),

@@ -17,26 +17,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.packets import Kind, tally
+from tillbook.llm.packets import Kind, pick, tally
 from tillbook.llm.seating import draw_tables
 from tillbook.llm.token_blocks import TokenBlock, number
 from tillbook.llm.words import scramble
 
-_TABLES_PER_WORD = [("word", "u8"), ("as_context", "i8"), ("as_dish", "i8")]
-_ASKER = [("block", "i8"), ("place", "i4")]
+_TABLES_PER_WORD = [("word", "u8"), ("as_context", "f4"), ("as_dish", "f4")]
 
 BLOCK = Kind("block", "u1")
 # From blocks to shards.
 PAIR_COUNTS = Kind("pair_counts", [("context", "u8"), ("word", "u8"), ("count", "u4")])
 WORD_COUNTS = Kind("word_counts", [("word", "u8"), ("count", "u4")])
 # What pair shards keep. A repeated pair names its context and word by their place in PAIR_WORDS.
+# The askers are, for each record that a block sent, the place of its answer.
 PAIRS = Kind("pairs", [("context", "i4"), ("word", "i4"), ("customers", "i8")])
 PAIR_WORDS = Kind("pair_words", "u8")
-PAIR_ASKERS = Kind("pair_askers", _ASKER)
-PAIR_SAMPLES = Kind("pair_samples", "i8")
+PAIR_ASKERS = Kind("pair_askers", "i4")
+PAIR_SAMPLES = Kind("pair_samples", "f4")
 # What word shards keep. The tables in WORDS are those of the pairs with one customer.
 WORDS = Kind("words", [*_TABLES_PER_WORD, ("count", "i8")])
-WORD_ASKERS = Kind("word_askers", _ASKER)
+WORD_ASKERS = Kind("word_askers", "i4")
 WORD_SAMPLES = Kind("word_samples", [("backoff", "f4"), ("at_root", "f4")])
 # Between the two sorts of shard.
 LONE_TABLES = Kind("lone_tables", _TABLES_PER_WORD)
@@ -76,13 +76,14 @@ class Franchise:
     def count_pairs(self, shards: range, block_id: int, packets: pa.Table) -> Packets:
         """A block sends its distinct pairs for `shards`, with their counts in training texts."""
         block = TokenBlock.from_bytes(BLOCK.read(packets))
-        contexts, words = block.words[block.contexts], block.words[block.tokens]
-        owners = self._owners(_pair_keys(contexts, words))
+        keys = _keys_in(block)
+        owners = self._owners(keys)
         chosen = np.flatnonzero((shards.start <= owners) & (owners < shards.stop))
-        keys, places = number(_pair_keys(contexts[chosen], words[chosen]))
+        keys, places = number(keys[chosen])
         examples = _examples(places, len(keys), chosen)
         counts = np.bincount(places[block.is_training[chosen]], minlength=len(keys))
-        pairs = PAIR_COUNTS.records(contexts[examples], words[examples], counts)
+        contexts, words = (block.words[block.tokens[at]] for at in (examples - 1, examples))
+        pairs = PAIR_COUNTS.records(contexts, words, counts)
         yield PAIR_COUNTS.send(block_id, owners[examples], pairs)
 
     def count_words(self, block_id: int, packets: pa.Table) -> Packets:
@@ -101,11 +102,9 @@ class Franchise:
         customers = np.bincount(places, asked["count"]).astype(np.int64)
 
         repeated = np.flatnonzero(customers > 1)
-        repeated = repeated[np.argsort(keys[repeated])]
-        answer_places = customers.copy()
+        answer_places = (customers > 0).astype(np.int32)
         answer_places[repeated] = 2 + np.arange(len(repeated))
-        askers = PAIR_ASKERS.records(PAIR_COUNTS.senders(packets), answer_places[places])
-        yield PAIR_ASKERS.send(shard, shard, askers)
+        yield PAIR_ASKERS.keep(shard, PAIR_COUNTS.senders(packets), answer_places[places])
 
         own_words, lone = _numbered_pairs(contexts, words, customers, customers == 1)
         yield self._send_tables(LONE_TABLES, shard, own_words, lone, lone["customers"])
@@ -118,12 +117,11 @@ class Franchise:
     def open_word_shard(self, shard: int, packets: pa.Table) -> Packets:
         """Add up the counts of words and their lone tables, and note who asked for which."""
         asked, lone = WORD_COUNTS.read(packets), LONE_TABLES.read(packets)
-        words, places = np.unique(asked["word"], return_inverse=True)
+        words, places = number(asked["word"])
         counts = np.bincount(places, asked["count"])
         is_known = counts > 0
         answer_places = np.cumsum(is_known) * is_known
-        askers = WORD_ASKERS.records(WORD_COUNTS.senders(packets), answer_places[places])
-        yield WORD_ASKERS.send(shard, shard, askers)
+        yield WORD_ASKERS.keep(shard, WORD_COUNTS.senders(packets), answer_places[places])
 
         words = words[is_known]
         _, as_context, as_dish = _sum_tables(words, lone)
@@ -140,7 +138,8 @@ class Franchise:
         random = np.random.default_rng([self.seed, sweep, shard, 0])
         words, sent = WORDS.read(packets), TABLES.read(packets)
         places, as_context, as_dish = _sum_tables(words["word"], sent)
-        own_tables, customers = words["as_context"] + as_context, words["as_dish"] + as_dish
+        own_tables = words["as_context"] + as_context
+        customers = words["as_dish"].astype(np.int64) + as_dish
         weights = np.full(len(words), root.table_weight)
         tables = draw_tables(customers, weights, self.discount, random)
 
@@ -169,29 +168,31 @@ class Franchise:
 
     def answer_pairs(self, shard: int, packets: pa.Table) -> Packets:
         """Tell the blocks each pair's customers less the discount of its mean number of tables."""
-        customers, askers = PAIRS.read(packets)["customers"], PAIR_ASKERS.read(packets)
+        customers = PAIRS.read(packets)["customers"]
         tables = PAIR_SAMPLES.read(packets).reshape(self.samples, len(customers)).mean(axis=0)
         answers = np.append([0, 1 - self.discount], customers - self.discount * tables)
-        yield PAIR_ANSWERS.send(shard, askers["block"], answers[askers["place"]])
+        answers = answers.astype(PAIR_ANSWERS.record)[PAIR_ASKERS.read(packets)]
+        yield PAIR_ANSWERS.send(shard, PAIR_ASKERS.senders(packets), answers)
 
     def answer_words(
         self, spares: Sequence[float], totals: Sequence[float], shard: int, packets: pa.Table
     ) -> Packets:
         """Tell the blocks about their words, given the root's spare and total mass per sample."""
-        counts, askers = WORDS.read(packets)["count"], WORD_ASKERS.read(packets)
+        counts = WORDS.read(packets)["count"]
         samples = WORD_SAMPLES.read(packets).reshape(self.samples, len(counts)).T
         answers = np.zeros(1 + len(counts), self.word_answers.record)
         answers["count"][1:] = counts
         answers["backoff"] = np.vstack([np.ones(self.samples), samples["backoff"]])
         at_root = np.vstack([np.zeros(self.samples), samples["at_root"]])
         answers["at_root"] = (at_root + spares) / totals
-        yield self.word_answers.send(shard, askers["block"], answers[askers["place"]])
+        answers = pick(answers, WORD_ASKERS.read(packets))
+        yield self.word_answers.send(shard, WORD_ASKERS.senders(packets), answers)
 
     def score_block(self, unigram_total: float, _: int, packets: pa.Table) -> Packets:
         """A block's documents, with the sums over their tokens."""
         block = TokenBlock.from_bytes(BLOCK.read(packets))
         contexts, tokens = block.contexts, block.tokens
-        keys, places = number(_pair_keys(block.words[contexts], block.words[tokens]))
+        keys, places = number(_keys_in(block))
         words = self.word_answers.answers(packets, self._owners(block.words))
         counts = words["count"]
 
@@ -224,6 +225,11 @@ def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts) + words
 
 
+def _keys_in(block: TokenBlock) -> np.ndarray:
+    """The `_pair_keys` of all tokens of a block."""
+    return scramble(block.words)[block.contexts] + block.words[block.tokens]
+
+
 def _examples(places: np.ndarray, distinct: int, positions: np.ndarray) -> np.ndarray:
     """For each of the distinct values, the position of one of its occurrences."""
     examples = np.empty(distinct, np.int64)

@@ -23,8 +23,9 @@ def draw_tables(
     """
     log_weights = np.log(np.maximum(table_weights, 1e-300))
     tables = np.ones(len(customers), np.int64)
-    order = np.argsort(customers, kind="stable")
-    ends = np.searchsorted(customers[order], np.arange(_MOST_TABULATED_CUSTOMERS + 1), "right")
+    sizes = np.minimum(customers, _MOST_TABULATED_CUSTOMERS + 1).astype(np.uint16)
+    order = np.argsort(sizes, kind="stable")
+    ends = np.searchsorted(sizes[order], np.arange(_MOST_TABULATED_CUSTOMERS + 1), "right")
     for count in range(2, _MOST_TABULATED_CUSTOMERS + 1):
         for start in range(ends[count - 1], ends[count], _CELLS_AT_ONCE // count):
             dishes = order[start : min(start + _CELLS_AT_ONCE // count, ends[count])]

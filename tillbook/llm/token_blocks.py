@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tillbook.llm.words import SPACED, small_batches, split_words
+from tillbook.llm.words import SPACED, run_bounds, small_batches, split_words
 
 _END = np.uint64(0)
 
@@ -69,7 +69,21 @@ def token_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterat
         yield TokenBlock(pa.Table.from_batches(documents), *number(np.concatenate(hashes)))
 
 
-def number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order of appearance, and each value's place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def number(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in ascending order, and each hash's place among them.
+
+    Sorting plain integers is several times faster than finding their order, so each hash carries
+    its position in its lowest bits. That leaves a few out of order, which a merge sort puts right.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    carriers = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    carriers.sort()
+    order = (carriers & low_bits).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        mending = np.argsort(ascending, kind="stable")
+        order, ascending = order[mending], ascending[mending]
+    bounds = run_bounds(ascending)
+    places = np.empty(len(hashes), np.int32)
+    places[order] = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    return ascending[bounds[:-1]], places
