@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from tests.llm.corpus import documents, in_order, prose
 from tests.rows import values
@@ -49,6 +51,13 @@ def test_only_suspects_are_shuffled(spark, monkeypatch):
     assert 200 <= suspects[0] < 260
 
 
+def test_a_run_sends_a_hot_text_s_fingerprint_once(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    copies = pa.record_batch({"doc_id": range(5000), "text": ["hot"] * 5000})
+    (messages,) = exact_duplicates._Exchange(4, 1000, "unused").send(iter([copies]))
+    assert [len(golomb.decode(code)) for code in messages["code"].to_pylist()] == [1]
+
+
 def test_a_run_without_an_answer_suspects_all_its_texts(tmp_path):
     exchange = exact_duplicates._Exchange(owners=2, span=1000, answers_uri=tmp_path.as_uri())
     assert exchange._suspects(np.array([3, 1500]), exchange._answers_to(0)).all()

@@ -2,11 +2,11 @@
 
 This is the Golomb-coded fingerprint exchange of Sanders, Schlag and Müller (2013):
 
-1. Each partition cuts its documents into runs. It sorts a run's short fingerprints and sends each
-   range of them, Golomb-coded, to the task that owns the range.
+1. Each partition cuts its documents into runs. It sorts a run's distinct short fingerprints and
+   sends each range of them, Golomb-coded, to the task that owns the range.
 2. An owner answers every message with a bitmap of the fingerprints that it got more than once.
 3. The partitions are read again, where they lie, and look up their bitmaps in the shared folder.
-   A text whose bit is clear is unique. The others are suspects.
+   A text that is alone in its run and whose bit is clear is unique. The others are suspects.
 4. The suspects are shuffled and grouped by their very bytes, which clears false alarms.
 
 A bitmap is filed under a digest of the fingerprints that it answers. Should the second reading
@@ -104,15 +104,15 @@ class _Exchange:
         """One partition's messages to the owners."""
         sender = TaskContext.get().partitionId()
         for _, texts in _runs(batches):
-            ascending = np.sort(self._fingerprints(texts))
-            owners, offsets = np.divmod(ascending, self.span)
+            fingerprints = self._fingerprints(texts)
+            owners, offsets = np.divmod(np.unique(fingerprints), self.span)
             bounds = run_bounds(owners)
             codes = [golomb.encode(offsets[start:end]) for start, end in pairwise(bounds)]
             yield pa.record_batch(
                 {
                     "owner": owners[bounds[:-1]],
                     "sender": [sender] * len(codes),
-                    "run": [_digest(ascending)] * len(codes),
+                    "run": [_digest(fingerprints)] * len(codes),
                     "code": codes,
                 }
             )
@@ -137,17 +137,16 @@ class _Exchange:
         return (hashes % np.uint64(self.owners * self.span)).astype(np.int64)
 
     def _suspects(self, fingerprints: np.ndarray, answers: dict[int, list[bytes]]) -> np.ndarray:
-        order = np.argsort(fingerprints)
-        is_suspect = np.ones(len(order), bool)
-        if bitmaps := answers.get(_digest(fingerprints[order])):
-            sent = np.diff(run_bounds(fingerprints[order] // self.span))
-            is_suspect[order] = np.concatenate(
-                [
-                    np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count)
-                    for bitmap, count in zip(bitmaps, sent, strict=True)
-                ]
-            )
-        return is_suspect
+        bitmaps = answers.get(_digest(fingerprints))
+        if not bitmaps:
+            return np.ones(len(fingerprints), bool)
+        distinct, places, times = np.unique(fingerprints, return_inverse=True, return_counts=True)
+        sent = np.diff(run_bounds(distinct // self.span))
+        bits = [
+            np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count)
+            for bitmap, count in zip(bitmaps, sent, strict=True)
+        ]
+        return (np.concatenate(bits) + times > 1)[places]
 
     def _answers_to(self, sender: int) -> dict[int, list[bytes]]:
         """The bitmaps for each run of a partition, in the order of their owners."""
@@ -196,4 +195,4 @@ def _normalise(texts: pa.Array) -> list[bytes]:
 
 
 def _digest(fingerprints: np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(fingerprints.tobytes()) >> 1
+    return xxhash.xxh3_64_intdigest(np.sort(fingerprints).tobytes()) >> 1
