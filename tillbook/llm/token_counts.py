@@ -20,6 +20,7 @@ from tillbook.llm.words import Words, chunks, small_batches
 from tillbook.plans.scratch import materialize, releasing_shuffles
 
 _LONGEST_BROADCAST_PRE_TOKEN = 64
+_STEPS_PER_DOUBLING = 8
 _CHUNKS_TALLIED_TOGETHER = 16
 _FREQUENCIES = "struct<common_tokens: long, pre_token: array<binary>, times: array<long>>"
 
@@ -85,8 +86,15 @@ def _add_up(tallies: list[pa.StructArray]) -> list[pa.RecordBatch]:
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` short pre-tokens, picked by a histogram of frequencies instead of a sort."""
     short = vocabulary.where(F.length("pre_token") <= _LONGEST_BROADCAST_PRE_TOKEN)
-    return short.orderBy(F.desc("occurrences")).limit(limit).select("pre_token", "pieces").toArrow()
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2("occurrences"))
+    for first_left_out, count in sorted(short.groupBy(step).count().collect(), reverse=True):
+        limit -= count
+        if limit < 0:
+            short = short.where(step > first_left_out)
+            break
+    return short.select("pre_token", "pieces").toArrow()
 
 
 def _frequencies(texts: DataFrame, tokenizer: SharedTokenizer, commonest: pa.Table) -> DataFrame:
