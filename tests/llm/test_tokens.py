@@ -144,3 +144,21 @@ def test_no_documents_give_no_counts_and_an_empty_but_whole_folder(spark, tmp_pa
     with pytest.raises(FileNotFoundError):
         TokenShards(spark, str(tmp_path))
     assert write_token_shards(docs, str(tmp_path), tokenizer_file(WORD_BPE), 1).read().isEmpty()
+
+
+def test_plain_words_are_encoded_together_unless_one_falls_apart():
+    tokenizer = Tokenizer(Path(tokenizer_file(WORD_BPE)).read_text(encoding="utf-8"))
+    words = ["the", "unheardofword", "Größe", "本本", "ΣΑΣ"]
+    packed = tokenizer._encode_together(words)
+    found = [np.frombuffer(packed[word], np.uint32).tolist() for word in words]
+    assert found == library_ids(WORD_BPE, words)
+    assert tokenizer._encode_together([*words, "İzmir"]) == {}
+
+
+def test_the_memory_of_pre_tokens_stays_bounded(monkeypatch):
+    monkeypatch.setattr("tillbook.llm.tokenizer._REMEMBERED_PRE_TOKENS", 40)
+    tokenizer = Tokenizer(Path(tokenizer_file(WORD_BPE)).read_text(encoding="utf-8"))
+    texts = tricky_texts(500)
+    found = [tokenizer.encode(pa.array([text]))[0].tolist() for text in texts]
+    assert found == library_ids(WORD_BPE, texts)
+    assert len(tokenizer._remembered) < 60

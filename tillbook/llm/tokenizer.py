@@ -6,12 +6,11 @@ on Unicode tables or on a special string, the neighbours stay together and the l
 so the ids are always exactly the library's. A tokenizer of an unknown kind gets whole texts.
 """
 
-import functools
 import json
 import os
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -52,8 +51,8 @@ _WORD_PRE_TOKENIZERS = [
 ]
 _BYTE_PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 
-_ENCODED_AT_ONCE = 2000
-_REMEMBERED_PRE_TOKENS = 700_000
+_ENCODED_AT_ONCE = 200
+_REMEMBERED_PRE_TOKENS = 300_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -91,7 +90,12 @@ class Tokenizer:
         self._cutting = _cutting_for(settings)
         self._cuts = bytes(divmod(pair, 8) in self._cutting.cuts for pair in range(256))
         self._remembered: dict[bytes, bytes] = {}
-        self.largest_id = max(self._library.get_vocab().values())
+        vocabulary = self._library.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._word_end = self._cutting is _BY_WORDS and settings["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        for piece, number in vocabulary.items() if self._word_end else ():
+            self._ends_word[number] = piece.endswith(self._word_end)
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         """The parts of each text that can be encoded one by one. They depend on it alone."""
@@ -118,8 +122,8 @@ class Tokenizer:
 
     def count_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of ids of each pre-token."""
-        encodings = self._encodings(pre_tokens.to_numpy(zero_copy_only=False))
-        return np.fromiter(map(len, encodings), np.int64, len(pre_tokens))
+        packed = self._encode_each(pre_tokens.to_numpy(zero_copy_only=False))
+        return np.fromiter(map(len, packed), np.int64, len(pre_tokens)) // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds between the texts."""
@@ -132,39 +136,59 @@ class Tokenizer:
     def _packed_ids(self, pre_tokens: np.ndarray) -> list[bytes]:
         """The ids of each pre-token as bytes, from a bounded memory of earlier ones if possible."""
         if len(self._remembered) > _REMEMBERED_PRE_TOKENS:
-            self._remembered.clear()
+            # The frequent ones were mostly met first, so the later half makes room.
+            for _ in range(len(self._remembered) - _REMEMBERED_PRE_TOKENS // 2):
+                self._remembered.popitem()
         packed = list(map(self._remembered.get, pre_tokens))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, encoding in zip(new, self._encodings(pre_tokens[new])):
-            packed[place] = np.array(encoding.ids, np.uint32).tobytes()
-            if len(pre_tokens[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[pre_tokens[place]] = packed[place]
+        for place, word, ids in zip(new, pre_tokens[new], self._encode_each(pre_tokens[new])):
+            packed[place] = ids
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._remembered[word] = ids
         return packed
 
-    def _encodings(self, pre_tokens: np.ndarray) -> Iterator[tokenizers.Encoding]:
-        for start in range(0, len(pre_tokens), _ENCODED_AT_ONCE):
-            some = [text.decode() for text in pre_tokens[start : start + _ENCODED_AT_ONCE]]
-            yield from self._library.encode_batch_fast(some, add_special_tokens=False)
+    def _encode_each(self, pre_tokens: np.ndarray) -> list[bytes]:
+        """The library's ids for each pre-token, as bytes."""
+        texts = [pre_token.decode() for pre_token in pre_tokens]
+        words = [text for text in texts if text.isalpha()] if self._word_end else []
+        packed = {}
+        for start in range(0, len(words), _ENCODED_AT_ONCE):
+            packed.update(self._encode_together(words[start : start + _ENCODED_AT_ONCE]))
+        return [packed.get(text) or self._library_ids(text).tobytes() for text in texts]
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words as one text, which spares most of the cost, and cut it at the word ends.
+
+        Gives nothing in the rare case that the library sees more words than these.
+        """
+        ids = self._library_ids(" ".join(words))
+        ends, packed = 4 * (1 + np.flatnonzero(self._ends_word[ids])), ids.tobytes()
+        parts = [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        return dict(zip(words, parts)) if len(parts) == len(words) else {}
+
+    def _library_ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._library.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
 
 @dataclass(frozen=True)
 class SharedTokenizer:
     """A tokenizer file on its way to the executors, where each Python worker loads it once."""
 
-    _description: Broadcast
+    _file: Broadcast
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | Path) -> "SharedTokenizer":
         """Read the file at `path`, which only the submitting machine needs to have."""
         ship_package(spark)
-        return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")))
+        return cls(spark.sparkContext.broadcast({"text": Path(path).read_text(encoding="utf-8")}))
 
     def load(self) -> Tokenizer:
-        """This process's copy."""
-        return _load(self._description.value)
-
-
-_load = functools.lru_cache(maxsize=1)(Tokenizer)
+        """This process's copy. It is freed with the broadcast, once a worker moves on."""
+        file = self._file.value
+        if "loaded" not in file:
+            file["loaded"] = Tokenizer(file["text"])
+        return file["loaded"]
 
 
 def _cutting_for(settings: dict) -> _Cutting:
