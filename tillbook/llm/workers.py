@@ -1,4 +1,4 @@
-"""What Python tasks need on the executors: this package, and a way to shared folders."""
+"""What Python tasks need on the executors: this package, small batches, shared folders."""
 
 import io
 import weakref
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tillbook.plans.scratch import shared_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _lock = Lock()
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -38,6 +39,16 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 4 MB at a time, unless its owner chose a size.
+
+    The operators work on less than that at once anyway, and a batch is held several times over
+    outside the executor's heap. The setting stays, as lazy results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system behind a `Folder.uri`, for use inside a task, and the path within it."""
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
