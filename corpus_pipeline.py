@@ -18,23 +18,27 @@ from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.tables import fold, read_corpus_table, tokenizer_file
 from tillbook.llm.token_shards import write_token_shards
 from tillbook.llm.toxicity import fit_toxicity
+from tillbook.llm.workers import prefer_small_batches
 from tillbook.plans.scratch import materialize, releasing_shuffles, scratch_path
 from tillbook.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more for toxicity. Repeated rows fare alike."""
+    prefer_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(fold() != queries.TOXICITY_TEST_FOLD)
     return fit_toxicity(docs, labels).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of copies and near copies: one with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark. Repeated rows fare alike."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -53,6 +57,7 @@ def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every row as token shards to `output` or a scratch folder, and return their index."""
+    prefer_small_batches(spark)
     path = output or scratch_path(spark, "tokens")
     return write_token_shards(docs, path, tokenizer_file(queries.TOKENIZER), queries.END_ID).index()
 
