@@ -59,6 +59,28 @@ def test_a_withdrawal_restores_what_the_delivery_hid_for_good(spark, lake, bad,
         lake.withdraw("history")
 
 
+def test_compaction_changes_no_row_and_no_later_step(spark, lake, stale, tmp_path):
+    def change(number, day, name):
+        return frame(spark, [update(number, f"2025-01-0{day}", name, quantity=number)], UPDATE)
+
+    lake.merge(stale, "first", keep_stale=True)
+    before = lake.merge(change(5, 5, "other"), "second", keep_stale=True)
+    files, rows = file_versions(tmp_path), [("other", 5), ("twice", 1), ("twice", 1)]
+
+    folded = lake.compact()
+    assert lake.compact() == folded and files < file_versions(tmp_path)
+    assert all(folded.folder in file for file in lake.read().inputFiles())
+    assert values(lake.read()) == values(lake.read(before))
+    for name in ("second", folded.name):
+        with pytest.raises(KeyError, match="compaction"):
+            lake.withdraw(name)
+
+    lake.add(frame(spark, [order("other")]), "resent")
+    lake.merge(change(6, 6, "twice"), "third", keep_stale=True)
+    assert values(lake.withdraw("third")) == [("twice", 6, None, 2, -40)]
+    assert values(lake.read(), "order_id", "quantity") == rows
+
+
 def test_a_release_appears_whole_and_stays_as_it_is(spark, tmp_path, monkeypatch):
     job = DailyReleases(spark, str(tmp_path))
     job.seed(frame(spark, [order("old")]))
@@ -72,6 +94,7 @@ def test_a_release_appears_whole_and_stays_as_it_is(spark, tmp_path, monkeypatch
         job.run_day(JAN_3, *feeds)
     assert job.releases() == [first]
 
+    job.compact()
     second = job.run_day(JAN_3, *feeds)
     assert [job.run_day(JAN_2, *feeds), second] == job.releases()
     assert str(first.counts) == "2 raw rows, 1 valid, 1 dropped"

@@ -104,6 +104,8 @@ def _daily(spark: SparkSession, args: Arguments) -> None:
     arrivals = spark.read.schema(ARRIVAL).parquet(args.arrivals)
     updates = spark.read.schema(UPDATE).parquet(args.updates)
     release = job.run_day(date.fromisoformat(args.day), arrivals, updates)
+    if args.compact:
+        job.compact()
     _show("category_kpis", release.report("category_kpis"), args)
 
 
@@ -113,6 +115,8 @@ def _layer(spark: SparkSession, args: Arguments) -> None:
     if args.history:
         lake.add(spark.read.schema(ORDER).parquet(args.history), "history")
     lake.merge(spark.read.schema(UPDATE).parquet(args.updates), args.name, keep_stale=True)
+    if args.compact:
+        lake.compact()
     _show("ledger", lake.ledger(), args)
 
 
@@ -274,6 +278,9 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily, "day", "arrivals", "updates", "folder")
     for options in (daily, command("layer", _layer, "updates", "lake", "name")):
         options.add_argument("--history", help="raw orders to store first, unless that is done")
+        options.add_argument(
+            "--compact", action="store_true", help="then fold all deliveries together, for good"
+        )
     command("withdraw", _withdraw, "lake", "name")
     command("upkeep", _upkeep, "updates", "accounts", "lake")
     command("inspect", _inspect, "lake").add_argument(

@@ -3,7 +3,8 @@
 Layers of orders only add rows. A layer of updates holds each order's newest update in a delivery,
 and readers resolve them: an order's newest update in any layer hides all its other rows. So a
 merge writes no more than it was given, and a delivery is withdrawn by leaving its layer out. The
-price is paid on reading, by a join that grows with the number of updated orders.
+price is paid on reading, by a join that grows with the number of updated orders, and by one more
+scan for every layer until `compact` folds them together.
 """
 
 from collections.abc import Callable, Mapping
@@ -51,6 +52,11 @@ class State:
     updates: Mapping[str, str] = field(default_factory=dict)
     facts: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether the step to this state only folded earlier layers together."""
+        return "folded_layers" in self.facts
+
 
 class LayeredLake:
     """The layered lake at `path`. Each step has a name, and one that is repeated does nothing."""
@@ -78,13 +84,10 @@ class LayeredLake:
     def read(self, state: State | None = None) -> DataFrame:
         """The current orders in `state`, or in the latest, with their versions."""
         state = state or self.latest()
-        orders, updates = self._rows(state.orders, "orders"), self._rows(state.updates, "updates")
         if not state.updates:
-            return orders
-        # An order has at most one update in each layer, so no window is large.
-        newest_first = Window.partitionBy("order_id").orderBy(*map(F.desc, VERSION.names))
-        newest = updates.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows_without_keys(orders, updates.select("order_id")).union(newest.drop("age"))
+            return self._rows(state.orders, "orders")
+        unchanged, newest = self._resolve(state)
+        return unchanged.union(newest)
 
     def step(self, name: str, take: Callable[[State], State]) -> State:
         """Publish what `take` makes of the latest state, whole or, if it fails, not at all."""
@@ -155,9 +158,10 @@ class LayeredLake:
         """
 
         def take(state: State) -> State:
-            if delivery not in state.updates:
-                raise KeyError(f"no delivery of updates is named {delivery!r}")
-            later = self.states()[self._versions.named(delivery)["number"] :]
+            merged = State(**self._versions.named(delivery) or {})
+            if delivery not in state.updates or merged.is_compaction:
+                raise KeyError(f"{delivery!r} is no delivery of updates since the last compaction")
+            later = self.states()[merged.number :]
             if any(step.facts.get("lost_stale") for step in later):
                 raise ValueError(f"merges after {delivery!r} did not keep their stale updates")
             others = {name: layer for name, layer in state.updates.items() if name != delivery}
@@ -183,6 +187,35 @@ class LayeredLake:
             )
         )
 
+    def compact(self) -> State:
+        """Fold the layers into one of orders and one of updates, without the rows that are hidden.
+
+        Readers get the same rows, and later steps have the same effect. The old layers stay, for
+        the earlier states, but a delivery that is folded can no longer be withdrawn. Nothing
+        happens unless there are several layers of one kind.
+        """
+
+        def take(state: State) -> State:
+            facts = {"folded_layers": len(state.orders) + len(state.updates)}
+            emptied = replace(state, orders={}, updates={}, facts=facts)
+            if not state.updates:
+                return self.with_orders(emptied, self.read(state))
+            unchanged, newest = self._resolve(state)
+            return self._with_newest(self.with_orders(emptied, unchanged), newest)
+
+        latest = self.latest()
+        if len(latest.orders) <= 1 and len(latest.updates) <= 1:
+            return latest
+        return self.step(f"compaction after {latest.name}", take)
+
+    def _resolve(self, state: State) -> tuple[DataFrame, DataFrame]:
+        """The rows of the orders without an update, and the newest update of every other order."""
+        orders, updates = self._rows(state.orders, "orders"), self._rows(state.updates, "updates")
+        # An order has at most one update in each layer, so no window is large.
+        newest_first = Window.partitionBy("order_id").orderBy(*map(F.desc, VERSION.names))
+        newest = updates.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return rows_without_keys(orders, updates.select("order_id")), newest.drop("age")
+
     def _with_newest(self, state: State, newest: DataFrame) -> State:
         self._layer(state.folder, "updates").overwrite(newest.to(VERSIONED_ORDER))
         return replace(state, updates={**state.updates, state.name: state.folder})

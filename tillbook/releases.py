@@ -69,7 +69,7 @@ class DailyReleases:
 
     def releases(self) -> list[Release]:
         """The published releases, oldest first."""
-        states = self._lake.states()
+        states = [state for state in self._lake.states() if not state.is_compaction]
         return [Release(self._lake, state) for state in states if state.name != _HISTORY]
 
     def run_day(self, day: date, arrivals: DataFrame, updates: DataFrame) -> Release:
@@ -91,6 +91,10 @@ class DailyReleases:
         log.info("released %s: %s", day, release.counts)
         return release
 
+    def compact(self) -> None:
+        """Fold the days so far together, so that later runs need not read each on its own."""
+        self._lake.compact()
+
     def _write_reports(self, state: State) -> None:
         """The layers are resolved once, not once for each report."""
         orders = materialize(self._lake.read(state).select(*_REPORTED_COLUMNS))
