@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.lake.partitions import Partition, files_of, in_files, partitions_of
 from tillbook.lake.table import Lake, LakeCheckError
 from tillbook.operators.cleaning import recognised_revenue
-from tillbook.plans.joins import join_groups, rows_with_keys, rows_without_keys
+from tillbook.operators.erasure import anonymised, erasure_requests, exposed
+from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import materialize, scratch_scope
-from tillbook.schema import CLEAN_ORDER, UNKNOWN_CITY, UNKNOWN_CUSTOMER
+from tillbook.schema import CLEAN_ORDER
 from tillbook.sources.storage import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -99,19 +100,11 @@ def erase_personal_details(lake: Lake, accounts: DataFrame) -> set[Partition]:
     """
     lake.prepare()
     stored = lake.read_with_files()
-    placeholders = {"customer_name": UNKNOWN_CUSTOMER, "city": UNKNOWN_CITY}
-    erased = {name: F.lit(placeholder) for name, placeholder in placeholders.items()}
-    has_details = F.array(*placeholders) != F.lit(list(placeholders.values()))
     with scratch_scope():
-        requests = materialize(
-            accounts.where(F.col("erasure_requested_on").isNotNull()).select("customer_id")
-        )
-        exposed = rows_with_keys(stored.where(has_details), requests)
-        places = partitions_of(exposed, [*lake.partition_by, "file"])
+        requests = erasure_requests(accounts)
+        places = partitions_of(exposed(stored, requests), [*lake.partition_by, "file"])
         if files := {place[-1] for place in places}:
-            rows = in_files(stored, files)
-            requesters = rows_with_keys(rows, requests).withColumns(erased)
-            lake.patch(files, rows_without_keys(rows, requests).unionByName(requesters))
+            lake.patch(files, anonymised(in_files(stored, files), requests))
     return {place[:-1] for place in places}
 
 
