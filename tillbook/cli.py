@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.batch import run_batch
-from tillbook.lake import inspection, landing, loading, maintenance, merging, upkeep
+from tillbook.lake import inspection, landing, loading, maintenance, merging, retention, upkeep
 from tillbook.lake.kpi_table import KpiTable
 from tillbook.lake.layers import LayeredLake
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
@@ -182,6 +182,16 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
         print(snapshot.number, snapshot.name)
 
 
+def _retain(spark: SparkSession, args: Arguments) -> None:
+    """Expire old snapshots, erase personal details from the others, and list folders to delete."""
+    accounts = spark.read.schema(ACCOUNT).parquet(args.accounts)
+    done = retention.retain(SnapshotLake(spark, args.lake), args.keep, accounts)
+    log.info("expired the snapshots %s", done.expired)
+    if done.sweep.left:
+        log.warning("erased details stay on disk until the listed folders are deleted")
+        print(*done.sweep.left, sep="\n")
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored table of daily category figures up to date with arrivals or updates."""
     table = KpiTable(spark, args.folder)
@@ -305,6 +315,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("merge", _merge, "updates", "lake")
     command("publish", _publish, "changes", "lake", "name")
+    command("retain", _retain, "accounts", "lake").add_argument(
+        "--keep", type=int, required=True, help="how many of the newest snapshots stay readable"
+    )
     command("refresh", _refresh, "changes", "folder")
     command("restate", _restate, "orders", "lake")
     command("compact", _compact, "lake")

@@ -8,17 +8,18 @@ over from the other's result.
 
 import random
 import time
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.lake.merging import VERSION, VERSIONED_ORDER, Merge
 from tillbook.lake.partitions import BY_DATE
 from tillbook.lake.table import Lake
-from tillbook.lake.versions import VersionLog
+from tillbook.lake.versions import Manifest, VersionLog
 from tillbook.plans.scratch import empty_table, scratch_scope
 from tillbook.sources.storage import Folder, OwnFolder, quick_listing
 
@@ -26,13 +27,25 @@ _UNDATED = "undated"
 _FIRST_PAUSE_SECONDS = 0.1
 
 
+class ExpiredSnapshotError(LookupError):
+    """The snapshot was published once, but is no longer kept."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of the lake. `loads` names, per order date, the load whose folder holds it."""
+    """One state of the lake. `loads` names, per order date, the load whose folder holds it.
+
+    The history that was readable at its publication begins with the version numbered `since`.
+    """
 
     number: int = 0
     name: str = ""
     loads: Mapping[str, str] = field(default_factory=dict)
+    since: int = 1
+
+    def is_base_of(self, load: str) -> bool:
+        """Whether the load of this name was written to follow this snapshot."""
+        return load.startswith(f"{_load_prefix(self)}-")
 
 
 @dataclass(frozen=True)
@@ -43,46 +56,69 @@ class Draft:
     folder: OwnFolder
 
 
+@dataclass
+class Sweep:
+    """The `files` and `bytes` freed, and the unneeded folders `left` as other runs wrote them."""
+
+    files: int = 0
+    bytes: int = 0
+    left: list[str] = field(default_factory=list)
+
+
 class SnapshotLake:
-    """The current version of every order at `path`, with all earlier states kept readable."""
+    """The current version of every order at `path`, with earlier states until they expire."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._loads = Folder(spark, f"{path}/loads")
         self._versions = VersionLog(Folder(spark, path))
+        self._own_loads: dict[str, OwnFolder] = {}
 
     def snapshots(self) -> list[Snapshot]:
-        """The published snapshots, oldest first."""
-        return [Snapshot(**manifest) for manifest in self._versions.all()]
+        """The readable snapshots, oldest first."""
+        latest = self.latest()
+        manifests = map(self._versions.numbered, range(latest.since, latest.number + 1))
+        return [snapshot for manifest in manifests for snapshot in _snapshots_in(manifest)]
 
     def latest(self) -> Snapshot:
         """The newest snapshot; an empty one if none has been published."""
-        return Snapshot(**self._versions.latest() or {})
+        return _snapshots_in(self._versions.latest() or {})[-1]
 
     def named(self, name: str) -> Snapshot:
-        """The snapshot that was published under `name`."""
+        """The snapshot that was published under `name`, unless it has expired."""
         if manifest := self._versions.named(name):
-            return Snapshot(**manifest)
+            return self._as_kept(_snapshots_in(manifest)[-1])
         raise KeyError(f"no snapshot is named {name!r}")
 
     def read(
         self, snapshot: Snapshot | None = None, dates: Iterable[date | None] | None = None
     ) -> DataFrame:
         """The orders in `snapshot`, or in the latest: all of them, or those of some order dates."""
-        loads = (snapshot or self.latest()).loads
-        days = loads.keys() if dates is None else loads.keys() & set(map(_day_label, dates))
-        return self._read_days((day, loads[day]) for day in days)
+        snapshot = snapshot or self.latest()
+        days = snapshot.loads.keys()
+        days = days if dates is None else days & set(map(_day_label, dates))
+        # Retention may replace the folders while they are being listed.
+        while True:
+            snapshot = self._as_kept(snapshot)
+            try:
+                orders = self.read_days((day, snapshot.loads[day]) for day in days)
+                if self._as_kept(snapshot) == snapshot:
+                    return orders
+            except AnalysisException:
+                if self._as_kept(snapshot) == snapshot:
+                    raise
 
     def changes(self, earlier: Snapshot, later: Snapshot) -> DataFrame:
         """The orders `added` or `changed` between two snapshots, with the effect on revenue.
 
         This lets a downstream table follow the lake. Dates that both snapshots share are not read.
         """
+        earlier, later = self._as_kept(earlier), self._as_kept(later)
 
         def own_orders(snapshot: Snapshot, other: Snapshot, side: str) -> DataFrame:
             version = F.struct(*VERSION.names).alias("version")
             revenue = F.coalesce("net_revenue", F.lit(0)).alias("revenue")
-            orders = self._read_days(snapshot.loads.items() - other.loads.items())
+            orders = self.read_days(snapshot.loads.items() - other.loads.items())
             return orders.select("order_id", F.struct(version, "order_status", revenue).alias(side))
 
         return (
@@ -104,46 +140,123 @@ class SnapshotLake:
         Nothing happens if that name is published already, so a load can always be run again. One
         that loses a race waits a random, growing time, and gives up after so many `attempts`.
         """
-        for attempt in range(attempts):
+        for _ in paced_attempts(attempts, repr(name)):
             base = self.latest()
             if published := self._versions.named(name):
-                return Snapshot(**published)
+                return _snapshots_in(published)[-1]
             draft = self.draft(base, changes, name)
             if self.publish(draft):
                 return draft.snapshot
             draft.folder.remove()
-            time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS * 2**attempt))
-        raise TimeoutError(f"other loads got ahead of {name!r} {attempts} times; run it again")
 
     def draft(self, base: Snapshot, changes: DataFrame, name: str) -> Draft:
         """Write the order dates in which `changes` alter `base`."""
-        folder = self._loads.new_child("load")
-        written = folder.child("orders")
-        with folder.removed_on_error(), scratch_scope():
+        with scratch_scope():
             merge = Merge.plan(self.read(base), changes, BY_DATE)
             dates = [day for (day,) in merge.touched]
-            day = F.coalesce(F.col("order_date").cast("string"), F.lit(_UNDATED))
-            rows = merge.applied_to(self.read(base, dates)).withColumn("day", day)
-            Lake(self._spark, written.path, ("day",), rows.schema).overwrite(rows)
+            folder = self.write_days(base, merge.applied_to(self.read(base, dates)))
         replaced = set(map(_day_label, dates))
         loads = {day: load for day, load in base.loads.items() if day not in replaced}
-        for entry in written.names():
-            if entry.startswith("day="):
-                loads[entry.removeprefix("day=")] = folder.name
-        return Draft(Snapshot(base.number + 1, name, loads), folder)
+        loads.update(dict.fromkeys(_days_in(folder), folder.name))
+        return Draft(Snapshot(base.number + 1, name, loads, base.since), folder)
 
     def publish(self, draft: Draft) -> bool:
         """Make a draft visible. Returns False if another load has taken its number."""
         return self._versions.publish(asdict(draft.snapshot), draft.folder)
 
-    def _read_days(self, loads: Iterable[tuple[str, str]]) -> DataFrame:
-        """The orders of some days, each given with the load that holds it."""
-        paths = [f"{self._loads.path}/{load}/orders/day={day}" for day, load in sorted(loads)]
-        if not paths:
-            return empty_table(self._spark, VERSIONED_ORDER)
-        reader = self._spark.read.schema(VERSIONED_ORDER)
-        with quick_listing(self._spark):
-            return reader.parquet(*paths, recursiveFileLookup=True)
+    def replace_history(self, kept: list[Snapshot]) -> bool:
+        """Make `kept` the only snapshots, in one step. Returns False if a later one has come."""
+        *earlier, last = kept
+        newest = replace(last, number=last.number + 1, since=last.number + 1)
+        manifest = {**asdict(newest), "earlier": list(map(asdict, earlier))}
+        workplace = self._loads.new_child(_load_prefix(last))
+        try:
+            return self._versions.publish(manifest, workplace)
+        finally:
+            workplace.remove()
+
+    def loads(self) -> list[str]:
+        """The names of all loads that have a folder, published or not."""
+        return self._loads.names()
+
+    def sweep(self, loads: Iterable[str]) -> Sweep:
+        """Free what no snapshot needs of `loads`, none of which may still get published."""
+        needed = {day for snapshot in self.snapshots() for day in snapshot.loads.items()}
+        in_use, sweep = {load for _, load in needed}, Sweep()
+        for load in loads:
+            folder = self._own_loads.get(load) or self._loads.child(load)
+            days = [_day_folder(day) for day in _days_in(folder) if (day, load) not in needed]
+            unneeded = map(folder.child, days) if load in in_use else [folder]
+            for part in filter(Folder.exists, unneeded):
+                if isinstance(part, OwnFolder):
+                    files, size = part.size()
+                    part.remove()
+                    sweep.files, sweep.bytes = sweep.files + files, sweep.bytes + size
+                else:
+                    sweep.left.append(part.path)
+        return sweep
+
+    def read_days(self, days: Iterable[tuple[str, str]], located: bool = False) -> DataFrame:
+        """The orders of some pairs of a `day` and its `load`; if `located`, with these columns."""
+        paths = [f"{self._loads.path}/{load}/{_day_folder(day)}" for day, load in sorted(days)]
+        if paths:
+            reader, file = self._spark.read.schema(VERSIONED_ORDER), F.col("_metadata.file_path")
+            with quick_listing(self._spark):
+                orders = reader.parquet(*paths, recursiveFileLookup=True)
+        else:
+            orders, file = empty_table(self._spark, VERSIONED_ORDER), F.lit("")
+        if not located:
+            return orders
+        place = f"([^/]+)/{_day_folder('([^/]+)')}/[^/]+$"
+        load, day = (F.regexp_extract(file, place, group) for group in (1, 2))
+        return orders.withColumns({"day": day, "load": load})
+
+    def write_days(self, base: Snapshot, orders: DataFrame) -> OwnFolder:
+        """Write `orders` by date as a new load, for the version that is to follow `base`."""
+        folder = self._loads.new_child(_load_prefix(base))
+        self._own_loads[folder.name] = folder
+        day = F.coalesce(F.col("order_date").cast("string"), F.lit(_UNDATED))
+        rows = orders.withColumn("day", day)
+        with folder.removed_on_error():
+            Lake(self._spark, folder.child("orders").path, ("day",), rows.schema).overwrite(rows)
+        return folder
+
+    def _as_kept(self, snapshot: Snapshot) -> Snapshot:
+        """The snapshot as any retention since its publication has left it."""
+        since = self.latest().since
+        if not 0 < snapshot.number < since:
+            return snapshot
+        for kept in _snapshots_in(self._versions.numbered(since)):
+            if kept.name == snapshot.name:
+                return kept
+        raise ExpiredSnapshotError(f"the snapshot {snapshot.name!r} has expired")
+
+
+def paced_attempts(attempts: int, job: str) -> Iterator[int]:
+    """Turns for a job that may lose a race, with random, growing pauses; then a `TimeoutError`."""
+    for attempt in range(attempts):
+        yield attempt
+        time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS * 2**attempt))
+    raise TimeoutError(f"other loads got ahead of {job} {attempts} times; run it again")
+
+
+def _snapshots_in(manifest: Manifest) -> list[Snapshot]:
+    """A version's own snapshot, after the earlier ones that it restates if retention wrote it."""
+    own = {key: value for key, value in manifest.items() if key != "earlier"}
+    return [Snapshot(**entry) for entry in (*manifest.get("earlier", ()), own)]
+
+
+def _load_prefix(base: Snapshot) -> str:
+    return f"load-{base.number + 1}"
+
+
+def _days_in(load: Folder) -> list[str]:
+    names = load.child("orders").names()
+    return [name.removeprefix("day=") for name in names if name.startswith("day=")]
+
+
+def _day_folder(day: str) -> str:
+    return f"orders/day={day}"
 
 
 def _day_label(day: date | None) -> str:

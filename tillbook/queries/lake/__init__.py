@@ -12,6 +12,7 @@ from tillbook.lake.kpi_table import KpiTable
 from tillbook.lake.layers import LayeredLake
 from tillbook.lake.merging import VERSIONED_ORDER, merge_updates
 from tillbook.lake.partitions import BY_CATEGORY, BY_DATE, BY_DATE_AND_CATEGORY, BY_MONTH
+from tillbook.lake.retention import retain
 from tillbook.lake.snapshots import Snapshot, SnapshotLake
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import clean_orders
@@ -146,21 +147,22 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the merged changes once per day, then report orders by status from every snapshot."""
-    updates = read_table(spark, data_dir, "order_updates")
-    lake = SnapshotLake(spark, scratch_path(spark, "snapshots"))
-    for day in delivery_dates(updates):
-        lake.merge(loading.lake_rows(delivered(updates, day)), day.isoformat())
-    states = [
-        lake.read(snapshot).withColumn("snapshot_date", F.lit(snapshot.name).try_cast("date"))
-        for snapshot in lake.snapshots() or [Snapshot()]
-    ]
     return with_doubles(
-        reduce(DataFrame.union, states)
+        _dated_states(_daily_snapshots(spark, data_dir))
         .groupBy("snapshot_date", "order_status")
         .agg(F.count("*").alias("order_count"), total("net_revenue").alias("net_revenue"))
     )
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """The newest daily snapshots, after the others have expired and erasure requests are met."""
+    lake = _daily_snapshots(spark, data_dir)
+    log.info("%s", retain(lake, keep, read_table(spark, data_dir, "customer_accounts")))
+    buyer = ["customer_id", "customer_name", "city"]
+    order = ["order_id", "update_id", *buyer, "category", "order_status", "order_timestamp"]
+    return _dated_states(lake).select("snapshot_date", *order)
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the change feed did to the delivered orders, from the snapshots before and after it."""
     lake = SnapshotLake(spark, scratch_path(spark, "snapshots"))
@@ -229,6 +231,24 @@ def _history_lake(
     return lake
 
 
+def _daily_snapshots(spark: SparkSession, data_dir: str) -> SnapshotLake:
+    """A lake with one snapshot for each day of the change feed, named after that day."""
+    updates = read_table(spark, data_dir, "order_updates")
+    lake = SnapshotLake(spark, scratch_path(spark, "snapshots"))
+    for day in delivery_dates(updates):
+        lake.merge(loading.lake_rows(delivered(updates, day)), day.isoformat())
+    return lake
+
+
+def _dated_states(lake: SnapshotLake) -> DataFrame:
+    """The orders of every readable snapshot, with its `snapshot_date`."""
+    states = [
+        lake.read(snapshot).withColumn("snapshot_date", F.lit(snapshot.name).try_cast("date"))
+        for snapshot in lake.snapshots() or [Snapshot()]
+    ]
+    return reduce(DataFrame.union, states)
+
+
 def _layered_lake(
     spark: SparkSession, data_dir: str, keep_stale: bool
 ) -> tuple[LayeredLake, list[str]]:

@@ -75,6 +75,11 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> tuple[int, int]:
+        """The number of files anywhere in the folder, and their bytes."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry `name`."""
         return self._files.exists(self._entry(name))
