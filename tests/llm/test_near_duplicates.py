@@ -73,6 +73,20 @@ def test_classes_equal_the_components_of_all_pairs(spark, texts, expected_roots,
     assert values(found) == expected
 
 
+def test_a_family_that_fills_many_slices_is_classed_as_one_task_would(spark):
+    chance = random.Random(5)
+    family = [prose(chance, 100)]
+    for _ in range(900):
+        family.append(edited(chance, chance.choice(family[:60]), chance.randrange(1, 4)))
+    linker = Linker(shingle_bags(pa.array(family), 5), 0.8)
+    linker.link_all()
+    assert 50 < len(set(linker.roots)) < 700
+
+    docs = documents(spark, list(enumerate(family)))
+    found = find_near_duplicates(docs, Similarity(slice_shingles=10_000))
+    assert values(found, "doc_id", "class_id") == list(enumerate(linker.roots))
+
+
 def test_one_task_finds_the_same_with_few_comparisons(texts, expected_roots, monkeypatch):
     compared, similarity = [], Bags.similarity
 

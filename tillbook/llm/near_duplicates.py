@@ -215,6 +215,10 @@ def _link_across_slices(seated: DataFrame, bags: DataFrame, threshold: float) ->
         .withColumn("share_before", F.coalesce(before / whole, F.lit(0.0)))
         .where((F.col("share_before") <= 1 - threshold + TOLERANCE) & (F.col("spread") > 1))
     )
+    # A shingle that every slice holds sends its node everywhere, so the node's others add nothing.
+    widest = F.max(F.struct("spread", "shingle")).over(Window.partitionBy("hub", "node"))
+    prefixes = prefixes.withColumn("widest", widest)
+    prefixes = prefixes.where("widest.spread < slices OR shingle = widest.shingle")
     visitors = materialize(
         join_groups(prefixes, holders, ["hub", "shingle"], "inner")
         .where("holder != slice")
