@@ -2,9 +2,10 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import arrival, file_versions, frame, order, update, values
+from tests.rows import arrival, data_files, file_versions, frame, order, update, values
 from tillbook.lake.layers import LayeredLake
 from tillbook.lake.versions import VersionLog
 from tillbook.releases import RELEASE_REPORTS, DailyReleases
@@ -101,3 +102,51 @@ def test_a_release_appears_whole_and_stays_as_it_is(spark, tmp_path, monkeypatch
     assert values(begun, "order_id", "quantity") == [("o2", 2), ("old", 1)]
     assert values(second.report("top_cities")) == [("Northam", 2, 50, 25)]
     assert not any(first.report(name).isEmpty() for name in RELEASE_REPORTS)
+
+
+def test_a_later_release_writes_only_what_its_day_changes(spark, tmp_path):
+    job = DailyReleases(spark, str(tmp_path))
+    job.seed(frame(spark, [order(f"old-{n}") for n in range(500)]))
+    arrivals = [arrival(1, "2025-01-02", "o1"), arrival(2, "2025-01-03", "o2")]
+    feeds = frame(spark, arrivals, ARRIVAL), frame(spark, [], UPDATE)
+    job.run_day(JAN_2, *feeds)
+    files = data_files(tmp_path)
+
+    spend = job.run_day(JAN_3, *feeds).report("customer_running_spend")
+    assert values(spend, "running_total_spend") == [(10 * n,) for n in range(1, 503)]
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - files) < 50
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_reports_carried_forward_equal_those_of_the_whole_lake(spark, tmp_path):
+    rare = {"category": "Toys", "city": "Ely", "payment_method": None, "customer_id": "c2"}
+    history = [
+        order("early", order_timestamp="2024-05-01", customer_name=None),
+        *[order("twice", order_timestamp="2024-06-01"), order("kept")] * 2,
+        order("moves", **rare),
+        order("unpriced", customer_id=None, discount_percent=None, category=""),
+        order("priced", customer_id=None, order_timestamp=None, category=""),
+    ]
+    arrivals = [
+        arrival(1, "2025-01-03", "moves"),
+        arrival(2, "2025-01-04", "twice"),
+        arrival(3, "2025-01-04", "kept"),
+        arrival(4, "2025-01-04", "new", customer_id=None, discount_percent=None),
+    ]
+    changes = [
+        update(1, "2025-01-02", "again", quantity=7),
+        *[update(2, "2025-01-03", "twice", quantity=3)] * 2,
+        update(3, "2025-01-03", "moves"),
+        update(4, "2025-01-03", "priced", order_status="RETURNED"),
+        update(3, "2025-01-03", "moves", received_at="2025-01-04"),
+        update(5, "2025-01-01", "twice", quantity=9, received_at="2025-01-04"),
+        update(6, "2025-01-04", "again", **rare),
+    ]
+    feeds = frame(spark, arrivals, ARRIVAL), frame(spark, changes, UPDATE)
+    DailyReleases(spark, str(tmp_path)).seed(frame(spark, history))
+    for day in (2, 3, 4, 5):
+        release = DailyReleases(spark, str(tmp_path)).run_day(date(2025, 1, day), *feeds)
+        orders = release.orders().localCheckpoint()
+        for name, report in RELEASE_REPORTS.items():
+            stored, anew = release.report(name), report(orders)
+            assert (stored.dtypes, values(stored)) == (anew.dtypes, values(anew)), (day, name)

@@ -110,7 +110,7 @@ class LayeredLake:
 
     def with_updates(self, state: State, updates: DataFrame) -> State:
         """Within a `step`, write each order's newest cleaned update as a layer."""
-        return self._with_newest(state, _newest(updates))
+        return self._with_newest(state, newest_updates(updates))
 
     def add(self, raw: DataFrame, name: str) -> State:
         """Clean raw orders and add them, repeats included."""
@@ -126,7 +126,7 @@ class LayeredLake:
         def take(state: State) -> State:
             version, is_new = F.struct(*VERSION.names), F.isnull("old_version")
             is_newer = version > F.col("old_version")
-            newest = materialize(_newest(lake_rows(updates)))
+            newest = materialize(newest_updates(lake_rows(updates)))
             old = rows_with_keys(self.read(state), newest.select("order_id")).groupBy("order_id")
             old = old.agg(F.max(version).alias("old_version"), F.count("*").alias("old_rows"))
             judged, facts = materialize_measured(
@@ -233,6 +233,7 @@ class LayeredLake:
         return reduce(DataFrame.union, tables or [empty_table(self.spark, VERSIONED_ORDER)])
 
 
-def _newest(updates: DataFrame) -> DataFrame:
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Each order's newest one among cleaned `updates`."""
     newest = F.max_by(F.struct("*"), F.struct(*VERSION.names))
     return updates.to(VERSIONED_ORDER).groupBy("order_id").agg(newest.alias("row")).select("row.*")

@@ -6,12 +6,13 @@ with a large share of the orders sends no more through the shuffle than any othe
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import divide_to_cents, mean_amount
+from tillbook.functions.money import divide_to_cents
 from tillbook.functions.timestamps import month_label, month_start
 from tillbook.operators.cleaning import sales
+from tillbook.operators.tallies import is_tally, order_count, priced_count
 
 # Upper ends, inclusive, of the discount bands. Anything above the last is invalid.
 DISCOUNT_BANDS = {
@@ -26,9 +27,11 @@ def category_kpis(orders: DataFrame, reach_error: float | None = None) -> DataFr
     """Revenue, sales, units, average order value and customers per category, best first.
 
     Customers are counted exactly. With `reach_error`, a relative standard error, they are
-    estimated instead, which saves the shuffle of customer ids.
+    estimated instead, which saves the shuffle of customer ids. A tally brings its own `buyers`.
     """
-    if reach_error is None:
+    if is_tally(orders):
+        customers = F.sum("buyers")
+    elif reach_error is None:
         customers = F.count_distinct("customer_id")
     else:
         customers = F.approx_count_distinct("customer_id", reach_error)
@@ -37,9 +40,9 @@ def category_kpis(orders: DataFrame, reach_error: float | None = None) -> DataFr
         .groupBy("category")
         .agg(
             F.sum("net_revenue").alias("total_net_revenue"),
-            F.count("*").alias("completed_orders"),
+            F.expr(order_count(orders)).alias("completed_orders"),
             F.sum("quantity").alias("total_units_sold"),
-            mean_amount("net_revenue").alias("avg_order_value"),
+            _mean_revenue(orders).alias("avg_order_value"),
             customers.alias("unique_customers"),
         )
         .orderBy(F.desc("total_net_revenue"), "category")
@@ -52,9 +55,9 @@ def payment_kpis(orders: DataFrame) -> DataFrame:
         sales(orders)
         .groupBy("payment_method")
         .agg(
-            F.count("*").alias("transaction_count"),
+            F.expr(order_count(orders)).alias("transaction_count"),
             F.sum("net_revenue").alias("total_revenue"),
-            mean_amount("net_revenue").alias("avg_transaction_value"),
+            _mean_revenue(orders).alias("avg_transaction_value"),
         )
         .orderBy(F.desc("total_revenue"), "payment_method")
     )
@@ -142,3 +145,7 @@ def revenue_by_account_segment(orders: DataFrame, accounts: DataFrame) -> DataFr
             F.sum("revenue").alias("total_net_revenue"),
         )
     )
+
+
+def _mean_revenue(orders: DataFrame) -> Column:
+    return divide_to_cents(F.sum("net_revenue"), F.expr(priced_count(orders)))

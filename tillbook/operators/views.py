@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tillbook.operators.tallies import order_count, priced_count
 from tillbook.schema import UNKNOWN_CITY
 
 ORDERS_VIEW = "transactions_view"
@@ -12,7 +13,7 @@ ORDERS_VIEW = "transactions_view"
 # The average is `functions.money.divide_to_cents`, spelled in SQL.
 _TOP_CITIES = f"""
 WITH per_city AS (
-    SELECT city, count(*) AS sales, sum(net_revenue) AS revenue, count(net_revenue) AS priced
+    SELECT city, {{sales}} AS sales, sum(net_revenue) AS revenue, {{priced}} AS priced
     FROM {ORDERS_VIEW}
     WHERE is_successful_sale AND city <> :placeholder
     GROUP BY city
@@ -51,4 +52,5 @@ def run_sql(orders: DataFrame, text: str, parameters: Mapping[str, Any] | None =
 
 def top_cities(orders: DataFrame, places: int = 5) -> DataFrame:
     """The known cities with the highest revenue. Ties go to the city that sorts first."""
-    return run_sql(orders, _TOP_CITIES, {"placeholder": UNKNOWN_CITY, "places": places})
+    text = _TOP_CITIES.format(sales=order_count(orders), priced=priced_count(orders))
+    return run_sql(orders, text, {"placeholder": UNKNOWN_CITY, "places": places})

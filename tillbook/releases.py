@@ -6,29 +6,24 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.batch import REPORTS
-from tillbook.lake.layers import LayeredLake, State
+from tillbook.books import RELEASE_REPORTS, Book
+from tillbook.lake.layers import LayeredLake, State, newest_updates
 from tillbook.lake.loading import counted_lake_rows
+from tillbook.lake.merging import VERSIONED_ORDER
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
 from tillbook.operators.cleaning import RowCounts
-from tillbook.plans.scratch import materialize, write_table
 from tillbook.plans.together import run_together
 from tillbook.sources.deliveries import delivered
+from tillbook.sources.storage import Folder
+
+__all__ = ["RELEASE_REPORTS", "DailyReleases", "Release"]
 
 log = logging.getLogger(__name__)
 
 _HISTORY = "history"
-_REPORTED_COLUMNS = """order_id customer_id customer_name city category product_name quantity
-    payment_method order_status order_timestamp net_revenue is_successful_sale""".split()
-
-
-def _category_rows(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("category").agg(F.count("*").alias("lake_rows"))
-
-
-RELEASE_REPORTS = {**REPORTS, "category_rows": _category_rows}
+# Lists the folders of the releases whose books a release continues.
+_EARLIER_BOOKS = "earlier_books.json"
 
 
 @dataclass(frozen=True)
@@ -54,7 +49,8 @@ class Release:
 
     def report(self, name: str) -> DataFrame:
         """One of `RELEASE_REPORTS`."""
-        return self._lake.spark.read.parquet(f"{self._lake.path_of(self._state)}/reports/{name}")
+        earlier = _book_folders(self._lake, self._state)[:-1]
+        return _book(self._lake, self._state, earlier).report(name)
 
 
 class DailyReleases:
@@ -82,25 +78,46 @@ class DailyReleases:
         def take(state: State) -> State:
             received = delivered(arrivals.unionByName(updates, allowMissingColumns=True), day)
             rows, counts = counted_lake_rows(received)
-            state = self._lake.with_orders(state, rows.where("update_id IS NULL"))
-            state = self._lake.with_updates(state, rows.where("update_id IS NOT NULL"))
-            self._write_reports(state)
-            return replace(state, facts=asdict(counts))
+            orders, changes = rows.where("update_id IS NULL"), rows.where("update_id IS NOT NULL")
+            return replace(self._write(state, orders, changes), facts=asdict(counts))
 
         release = Release(self._lake, self._lake.step(day.isoformat(), take))
         log.info("released %s: %s", day, release.counts)
         return release
 
     def compact(self) -> None:
-        """Fold the days so far together, so that later runs need not read each on its own."""
-        self._lake.compact()
-
-    def _write_reports(self, state: State) -> None:
-        """The layers are resolved once, not once for each report."""
-        orders = materialize(self._lake.read(state).select(*_REPORTED_COLUMNS))
+        """Fold the days so far together, so that later runs need not read each on its own.
 
-        def write(name: str) -> None:
-            path = f"{self._lake.path_of(state)}/reports/{name}"
-            write_table(RELEASE_REPORTS[name](orders), path)
+        The next run makes its reports from the whole lake again.
+        """
+        self._lake.compact()
 
-        run_together(orders.sparkSession, {name: partial(write, name) for name in RELEASE_REPORTS})
+    def _write(self, state: State, orders: DataFrame, updates: DataFrame) -> State:
+        """Write a day's layers and its book. Only a first book needs to read the lake."""
+        lake = self._lake
+        earlier = _book_folders(lake, lake.latest())
+        Folder(lake.spark, lake.path_of(state)).write_json(_EARLIER_BOOKS, earlier)
+        book = _book(lake, state, earlier)
+        jobs = {
+            "orders": partial(lake.with_orders, state, orders),
+            "updates": partial(lake.with_updates, state, updates),
+        }
+        if earlier:
+            received = orders.to(VERSIONED_ORDER).union(newest_updates(updates))
+            jobs["book"] = partial(book.write, received)
+        written = run_together(lake.spark, jobs)
+        state = replace(written["orders"], updates=written["updates"].updates)
+        if not earlier:
+            book.write(lake.read(state))
+        return state
+
+
+def _book_folders(lake: LayeredLake, state: State) -> list[str]:
+    """The folders of the books up to that of `state`; none if it has no book."""
+    folder = Folder(lake.spark, lake.path_of(state))
+    return [*folder.read_json(_EARLIER_BOOKS), state.folder] if folder.has(_EARLIER_BOOKS) else []
+
+
+def _book(lake: LayeredLake, state: State, earlier: list[str]) -> Book:
+    paths = tuple(lake.path_of(State(folder=folder)) for folder in earlier)
+    return Book(lake.spark, lake.path_of(state), paths)
