@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
 from tests.rows import cleaned, order, values
+from tillbook.models import recommendations
 from tillbook.models.churn import churn_risk
 from tillbook.models.demand import demand_forecast
 from tillbook.models.recommendations import recommend
@@ -155,6 +156,18 @@ def test_a_small_range_is_recommended_in_full_and_in_order(spark, awkward_data):
         assert rank == 1 or score <= earlier[3]
 
 
+def test_more_candidates_get_more_tasks_and_the_same_recommendations(spark, monkeypatch):
+    customers = 10 * spark.sparkContext.defaultParallelism
+    rows = [order(customer_id=f"c{n}", product_name=f"p{n % 7}") for n in range(customers)]
+    orders, cutoff = cleaned(spark, rows), date(2025, 2, 1)
+    expected = values(recommend(orders, cutoff))
+
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 100, raising=False)
+    offers = recommend(orders, cutoff)
+    assert offers.rdd.getNumPartitions() == customers // 5
+    assert values(offers) == expected and len(expected) == 6 * customers
+
+
 @pytest.mark.parametrize(
     ("model", "columns"),
     [

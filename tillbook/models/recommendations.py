@@ -15,25 +15,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets, product_families
-from tillbook.plans.joins import join_groups
+from tillbook.plans.joins import broadcast_if_few, join_groups
 from tillbook.plans.ordered import OrderedGroups, RunningSum
 from tillbook.plans.scratch import materialize, materialize_measured
+from tillbook.plans.tasks import spread
 
 # The whole shop pulls at a customer as much as this many of their own purchases.
 _SHOP_WEIGHT = 3.0
+# A task holds its customers' candidates in memory, and a purchase brings up to `2 * count` of them.
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The `count` best unbought products for each customer, from the sales before `cutoff`."""
     bought = Baskets.of(orders.where(F.col("order_date") < cutoff), ("customer_id",))
-    shelves = _shelves(bought)
+    shelves = broadcast_if_few(_shelves(bought), 2 * bought.product_count)
 
     owned = F.size("owned")
     first_unbought = F.array_except(F.sequence(F.lit(1).cast("long"), owned + count), "owned")
     # All that follows is per customer and bounded by the catalog, so one shuffle serves it all.
+    items = spread(bought.items, "customer_id", 2 * count * bought.item_count, _CANDIDATES_PER_TASK)
     wishes = (
-        bought.items.repartition("customer_id")
-        .join(shelves, "product_name")
+        items.join(shelves, "product_name")
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("place").alias("owned"))
         .select(

@@ -21,6 +21,7 @@ class Baskets:
     items: DataFrame
     products: DataFrame
     product_count: int
+    item_count: int
 
     @classmethod
     def of(cls, orders: DataFrame, basket: tuple[str, ...] = SHOPPING_DAY) -> "Baskets":
@@ -28,9 +29,11 @@ class Baskets:
         purchases = sales(orders, "customer_id", "product_name", "order_timestamp")
         items = materialize(purchases.select(*basket, "product_name").distinct())
         products, found = materialize_measured(
-            items.groupBy("product_name").agg(F.count("*").alias("baskets")), count=F.count("*")
+            items.groupBy("product_name").agg(F.count("*").alias("baskets")),
+            count=F.count("*"),
+            items=F.sum("baskets"),
         )
-        return cls(items, products, found["count"])
+        return cls(items, products, found["count"], found["items"] or 0)
 
     def pairs(self) -> DataFrame:
         """`product_a`, `product_b` and the number of `pair_baskets` that hold both."""
