@@ -4,6 +4,7 @@ import csv
 import shutil
 from dataclasses import replace
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -240,6 +241,26 @@ class TestMerges:
         assert stored == [("first", 2), ("neighbour", 1), ("second", 2), ("stays", 1)]
         assert untouched < file_versions(lake.path) and len(data_files(lake.path)) == 3
 
+    @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+    def test_the_rest_of_a_large_file_is_not_shuffled(
+        self, spark, lake_of, monkeypatch, broadcast_limit
+    ):
+        def count_and_gather(lake, rows):
+            gathered.append(rows.count())
+            return gather(lake, rows)
+
+        names = sorted(sha256(str(n).encode()).hexdigest() for n in range(10_000))
+        lake, gather, gathered = lake_of([order(name) for name in names]), Lake._by_partition, []
+        monkeypatch.setattr(Lake, "_by_partition", count_and_gather)
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            for n, name in enumerate([names[0], names[1], names[1]]):
+                change = update(n, "2025-01-05", name, quantity=n + 2)
+                merge_updates(frame(spark, [change], UPDATE), lake)
+
+        assert gathered == [1, 1, 1]
+        expected = [(names[0], 2), (names[1], 4), *((name, 1) for name in names[2:])]
+        assert values(lake.read(), "order_id", "quantity") == expected
+
     def test_a_merge_that_stops_between_two_files_recovers_from_the_lake_alone(
         self, spark, lake_of, tmp_path, monkeypatch
     ):

@@ -12,7 +12,7 @@ from tillbook.lake.loading import counted_lake_rows
 from tillbook.lake.partitions import Partition, PartitionKey, in_files
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts
-from tillbook.plans.joins import rows_with_keys, rows_without_keys
+from tillbook.plans.joins import parts_without_keys, rows_with_keys, rows_without_keys
 from tillbook.plans.scratch import materialize_measured, scratch_scope
 from tillbook.schema import CLEAN_ORDER, fields
 
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 VERSION = fields(updated_at=TimestampNTZType(), update_id=LongType(), arrival_id=LongType())
 VERSIONED_ORDER = fields(CLEAN_ORDER, VERSION)
 
+# What remains of a smaller file is shuffled along with the changes, and shares a file with them.
+_LARGE_FILE_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -70,6 +73,19 @@ class Merge:
         """The winners, and those of the `stored` rows that they do not replace."""
         return rows_without_keys(stored, self.winners.select("order_id")).unionByName(self.winners)
 
+    def patch(self, lake: Lake, stored: DataFrame) -> None:
+        """Apply the merge to `lake`, whose `read_with_files` gave the `stored` rows.
+
+        What remains of a large file is copied without a shuffle, as it stays in its partition.
+        """
+        is_large = F.col("_metadata.file_size") >= _LARGE_FILE_BYTES
+        large, small = (in_files(stored.where(size), self.files) for size in (is_large, ~is_large))
+        unmoved, shuffled = parts_without_keys(large, self.winners.select("order_id"))
+        rows = self.applied_to(small)
+        if shuffled is not None:
+            rows = rows.unionByName(shuffled)
+        lake.patch(self.files, rows, unmoved=unmoved)
+
 
 def merge_orders(changes: DataFrame, lake: Lake) -> set[Partition]:
     """Merge cleaned arrivals or updates into a lake of any layout, which gains their `VERSION`.
@@ -83,7 +99,7 @@ def merge_orders(changes: DataFrame, lake: Lake) -> set[Partition]:
     with scratch_scope():
         merge = Merge.plan(stored, changes, lake.partition_by)
         if merge.touched:
-            lake.patch(merge.files, merge.applied_to(in_files(stored, merge.files)))
+            merge.patch(lake, stored)
     return merge.touched
 
 

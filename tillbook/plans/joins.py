@@ -48,10 +48,16 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The many `rows` that `rows_with_keys` leaves out, of which likewise few are shuffled."""
+    unmoved, shuffled = parts_without_keys(rows, keys)
+    return unmoved if shuffled is None else unmoved.unionByName(shuffled)
+
+
+def parts_without_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """`rows_without_keys` as those that stay in the task that reads them, and any others."""
     if fits_a_broadcast(keys):
-        return join_groups(rows, keys, keys.columns, "left_anti")
+        return join_groups(rows, keys, keys.columns, "left_anti"), None
     doubtful = join_groups(_probable_matches(rows, keys), keys, keys.columns, "left_anti")
-    return _probable_matches(rows, keys, "left_anti").unionByName(doubtful)
+    return _probable_matches(rows, keys, "left_anti"), doubtful
 
 
 def _probable_matches(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
