@@ -84,6 +84,11 @@ def test_sliced_windows_scan_and_shuffle_rows_once(spark, awkward_data, name, ot
     assert nodes(plan, "Exchange") == 1 + other_shuffles
 
 
+def test_the_cube_multiplies_cells_but_not_customers(plan_of):
+    (expanded,) = re.findall(r"\(\d+\) Expand.*\nInput .*", plan_of("revenue_cube"))
+    assert "category" in expanded and "customer_id" not in expanded
+
+
 def test_describing_a_plan_does_not_run_it(spark):
     assert "Range" in describe_plan(spark.range(1).select(F.raise_error("this was run")))
 

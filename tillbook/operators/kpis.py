@@ -6,13 +6,14 @@ with a large share of the orders sends no more through the shuffle than any othe
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import divide_to_cents
 from tillbook.functions.timestamps import month_label, month_start
 from tillbook.operators.cleaning import sales
 from tillbook.operators.tallies import is_tally, order_count, priced_count
+from tillbook.plans.tasks import spread
 
 # Upper ends, inclusive, of the discount bands. Anything above the last is invalid.
 DISCOUNT_BANDS = {
@@ -22,6 +23,10 @@ DISCOUNT_BANDS = {
     "high": Decimal("1"),
 }
 
+# The cube's dimensions, with what each adds to `rollup_level` where it is summed up.
+_CUBE = {"category": 4, "payment_method": 2, "month": 1}
+_CUBE_SALES_PER_TASK = 250_000
+
 
 def category_kpis(orders: DataFrame, reach_error: float | None = None) -> DataFrame:
     """Revenue, sales, units, average order value and customers per category, best first.
@@ -72,25 +77,35 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     """Sales figures by category, payment method and month, with every subtotal.
 
     `rollup_level` tells subtotals from real nulls: it adds 4 where categories are summed up,
-    2 for payment methods and 1 for months. Sales are added up per customer before the cube
-    multiplies their rows by eight.
+    2 for payment methods and 1 for months. Each customer is counted in just one cell of every
+    subtotal, so all figures add up, and the cube multiplies only the finished cells by eight.
     """
-    return (
-        sales(orders)
-        .withColumn("month", month_start("order_date"))
-        .groupBy("category", "payment_method", "month", "customer_id")
+    sold = sales(orders).withColumn("month", month_start("order_date"))
+    per_customer = sold.groupBy(*_CUBE, "customer_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("net_revenue").alias("revenue"),
+        F.count("net_revenue").alias("amounts"),
+    )
+    firsts = _first_cells()
+    cells = (
+        spread(per_customer, "customer_id", sold.count(), _CUBE_SALES_PER_TASK)
+        .withColumns(firsts)
+        .groupBy(*_CUBE)
         .agg(
-            F.count("*").alias("orders"),
-            F.sum("net_revenue").alias("revenue"),
-            F.count("net_revenue").alias("amounts"),
+            *[F.sum(name).alias(name) for name in ("orders", "revenue", "amounts")],
+            F.array(*map(F.count_if, sorted(firsts))).alias("customers_by_level"),
         )
-        .cube("category", "payment_method", "month")
+    )
+    level = F.grouping_id().cast("int")
+    customers = F.array(*[F.sum(F.get("customers_by_level", at)) for at in range(len(firsts))])
+    return (
+        cells.cube(*_CUBE)
         .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
+            level.alias("rollup_level"),
             F.sum("orders").alias("completed_orders"),
             F.sum("revenue").alias("total_net_revenue"),
             divide_to_cents(F.sum("revenue"), F.sum("amounts")).alias("avg_order_value"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+            F.get(customers, level).alias("unique_customers"),
         )
         .select(
             "rollup_level",
@@ -149,3 +164,21 @@ def revenue_by_account_segment(orders: DataFrame, accounts: DataFrame) -> DataFr
 
 def _mean_revenue(orders: DataFrame) -> Column:
     return divide_to_cents(F.sum("net_revenue"), F.expr(priced_count(orders)))
+
+
+def _first_cells() -> dict[str, Column]:
+    """For each `rollup_level`, whether a row is its customer's first one in that subtotal.
+
+    A customer has at most one row in each cell. Every subset of the three dimensions stands at the
+    head of one of their rotations, so three sorts serve all levels.
+    """
+    firsts, names = {}, list(_CUBE)
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        for kept in range(len(order) + 1):
+            subtotal = F.struct("customer_id", *order[:kept])
+            is_first = ~subtotal.eqNullSafe(F.lag(subtotal).over(in_order))
+            level = sum(_CUBE[name] for name in order[kept:])
+            firsts[f"first_{level}"] = F.col("customer_id").isNotNull() & is_first
+    return firsts
