@@ -1,15 +1,18 @@
 """Layered lakes and daily releases: no file is rewritten, and every step is whole or invisible."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.costs import cost_of
 from tests.rows import arrival, data_files, file_versions, frame, order, update, values
+from tillbook import books
 from tillbook.lake.layers import LayeredLake
 from tillbook.lake.versions import VersionLog
 from tillbook.releases import RELEASE_REPORTS, DailyReleases
 from tillbook.schema import ARRIVAL, UPDATE
+from tillbook.session import default_settings
 
 JAN_2, JAN_3 = date(2025, 1, 2), date(2025, 1, 3)
 
@@ -117,6 +120,40 @@ def test_a_later_release_writes_only_what_its_day_changes(spark, tmp_path):
     assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - files) < 50
 
 
+def test_a_release_does_not_read_the_orders_again_for_each_report(spark, tmp_path):
+    count = 1000
+    job = DailyReleases(spark, str(tmp_path))
+    job.seed(frame(spark, [order(f"old-{n // 2}", customer_id=None) for n in range(count)]))
+    # A sale without a time comes first, so it changes the running spend of all others.
+    untimed = arrival(1, "2025-01-03", customer_id=None, order_timestamp=None)
+    feeds = frame(spark, [untimed], ARRIVAL), frame(spark, [], UPDATE)
+
+    assert count <= cost_of(spark, lambda: job.run_day(JAN_2, *feeds)).rows_read < 5.5 * count
+    assert count <= cost_of(spark, lambda: job.run_day(JAN_3, *feeds)).rows_read < 5.5 * count
+    spend = job.releases()[-1].report("customer_running_spend")
+    assert values(spend, "running_total_spend") == [(10 * n,) for n in range(1, count + 2)]
+
+
+def test_small_partitions_share_the_files_of_the_first_book(spark, tmp_path):
+    days = [str(JAN_2 - timedelta(days=n)) for n in range(24)]
+    job = DailyReleases(spark, str(tmp_path))
+    job.seed(frame(spark, [order(day, order_timestamp=day) for day in days]))
+    tasks = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    with default_settings(spark, tasks):
+        job.run_day(JAN_2, frame(spark, [], ARRIVAL), frame(spark, [], UPDATE))
+    assert len(list(tmp_path.glob("steps/*/entries/*.parquet"))) == 1
+
+
+def test_a_book_in_another_layout_is_followed_by_one_from_the_lake(spark, tmp_path, monkeypatch):
+    job = DailyReleases(spark, str(tmp_path))
+    arrivals = [arrival(1, "2025-01-02", "o1"), arrival(2, "2025-01-03", "o2")]
+    feeds = frame(spark, arrivals, ARRIVAL), frame(spark, [], UPDATE)
+    with monkeypatch.context() as patch:
+        patch.setattr(books, "_TALLIES", "tallies")
+        job.run_day(JAN_2, *feeds)
+    assert values(job.run_day(JAN_3, *feeds).report("category_rows")) == [("Books", 2)]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_reports_carried_forward_equal_those_of_the_whole_lake(spark, tmp_path):
     rare = {"category": "Toys", "city": "Ely", "payment_method": None, "customer_id": "c2"}

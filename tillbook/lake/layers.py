@@ -108,9 +108,12 @@ class LayeredLake:
         self._layer(state.folder, "orders").overwrite(orders.to(VERSIONED_ORDER))
         return replace(state, orders={**state.orders, state.name: state.folder})
 
-    def with_updates(self, state: State, updates: DataFrame) -> State:
-        """Within a `step`, write each order's newest cleaned update as a layer."""
-        return self._with_newest(state, newest_updates(updates))
+    def with_updates(self, state: State, updates: DataFrame, are_newest: bool = False) -> State:
+        """Within a `step`, write each order's newest cleaned update as a layer.
+
+        `are_newest` says that the updates come from `newest_updates`, which spares a shuffle.
+        """
+        return self._with_newest(state, updates if are_newest else newest_updates(updates))
 
     def add(self, raw: DataFrame, name: str) -> State:
         """Clean raw orders and add them, repeats included."""

@@ -13,6 +13,7 @@ from tillbook.lake.loading import counted_lake_rows
 from tillbook.lake.merging import VERSIONED_ORDER
 from tillbook.lake.partitions import BY_DATE_AND_CATEGORY
 from tillbook.operators.cleaning import RowCounts
+from tillbook.plans.scratch import materialize
 from tillbook.plans.together import run_together
 from tillbook.sources.deliveries import delivered
 from tillbook.sources.storage import Folder
@@ -94,17 +95,17 @@ class DailyReleases:
 
     def _write(self, state: State, orders: DataFrame, updates: DataFrame) -> State:
         """Write a day's layers and its book. Only a first book needs to read the lake."""
-        lake = self._lake
-        earlier = _book_folders(lake, lake.latest())
+        lake, latest = self._lake, self._lake.latest()
+        earlier = _book_folders(lake, latest) if _book(lake, latest, []).has_tallies() else []
         Folder(lake.spark, lake.path_of(state)).write_json(_EARLIER_BOOKS, earlier)
         book = _book(lake, state, earlier)
-        jobs = {
-            "orders": partial(lake.with_orders, state, orders),
-            "updates": partial(lake.with_updates, state, updates),
-        }
+        jobs = {"orders": partial(lake.with_orders, state, orders)}
+        newest = newest_updates(updates)
         if earlier:
-            received = orders.to(VERSIONED_ORDER).union(newest_updates(updates))
+            received = materialize(orders.to(VERSIONED_ORDER).union(newest))
+            newest = received.where("update_id IS NOT NULL")
             jobs["book"] = partial(book.write, received)
+        jobs["updates"] = partial(lake.with_updates, state, newest, are_newest=True)
         written = run_together(lake.spark, jobs)
         state = replace(written["orders"], updates=written["updates"].updates)
         if not earlier:
