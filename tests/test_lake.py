@@ -12,17 +12,29 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.rows import arrival, cleaned, data_files, file_versions, frame, order, update, values
+from tests.costs import cost_of
+from tests.rows import (
+    arrival,
+    cleaned,
+    data_files,
+    file_versions,
+    frame,
+    order,
+    update,
+    values,
+    write_tables,
+)
 from tillbook.lake import inspection, landing, loading, maintenance
 from tillbook.lake.kpi_table import KpiTable
-from tillbook.lake.merging import VERSIONED_ORDER, merge_updates
+from tillbook.lake.merging import VERSIONED_ORDER, merge_updates, partitions_to_search
 from tillbook.lake.partitions import BY_CATEGORY, BY_DATE_AND_CATEGORY
 from tillbook.lake.table import Lake, LakeCheckError
 from tillbook.operators.cleaning import RowCounts, order_value
 from tillbook.plans.explain import describe_plan
-from tillbook.queries.lake import lake_compaction, lake_partitions
+from tillbook.queries.lake import lake_compaction, lake_partitions, late_status_upsert
 from tillbook.schema import ACCOUNT, ARRIVAL, UPDATE
 from tillbook.session import default_settings
+from tillbook.sources.deliveries import delivered
 from tillbook.sources.storage import Folder
 from tillbook.sources.tables import read_table
 
@@ -261,6 +273,42 @@ class TestMerges:
         expected = [(names[0], 2), (names[1], 4), *((name, 1) for name in names[2:])]
         assert values(lake.read(), "order_id", "quantity") == expected
 
+    def test_several_deliveries_do_not_each_search_the_whole_lake(self, spark, tmp_path):
+        count = 1000
+        history = [order(f"old-{n}", order_timestamp="2024-01-01") for n in range(count)]
+        changes = [update(n, f"2025-01-0{n}", name) for n, name in enumerate(["o1", "o1", None], 1)]
+        data = write_tables(tmp_path, raw_transactions=history, order_updates=changes)
+        cost = cost_of(spark, lambda: late_status_upsert(spark, data))
+        # The history is read once to store it, and once to search it.
+        assert count <= cost.rows_read < 2.5 * count
+
+    @pytest.mark.usefixtures("as_on_a_cluster")
+    def test_the_search_follows_orders_that_move_or_outlast_an_update(self, spark, lake_of):
+        history = [
+            order("", category="", order_timestamp=None),
+            order("", category="x" * 300),
+            *[order("stays", category="Art")] * 2,
+        ]
+        changes = [
+            update(1, "2025-01-01", "", order_timestamp="1582-10-10"),
+            update(2, "2025-01-01", None, category="Art"),
+            update(3, "2025-01-01", "outlasts"),
+            *[update(4, "2025-01-03", "", category="Toys")] * 2,
+            update(5, "2025-01-03", "outlasts"),
+        ]
+        lake, updates = lake_of(history, BY_DATE_AND_CATEGORY), frame(spark, changes, UPDATE)
+        between = update(6, "2025-01-02", "outlasts", category="Zoo")
+        merge_updates(frame(spark, [between], UPDATE), lake)
+        assert partitions_to_search(frame(spark, [], UPDATE), lake) == {}
+        within = partitions_to_search(updates, lake)
+        assert {category for _, category in within[JAN_1]} == {None, "x" * 300, "Zoo"}
+        assert {category for _, category in within[JAN_3]} == {"Books", "Toys", "Zoo"}
+
+        for day in (JAN_1, JAN_3):
+            merge_updates(delivered(updates, day), lake, within[day])
+        stored = values(lake.read(), "order_id", "category")
+        assert stored == [("", "Toys"), ("outlasts", "Books"), ("stays", "Art"), ("stays", "Art")]
+
     def test_a_merge_that_stops_between_two_files_recovers_from_the_lake_alone(
         self, spark, lake_of, tmp_path, monkeypatch
     ):

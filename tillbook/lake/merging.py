@@ -1,19 +1,21 @@
 """Merging changed orders into stored ones, rewriting only the files that lose a row."""
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from tillbook.lake.loading import counted_lake_rows
-from tillbook.lake.partitions import Partition, PartitionKey, in_files
+from tillbook.lake.loading import counted_lake_rows, lake_rows
+from tillbook.lake.partitions import Partition, PartitionKey, in_files, in_partitions, partitions_of
 from tillbook.lake.table import Lake
 from tillbook.operators.cleaning import RowCounts
 from tillbook.plans.joins import parts_without_keys, rows_with_keys, rows_without_keys
-from tillbook.plans.scratch import materialize_measured, scratch_scope
+from tillbook.plans.scratch import materialize, materialize_measured, scratch_scope
 from tillbook.schema import CLEAN_ORDER, fields
 
 log = logging.getLogger(__name__)
@@ -87,15 +89,62 @@ class Merge:
         lake.patch(self.files, rows, unmoved=unmoved)
 
 
-def merge_orders(changes: DataFrame, lake: Lake) -> set[Partition]:
+def partitions_to_search(updates: DataFrame, lake: Lake) -> defaultdict[date, set[Partition]]:
+    """For each delivery of raw `updates`, where its orders may lie when its turn comes.
+
+    The lake's ids are read once for all deliveries. The answer holds if they are merged oldest
+    first and nothing else writes to the lake in between. Partition values are given as texts.
+    """
+    lake = lake.widened(VERSIONED_ORDER)
+    lake.prepare()
+    version, received = F.struct("updated_at", "update_id"), F.expr("date(received_at) AS day")
+    place = F.struct(*[F.col(name).cast("string").alias(name) for name in lake.partition_by])
+    with scratch_scope():
+        new = materialize(
+            lake_rows(updates).select(
+                "order_id", received, version.alias("version"), place.alias("entered")
+            )
+        )
+        old = rows_with_keys(lake.read(), new.select("order_id").distinct()).select(
+            "order_id", version.alias("old_version"), place.alias("held")
+        )
+        orders = (
+            new.unionByName(old, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(
+                F.collect_set("day").alias("days"),
+                F.collect_set("held").alias("held"),
+                F.collect_set("entered").alias("entered"),
+                (F.min_by("version", "day") > F.max("old_version")).alias("first_wins"),
+            )
+        )
+        # An order stays where the lake holds it until an update wins, and then follows its updates.
+        places = F.expr(
+            "CASE WHEN day = array_min(days) THEN held"
+            " WHEN first_wins THEN entered ELSE concat(held, entered) END"
+        )
+        found = orders.withColumn("day", F.explode("days")).select("day", F.inline(places))
+        by_day = defaultdict(set)
+        for day, *partition in partitions_of(found, found.columns):
+            by_day[day].add(tuple(partition))
+    return by_day
+
+
+def merge_orders(
+    changes: DataFrame, lake: Lake, within: Collection[Partition] | None = None
+) -> set[Partition]:
     """Merge cleaned arrivals or updates into a lake of any layout, which gains their `VERSION`.
 
     A change replaces all stored rows of its order, in whichever partitions they lie, or is
     inserted if there are none. Returns the partitions that gained or lost a row.
+
+    The whole lake is searched, unless the orders are known to lie `within` some partitions.
     """
     lake = lake.widened(VERSIONED_ORDER)
     lake.prepare()
     stored = lake.read_with_files()
+    if within is not None:
+        stored = stored.where(in_partitions(lake.partition_by, within))
     with scratch_scope():
         merge = Merge.plan(stored, changes, lake.partition_by)
         if merge.touched:
@@ -103,10 +152,15 @@ def merge_orders(changes: DataFrame, lake: Lake) -> set[Partition]:
     return merge.touched
 
 
-def merge_updates(updates: DataFrame, lake: Lake) -> RowCounts:
-    """Clean raw updates and `merge_orders` them. Returns how many were valid and dropped."""
+def merge_updates(
+    updates: DataFrame, lake: Lake, within: Collection[Partition] | None = None
+) -> RowCounts:
+    """Clean raw updates and `merge_orders` them. Returns how many were valid and dropped.
+
+    To merge several deliveries in turn, give each its `partitions_to_search` as `within`.
+    """
     with scratch_scope():
         changes, counts = counted_lake_rows(updates)
-        touched = merge_orders(changes, lake)
+        touched = merge_orders(changes, lake, within)
     log.info("merged updates into %d partitions: %s", len(touched), counts)
     return counts

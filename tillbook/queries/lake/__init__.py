@@ -10,7 +10,7 @@ from tillbook.functions.money import total, with_doubles
 from tillbook.lake import inspection, loading, maintenance
 from tillbook.lake.kpi_table import KpiTable
 from tillbook.lake.layers import LayeredLake
-from tillbook.lake.merging import VERSIONED_ORDER, merge_updates
+from tillbook.lake.merging import VERSIONED_ORDER, merge_updates, partitions_to_search
 from tillbook.lake.partitions import BY_CATEGORY, BY_DATE, BY_DATE_AND_CATEGORY, BY_MONTH
 from tillbook.lake.retention import retain
 from tillbook.lake.snapshots import Snapshot, SnapshotLake
@@ -99,8 +99,11 @@ def late_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake after each day's late orders and status changes have been merged into it."""
     lake = Lake(spark, _history_lake(spark, data_dir, BY_DATE).path, BY_DATE, VERSIONED_ORDER)
     updates = read_table(spark, data_dir, "order_updates")
-    for day in delivery_dates(updates):
-        merge_updates(delivered(updates, day), lake)
+    days = delivery_dates(updates)
+    # A single delivery searches the lake only once anyway.
+    within = partitions_to_search(updates, lake) if len(days) > 1 else dict.fromkeys(days)
+    for day in days:
+        merge_updates(delivered(updates, day), lake, within[day])
     return with_doubles(lake.read().select(*CLEAN_ORDER.names, "update_id"))
 
 
