@@ -481,6 +481,17 @@ class TestMaintenance:
         report = values(maintenance.repair_revenue(lake))
         assert report == [("Books", 4, 1, 3, 40, 10), ("Toys", 1, 1, 0, 10, 10)]
 
+    def test_a_repair_does_not_shuffle_the_orders(self, spark, tmp_path):
+        names, statuses = ("Books", None, "x" * 300), ("COMPLETED", "RETURNED", None)
+        rows = [order(category=name, order_status=status) for name in names for status in statuses]
+        sound = cleaned(spark, rows * 100)
+        lake = Lake(spark, str(tmp_path))
+        lake.overwrite(sound.withColumn("net_revenue", order_value()).drop("is_successful_sale"))
+
+        assert 0 < cost_of(spark, lambda: maintenance.repair_revenue(lake)).rows_shuffled < 100
+        assert values(lake.read()) == values(sound)
+        assert len(data_files(tmp_path)) == len(names)
+
     def test_erased_details_are_in_no_file(self, spark, lake_of):
         lake = lake_of([order(), order(customer_id="c2", customer_name="Bo", category="Toys")])
         exposed = file_versions(Path(lake.path, "category=Books"))

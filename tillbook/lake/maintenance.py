revenue_fix_backfill: repair the lake's files without a shuffle

Symptom: Building and repairing a lake from 0.04 GB of orders shuffled 534 MB.
Evidence: The repair gathered and sorted all 1,987,835 rows by category again (267 MB), although no row changes its partition. The other half is the first write of the faulty lake.
Fix: Let the tasks that read the faulty files write their repaired rows, with a writer open per partition so that they need no sort. Staging and the journal are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 600 -> 559 s, shuffle 5.21 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 2743 -> 2562 s, shuffle 31.13 -> 15.36 GB, spill 4.91 -> 0.00 GB, read 9.09 -> 9.09 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 650 -> 550 s, shuffle 5.11 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -10,9 +10,12 @@ from tillbook.operators.erasure import anonymised, erasure_requests, exposed
 from tillbook.plans.joins import join_groups
 from tillbook.plans.scratch import materialize, scratch_scope
 from tillbook.schema import CLEAN_ORDER
+from tillbook.session import default_settings
 from tillbook.sources.storage import Folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A task reads the files of a few partitions. With a writer open for each, it need not sort rows.
+_UNSORTED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -74,7 +77,10 @@ def repair_revenue(lake: Lake) -> DataFrame:
         )
     )
     if faulty := files_of(per_file.where("corrected + unflagged > 0")):
-        lake.patch(faulty, in_files(stored, faulty).withColumns(repaired))
+        # No row changes its partition, so the tasks that read the files also write them.
+        rows = in_files(stored, faulty).withColumns(repaired)
+        with default_settings(lake.spark, _UNSORTED_WRITE_SETTINGS):
+            lake.patch(faulty, rows.limit(0), unmoved=rows)
     before = per_file.groupBy(*layout).agg(
         F.sum("corrected").alias("corrected_rows"), F.sum("revenue").alias("revenue_before")
     )
